@@ -1,0 +1,62 @@
+"""A word-pair language model of the assistant's answers, one per category of question.
+
+It is the built-in stand-in for a hosted model's tuning: small, but fitted and judged on Spark.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from telemark.functions.measures import or_zero
+
+_START, _END = "<s>", "</s>"
+_PAIR = ["category", "previous", "word"]
+
+
+def word_pair_counts(training_data: DataFrame, *, held_out_one_in: int = 5) -> DataFrame:
+    """How often each word follows another in a category's answers, in `learned` and `held_out`."""
+    words = F.regexp_extract_all(F.lower("response"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    pairs = F.arrays_zip(
+        F.array_prepend(words, _START).alias("previous"), F.array_append(words, _END).alias("word")
+    )
+    # Splitting by content keeps the copies of a pair on one side.
+    is_held_out = F.pmod(F.xxhash64("request", "response"), F.lit(held_out_one_in)) == 0
+    occurrences = training_data.select("category", is_held_out.alias("unseen"), F.inline(pairs))
+    return occurrences.groupBy(*_PAIR).agg(
+        F.count_if(~F.col("unseen")).alias("learned"), F.count_if("unseen").alias("held_out")
+    )
+
+
+def perplexities(counts: DataFrame) -> DataFrame:
+    """Per category, how surprising the held-out answers are before and after tuning.
+
+    Before, only word frequencies are known. After, they are blended with the word pairs by
+    Witten-Bell smoothing. Lower is better.
+    """
+    learned = F.col("learned")
+    words = counts.groupBy("category", "word").agg(F.sum(learned).alias("word_count"))
+    categories = words.groupBy("category").agg(
+        F.sum("word_count").alias("learned_words"), F.count("*").alias("vocabulary")
+    )
+    contexts = counts.groupBy("category", "previous").agg(
+        F.sum(learned).alias("context_count"),
+        F.greatest(F.count_if(learned > 0), F.lit(1)).alias("followers"),
+    )
+    alone = (F.col("word_count") + 1) / (F.col("learned_words") + F.col("vocabulary"))
+    in_context = (learned + F.col("followers") * alone) / (
+        F.col("context_count") + F.col("followers")
+    )
+
+    def perplexity(probability):
+        return F.exp(-F.try_divide(F.sum(F.col("held_out") * F.log(probability)), F.sum("held_out")))
+
+    return (
+        counts.join(contexts, ["category", "previous"])
+        .join(words, ["category", "word"])
+        .join(categories, "category")
+        .groupBy("category", "learned_words", "vocabulary")
+        .agg(
+            or_zero(F.sum("held_out")).alias("held_out_words"),
+            perplexity(alone).alias("perplexity_before"),
+            perplexity(in_context).alias("perplexity_after"),
+        )
+    )
