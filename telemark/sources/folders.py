@@ -15,7 +15,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.isDirectory(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return [name for name in names if not name.startswith(("_", "."))]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location)]
 
 
 def _locate(spark: SparkSession, path: str):

@@ -11,12 +11,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY_PARTITION, utc_date
 from telemark.session import shared_folder
-from telemark.sources.folders import entries
+from telemark.sources.folders import entries, matches
 from telemark.sources.schemas import Columns, ddl
 
 # The partition below the day that keeps apart what each batch of input contributed.
@@ -85,8 +85,7 @@ class Store:
 
     def days(self, table: Table) -> set[date | None]:
         """The day partitions that `table` has."""
-        values = (name.partition("=")[2] for name in entries(self.spark, self.path(table)))
-        return {None if value == _UNDATED else date.fromisoformat(value) for value in values}
+        return set(map(_day_of, entries(self.spark, self.path(table))))
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows of `table`, none if it is absent. With `days`, no other folder is listed."""
@@ -121,21 +120,25 @@ class Store:
         writer = self._writer(table, self._laid_out(table, rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save()
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> set[date]:
-        """Overwrite the partitions that `rows` fall in, and return their days."""
-        written = Observation()
-        rows = self._laid_out(table, rows)
-        rows = rows.observe(written, F.collect_set(DAY_PARTITION).alias("days"))
-        writer = self._writer(table, rows)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-        return set(written.get.get("days", ()))
+    def replace_batch(self, table: Table, rows: DataFrame, batch: int) -> set[date]:
+        """Store `rows` in place of what `batch` contributed before, and return their days."""
+        self._overwrite(table, self._laid_out(table, rows).withColumn(BATCH_PARTITION, F.lit(batch)))
+        folders = matches(self.spark, f"{self.path(table)}/{DAY_PARTITION}=*/{BATCH_PARTITION}={batch}")
+        return {_day_of(folder.split("/")[-2]) for folder in folders}
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the contents of `table` on `days`, emptying a day for which it has none."""
-        held = self.days(table) & set(days)
-        written = self.replace_partitions(table, rows.where(table.day.isin(*days)))
-        for day in held - written:
-            self._empty(table).write.mode("overwrite").parquet(self._day_path(table, day))
+        folders = [self._day_path(table, day) for day in self.days(table) & set(days)]
+        before = {folder: entries(self.spark, folder) for folder in folders}
+        self._overwrite(table, self._laid_out(table, rows.where(table.day.isin(*days))))
+        # Spark leaves a partition as it was if no row falls into it.
+        for folder, files in before.items():
+            if entries(self.spark, folder) == files:
+                self._empty(table).write.mode("overwrite").parquet(folder)
+
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        writer = self._writer(table, rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save()
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rebalancing packs small days into few files and splits large ones over many tasks."""
@@ -154,3 +157,8 @@ class Store:
     def _empty(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def _day_of(partition: str) -> date | None:
+    value = partition.removeprefix(f"{DAY_PARTITION}=")
+    return None if value == _UNDATED else date.fromisoformat(value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY
 from telemark.plans.tally import Tally
-from telemark.sources.store import BATCH_PARTITION, Store, Table
+from telemark.sources.store import Store, Table
 from telemark.sources.telemetry import Inputs
 
 
@@ -55,17 +55,12 @@ class RollupTable:
 
         partials = rollup.tally(store.spark.createDataFrame([], self.rows.schema))
         self._results = Table.like(rollup.name, rollup.publish(partials), rollup.dated_by)
-        self._partials = Table(
-            f"{rollup.name}_partials",
-            dict(partials.dtypes) | {BATCH_PARTITION: "bigint"},
-            dated_by=rollup.bucket,
-        )
+        self._partials = Table.like(f"{rollup.name}_partials", partials, rollup.bucket)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Fold in a batch of `rows`. Passing the same batch and id again changes nothing."""
         rollup, store = self.rollup, self.store
-        partials = rollup.tally(batch).withColumn(BATCH_PARTITION, F.lit(batch_id))
-        touched = store.replace_partitions(self._partials, partials)
+        touched = store.replace_batch(self._partials, rollup.tally(batch), batch_id)
         if not touched:
             return
         known = store.days(self._partials)
