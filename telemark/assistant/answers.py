@@ -46,10 +46,18 @@ def chat_answers(questions: DataFrame, findings: DataFrame) -> DataFrame:
 
     question = ("message_id", "asked_at", "topic", "subject")
     most_specific = F.when(F.col("briefing").isNotNull(), F.col("about").isNotNull())
-    lines = briefed.groupBy(*question, "monitor").agg(
-        F.max_by("briefing", most_specific).alias("line")
+    chosen = briefed.groupBy(*question, "monitor").agg(
+        F.max_by("briefing", most_specific).alias("briefing")
     )
-    answers = lines.groupBy(*question).agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    sentences = findings.select("finding_id", _sentence().alias("sentence"))
+    quoted = chosen.select("*", "briefing.*").join(sentences, "finding_id", "left")
+    in_utc = F.convert_timezone(None, F.lit("UTC"), "run_timestamp").cast("string")
+    text = F.format_string(
+        "The %s monitor's run of %.16s UTC had %d finding(s) on %s, led by: %s",
+        "monitor", in_utc, "findings", F.coalesce("about", F.lit("the platform")), "sentence",
+    )
+    line = F.when(F.isnotnull("briefing"), F.struct("gravity", "finding_id", text.alias("text")))
+    answers = quoted.groupBy(*question).agg(F.sort_array(F.collect_list(line)).alias("lines"))
     answer = F.when(F.size("lines") > 0, F.array_join("lines.text", "\n")).otherwise(NO_FINDINGS)
     return answers.select(
         *question, answer.alias("answer"), F.col("lines.finding_id").alias("finding_ids")
@@ -92,24 +100,18 @@ def _scopes() -> Column:
 
 
 def _briefings(findings: DataFrame) -> DataFrame:
-    """For every run, a line about the platform and one about each subject."""
+    """Every run's size and gravest finding, for the platform and for each subject."""
     # The weekly summary says more about cost than any single finding.
-    gravity = F.when(F.col("analysis_type") == "weekly_summary", 0).otherwise(severity_rank("grade"))
-    described = findings.withColumn("grade", alert_severity()).select(
-        "monitor",
-        "run_timestamp",
-        F.lower(subject()).alias("subject"),
-        F.struct(gravity.alias("gravity"), "finding_id", _sentence().alias("text")).alias("lead"),
-    )
-    runs = described.withColumn("about", _scopes()).groupBy("monitor", "about", "run_timestamp")
-    in_utc = F.convert_timezone(None, F.lit("UTC"), "run_timestamp").cast("string")
-    text = F.format_string(
-        "The %s monitor's run of %.16s UTC had %d finding(s) on %s, led by: %s",
-        "monitor", in_utc, "findings", F.coalesce("about", F.lit("the platform")), "lead.text",
-    )
-    return runs.agg(F.count("*").alias("findings"), F.min("lead").alias("lead")).select(
-        "monitor", "about", "run_timestamp", F.col("lead").withField("text", text).alias("briefing")
+    is_summary = F.col("analysis_type") == "weekly_summary"
+    gravity = F.when(is_summary, 0).otherwise(severity_rank("grade")).alias("gravity")
+    graded = findings.withColumns({"grade": alert_severity(), "subject": F.lower(subject())})
+    runs = (
+        graded.select("monitor", "run_timestamp", "finding_id", gravity, _scopes().alias("about"))
+        .groupBy("monitor", "about", "run_timestamp")
+        .agg(F.count("*").alias("findings"), F.min(F.struct("gravity", "finding_id")).alias("lead"))
     )
+    briefing = F.struct("about", "run_timestamp", "findings", "lead.*").alias("briefing")
+    return runs.select("monitor", "about", "run_timestamp", briefing)
 
 
 def _sentence() -> Column:

@@ -5,6 +5,8 @@ literals count like any other words.
 """
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,18 +29,17 @@ SUGGESTIONS = {
 def statement_issue(text: str = "statement_text", spilled: str = "spilled_local_bytes") -> Column:
     """The first key of `SUGGESTIONS` that applies to a statement, or null."""
 
-    def has(pattern: str) -> Column:
-        return F.col(text).rlike(f"(?i){pattern}")
-
-    def says(words: str) -> Column:
-        return has(_phrase(words))
+    def says(words: str, followed_by: str = "") -> Column:
+        # Looking for a phrase's punctuation first rules out most texts at almost no cost.
+        marks = (F.col(text).contains(token) for token in words.split() if not token.isalnum())
+        return reduce(and_, [*marks, F.col(text).rlike(f"(?i){_phrase(words)}{followed_by}")])
 
     unfiltered = ~says("WHERE")
     return first_match({
         "cross_join": says("CROSS JOIN") | says("ON 1 = 1"),
-        "broad_merge": says("MERGE") & says("SET *"),
+        "broad_merge": says("SET *") & says("MERGE"),
         "unbounded_insert": says("INSERT") & says("SELECT") & unfiltered,
-        "cte_full_scan": has(f"{_phrase('AS ( SELECT * FROM')}(?![^)]*?{_phrase('WHERE')})"),
+        "cte_full_scan": says("AS ( SELECT * FROM", followed_by=f"(?![^)]*?{_phrase('WHERE')})"),
         "expensive_window": says("OVER (") & unfiltered,
         "full_count": says("SELECT COUNT ( * )") & unfiltered,
         "missing_filter": says("GROUP BY") & unfiltered,
@@ -48,8 +49,12 @@ def statement_issue(text: str = "statement_text", spilled: str = "spilled_local_
 
 
 def _phrase(words: str) -> str:
-    """A pattern for these tokens in a row, with any white space between them."""
+    """A pattern for these tokens in a row, with any white space between them.
+
+    A word's bounds are checked after its letters have matched, not at every position of the text.
+    """
     tokens = (
-        rf"(?<!\w){token}(?!\w)" if token.isalnum() else re.escape(token) for token in words.split()
+        rf"{token}(?<!\w{token})(?!\w)" if token.isalnum() else re.escape(token)
+        for token in words.split()
     )
     return r"\s*".join(tokens)

@@ -8,10 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemark.functions.measures import or_zero
 from telemark.functions.periods import from_micros, utc
 from telemark.plans.runs import ManyRuns
-from telemark.plans.stacking import stack_labelled
+from telemark.plans.stacking import stack, stack_labelled
 from telemark.session import materialize, side_by_side
 from telemark.sources.schemas import FINDING_COLUMNS, INPUT_COLUMNS
 from telemark.sources.store import Store, Table
@@ -110,19 +109,24 @@ def append_results(
     """Add findings to the monitor's table. `identity` tells apart the findings of one run.
 
     A finding's id is a hash of what it is, so a retry recognizes the rows that it already wrote.
-    With the runs' `times`, the runs are then entered in the ledger, those without findings too.
+    Passing the runs' `times` narrows the search for those.
     """
     table = RESULT_TABLES[monitor]
     # A hash skips nulls, so each value is led by whether it is one.
     parts = (part for name in identity for part in (F.isnull(name), F.col(name)))
     identified = rows.withColumn("finding_id", F.xxhash64(F.lit(monitor), "run_timestamp", *parts))
-    days = None if times is None else _days(times)
+    store.append_new(table, identified, None if times is None else _days(times))
     store.create(table)
-    store.append_new(table, identified, days)
-    if times:
-        stored = store.read(table, days).groupBy("run_timestamp").count()
-        runs = ManyRuns.at(store.spark, times).table.join(stored, "run_timestamp", "left")
-        store.append_new(_ledger(monitor), runs.withColumn("row_count", or_zero("count")), days)
+
+
+def enter_runs(store: Store, monitor: str, times: Sequence[datetime]) -> None:
+    """Mark runs as finished, with the number of findings that they really stored, even 0."""
+    stored = store.read(RESULT_TABLES[monitor], _days(times)).select("run_timestamp", "finding_id")
+    due = ManyRuns.at(store.spark, times).table
+    runs = stack([stored, due]).groupBy("run_timestamp").agg(
+        F.count("finding_id").alias("row_count"), F.bool_or(F.isnull("finding_id")).alias("is_due")
+    )
+    store.append_new(_ledger(monitor), runs.where("is_due"), _days(times))
 
 
 def unfinished(store: Store, monitor: str, times: Sequence[datetime]) -> list[datetime]:

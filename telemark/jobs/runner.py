@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from logging import getLogger
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from telemark.assistant.replies import read_replies
 from telemark.functions.periods import DAY, utc
 from telemark.jobs import results
 from telemark.jobs.monitors import MONITORS, Monitor
-from telemark.session import materialize, side_by_side
+from telemark.session import materialize, on_all_cores, side_by_side
 from telemark.sources.store import Store, Table
 from telemark.sources.telemetry import Inputs, checked
 
@@ -59,13 +61,15 @@ def run_monitor(
     tables = checked(inputs, monitor.reads)
     findings = materialize(monitor.detect(tables, [as_of]))
     if results.unfinished(store, name, [as_of]):
-        prompts = _store_prompts(store, name, tables, as_of, findings)
+        store_prompts = partial(_store_prompts, store, name, tables, as_of, findings)
         if models:
-            replies = infer_once(prompts, models, store, reply_table(name), [as_of.date()])
+            replies = infer_once(store_prompts(), models, store, reply_table(name), [as_of.date()])
             verdicts = monitor.interpret(_all_or_nothing(replies, name), tables)
             results.append_results(store, name, verdicts, _REPLY_ROW, [as_of])
         else:
-            _store_rule_findings(store, monitor, findings, [as_of])
+            store_findings = partial(_store_rule_findings, store, monitor, findings, [as_of])
+            side_by_side(store.spark, call, [store_prompts, store_findings])
+        results.enter_runs(store, name, [as_of])
 
     report = monitor.report(results.stored_findings(store, [name]), results.run_ledger(store, [name]))
     for row in report.take(LOGGED_REPORT_ROWS):
@@ -95,6 +99,7 @@ def catch_up(
             due = monitor.schedule.due(start, min(start + DAY, until))
             if missed := results.unfinished(store, name, due):
                 _store_rule_findings(store, monitor, monitor.detect(tables, missed), missed)
+                results.enter_runs(store, name, missed)
             start += DAY
 
     side_by_side(store.spark, make_up, monitors)
@@ -104,7 +109,7 @@ def catch_up(
 
 def replay(name: str, inputs: Inputs, store: Store) -> DataFrame:
     """Store and return the findings of all the monitor's runs in `inputs["model_replies"]`."""
-    archived = inputs["model_replies"].where(F.col("monitor") == name)
+    archived = on_all_cores(inputs["model_replies"].where(F.col("monitor") == name))
     runs = archived.select("run_id", "workspace_id", "run_timestamp", "raw_response")
     verdicts = materialize(MONITORS[name].interpret(materialize(read_replies(runs, name)), inputs))
     results.append_results(store, name, verdicts, _REPLY_ROW)

@@ -15,11 +15,8 @@ from telemark.functions.periods import HOUR, slot
 from telemark.session import materialize
 
 # Ever finer groups, each with how many requests' worth of trust the coarser estimate keeps.
-_OFFSET_LEVELS = (
-    (("cell.endpoint",), 0.3),
-    (("cell.endpoint", "cell.model"), 3.0),
-    (("cell.endpoint", "cell.hour"), 5.0),
-)
+_OFFSET_LEVELS = ((("endpoint",), 0.3), (("endpoint", "model"), 3.0), (("endpoint", "hour"), 5.0))
+_CELL = ["endpoint", "model", "hour"]
 _SIZE_TERMS = ("output", "output_2", "output_3", "no_output", "input", "input_2", "no_input")
 
 
@@ -29,22 +26,23 @@ def expected_latency(requests: DataFrame, held_out: Column) -> DataFrame:
     The latencies of `held_out` requests take no part in the fit.
     """
     served = requests.where((F.col("latency_ms") > 0) & ~is_error("status_code"))
-    cell = F.struct(
-        F.lower(F.trim("endpoint_name")).alias("endpoint"),
-        F.col("destination_name").alias("model"),
-        slot("event_time", HOUR).alias("hour"),
+    # Hashes stand in for the names: they are short, and a missing name has one too.
+    cell = (
+        F.xxhash64(F.lower(F.trim("endpoint_name"))).alias("endpoint"),
+        F.xxhash64("destination_name").alias("model"),
+        or_zero(slot("event_time", HOUR)).alias("hour"),
     )
     examples = materialize(served.select(
-        "request_id", held_out.alias("held_out"), "latency_ms", cell.alias("cell"),
+        "request_id", held_out.alias("held_out"), "latency_ms", *cell,
         "input_tokens", "output_tokens", "total_tokens",
     ).distinct())
     target = F.when(~F.col("held_out"), F.log("latency_ms"))
     examples = examples.withColumns({"target": target, **_size_terms()})
 
     curve, lowest, highest = _fit_size_curve(examples.where(~F.col("held_out")))
-    sized = examples.select("request_id", "held_out", "latency_ms", "cell", "target", curve)
+    sized = examples.select("request_id", "held_out", "latency_ms", *_CELL, "target", curve)
     expected = F.exp(clamp(F.col("by_size") + F.col("offset"), lowest, highest))
-    return sized.join(_offsets(sized), "cell").select(
+    return sized.join(_offsets(sized), _CELL).select(
         "request_id", "held_out", "latency_ms", expected.alias("expected_latency_ms")
     )
 
@@ -66,7 +64,7 @@ def _fit_size_curve(training: DataFrame) -> tuple[Column, float, float]:
     """
     names = (*_SIZE_TERMS, "target")
     pairs = list(combinations_with_replacement(names, 2))
-    endpoints = training.groupBy("cell.endpoint").agg(
+    endpoints = training.groupBy("endpoint").agg(
         F.count("*").alias("n"),
         F.min("target").alias("lowest"),
         F.max("target").alias("highest"),
@@ -94,7 +92,7 @@ def _fit_size_curve(training: DataFrame) -> tuple[Column, float, float]:
 
 def _offsets(sized: DataFrame) -> DataFrame:
     """Each cell's `offset`: mean residuals, shrunk towards the next coarser group's."""
-    cells = sized.groupBy("cell").agg(
+    cells = sized.groupBy(*_CELL).agg(
         F.count("target").alias("n"),
         or_zero(F.sum(F.col("target") - F.col("by_size"))).alias("residual"),
         F.lit(0.0).alias("offset"),
@@ -104,4 +102,4 @@ def _offsets(sized: DataFrame) -> DataFrame:
         unexplained = F.sum(F.col("residual") - F.col("n") * F.col("offset")).over(group)
         step = unexplained / (F.sum("n").over(group) + trust)
         cells = cells.withColumn("offset", F.col("offset") + step)
-    return cells.select("cell", "offset")
+    return cells.select(*_CELL, "offset")

@@ -2,19 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemark.functions.measures import is_error, or_zero
-from telemark.functions.periods import HOUR, MINUTE, slot, utc
+from telemark.functions.measures import is_error
+from telemark.functions.periods import MINUTE, slot, utc
 from telemark.operators.facts import audit_facts
 from telemark.session import materialize
 
 ACTIVITY_BUCKET = 5 * MINUTE
-HASHED_FEATURES = 1 << 12
+# An account or address with fewer events than this in a bucket counts as quiet.
+BUSY_FROM = 3
+HASHED_FEATURES = 1 << 13
 
 _ACTORS = ("user_email", "source_ip_address")
 
@@ -22,49 +24,55 @@ _ACTORS = ("user_email", "source_ip_address")
 def suspicion_scores(audit: DataFrame, since: datetime) -> DataFrame:
     """A `score` from 0 to 1 for each event from `since` on, learned from the labels before it.
 
-    The model is a logistic regression on what was done, from which network, and how busy the
-    account and the address had just been. No feature looks at labels or at later events.
+    The model is naive Bayes, which takes one pass. It sees what was done, from which network,
+    and how busy the account and the address had just been, but no label and no later event.
     """
-    events = materialize(_with_features(audit))
     is_new = F.col("event_time") >= F.lit(utc(since))
-    training, scored = events.where(~is_new & F.col("label").isNotNull()), events.where(is_new)
+    events = audit_facts(audit).where(F.col("event_time").isNotNull()).select(
+        "event_id",
+        is_new.alias("is_new"),
+        F.when(~is_new, F.col("is_suspicious").cast("double")).alias("label"),
+        slot("event_time", ACTIVITY_BUCKET).alias("bucket"),
+        *_ACTORS,
+        F.concat_ws("/", "service_name", "action_name").alias("action"),
+        is_error("status_code").alias("failed"),
+    )
+    examples = events.where(F.col("is_new") | F.col("label").isNotNull()).distinct()
+    for actor in _ACTORS:
+        examples = examples.join(_activity(events, actor), [actor, "bucket"], "left")
+    features = _features()
+    examples = materialize(examples.withColumns(features).select(
+        "event_id", "is_new", "label", *features
+    ))
+    training, scored = examples.where(~F.col("is_new")), examples.where("is_new")
 
     base_rate = training.agg(F.avg("label")).first()[0] or 0.0
     if base_rate in (0.0, 1.0):
         return scored.select("event_id", F.lit(base_rate).alias("score"))
-
-    features = [name for name in events.columns if name not in ("event_id", "event_time", "label")]
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(maxIter=15, regParam=0.01).fit(hasher.transform(training))
-    predicted = model.transform(hasher.transform(scored))
-    return predicted.select("event_id", vector_to_array("probability")[1].alias("score"))
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
+    model = NaiveBayes(smoothing=0.05).fit(hasher.transform(training))
+    # The features overlap, so their evidence is averaged; summed, most scores would be 0 or 1.
+    evidence = vector_to_array("rawPrediction")
+    score = 1 / (1 + F.exp((evidence[0] - evidence[1]) / len(features)))
+    return model.transform(hasher.transform(scored)).select("event_id", score.alias("score"))
 
 
-def _with_features(audit: DataFrame) -> DataFrame:
-    events = audit_facts(audit).where(F.col("event_time").isNotNull()).select(
-        "event_id", "event_time", *_ACTORS,
-        F.concat_ws("/", "service_name", "action_name").alias("action"),
-        is_error("status_code").alias("failed"),
-        F.col("is_suspicious").cast("double").alias("label"),
+def _activity(events: DataFrame, actor: str) -> DataFrame:
+    """For the bucket after each busy one, the magnitudes of its events and failures."""
+    magnitudes = (F.floor(F.log2(n + 1)) for n in (F.count("*"), F.count_if("failed")))
+    return (
+        events.groupBy(actor, (F.col("bucket") + 1).alias("bucket"))
+        .agg(F.count("*").alias("events"), F.concat_ws("/", *magnitudes).alias(f"{actor}_level"))
+        .where(F.col("events") >= BUSY_FROM)
+        .drop("events")
     )
-    events = materialize(events.distinct()).withColumn("bucket", slot("event_time", ACTIVITY_BUCKET))
 
-    featured = events
-    for actor in _ACTORS:
-        just_before = events.groupBy(actor, (F.col("bucket") + 1).alias("bucket")).agg(
-            F.count("*").alias(f"{actor}_events"), F.count_if("failed").alias(f"{actor}_failures")
-        )
-        # An anonymous event has no history; the bucket in the key spreads those events out.
-        featured = featured.join(just_before, [actor, "bucket"], "left")
-    activity = [name for name in featured.columns if name not in events.columns]
 
+def _features() -> dict[str, Column]:
     network = F.regexp_extract("source_ip_address", "^[^.:]*", 0)
-    return featured.select(
-        "event_id", "event_time", "label", "action", "failed",
-        network.alias("network"),
-        F.concat_ws("/", "action", "failed").alias("outcome"),
-        F.concat_ws("/", "action", network).alias("action_from"),
-        F.substring_index("user_email", "@", -1).alias("domain"),
-        F.pmod(slot("event_time", 6 * HOUR), F.lit(4)).cast("string").alias("quarter_of_day"),
-        *(F.log1p(or_zero(name)).alias(name) for name in activity),
-    )
+    return {
+        "outcome": F.concat_ws("/", "action", "failed"),
+        "network": F.coalesce(network, F.lit("unknown")),
+        "outcome_from": F.concat_ws("/", "action", "failed", network),
+        **{f"{actor}_level": F.coalesce(f"{actor}_level", F.lit("quiet")) for actor in _ACTORS},
+    }

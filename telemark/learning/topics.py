@@ -1,13 +1,15 @@
 """Route chat questions to a monitoring topic, learned from example questions."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The model's size: the most frequent terms are its features.
-VOCABULARY_SIZE = 1 << 18
+from telemark.session import on_all_cores
+
+HASHED_FEATURES = 1 << 14
+
+_LETTER = r"[\p{L}\p{N}-]"
 
 
 def classify_topics(examples: DataFrame, questions: DataFrame) -> DataFrame:
@@ -15,25 +17,22 @@ def classify_topics(examples: DataFrame, questions: DataFrame) -> DataFrame:
 
     The topic is null only if no example has a category.
     """
-    labelled = _with_terms(examples.where(F.col("category").isNotNull()))
-    if labelled.isEmpty():
-        return questions.withColumn("topic", F.lit(None).cast("string"))
+    labelled = examples.where(F.col("category").isNotNull())
     labels = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
-    model = Pipeline(stages=[
-        CountVectorizer(
-            inputCol="terms", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE
-        ),
-        NaiveBayes(modelType="multinomial"),
-    ]).fit(labels.transform(labelled))
+    if len(labels.labels) < 2:
+        return questions.withColumn("topic", F.lit(next(iter(labels.labels), None)).cast("string"))
+    model = NaiveBayes(smoothing=0.3).fit(labels.transform(_with_features(on_all_cores(labelled))))
     names = IndexToString(inputCol="prediction", outputCol="topic", labels=labels.labels)
-    routed = names.transform(model.transform(_with_terms(questions)))
+    routed = names.transform(model.transform(_with_features(questions)))
     return routed.select(*questions.columns, "topic")
 
 
-def _with_terms(questions: DataFrame) -> DataFrame:
-    """Lower-case words and pairs of adjacent words; a start mark gives empty texts a term too."""
-    words = F.regexp_extract_all(F.lower("question"), F.lit(r"[\p{L}\p{N}-]+"), 0)
-    worded = questions.withColumn("words", F.array_prepend(words, "^"))
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda word, then: F.concat_ws(" ", word, then))
-    return worded.withColumn("terms", F.concat("words", pairs))
+def _with_features(questions: DataFrame) -> DataFrame:
+    """Hashed lower-case words, and pairs of adjacent words."""
+    text = F.lower(F.coalesce("question", F.lit("")))
+    words = F.regexp_extract_all(text, F.lit(f"{_LETTER}+"), 0)
+    pairs = F.regexp_extract_all(text, F.lit(rf"(?<!{_LETTER})(?=({_LETTER}++\s++{_LETTER}+))"), 1)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    return hasher.transform(questions.withColumn("terms", F.concat(words, pairs)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.measures import or_zero
+from telemark.session import on_all_cores
 
 _START, _END = "<s>", "</s>"
 _PAIR = ["category", "previous", "word"]
@@ -20,7 +21,8 @@ def word_pair_counts(training_data: DataFrame, *, held_out_one_in: int = 5) -> D
     )
     # Splitting by content keeps the copies of a pair on one side.
     is_held_out = F.pmod(F.xxhash64("request", "response"), F.lit(held_out_one_in)) == 0
-    occurrences = training_data.select("category", is_held_out.alias("unseen"), F.inline(pairs))
+    answers = on_all_cores(training_data)
+    occurrences = answers.select("category", is_held_out.alias("unseen"), F.inline(pairs))
     return occurrences.groupBy(*_PAIR).agg(
         F.count_if(~F.col("unseen")).alias("learned"), F.count_if("unseen").alias("held_out")
     )

@@ -1,6 +1,6 @@
 """The anomaly scan: z-scores on cost and latency, fixed thresholds on errors and audit volume."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,7 +11,7 @@ from telemark.functions.measures import exceeds, percent, percent_change, share
 from telemark.functions.periods import HOUR, MINUTE, date_before, on_dates, shifted, slot
 from telemark.operators.facts import audit_facts, mean_latency, request_facts, usage_facts
 from telemark.operators.serving import by_hour
-from telemark.plans.runs import When, as_runs
+from telemark.plans.runs import ManyRuns, SingleRun, When, as_runs
 from telemark.plans.stacking import stack
 from telemark.plans.tally import Tally
 
@@ -48,15 +48,11 @@ def z_scores(
     """
     compared = baseline if places is None else F.round(baseline, places)
     varies = F.max(compared).over(over) > F.min(compared).over(over)
-    scored = points.withColumns({
+    return _standardized(points.withColumns({
         "metric_value": value.cast("double"),
         "baseline_value": share(F.sum(baseline).over(over), F.count(baseline).over(over)),
         "baseline_stddev": F.when(varies, F.stddev_samp(baseline).over(over)),
-    })
-    return scored.withColumns({
-        "z_score": share(F.col("metric_value") - F.col("baseline_value"), "baseline_stddev"),
-        "deviation_pct": percent_change("metric_value", "baseline_value"),
-    })
+    }))
 
 
 def outliers(scored: DataFrame, z_limit: float = ANOMALOUS_Z) -> DataFrame:
@@ -111,12 +107,23 @@ def cost_anomalies(billing: DataFrame, at: When, *, z_limit: float = ANOMALOUS_Z
 def latency_anomalies(requests: DataFrame, at: When, *, z_limit: float = ANOMALOUS_Z) -> DataFrame:
     """Recent hours whose mean latency is far from the endpoint's hours of the last two days."""
     runs = as_runs(at)
-    facts = endpoint_hour_facts(requests)
-    hours = busy_hours(runs.trailing(facts, "event_time", LATENCY_HISTORY, ENDPOINT_HOURS))
-    recent = F.col("hour_start") >= shifted(runs.time, -LATENCY_RECENT)
-    endpoint = Window.partitionBy(*runs.keys, "endpoint_name")
-    scored = z_scores(hours, mean_latency(), F.when(~recent, mean_latency()), endpoint)
-    return outliers(scored.where(recent), z_limit).select(
+    recent_from = shifted(runs.time, -LATENCY_RECENT)
+    endpoints = _latency_histories(endpoint_hour_facts(requests), runs).withColumns({
+        "recent": F.filter("hours", lambda hour: hour["hour_start"] >= recent_from),
+        "earlier": F.filter("hours", lambda hour: hour["hour_start"] < recent_from)["metric_value"],
+    })
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("earlier", F.lit(0.0), lambda so_far, value: so_far + term(value))
+
+    squares = total(lambda value: (value - F.col("baseline_value")) ** 2)
+    varies = F.array_max("earlier") > F.array_min("earlier")
+    points = (
+        endpoints.withColumn("baseline_value", share(total(lambda value: value), F.size("earlier")))
+        .withColumn("baseline_stddev", F.when(varies, F.sqrt(share(squares, F.size("earlier") - 1))))
+        .select(*runs.keys, "endpoint_name", "baseline_value", "baseline_stddev", F.inline("recent"))
+    )
+    return outliers(_standardized(points), z_limit).select(
         *runs.keys, *_named("latency_spike", "endpoint_name"), "hour_start", *_SCORE_COLUMNS
     )
 
@@ -197,6 +204,39 @@ def described(anomalies: DataFrame) -> DataFrame:
     return anomalies.withColumn("description", lookup("anomaly_type", descriptions))
 
 
+def _latency_histories(facts: DataFrame, runs: SingleRun | ManyRuns) -> DataFrame:
+    """Per run and endpoint, `hours`: the mean latency of each of its up to 49 busy hours.
+
+    Runs within one clock hour differ only in their first and last hour. The whole hours between
+    are therefore gathered once for all of them.
+    """
+    point = F.struct("hour_start", mean_latency().alias("metric_value"))
+    if isinstance(runs, SingleRun):
+        hours = busy_hours(runs.trailing(facts, "event_time", LATENCY_HISTORY, ENDPOINT_HOURS))
+        return hours.groupBy("endpoint_name").agg(F.sort_array(F.collect_list(point)).alias("hours"))
+
+    hour, run_hour = slot("hour_start", HOUR), slot(runs.time, HOUR)
+    run_hours = runs.table.select(*runs.scope, run_hour.alias("run_hour"))
+    whole = (
+        busy_hours(ENDPOINT_HOURS(runs.visible(facts, "event_time", LATENCY_HISTORY), runs.scope))
+        .withColumn("run_hour", F.explode(F.sequence(hour + 1, hour + LATENCY_HISTORY // HOUR - 1)))
+        .join(run_hours, [*runs.scope, "run_hour"], "left_semi")
+        .groupBy(*runs.scope, "run_hour", "endpoint_name")
+        .agg(F.collect_list(point).alias("hours"))
+    )
+    ends = busy_hours(runs.at_both_ends(facts, "event_time", LATENCY_HISTORY, HOUR, ENDPOINT_HOURS))
+    parts = [runs.matching(whole, "run_hour", run_hour), ends.withColumn("hours", F.array(point))]
+    hours = F.sort_array(F.flatten(F.collect_list("hours")))
+    return stack(parts).groupBy(*runs.keys, "endpoint_name").agg(hours.alias("hours"))
+
+
+def _standardized(points: DataFrame) -> DataFrame:
+    return points.withColumns({
+        "z_score": share(F.col("metric_value") - F.col("baseline_value"), "baseline_stddev"),
+        "deviation_pct": percent_change("metric_value", "baseline_value"),
+    })
+
+
 def _named(anomaly_type: str, resource: str) -> tuple[Column, Column]:
     return F.lit(anomaly_type).alias("anomaly_type"), F.col(resource).alias("resource_name")
 

@@ -123,10 +123,9 @@ def check_matches(audit: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def is_tripped(checks: Sequence[Check]) -> Column:
-    """Whether a row of `CHECK_COUNTS` reaches its check's minimum."""
-    minimums = {check.alert_type: check.min_events for check in checks}
-    return F.col("event_count") >= lookup("alert_type", minimums)
+def is_tripped(checks: Sequence[Check], events: Column) -> Column:
+    """Whether `events` reaches the minimum of the check that a row of `CHECK_COUNTS` is for."""
+    return events >= lookup("alert_type", {check.alert_type: check.min_events for check in checks})
 
 
 def tripped_checks(audit: DataFrame, at: When, checks: Sequence[Check]) -> DataFrame:
@@ -135,7 +134,7 @@ def tripped_checks(audit: DataFrame, at: When, checks: Sequence[Check]) -> DataF
     for span in sorted({check.span for check in checks}):
         matches = check_matches(audit, [check for check in checks if check.span == span])
         counts.append(runs.trailing(matches, "event_time", span, CHECK_COUNTS))
-    return stack(counts).where(is_tripped(checks))
+    return stack(counts).where(is_tripped(checks, F.col("event_count")))
 
 
 def failed_logins(audit: DataFrame, as_of: datetime, check: Check = FAILED_LOGINS) -> DataFrame:

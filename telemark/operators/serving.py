@@ -61,7 +61,7 @@ def by_hour(requests: DataFrame) -> DataFrame:
 def endpoint_metrics(requests: DataFrame, at: When, *, span: timedelta = HOUR) -> DataFrame:
     """The last hour's metrics per endpoint and model."""
     runs = as_runs(at)
-    histogram = runs.trailing(request_facts(requests), "event_time", span, MODEL_HISTOGRAM)
+    histogram = runs.trailing_parts(request_facts(requests), "event_time", span, MODEL_HISTOGRAM)
     return histogram_metrics(histogram, [*runs.keys, *ENDPOINT_MODEL])
 
 

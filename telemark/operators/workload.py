@@ -12,6 +12,7 @@ from telemark.functions.periods import DAY, HOUR, WEEK, lookback, shifted, slot
 from telemark.functions.statements import SUGGESTIONS, statement_issue
 from telemark.plans.ordering import greatest_first, top, top_numbered
 from telemark.plans.runs import When, as_runs
+from telemark.session import on_all_cores
 
 COST_PER_MS = 0.0001
 HIGH_PRIORITY_MS = 30_000
@@ -75,7 +76,7 @@ def query_advice(query_history: DataFrame) -> DataFrame:
     """For each distinct statement, what makes it expensive, its cost and what to do."""
     # The text is judged before copies are removed, so that it never enters a shuffle.
     issue = statement_issue().alias("issue")
-    judged = query_history.select("statement_id", issue, "total_duration_ms").distinct()
+    judged = on_all_cores(query_history).select("statement_id", issue, "total_duration_ms").distinct()
     duration = F.col("total_duration_ms")
     priority = {"LOW": F.col("issue").isNull(), "HIGH": duration > HIGH_PRIORITY_MS}
     return judged.select(

@@ -6,6 +6,7 @@ Given `ManyRuns` they return the same rows for every run, led by the run's key c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -18,9 +19,10 @@ from telemark.functions.periods import from_micros, lookback, micros, shifted, s
 # Shrinks rows per the given keys, and may be applied to its own output: a tally or a top-k.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-PANES_PER_RANGE = 12
-# Up to this many runs, the tables of their panes (some 50 MB) are sent to every executor.
-MAX_BROADCAST_RUNS = 50_000
+# Tables derived from the runs are broadcast up to this many rows, which is some 40 MB.
+MAX_BROADCAST_ROWS = 500_000
+# When more ranges than this overlap, it pays to reduce whole panes once for all of them.
+_DENSE_OVERLAP = 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,8 @@ class SingleRun:
         """Reduce the rows in `[run - span, run]`."""
         return reduce(lookback(rows, time, self.as_of, span), ())
 
+    trailing_parts = trailing
+
     def on_date(self, rows: DataFrame, date: str) -> DataFrame:
         """The rows dated on the run's UTC date."""
         return rows.where(F.col(date) == self.first.date())
@@ -54,13 +58,19 @@ class SingleRun:
 
 @dataclass(frozen=True)
 class ManyRuns:
-    """Distinct runs: each has a `run_timestamp`, and sees only the rows of its `scope` columns."""
+    """Distinct runs: each has a `run_timestamp`, and sees only the rows of its `scope` columns.
+
+    Time is cut into fixed panes, and panes into pieces wherever a run's range starts or ends.
+    A row falls into exactly one piece, so only reduced pieces are copied to the runs that overlap.
+    Panes also spread a busy scope over many tasks.
+    """
 
     table: DataFrame
     scope: tuple[str, ...]
     first: datetime
     last: datetime
     count: int
+    most_per_scope: int
 
     @classmethod
     def at(cls, spark: SparkSession, times: Sequence[datetime]) -> ManyRuns:
@@ -69,15 +79,19 @@ class ManyRuns:
         listed = F.split(F.lit(",".join(time.isoformat() for time in times)), ",")
         stamps = F.explode(listed.cast("array<timestamp>")).alias("run_timestamp")
         table = spark.range(1, numPartitions=1).select(stamps)
-        return cls(table, (), times[0], times[-1], len(times))
+        return cls(table, (), times[0], times[-1], len(times), len(times))
 
     @classmethod
     def listed_in(cls, runs: DataFrame, scope: Sequence[str] = ()) -> ManyRuns:
         """The runs that a table names. Only their number and their time span are fetched."""
         stamp = F.unix_micros("run_timestamp")
-        first, last, count = runs.agg(F.min(stamp), F.max(stamp), F.count("*")).first()
+        scopes = runs.groupBy(*scope).agg(
+            F.min(stamp).alias("first"), F.max(stamp).alias("last"), F.count("*").alias("runs")
+        )
+        extent = scopes.agg(F.min("first"), F.max("last"), F.sum("runs"), F.max("runs")).first()
+        first, last, count, most = (value or 0 for value in extent)
         table = runs.select(*scope, "run_timestamp").distinct()
-        return cls(table, tuple(scope), from_micros(first or 0), from_micros(last or 0), count)
+        return cls(table, tuple(scope), from_micros(first), from_micros(last), count, most)
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -89,53 +103,74 @@ class ManyRuns:
         """The time of a row's run."""
         return F.col("run_timestamp")
 
-    def trailing(self, rows: DataFrame, time: str, span: timedelta, reduce: Reducer) -> DataFrame:
-        """Reduce the rows in `[run - span, run]`, for every run.
+    def visible(self, rows: DataFrame, time: str, span: timedelta) -> DataFrame:
+        """The rows between the start of the first run's range and the last run."""
+        return lookback(rows, time, self.last, self.last - self.first + span)
 
-        Time is cut into fixed panes, and panes into pieces wherever a range starts or ends.
-        Each row falls into exactly one piece, so only reduced pieces and panes are copied to
-        the runs that overlap. Panes also spread a busy scope over many tasks.
-        """
-        width = span / PANES_PER_RANGE
-        pane = [*self.scope, "_pane"]
-        covered = self._covered_panes(span, width)
-
-        at = F.unix_micros(time)
-        located = (
-            lookback(rows, time, self.last, self.last - self.first + span)
-            .withColumn("_pane", slot(time, width))
-            .join(self._shipped(_pieces(covered, pane)), pane)
-            .where((at >= F.col("_piece")) & (at < F.col("_piece_end")))
-        )
-        pieces = reduce(located, [*pane, "_piece"])
-
-        start = F.when(F.col("_whole"), F.col("_pane") * micros(width)).otherwise(F.col("_piece"))
-        both = pieces.withColumn("_whole", F.explode(F.lit([True, False])))
-        parts = reduce(both.withColumn("_piece", start), [*pane, "_whole", "_piece"])
-
-        inside = (F.col("_piece") >= F.col("_from")) & (F.col("_piece") < F.col("_to"))
-        seen = parts.join(self._shipped(covered), [*pane, "_whole"]).where(inside)
-        return reduce(seen, self.keys)
+    def trailing(self, rows: DataFrame, time: str, span: timedelta, reduce: Reducer) -> DataFrame:
+        """Reduce the rows in `[run - span, run]`, for every run."""
+        return reduce(self.trailing_parts(rows, time, span, reduce), self.keys)
+
+    def trailing_parts(
+        self, rows: DataFrame, time: str, span: timedelta, reduce: Reducer
+    ) -> DataFrame:
+        """`trailing` before its last step: each run has several parts that are still to merge."""
+        overlap = self.most_per_scope * (span / (self.last - self.first + span))
+        panes = 1 if overlap <= _DENSE_OVERLAP else math.isqrt(int(overlap))
+        width = span / panes
+        covered = self._covered(span, width)
+        parts = self._reduce_pieces(self.visible(rows, time, span), time, width, covered, reduce)
+        place = [*self.scope, "_pane"]
+        if panes > 1:
+            place.append("_whole")
+            start = F.when(F.col("_whole"), F.col("_pane") * micros(width))
+            both = parts.withColumn("_whole", F.explode(F.lit([True, False])))
+            parts = reduce(both.withColumn("_piece", F.coalesce(start, "_piece")), [*place, "_piece"])
+        return _handed_out(parts, covered, place)
+
+    def at_both_ends(
+        self, rows: DataFrame, time: str, span: timedelta, width: timedelta, reduce: Reducer
+    ) -> DataFrame:
+        """`trailing`, for only the first and the last `width`-long bucket of each range."""
+        covered = self._covered(span, width, only_ends=True)
+        parts = self._reduce_pieces(self.visible(rows, time, span), time, width, covered, reduce)
+        return reduce(_handed_out(parts, covered, [*self.scope, "_pane"]), self.keys)
 
     def on_date(self, rows: DataFrame, date: str) -> DataFrame:
         """For every run, the rows of its scope that are dated on its UTC date."""
-        dated = self.table.withColumn(date, utc_date("run_timestamp"))
-        return rows.join(self._shipped(dated), [*self.scope, date])
+        return self.matching(rows, date, utc_date(self.time))
 
-    def _covered_panes(self, span: timedelta, width: timedelta) -> DataFrame:
+    def matching(self, rows: DataFrame, column: str, of_run: Column) -> DataFrame:
+        """For every run, the rows of its scope whose `column` equals the run's `of_run`."""
+        runs = _Bounded(self.table.withColumn(column, of_run), self.count)
+        return rows.join(runs.for_join, [*self.scope, column])
+
+    def _covered(self, span: timedelta, width: timedelta, only_ends: bool = False) -> _Bounded:
         """One row per run and pane, with the part `[_from, _to)` of it that the run sees."""
         start = shifted(self.time, -span)
-        panes = F.explode(F.sequence(slot(start, width), slot(self.time, width)))
+        ends = slot(start, width), slot(self.time, width)
+        panes = F.explode(F.array_distinct(F.array(*ends)) if only_ends else F.sequence(*ends))
         opens = F.greatest(F.unix_micros(start), F.col("_pane") * micros(width))
         closes = F.least(F.unix_micros(self.time) + 1, (F.col("_pane") + 1) * micros(width))
-        return self.table.withColumn("_pane", panes).withColumns(
+        covered = self.table.withColumn("_pane", panes).withColumns(
             {"_from": opens, "_to": closes, "_whole": closes - opens == micros(width)}
         )
+        return _Bounded(covered, self.count * (2 if only_ends else span // width + 2))
 
-    def _shipped(self, per_run: DataFrame) -> DataFrame:
-        """Broadcast a table that grows with the runs only while they are few."""
-        few = self.count <= MAX_BROADCAST_RUNS
-        return per_run.hint("broadcast" if few else "merge")
+    def _reduce_pieces(
+        self, rows: DataFrame, time: str, width: timedelta, covered: _Bounded, reduce: Reducer
+    ) -> DataFrame:
+        pane = [*self.scope, "_pane"]
+        cuts = covered.rows.select(*pane, F.explode(F.array("_from", "_to")).alias("_piece"))
+        next_cut = F.lead("_piece").over(Window.partitionBy(*pane).orderBy("_piece"))
+        pieces = cuts.withColumn("_piece_end", next_cut).where("_piece < _piece_end")
+        at = F.unix_micros(time)
+        located = (
+            rows.withColumn("_pane", slot(time, width))
+            .join(_Bounded(pieces, 2 * covered.max_rows).for_join, pane)
+            .where((at >= F.col("_piece")) & (at < F.col("_piece_end")))
+        )
+        return reduce(located, [*pane, "_piece"])
 
 
 When = datetime | ManyRuns
@@ -146,7 +181,18 @@ def as_runs(at: When) -> SingleRun | ManyRuns:
     return SingleRun(at) if isinstance(at, datetime) else at
 
 
-def _pieces(covered: DataFrame, pane: Sequence[str]) -> DataFrame:
-    cuts = covered.select(*pane, F.explode(F.array("_from", "_to")).alias("_piece")).distinct()
-    next_cut = F.lead("_piece").over(Window.partitionBy(*pane).orderBy("_piece"))
-    return cuts.withColumn("_piece_end", next_cut)
+@dataclass(frozen=True)
+class _Bounded:
+    """Rows with a known upper bound; Spark's own estimate overlooks what `explode` adds."""
+
+    rows: DataFrame
+    max_rows: int
+
+    @property
+    def for_join(self) -> DataFrame:
+        return self.rows.hint("broadcast" if self.max_rows <= MAX_BROADCAST_ROWS else "merge")
+
+
+def _handed_out(parts: DataFrame, covered: _Bounded, place: list[str]) -> DataFrame:
+    inside = (F.col("_piece") >= F.col("_from")) & (F.col("_piece") < F.col("_to"))
+    return parts.join(covered.for_join, place).where(inside)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from telemark.assistant import answers, context, replies
 from telemark.jobs import chat, publishing, tuning
 from telemark.queries import AS_OF
+from telemark.session import on_all_cores
 from telemark.sources.store import Store
 from telemark.sources.telemetry import read_source, read_sources
 
 
 def parse_model_replies(spark: SparkSession, location: str) -> DataFrame:
     """The JSON payload of every archived reply, and whether it parses."""
-    parsed = replies.parse_replies(read_source(spark, "model_replies", location))
+    parsed = replies.parse_replies(on_all_cores(read_source(spark, "model_replies", location)))
     return parsed.select("run_id", "monitor", "fence", "payload", "parse_ok", "summary")
 
 

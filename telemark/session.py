@@ -56,6 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Split a scan that has fewer parts than there are cores, ahead of costly work on its text.
+
+    A large scan has enough parts already, and isn't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> list[Outcome]:

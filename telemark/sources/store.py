@@ -41,11 +41,15 @@ class Table:
         """A table with the columns of `rows`."""
         return cls(name, dict(rows.dtypes), dated_by=dated_by)
 
+    @property
+    def has_dates_only(self) -> bool:
+        """Whether rows are dated without a time of day."""
+        return self.columns[self.dated_by] == "date"
+
     @property
     def day(self) -> Column:
         """The day partition of a row."""
-        is_date = self.columns[self.dated_by] == "date"
-        return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+        return F.col(self.dated_by) if self.has_dates_only else utc_date(self.dated_by)
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns and types, taken from `rows`."""
@@ -87,7 +91,12 @@ class Store:
         """The day partitions that `table` has."""
         return set(map(_day_of, entries(self.spark, self.path(table))))
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
+    def batch_days(self, table: Table, batch: int) -> set[date]:
+        """The days to which `batch` contributed."""
+        pattern = f"{self.path(table)}/{DAY_PARTITION}=*/{BATCH_PARTITION}={batch}"
+        return {_day_of(folder.split("/")[-2]) for folder in matches(self.spark, pattern)}
+
+    def read(self, table: Table, days: Days | None = None, batch: int | None = None) -> DataFrame:
         """The rows of `table`, none if it is absent. With `days`, no other folder is listed."""
         if days is None:
             folders = [self.path(table)] if self.exists(table) else []
@@ -96,7 +105,10 @@ class Store:
         if not folders:
             return self._empty(table)
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", self.path(table))
-        return reader.parquet(*folders).select(*table.columns)
+        rows = reader.parquet(*folders)
+        if batch is not None:
+            rows = rows.where(F.col(BATCH_PARTITION) == batch)
+        return rows.selectExpr(*table.columns)
 
     def unstored(self, table: Table, rows: DataFrame, days: Days | None = None) -> DataFrame:
         """The `rows` whose key `table` doesn't hold. Pass their `days` to search only those."""
@@ -120,17 +132,16 @@ class Store:
         writer = self._writer(table, self._laid_out(table, rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save()
 
-    def replace_batch(self, table: Table, rows: DataFrame, batch: int) -> set[date]:
-        """Store `rows` in place of what `batch` contributed before, and return their days."""
-        self._overwrite(table, self._laid_out(table, rows).withColumn(BATCH_PARTITION, F.lit(batch)))
-        folders = matches(self.spark, f"{self.path(table)}/{DAY_PARTITION}=*/{BATCH_PARTITION}={batch}")
-        return {_day_of(folder.split("/")[-2]) for folder in folders}
+    def replace_batch(self, table: Table, rows: DataFrame, batch: int) -> None:
+        """Store `rows` in place of what `batch` contributed before."""
+        rows = self._laid_out(table, rows).withColumn(BATCH_PARTITION, F.lit(batch))
+        self._overwrite(table, rows)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the contents of `table` on `days`, emptying a day for which it has none."""
         folders = [self._day_path(table, day) for day in self.days(table) & set(days)]
         before = {folder: entries(self.spark, folder) for folder in folders}
-        self._overwrite(table, self._laid_out(table, rows.where(table.day.isin(*days))))
+        self._overwrite(table, self._laid_out(table, rows))
         # Spark leaves a partition as it was if no row falls into it.
         for folder, files in before.items():
             if entries(self.spark, folder) == files:

@@ -2,21 +2,25 @@
 
 A watermark would drop late rows, and a state store without one would grow for ever. Instead,
 each batch is reduced to mergeable partial aggregates, which are stored by day and batch. Only
-the days of the result that the batch can change are then rebuilt from them. Both steps overwrite
+the hours of the result that the batch can change are then rebuilt from them. Both steps overwrite
 what an interrupted attempt left behind, so every row counts exactly once.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemark.functions.periods import DAY
+from telemark.functions.periods import DAY, EPOCH, HOUR, midnight, slot
+from telemark.plans.stacking import stack
 from telemark.plans.tally import Tally
 from telemark.sources.store import Store, Table
 from telemark.sources.telemetry import Inputs
+from telemark.streaming.stretches import Stretches
 
 
 @dataclass(frozen=True)
@@ -24,7 +28,7 @@ class Rollup:
     """The table `name`, defined as `publish(tally(facts(inputs)))`.
 
     `facts` works row by row, and `bucket` is the time among the tally's groups. A result row,
-    dated by `dated_by`, depends on buckets from `days_back` before to `days_ahead` after its day.
+    dated by `dated_by`, depends on buckets from `looks_back` before to `looks_ahead` after it.
     """
 
     name: str
@@ -33,17 +37,13 @@ class Rollup:
     bucket: str
     publish: Callable[[DataFrame], DataFrame]
     dated_by: str
-    days_back: float = 0
-    days_ahead: int = 0
+    looks_back: timedelta = timedelta(0)
+    looks_ahead: timedelta = timedelta(0)
 
-    def open(self, inputs: Inputs, store: Store) -> "RollupTable":
+    def open(self, inputs: Inputs, store: Store) -> RollupTable:
         """The table in `store`, fed from batch or streaming `inputs`."""
         return RollupTable(self, inputs, store)
 
-    def depends_on(self, result_day: date, input_day: date) -> bool:
-        """Whether input of one day can change the results of another."""
-        return -self.days_back <= (input_day - result_day).days <= self.days_ahead
-
 
 class RollupTable:
     """A `Rollup` in a store. `rows` is its input, to be passed to `absorb` batch by batch."""
@@ -52,23 +52,46 @@ class RollupTable:
         self.rollup, self.store = rollup, store
         facts = rollup.facts(inputs).where(F.col(rollup.bucket).isNotNull())
         self.rows = facts.select(*rollup.tally.columns)
-
-        partials = rollup.tally(store.spark.createDataFrame([], self.rows.schema))
-        self._results = Table.like(rollup.name, rollup.publish(partials), rollup.dated_by)
-        self._partials = Table.like(f"{rollup.name}_partials", partials, rollup.bucket)
+        partials = rollup.tally(self.rows)
+        self.partials = Table.like(f"{rollup.name}_partials", partials, rollup.bucket)
+        published = rollup.publish(store.read(self.partials, days=()))
+        self.results = Table.like(rollup.name, published, rollup.dated_by)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Fold in a batch of `rows`. Passing the same batch and id again changes nothing."""
         rollup, store = self.rollup, self.store
-        touched = store.replace_batch(self._partials, rollup.tally(batch), batch_id)
-        if not touched:
+        is_retry = bool(store.batch_days(self.partials, batch_id))
+        store.replace_batch(self.partials, rollup.tally(batch), batch_id)
+        days = store.batch_days(self.partials, batch_id)
+        if not days:
             return
-        known = store.days(self._partials)
-        result_days = {day - lead * DAY for day in known for lead in range(rollup.days_ahead + 1)}
-        stale = {day for day in result_days if any(rollup.depends_on(day, new) for new in touched)}
-        needed = {day for day in known if any(rollup.depends_on(old, day) for old in stale)}
-        store.replace_days(self._results, rollup.publish(store.read(self._partials, needed)), stale)
+        # A stop may have caught a day's results half replaced, so a retry trusts none of them.
+        if is_retry or self.partials.has_dates_only or not store.exists(self.results):
+            self._rebuild(Stretches.of(map(midnight, days), DAY), whole_days=True)
+        else:
+            self._rebuild(self._hours_of(batch_id, days), whole_days=False)
 
     def read(self) -> DataFrame:
         """The results as they stand."""
-        return self.store.read(self._results)
+        return self.store.read(self.results)
+
+    def _hours_of(self, batch_id: int, days: set[date]) -> Stretches:
+        added = self.store.read(self.partials, days, batch=batch_id)
+        hours = added.agg(F.collect_set(slot(self.rollup.bucket, HOUR))).first()[0]
+        return Stretches.of((EPOCH + hour * HOUR for hour in hours), HOUR)
+
+    def _rebuild(self, touched: Stretches, whole_days: bool) -> None:
+        rollup, store = self.rollup, self.store
+        known = store.days(self.partials)
+        looks_back = min(rollup.looks_back, max(known) - min(known) + DAY)
+        stale = touched.widened(rollup.looks_ahead, looks_back)
+        if whole_days:
+            stale = Stretches.of(map(midnight, stale.days), DAY)
+        needed = stale.widened(looks_back, rollup.looks_ahead)
+
+        partials = store.read(self.partials, needed.days).where(needed.covers(self.partials))
+        rows = rollup.publish(partials).where(stale.covers(self.results))
+        if not whole_days:
+            unchanged = store.read(self.results, stale.days).where(~stale.covers(self.results))
+            rows = stack([rows, unchanged])
+        store.replace_days(self.results, rows, stale.days)

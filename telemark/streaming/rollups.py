@@ -1,12 +1,12 @@
 """The continuously maintained tables. Each applies the same rules as its batch operator."""
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemark.functions.periods import HOUR, MINUTE, floor_time
+from telemark.functions.measures import percent
+from telemark.functions.periods import DAY, HOUR, MINUTE, floor_time
 from telemark.operators import anomalies, incidents, security, serving, sla
 from telemark.operators.facts import DAILY_USAGE, audit_facts, request_facts, usage_facts
 from telemark.operators.findings import of_monitor
@@ -29,9 +29,22 @@ def _in_panes(facts: DataFrame, slide: timedelta) -> DataFrame:
     return facts.withColumn("pane", floor_time("event_time", slide))
 
 
-def _per_window(panes: DataFrame, tally: Tally, span: timedelta, slide: timedelta) -> DataFrame:
+def _in_windows(panes: DataFrame, span: timedelta, slide: timedelta) -> DataFrame:
     window = F.window("pane", f"{span // MINUTE} minutes", f"{slide // MINUTE} minutes")
-    return tally(panes.withColumn("window_start", window["start"]), ["window_start"])
+    return panes.withColumn("window_start", window["start"])
+
+
+def _alarming_windows(
+    panes: DataFrame, tally: Tally, span: timedelta, slide: timedelta, alarming: Column
+) -> DataFrame:
+    """The `tally` per window, for the groups that have an `alarming` pane.
+
+    A window can only reach a limit if one of its panes reaches its share of that limit, so quiet
+    groups are dropped before they are copied into windows. A group has one row per pane here.
+    """
+    ever = F.bool_or(alarming).over(Window.partitionBy(*tally.by))
+    watched = tally(panes, ["pane"]).withColumn("watched", ever).where("watched")
+    return tally(_in_windows(watched, span, slide), ["window_start"])
 
 
 def _current_value() -> Column:
@@ -39,7 +52,7 @@ def _current_value() -> Column:
 
 
 def _sla_windows(panes: DataFrame) -> DataFrame:
-    histogram = _per_window(panes, serving.MODEL_HISTOGRAM, HOUR, SLA_SLIDE)
+    histogram = _in_windows(panes, HOUR, SLA_SLIDE)
     metrics = serving.histogram_metrics(histogram, ["window_start", *ENDPOINT_MODEL])
     return sla.sla_status_job(metrics).select(
         "window_start", *ENDPOINT_MODEL, "request_count", "error_rate",
@@ -52,8 +65,9 @@ def _burst_windows(panes: DataFrame) -> DataFrame:
     for span in sorted({check.span for check in BURST_CHECKS}):
         kinds = [check.alert_type for check in BURST_CHECKS if check.span == span]
         own = panes.where(F.col("alert_type").isin(kinds))
-        windows.append(_per_window(own, security.CHECK_COUNTS, span, SECURITY_SLIDE))
-    return stack(windows).where(security.is_tripped(BURST_CHECKS)).select(
+        busy = security.is_tripped(BURST_CHECKS, F.col("event_count") * (span // SECURITY_SLIDE))
+        windows.append(_alarming_windows(own, security.CHECK_COUNTS, span, SECURITY_SLIDE, busy))
+    return stack(windows).where(security.is_tripped(BURST_CHECKS, F.col("event_count"))).select(
         "alert_type", "window_start", "user_email", *security.SPLIT_COLUMNS,
         "event_count", "first_time", "last_time",
     )
@@ -68,12 +82,20 @@ def _threshold_facts(inputs: Inputs) -> DataFrame:
 
 
 def _threshold_windows(panes: DataFrame) -> DataFrame:
-    requests, events = panes.where("request_count > 0"), panes.where("event_count > 0")
-    errors = _per_window(
-        requests, anomalies.ENDPOINT_ERRORS, anomalies.ERROR_RATE_SPAN, ANOMALY_SLIDE
+    errors = _alarming_windows(
+        panes.where("request_count > 0"),
+        anomalies.ENDPOINT_ERRORS,
+        anomalies.ERROR_RATE_SPAN,
+        ANOMALY_SLIDE,
+        alarming=percent("error_count", "request_count") >= anomalies.ERROR_RATE_LIMIT_PCT,
     )
-    volumes = _per_window(
-        events, anomalies.USER_ACTIONS, anomalies.AUDIT_VOLUME_SPAN, ANOMALY_SLIDE
+    panes_per_window = anomalies.AUDIT_VOLUME_SPAN // ANOMALY_SLIDE
+    volumes = _alarming_windows(
+        panes.where("event_count > 0"),
+        anomalies.USER_ACTIONS,
+        anomalies.AUDIT_VOLUME_SPAN,
+        ANOMALY_SLIDE,
+        alarming=F.col("event_count") * panes_per_window >= anomalies.AUDIT_VOLUME_LIMIT,
     )
     keys = ["window_start"]
     spikes = stack([anomalies.error_spikes(errors, keys), anomalies.volume_spikes(volumes, keys)])
@@ -108,7 +130,7 @@ ENDPOINT_SLA = Rollup(
     bucket="pane",
     publish=_sla_windows,
     dated_by="window_start",
-    days_ahead=1,
+    looks_ahead=HOUR,
 )
 SECURITY_BURSTS = Rollup(
     "security_bursts",
@@ -119,7 +141,7 @@ SECURITY_BURSTS = Rollup(
     bucket="pane",
     publish=_burst_windows,
     dated_by="window_start",
-    days_ahead=1,
+    looks_ahead=HOUR,
 )
 THRESHOLD_ANOMALIES = Rollup(
     "threshold_anomalies",
@@ -131,7 +153,7 @@ THRESHOLD_ANOMALIES = Rollup(
     bucket="pane",
     publish=_threshold_windows,
     dated_by="window_start",
-    days_ahead=1,
+    looks_ahead=HOUR,
 )
 USAGE = Rollup(
     "daily_usage",
@@ -148,7 +170,7 @@ COST_ANOMALIES = Rollup(
     bucket="usage_date",
     publish=_cost_outliers,
     dated_by="usage_date",
-    days_back=anomalies.COST_BASELINE_DAYS,
+    looks_back=anomalies.COST_BASELINE_DAYS * DAY,
 )
 LATENCY_ANOMALIES = Rollup(
     "latency_anomalies",
@@ -157,9 +179,9 @@ LATENCY_ANOMALIES = Rollup(
     bucket="hour_start",
     publish=_latency_outliers,
     dated_by="hour_start",
-    days_back=anomalies.LATENCY_HISTORY.days,
+    looks_back=anomalies.LATENCY_HISTORY,
 )
-# An episode may have begun at any time, and the next day's first finding may prolong it.
+# An episode may have begun at any time, and a finding soon after its end prolongs it.
 ALERT_EPISODES = Rollup(
     "alert_episodes",
     facts=lambda inputs: incidents.sighting_facts(
@@ -169,8 +191,8 @@ ALERT_EPISODES = Rollup(
     bucket="bucket",
     publish=incidents.alert_episodes,
     dated_by="last_seen",
-    days_back=math.inf,
-    days_ahead=1,
+    looks_back=timedelta.max,
+    looks_ahead=security.SCAN_SPAN,
 )
 SERVING_METRICS = Rollup(
     "serving_metrics",
