@@ -2,31 +2,55 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemark.functions.measures import is_error
+from telemark.functions.measures import is_error, or_zero
 from telemark.functions.periods import MINUTE, slot, utc
 from telemark.operators.facts import audit_facts
-from telemark.session import materialize
+from telemark.session import materialize, scratch_folder
 
 ACTIVITY_BUCKET = 5 * MINUTE
-# An account or address with fewer events than this in a bucket counts as quiet.
-BUSY_FROM = 3
-HASHED_FEATURES = 1 << 13
+HASHED_FEATURES = 1 << 12
 
 _ACTORS = ("user_email", "source_ip_address")
 
 
-def suspicion_scores(audit: DataFrame, since: datetime) -> DataFrame:
+def suspicion_scores(audit: DataFrame, since: datetime, model_path: str | None = None) -> DataFrame:
     """A `score` from 0 to 1 for each event from `since` on, learned from the labels before it.
 
-    The model is naive Bayes, which takes one pass. It sees what was done, from which network,
-    and how busy the account and the address had just been, but no label and no later event.
+    The model is a logistic regression on what was done, from which network, and how busy the
+    account and the address had just been. No feature looks at a label or at a later event.
+    The model is saved to the new folder `model_path`, and applied from there.
     """
+    features = _features()
+    examples = _with_activity(audit, since).withColumns(features)
+    examples = materialize(examples.select("event_id", "is_new", "label", *features))
+    training, scored = examples.where(~F.col("is_new")), examples.where("is_new")
+
+    labelled, base_rate = training.agg(F.count("*"), or_zero(F.avg("label"))).first()
+    if base_rate in (0.0, 1.0):
+        return scored.select("event_id", F.lit(base_rate).alias("score"))
+
+    # Equal examples become one with a weight, so the solver's passes don't grow with the log.
+    weighted = training.groupBy("label", *features).agg(F.count("*").alias("weight"))
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
+    # A unit normal prior on unscaled weights keeps rarely seen features from being overrated.
+    learner = LogisticRegression(
+        maxIter=30, regParam=1 / labelled, standardization=False, weightCol="weight"
+    )
+    model_path = model_path or scratch_folder(audit.sparkSession)
+    learner.fit(hasher.transform(weighted)).save(model_path)
+
+    predicted = LogisticRegressionModel.load(model_path).transform(hasher.transform(scored))
+    return predicted.select("event_id", vector_to_array("probability")[1].alias("score"))
+
+
+def _with_activity(audit: DataFrame, since: datetime) -> DataFrame:
+    """The distinct new or labelled events, with their actors' counts in the bucket before."""
     is_new = F.col("event_time") >= F.lit(utc(since))
     events = audit_facts(audit).where(F.col("event_time").isNotNull()).select(
         "event_id",
@@ -34,45 +58,25 @@ def suspicion_scores(audit: DataFrame, since: datetime) -> DataFrame:
         F.when(~is_new, F.col("is_suspicious").cast("double")).alias("label"),
         slot("event_time", ACTIVITY_BUCKET).alias("bucket"),
         *_ACTORS,
-        F.concat_ws("/", "service_name", "action_name").alias("action"),
+        "action_name",
         is_error("status_code").alias("failed"),
     )
     examples = events.where(F.col("is_new") | F.col("label").isNotNull()).distinct()
     for actor in _ACTORS:
-        examples = examples.join(_activity(events, actor), [actor, "bucket"], "left")
-    features = _features()
-    examples = materialize(examples.withColumns(features).select(
-        "event_id", "is_new", "label", *features
-    ))
-    training, scored = examples.where(~F.col("is_new")), examples.where("is_new")
-
-    base_rate = training.agg(F.avg("label")).first()[0] or 0.0
-    if base_rate in (0.0, 1.0):
-        return scored.select("event_id", F.lit(base_rate).alias("score"))
-    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
-    model = NaiveBayes(smoothing=0.05).fit(hasher.transform(training))
-    # The features overlap, so their evidence is averaged; summed, most scores would be 0 or 1.
-    evidence = vector_to_array("rawPrediction")
-    score = 1 / (1 + F.exp((evidence[0] - evidence[1]) / len(features)))
-    return model.transform(hasher.transform(scored)).select("event_id", score.alias("score"))
-
-
-def _activity(events: DataFrame, actor: str) -> DataFrame:
-    """For the bucket after each busy one, the magnitudes of its events and failures."""
-    magnitudes = (F.floor(F.log2(n + 1)) for n in (F.count("*"), F.count_if("failed")))
-    return (
-        events.groupBy(actor, (F.col("bucket") + 1).alias("bucket"))
-        .agg(F.count("*").alias("events"), F.concat_ws("/", *magnitudes).alias(f"{actor}_level"))
-        .where(F.col("events") >= BUSY_FROM)
-        .drop("events")
-    )
+        before = events.groupBy(actor, (F.col("bucket") + 1).alias("bucket")).agg(
+            F.count("*").alias(f"{actor}_events"), F.count_if("failed").alias(f"{actor}_failures")
+        )
+        examples = examples.join(before, [actor, "bucket"], "left")
+    return examples
 
 
 def _features() -> dict[str, Column]:
-    network = F.regexp_extract("source_ip_address", "^[^.:]*", 0)
+    network = F.coalesce(F.regexp_extract("source_ip_address", "^[^.:]*", 0), F.lit("unknown"))
+    counts = (f"{actor}_{kind}" for actor in _ACTORS for kind in ("events", "failures"))
     return {
-        "outcome": F.concat_ws("/", "action", "failed"),
-        "network": F.coalesce(network, F.lit("unknown")),
-        "outcome_from": F.concat_ws("/", "action", "failed", network),
-        **{f"{actor}_level": F.coalesce(f"{actor}_level", F.lit("quiet")) for actor in _ACTORS},
+        "failed": F.col("failed"),
+        "network": network,
+        "outcome": F.concat_ws("/", "action_name", "failed"),
+        "outcome_from": F.concat_ws("/", "action_name", "failed", network),
+        **{name: F.round(F.log2(or_zero(name) + 1)) for name in counts},
     }

@@ -84,10 +84,11 @@ def approx_frequent_query_patterns(
             F.count("*").alias("statements"),
         )
     )
-    merged = sketches.agg(
+    # With a constant key there is no group, and so no sketch to merge, if there are no rows.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("statements").alias("total_statements"),
-    ).where(F.col("total_statements") > 0)
+    )
     estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked))
     return merged.select(
         estimates.alias("query_pattern", "estimated_count"), "total_statements"

@@ -9,6 +9,8 @@ WITH priced AS (
     SELECT 'endpoint' AS scope, endpoint_name, day(usage_date) AS x, dollars FROM priced
     UNION ALL
     SELECT 'platform', NULL, day(usage_date), dollars FROM priced
+    UNION ALL
+    SELECT 'platform', NULL, 12, 0
 ), padded AS (
     FROM scoped
     UNION ALL

@@ -6,7 +6,6 @@ as a single attempt would have. Each table takes one writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY_PARTITION, utc_date
-from telemark.session import shared_folder
+from telemark.session import scratch_folder
 from telemark.sources.folders import entries, matches
 from telemark.sources.schemas import Columns, ddl
 
@@ -67,7 +66,7 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store in the session's shared folder."""
-        return cls(spark, f"{shared_folder(spark).rstrip('/')}/telemark-{uuid.uuid4().hex}")
+        return cls(spark, scratch_folder(spark))
 
     def path(self, table: Table) -> str:
         """The folder of `table`."""

@@ -74,6 +74,10 @@ class Telemetry(Mapping[str, DataFrame]):
         """The tables of a folder as streams."""
         return cls(lambda table: stream_source(spark, table, location, files_per_batch))
 
+    def with_tables(self, **tables: DataFrame) -> "Telemetry":
+        """The same inputs, except for those that are given."""
+        return Telemetry(lambda name: conform(tables[name], name) if name in tables else self[name])
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in INPUT_COLUMNS:
             raise KeyError(table)
