@@ -39,8 +39,8 @@ def append_chat_history(exchanges: DataFrame, store: Store) -> DataFrame:
         "assistant_response": _or_else(F.substring("reply", 1, STORED_REPLY_LENGTH), UNAVAILABLE),
         "model_used": _or_else(F.col("model_name"), "none"),
     })
+    store.append_new(CHAT_HISTORY, rows)
     store.create(CHAT_HISTORY)
-    store.append_new(CHAT_HISTORY, CHAT_HISTORY.shape(rows))
     return store.read(CHAT_HISTORY)
 
 
@@ -53,7 +53,7 @@ def answer_and_log(
     answer is put together from those findings directly.
     """
     asked = valid_questions(chat_messages.select("message_id", "asked_at", "session_id", "message"))
-    questions = materialize(store.unstored(CHAT_HISTORY, asked))
+    questions = materialize(store.unstored(CHAT_HISTORY, asked.withColumn("timestamp", asked.asked_at)))
     if models:
         briefed = question_context(questions, findings).withColumn("system_text", context_text())
         answers = ask_models(briefed, models, store).selectExpr(

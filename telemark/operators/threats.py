@@ -11,6 +11,7 @@ from telemark.functions.measures import exceeds, holds, is_error, or_zero, share
 from telemark.functions.periods import DAY, HOUR, MINUTE, is_recent, lookback, slot, utc
 from telemark.operators.facts import audit_facts, sum_where
 from telemark.plans.components import connected_components
+from telemark.plans.salting import salted_lookup
 from telemark.plans.timelines import count_nearby
 from telemark.session import materialize
 
@@ -137,7 +138,10 @@ def attack_campaigns(audit: DataFrame, *, min_failures: int = 2) -> DataFrame:
         F.count_if(is_account).alias("campaign_accounts"),
         F.count_if(~is_account).alias("campaign_addresses"),
     )
-    return links.join(members, account == F.col("node")).join(sizes, "component").select(
+    placed = materialize(
+        salted_lookup(links.withColumn("node", account), members, "node", "source_ip_address")
+    )
+    return salted_lookup(placed, sizes, "component", F.concat(*link)).select(
         *links.columns,
         F.regexp_replace("component", "^account:", "").alias("campaign"),
         "campaign_accounts",

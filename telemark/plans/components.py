@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemark.plans.salting import salted_lookup
 from telemark.session import materialize
 
 
@@ -13,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are rewired until every component is a star around its smallest node. The passes needed
     grow with the logarithm of a chain's length. A hub's neighbours meet only in a partial
-    aggregate and in a join that Spark can split. Self-loops are ignored.
+    aggregate and in a salted join. Self-loops are ignored.
     """
     links = materialize(_merge_nearby(_oriented(edges, *edges.columns)))
     while not _are_stars(links):
@@ -27,19 +28,19 @@ def _oriented(edges: DataFrame, one: str, other: str) -> DataFrame:
     return edges.where(F.col(one) != F.col(other)).select(*ends)
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("smallest"))
+def _smallest_parents(links: DataFrame, role: str) -> DataFrame:
+    return links.groupBy(F.col("child").alias(role)).agg(F.min("parent").alias("smallest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children to its smallest parent."""
-    joined = links.join(_smallest_parents(links), F.col("parent") == F.col("node"), "left")
+    joined = salted_lookup(links, _smallest_parents(links, "parent"), "parent", spread_by="child")
     return joined.select("child", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its other parents under its smallest parent."""
-    joined = links.join(_smallest_parents(links), F.col("child") == F.col("node"))
+    joined = salted_lookup(links, _smallest_parents(links, "child"), "child", spread_by="parent")
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
     return joined.select(moved.alias("child"), F.col("smallest").alias("parent")).distinct()
 

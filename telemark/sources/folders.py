@@ -1,4 +1,4 @@
-"""Read-only looks at any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -9,10 +9,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder `path` and its parents, if they are absent."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder` that Spark would read; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.isDirectory(location):
+    if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))

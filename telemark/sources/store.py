@@ -1,7 +1,8 @@
 """A folder of plain Parquet tables, with writes that are safe to repeat.
 
 Every write is an ordinary Spark write. Repeating one after a stop at any point leaves the table
-as a single attempt would have. Each table takes one writer at a time.
+as a single attempt would have. Each table takes one writer at a time. The store refuses to write
+into a folder that it didn't create itself, so it cannot overwrite anyone else's files.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY_PARTITION, utc_date
 from telemark.session import scratch_folder
-from telemark.sources.folders import entries, matches
+from telemark.sources.folders import entries, is_folder, make_folder, matches
 from telemark.sources.schemas import Columns, ddl
 
 # The partition below the day that keeps apart what each batch of input contributed.
@@ -83,6 +84,7 @@ class Store:
     def create(self, table: Table) -> None:
         """Create `table` if it is absent, as one empty file that carries its schema."""
         if not self.exists(table):
+            self._claim(table)
             folder = self._day_path(table, None) if table.dated_by else self.path(table)
             self._empty(table).write.mode("append").parquet(folder)
 
@@ -110,7 +112,12 @@ class Store:
         return rows.selectExpr(*table.columns)
 
     def unstored(self, table: Table, rows: DataFrame, days: Days | None = None) -> DataFrame:
-        """The `rows` whose key `table` doesn't hold. Pass their `days` to search only those."""
+        """The `rows` whose key `table` doesn't hold.
+
+        Only the rows' own days are searched. Passing those `days` saves a pass to find them.
+        """
+        if days is None and table.dated_by and self.days(table) - {None}:
+            days = [*rows.agg(F.collect_set(table.day)).first()[0], None]
         return rows.join(self.read(table, days).select(*table.key), list(table.key), "left_anti")
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -157,7 +164,15 @@ class Store:
             return rows
         return rows.withColumn(DAY_PARTITION, table.day).hint("rebalance", DAY_PARTITION)
 
-    def _writer(self, table: Table, rows: DataFrame):
+    def _claim(self, table: Table) -> None:
+        mark = f"{self.root}/_tables/{table.name}"
+        if not is_folder(self.spark, mark):
+            if self.exists(table):
+                raise FileExistsError(f"{self.path(table)} holds files that this store didn't write")
+            make_folder(self.spark, mark)
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        self._claim(table)
         partitions = [name for name in (DAY_PARTITION, BATCH_PARTITION) if name in rows.columns]
         return rows.write.format("parquet").partitionBy(partitions).option("path", self.path(table))
 

@@ -1,10 +1,8 @@
 """Forward each permission change, deletion and secret change exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from telemark.operators.security import notable_events
-from telemark.session import materialize
 from telemark.sources.store import Store, Table
 from telemark.sources.telemetry import Inputs
 
@@ -25,9 +23,7 @@ class SecurityEventLog:
 
     def absorb(self, batch: DataFrame, _batch_id: int) -> None:
         """Append the events of a batch that the table doesn't hold."""
-        events = materialize(batch.dropDuplicates(["event_id"]))
-        days = events.agg(F.collect_set(self._table.day)).first()[0]
-        self.store.append_new(self._table, events, [*days, None])
+        self.store.append_new(self._table, batch.dropDuplicates(["event_id"]))
 
     def read(self) -> DataFrame:
         """The events forwarded so far."""

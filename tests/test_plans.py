@@ -12,6 +12,7 @@ from telemark.plans import runs
 from telemark.plans.components import connected_components
 from telemark.plans.ordering import greatest_first, numbered, ranked, top
 from telemark.plans.runs import ManyRuns
+from telemark.plans.salting import salted_lookup
 from telemark.plans.tally import Tally
 from telemark.plans.timelines import as_of_join, count_nearby, label_episodes
 from tests.support import NOW, assert_same_rows, values
@@ -55,6 +56,15 @@ def test_top_k_per_group_trims_before_the_shuffle(spark):
     assert set(Counter(values(best, "key")).values()) == {2}
 
 
+def test_a_salted_lookup_spreads_a_hot_key(spark):
+    rows = as_frame(spark, timeline(10, 400))
+    found = salted_lookup(rows, rows.groupBy("key").count(), "key", spread_by="id")
+    placed = values(found.withColumn("task", F.spark_partition_id()), "task", "key", "count")
+    sizes = Counter(key for _, key, _ in placed if key)
+    assert len(placed) == 400 and all(count == sizes.get(key) for _, key, count in placed)
+    assert max(Counter(task for task, *_ in placed).values()) < sizes["hot"] / 2
+
+
 def test_as_of_join_takes_the_newest_state_not_after_the_probe(spark):
     probes = timeline(3, 150)
     states = list({row[1:]: row for row in timeline(4, 12)}.values())

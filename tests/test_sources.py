@@ -150,6 +150,15 @@ def test_appending_again_completes_a_partial_write(spark, store):
     assert values(store.read(NOTES, [TODAY]), "id") == [1]
 
 
+def test_the_store_never_overwrites_files_of_others(spark, store):
+    foreign = Path(store.path(NOTES))
+    foreign.mkdir(parents=True)
+    (foreign / "thesis.txt").write_text("the only copy")
+    with pytest.raises(FileExistsError):
+        store.replace(NOTES, spark.createDataFrame([(1, NOW)], "id long, at timestamp"))
+    assert (foreign / "thesis.txt").exists()
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
