@@ -2,10 +2,11 @@
 
 The functions take the output of `read_replies`: `run_id`, `run_timestamp`, `raw_response` and
 `reply`. Runs with a `workspace_id` see only that workspace's telemetry. However many runs fall
-back on their rules, the telemetry is scanned once for all of them.
+back on their rules, they all share the same scans of the telemetry.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,26 +51,24 @@ def cost_reply_rows(replies: DataFrame) -> DataFrame:
 
 def performance_reply_rows(replies: DataFrame, requests: DataFrame) -> DataFrame:
     """The model's verdicts with the metrics of each endpoint's slowest model, or the SLA rule."""
-    runs = _runs(replies)
-    measures = ("avg_latency_ms", "p95_latency_ms", "error_rate")
+    metrics = partial(serving.endpoint_metrics, requests, percentiles=[95])
     slowest_first = greatest_first("avg_latency_ms", *ENDPOINT_MODEL)
-    metrics = materialize(
-        serving.endpoint_metrics(requests, runs).select(*runs.keys, *ENDPOINT_MODEL, *measures)
-    )
 
-    endpoint = [*runs.keys, "endpoint_name"]
-    slowest = top(metrics, 1, slowest_first, endpoint).withColumn("measured", F.lit(True))
     verdicts = _items(replies, "endpoint_health").withColumns({
         "endpoint_name": _text("item.endpoint_name", default="unknown"),
         "sla_status": _text("item.status", default="UNKNOWN"),
         "summary": _text("item.details"),
         "recommendations": _recommendations(),
     })
-    verdicts = verdicts.join(slowest, endpoint, "left").withColumns(
-        {name: F.when(F.col("measured"), F.col(name)).otherwise(0.0) for name in measures}
-    )
+    # Only the endpoints that a reply names are measured for it.
+    named = _runs(verdicts, "endpoint_name")
+    slowest = top(metrics(named), 1, slowest_first, named.keys)
+    verdicts = verdicts.join(slowest, list(named.keys), "left").withColumns({
+        name: F.when(F.isnull("request_count"), 0.0).otherwise(F.col(name))
+        for name in ("avg_latency_ms", "p95_latency_ms", "error_rate")
+    })
 
-    ruled = _unusable(replies).join(sla.sla_status_job(metrics), list(runs.keys)).withColumns({
+    ruled = _fall_back(replies, lambda runs: sla.sla_status_job(metrics(runs))).withColumns({
         "position": _place(slowest_first),
         "summary": _excerpt("No response"),
         "recommendations": F.lit(""),
@@ -143,9 +142,9 @@ def anomaly_reply_rows(replies: DataFrame, billing: DataFrame, requests: DataFra
     return _results("anomalies", listed, ruled.withColumn("position", _place(order)))
 
 
-def _runs(replies: DataFrame) -> ManyRuns:
+def _runs(replies: DataFrame, *narrowed_by: str) -> ManyRuns:
     scope = ["workspace_id"] if "workspace_id" in replies.columns else []
-    return ManyRuns.listed_in(replies, scope)
+    return ManyRuns.listed_in(replies, [*scope, *narrowed_by])
 
 
 def _unusable(replies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match, lookup
-from telemark.functions.measures import exceeds, percent, percent_change, share
+from telemark.functions.measures import exceeds, holds, percent, percent_change, share
 from telemark.functions.periods import HOUR, MINUTE, date_before, on_dates, shifted, slot
 from telemark.operators.facts import audit_facts, mean_latency, request_facts, usage_facts
 from telemark.operators.serving import by_hour
@@ -33,6 +33,7 @@ ENDPOINT_HOURS = Tally(
 ENDPOINT_ERRORS = Tally(by=("endpoint_name",), sums=("request_count", "error_count"))
 USER_ACTIONS = Tally(by=("user_email", "action_name"), sums=("event_count",))
 
+_HISTORY_HOURS = LATENCY_HISTORY // HOUR
 _SCORE_COLUMNS = (
     "metric_value", "baseline_value", "baseline_stddev", "z_score", "deviation_pct", "severity"
 )
@@ -59,7 +60,8 @@ def outliers(scored: DataFrame, z_limit: float = ANOMALOUS_Z) -> DataFrame:
     """The scored points beyond `z_limit` in either direction, with a severity."""
     distance = F.abs("z_score")
     severity = first_match({"HIGH": exceeds(distance, HIGH_SEVERITY_Z)}, "MEDIUM")
-    return scored.where(exceeds(distance, z_limit)).withColumn("severity", severity)
+    # Without `holds`, Spark infers null checks that compute every baseline over again.
+    return scored.where(holds(exceeds(distance, z_limit))).withColumn("severity", severity)
 
 
 def metered_usage(billing: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def score_sku_days(sku_days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def score_endpoint_hours(hours: DataFrame) -> DataFrame:
     """Score each of the `ENDPOINT_HOURS` as a scan at the end of that hour would."""
     in_order = Window.partitionBy("endpoint_name").orderBy(slot("hour_start", HOUR))
-    history = in_order.rangeBetween(1 - LATENCY_HISTORY // HOUR, -(LATENCY_RECENT // HOUR))
+    history = in_order.rangeBetween(1 - _HISTORY_HOURS, -(LATENCY_RECENT // HOUR))
     return z_scores(busy_hours(hours), mean_latency(), mean_latency(), history)
 
 
@@ -108,9 +110,10 @@ def latency_anomalies(requests: DataFrame, at: When, *, z_limit: float = ANOMALO
     """Recent hours whose mean latency is far from the endpoint's hours of the last two days."""
     runs = as_runs(at)
     recent_from = shifted(runs.time, -LATENCY_RECENT)
+    earlier = F.filter("hours", lambda hour: hour["hour_start"] < recent_from)
     endpoints = _latency_histories(endpoint_hour_facts(requests), runs).withColumns({
         "recent": F.filter("hours", lambda hour: hour["hour_start"] >= recent_from),
-        "earlier": F.filter("hours", lambda hour: hour["hour_start"] < recent_from)["metric_value"],
+        "earlier": F.sort_array(earlier["metric_value"]),
     })
 
     def total(term: Callable[[Column], Column]) -> Column:
@@ -213,20 +216,27 @@ def _latency_histories(facts: DataFrame, runs: SingleRun | ManyRuns) -> DataFram
     point = F.struct("hour_start", mean_latency().alias("metric_value"))
     if isinstance(runs, SingleRun):
         hours = busy_hours(runs.trailing(facts, "event_time", LATENCY_HISTORY, ENDPOINT_HOURS))
-        return hours.groupBy("endpoint_name").agg(F.sort_array(F.collect_list(point)).alias("hours"))
+        return hours.groupBy("endpoint_name").agg(F.collect_list(point).alias("hours"))
 
+    # An endpoint matters to the runs that still see its last busy hour as recent.
     hour, run_hour = slot("hour_start", HOUR), slot(runs.time, HOUR)
-    run_hours = runs.table.select(*runs.scope, run_hour.alias("run_hour"))
+    in_order = Window.partitionBy(*runs.scope, "endpoint_name").orderBy("hour")
+    serves_until = F.least(F.lead("hour").over(in_order) - 1, hour + LATENCY_RECENT // HOUR)
+    history = F.collect_list(point).over(in_order.rangeBetween(1 - _HISTORY_HOURS, 0))
+
+    def is_whole(earlier: Column) -> Column:
+        return (F.col("run_hour") - slot(earlier["hour_start"], HOUR)).between(1, _HISTORY_HOURS - 1)
+
     whole = (
         busy_hours(ENDPOINT_HOURS(runs.visible(facts, "event_time", LATENCY_HISTORY), runs.scope))
-        .withColumn("run_hour", F.explode(F.sequence(hour + 1, hour + LATENCY_HISTORY // HOUR - 1)))
-        .join(run_hours, [*runs.scope, "run_hour"], "left_semi")
-        .groupBy(*runs.scope, "run_hour", "endpoint_name")
-        .agg(F.collect_list(point).alias("hours"))
+        .withColumn("hour", hour)
+        .withColumns({"history": history, "serves_until": serves_until})
+        .withColumn("run_hour", F.explode(F.sequence("hour", "serves_until")))
+        .withColumn("hours", F.filter("history", is_whole))
     )
     ends = busy_hours(runs.at_both_ends(facts, "event_time", LATENCY_HISTORY, HOUR, ENDPOINT_HOURS))
     parts = [runs.matching(whole, "run_hour", run_hour), ends.withColumn("hours", F.array(point))]
-    hours = F.sort_array(F.flatten(F.collect_list("hours")))
+    hours = F.flatten(F.collect_list("hours"))
     return stack(parts).groupBy(*runs.keys, "endpoint_name").agg(hours.alias("hours"))
 
 

@@ -4,8 +4,11 @@ Percentiles are exact. Requests are first counted per whole millisecond, which s
 endpoint over all tasks; what then meets in one task is bounded by the range of latencies.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from telemark.functions.grades import first_match
 from telemark.functions.measures import (
     FIRST_ERROR_STATUS,
     FIRST_SERVER_ERROR_STATUS,
+    clamp,
     exceeds,
     is_error,
     percent,
@@ -21,28 +25,38 @@ from telemark.functions.measures import (
     share,
 )
 from telemark.functions.periods import DAY, HOUR, MINUTE, floor_time, is_recent, lookback
-from telemark.operators.facts import TOKEN_SUMS, mean_latency_where, request_facts, sum_where
-from telemark.plans.runs import When, as_runs
+from telemark.operators.facts import (
+    REQUEST_SUMS,
+    TOKEN_SUMS,
+    mean_latency_where,
+    request_facts,
+    sum_where,
+)
+from telemark.plans.runs import ManyRuns, When, as_runs
+from telemark.plans.stacking import stack
 from telemark.plans.tally import Tally
+from telemark.session import materialize
 
+PERCENTILES = (50, 95, 99)
 LATENCY_HISTOGRAM = Tally(by=("latency_ms",), sums=("request_count", "error_count", *TOKEN_SUMS))
 ENDPOINT_MODEL = ("endpoint_name", "model_name")
 MODEL_HISTOGRAM = LATENCY_HISTOGRAM.per(*ENDPOINT_MODEL)
 
 
-def histogram_metrics(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+def histogram_metrics(
+    histogram: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Counts, error rate, mean, percentiles and tokens per `keys`, from a latency histogram."""
     latency, requests = F.col("latency_ms"), F.col("request_count")
-    percentiles = F.percentile(latency, [0.5, 0.95, 0.99], requests)
+    latencies = F.percentile(latency, [rank / 100 for rank in percentiles], requests)
+    total = F.col("latency_sum") if "latency_sum" in histogram.columns else latency * requests
     timed_requests = sum_where("request_count", latency.isNotNull())
-    return histogram.groupBy(*keys).agg(
+    return histogram.groupBy(*dict.fromkeys(keys)).agg(
         F.sum(requests).alias("request_count"),
         F.sum("error_count").alias("error_count"),
         share(F.sum("error_count"), F.sum(requests), places=4).alias("error_rate"),
-        share(F.sum(latency * requests), timed_requests).alias("avg_latency_ms"),
-        percentiles[0].alias("p50_latency_ms"),
-        percentiles[1].alias("p95_latency_ms"),
-        percentiles[2].alias("p99_latency_ms"),
+        share(F.sum(total), timed_requests).alias("avg_latency_ms"),
+        *(latencies[n].alias(f"p{rank}_latency_ms") for n, rank in enumerate(percentiles)),
         *(F.sum(name).alias(name) for name in TOKEN_SUMS),
     )
 
@@ -58,11 +72,20 @@ def by_hour(requests: DataFrame) -> DataFrame:
     return timed.withColumn("hour_start", floor_time("event_time", HOUR))
 
 
-def endpoint_metrics(requests: DataFrame, at: When, *, span: timedelta = HOUR) -> DataFrame:
+def endpoint_metrics(
+    requests: DataFrame,
+    at: When,
+    *,
+    span: timedelta = HOUR,
+    percentiles: Sequence[int] = PERCENTILES,
+) -> DataFrame:
     """The last hour's metrics per endpoint and model."""
-    runs = as_runs(at)
-    histogram = runs.trailing_parts(request_facts(requests), "event_time", span, MODEL_HISTOGRAM)
-    return histogram_metrics(histogram, [*runs.keys, *ENDPOINT_MODEL])
+    runs, facts = as_runs(at), request_facts(requests)
+    if runs.is_dense(span):
+        histogram = _selective_histogram(facts, runs, span, percentiles)
+    else:
+        histogram = runs.trailing_parts(facts, "event_time", span, MODEL_HISTOGRAM)
+    return histogram_metrics(histogram, [*runs.keys, *ENDPOINT_MODEL], percentiles)
 
 
 def hourly_latency(requests: DataFrame, as_of: datetime, *, span: timedelta = DAY) -> DataFrame:
@@ -154,3 +177,31 @@ def endpoint_uptime(
         uptime.alias("uptime_pct"),
         (~exceeds(target_pct, uptime)).alias("meets_target"),
     )
+
+
+def _selective_histogram(
+    facts: DataFrame, runs: ManyRuns, span: timedelta, percentiles: Sequence[int]
+) -> DataFrame:
+    """Each run's histogram, in single milliseconds only where a percentile falls.
+
+    Requests are first counted in bands half an octave wide. A band that holds no percentile
+    stays one row: it takes up the same ranks, so the percentiles are still exact.
+    """
+    band = (*ENDPOINT_MODEL, "band")
+    sums = (*REQUEST_SUMS, *TOKEN_SUMS)
+    facts = facts.withColumn("band", F.floor(2 * F.log2(clamp(F.col("latency_ms"), 1, math.inf))))
+    bands = runs.trailing(facts, "event_time", span, Tally(band, sums, least=("latency_ms",)))
+
+    group = Window.partitionBy(*runs.keys, *ENDPOINT_MODEL)
+    last_rank = F.sum("latency_count").over(group) - 1
+    next_rank = F.sum("latency_count").over(group.orderBy("band"))
+    holds_percentile = (
+        (next_rank - F.col("latency_count") <= F.ceil(last_rank * (rank / 100)))
+        & (next_rank > F.floor(last_rank * (rank / 100)))
+        for rank in percentiles
+    )
+    bands = materialize(bands.withColumn("decisive", reduce(or_, holds_percentile)))
+
+    wanted = bands.where("decisive").select(*dict.fromkeys((*runs.keys, *band)))
+    exact = runs.trailing_for(wanted, facts, "event_time", span, Tally((*band, "latency_ms"), sums))
+    return stack([bands.where("NOT decisive"), exact])

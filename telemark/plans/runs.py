@@ -7,14 +7,27 @@ Given `ManyRuns` they return the same rows for every run, led by the run's key c
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemark.functions.periods import from_micros, lookback, micros, shifted, slot, utc, utc_date
+from telemark.functions.periods import (
+    DAY,
+    EPOCH,
+    HOUR,
+    MINUTE,
+    from_micros,
+    lookback,
+    micros,
+    shifted,
+    slot,
+    utc,
+    utc_date,
+)
 
 # Shrinks rows per the given keys, and may be applied to its own output: a tally or a top-k.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -22,7 +35,9 @@ Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
 # Tables derived from the runs are broadcast up to this many rows, which is some 40 MB.
 MAX_BROADCAST_ROWS = 500_000
 # When more ranges than this overlap, it pays to reduce whole panes once for all of them.
-_DENSE_OVERLAP = 16
+DENSE_OVERLAP = 16
+# If raw rows have to be shuffled, a task gets no more than this much of a scope's time at once.
+_SHUFFLE_STEP = 15 * MINUTE
 
 
 @dataclass(frozen=True)
@@ -51,6 +66,10 @@ class SingleRun:
 
     trailing_parts = trailing
 
+    def is_dense(self, _span: timedelta) -> bool:
+        """A single range overlaps no other."""
+        return False
+
     def on_date(self, rows: DataFrame, date: str) -> DataFrame:
         """The rows dated on the run's UTC date."""
         return rows.where(F.col(date) == self.first.date())
@@ -70,7 +89,9 @@ class ManyRuns:
     first: datetime
     last: datetime
     count: int
-    most_per_scope: int
+    # The most runs that any scope has in one clock hour, and in one day.
+    hourly_peak: int
+    daily_peak: int
 
     @classmethod
     def at(cls, spark: SparkSession, times: Sequence[datetime]) -> ManyRuns:
@@ -79,19 +100,24 @@ class ManyRuns:
         listed = F.split(F.lit(",".join(time.isoformat() for time in times)), ",")
         stamps = F.explode(listed.cast("array<timestamp>")).alias("run_timestamp")
         table = spark.range(1, numPartitions=1).select(stamps)
-        return cls(table, (), times[0], times[-1], len(times), len(times))
+        peaks = (max(Counter((t - EPOCH) // unit for t in times).values()) for unit in (HOUR, DAY))
+        return cls(table, (), times[0], times[-1], len(times), *peaks)
 
     @classmethod
     def listed_in(cls, runs: DataFrame, scope: Sequence[str] = ()) -> ManyRuns:
-        """The runs that a table names. Only their number and their time span are fetched."""
+        """The runs that a table names. Only one row of figures about them is fetched."""
         stamp = F.unix_micros("run_timestamp")
-        scopes = runs.groupBy(*scope).agg(
-            F.min(stamp).alias("first"), F.max(stamp).alias("last"), F.count("*").alias("runs")
+        day, hour = slot("run_timestamp", DAY).alias("day"), slot("run_timestamp", HOUR)
+        hours = runs.groupBy(*scope, day, hour).agg(
+            F.min(stamp).alias("first"), F.max(stamp).alias("last"), F.count("*").alias("hourly")
+        )
+        daily = F.sum("hourly").over(Window.partitionBy(*scope, "day"))
+        figures = hours.withColumn("daily", daily).agg(
+            F.min("first"), F.max("last"), F.sum("hourly"), F.max("hourly"), F.max("daily")
         )
-        extent = scopes.agg(F.min("first"), F.max("last"), F.sum("runs"), F.max("runs")).first()
-        first, last, count, most = (value or 0 for value in extent)
+        first, last, *counts = (figure or 0 for figure in figures.first())
         table = runs.select(*scope, "run_timestamp").distinct()
-        return cls(table, tuple(scope), from_micros(first), from_micros(last), count, most)
+        return cls(table, tuple(scope), from_micros(first), from_micros(last), *counts)
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -103,6 +129,10 @@ class ManyRuns:
         """The time of a row's run."""
         return F.col("run_timestamp")
 
+    def is_dense(self, span: timedelta) -> bool:
+        """Whether so many ranges overlap that copying each piece to all of them would hurt."""
+        return self._overlap(span) > DENSE_OVERLAP
+
     def visible(self, rows: DataFrame, time: str, span: timedelta) -> DataFrame:
         """The rows between the start of the first run's range and the last run."""
         return lookback(rows, time, self.last, self.last - self.first + span)
@@ -115,19 +145,32 @@ class ManyRuns:
         self, rows: DataFrame, time: str, span: timedelta, reduce: Reducer
     ) -> DataFrame:
         """`trailing` before its last step: each run has several parts that are still to merge."""
-        overlap = self.most_per_scope * (span / (self.last - self.first + span))
-        panes = 1 if overlap <= _DENSE_OVERLAP else math.isqrt(int(overlap))
-        width = span / panes
+        width = self._pane_width(span)
         covered = self._covered(span, width)
         parts = self._reduce_pieces(self.visible(rows, time, span), time, width, covered, reduce)
         place = [*self.scope, "_pane"]
-        if panes > 1:
+        if self.is_dense(span):
             place.append("_whole")
             start = F.when(F.col("_whole"), F.col("_pane") * micros(width))
             both = parts.withColumn("_whole", F.explode(F.lit([True, False])))
             parts = reduce(both.withColumn("_piece", F.coalesce(start, "_piece")), [*place, "_piece"])
         return _handed_out(parts, covered, place)
 
+    def trailing_for(
+        self, wanted: DataFrame, rows: DataFrame, time: str, span: timedelta, reduce: Reducer
+    ) -> DataFrame:
+        """`trailing`, for only the rows that match a run's row in `wanted` on its other columns."""
+        width = self._pane_width(span)
+        covered = self._covered(span, width)
+        pieces = self._reduce_pieces(self.visible(rows, time, span), time, width, covered, reduce)
+        pieces = pieces.withColumn("_pane", slot(F.timestamp_micros("_piece"), span))
+        # As a struct, null names match each other.
+        names = F.struct(*(name for name in wanted.columns if name not in self.keys)).alias("_names")
+        asked = replace(self, table=wanted.select(*self.keys, names))._covered(span, span).rows
+        place = [*self.scope, "_pane", "_names"]
+        seen = _handed_out(pieces.select("*", names), _Bounded(asked, math.inf), place)
+        return reduce(seen, self.keys)
+
     def at_both_ends(
         self, rows: DataFrame, time: str, span: timedelta, width: timedelta, reduce: Reducer
     ) -> DataFrame:
@@ -145,6 +188,13 @@ class ManyRuns:
         runs = _Bounded(self.table.withColumn(column, of_run), self.count)
         return rows.join(runs.for_join, [*self.scope, column])
 
+    def _overlap(self, span: timedelta) -> int:
+        return min(self.hourly_peak * math.ceil(span / HOUR), self.daily_peak * math.ceil(span / DAY))
+
+    def _pane_width(self, span: timedelta) -> timedelta:
+        """With dense runs, a range has about as many whole panes as pieces at its ends."""
+        return span / math.isqrt(self._overlap(span)) if self.is_dense(span) else span
+
     def _covered(self, span: timedelta, width: timedelta, only_ends: bool = False) -> _Bounded:
         """One row per run and pane, with the part `[_from, _to)` of it that the run sees."""
         start = shifted(self.time, -span)
@@ -164,10 +214,17 @@ class ManyRuns:
         cuts = covered.rows.select(*pane, F.explode(F.array("_from", "_to")).alias("_piece"))
         next_cut = F.lead("_piece").over(Window.partitionBy(*pane).orderBy("_piece"))
         pieces = cuts.withColumn("_piece_end", next_cut).where("_piece < _piece_end")
+        if 2 * covered.max_rows <= MAX_BROADCAST_ROWS:
+            step, pieces = width, F.broadcast(pieces.withColumn("_step", F.col("_pane")))
+        else:
+            step = min(width, _SHUFFLE_STEP)
+            ends = (F.timestamp_micros(F.expr(end)) for end in ("_piece", "_piece_end - 1"))
+            steps = F.explode(F.sequence(*(slot(end, step) for end in ends)))
+            pieces = pieces.withColumn("_step", steps).hint("merge")
         at = F.unix_micros(time)
         located = (
-            rows.withColumn("_pane", slot(time, width))
-            .join(_Bounded(pieces, 2 * covered.max_rows).for_join, pane)
+            rows.withColumn("_step", slot(time, step))
+            .join(pieces, [*self.scope, "_step"])
             .where((at >= F.col("_piece")) & (at < F.col("_piece_end")))
         )
         return reduce(located, [*pane, "_piece"])
@@ -186,7 +243,7 @@ class _Bounded:
     """Rows with a known upper bound; Spark's own estimate overlooks what `explode` adds."""
 
     rows: DataFrame
-    max_rows: int
+    max_rows: float
 
     @property
     def for_join(self) -> DataFrame:

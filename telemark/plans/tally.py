@@ -31,7 +31,8 @@ class Tally:
 
     def __call__(self, rows: DataFrame, keys: Sequence[Column | str] = ()) -> DataFrame:
         """Merge `rows` per `keys` and the tally's own groups."""
-        return rows.groupBy(*keys, *self.by).agg(
+        named = {key for key in keys if isinstance(key, str)}
+        return rows.groupBy(*keys, *(name for name in self.by if name not in named)).agg(
             *(F.sum(name).alias(name) for name in self.sums),
             *(F.min(name).alias(name) for name in self.least),
             *(F.max(name).alias(name) for name in self.greatest),

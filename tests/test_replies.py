@@ -17,6 +17,7 @@ from telemark.assistant.replies import REPLY_SHAPES, parse_replies, read_replies
 from telemark.functions import actions
 from telemark.functions.periods import DAY, HOUR, MINUTE, WEEK
 from telemark.jobs import results, runner
+from telemark.plans import runs
 from telemark.sources.schemas import FINDING_COLUMNS
 from telemark.sources.telemetry import Telemetry, table_path
 from tests.support import NOW, assert_same_rows, frame, values
@@ -82,6 +83,15 @@ def test_other_values_stand_for_their_json_text():
     ]
 
 
+@pytest.fixture(params=["few runs", "crowded runs"])
+def either_plan(request, monkeypatch):
+    """Also take the plan that a far larger archive would get."""
+    if request.param == "crowded runs":
+        monkeypatch.setattr(runs, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(runs, "DENSE_OVERLAP", 0)
+
+
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("monitor", REPLY_SHAPES)
 def test_a_replay_equals_each_run_taken_alone(spark, store, dirty_folder, workspaces, monitor):
     expected = []

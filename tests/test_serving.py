@@ -1,13 +1,28 @@
 """Serving metrics, the SLA and quality scores at the edges of their rules."""
 
+import random
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from telemark.functions.periods import DAY, HOUR, MINUTE
 from telemark.operators import evaluations, quality, serving, sla
+from telemark.plans.runs import ManyRuns
 from tests.support import NOW, assert_same_rows, frame, request, values
 
+LATENCY_COLUMNS = (
+    "request_count", "avg_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms"
+)
+
+
+def measured(latencies: list) -> tuple:
+    timed = [latency for latency in latencies if latency is not None]
+    measures = [np.mean(timed), *np.percentile(timed, [50, 95, 99])] if timed else [None] * 4
+    return len(latencies), *(None if value is None else float(value) for value in measures)
+
 
 def traffic(endpoint, total, errors=0, **other) -> list[dict]:
     return [
@@ -19,12 +34,35 @@ def traffic(endpoint, total, errors=0, **other) -> list[dict]:
 @given(st.lists(st.none() | st.integers(-1, 40), min_size=1, max_size=60))
 def test_percentiles_are_exact(latencies):
     requests = frame("requests", (request(latency=latency) for latency in latencies))
-    found = serving.endpoint_metrics(requests.repartition(3), NOW).select(
-        "request_count", "avg_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms"
+    found = serving.endpoint_metrics(requests.repartition(3), NOW).select(*LATENCY_COLUMNS)
+    assert_same_rows(found.collect(), [measured(latencies)])
+
+
+def test_densely_overlapping_runs_get_exact_percentiles_too(spark):
+    lots = random.Random(1)
+    odd_latencies = (None, -1, 0, 1, 2, 10**12)
+    rows = [
+        request(
+            NOW - lots.randrange(150) * MINUTE,
+            lots.choices(("busy", None, "untimed"), (20, 1, 1))[0],
+            lots.choice(odd_latencies) if n % 9 == 0 else round(lots.lognormvariate(5, 1)),
+        )
+        for n in range(1500)
+    ]
+    rows = [row | {"latency_ms": None} if row["endpoint_name"] == "untimed" else row for row in rows]
+    times = [NOW - n * MINUTE for n in range(0, 100, 2)]
+    runs = ManyRuns.at(spark, times)
+    assert runs.is_dense(HOUR)
+
+    seen = defaultdict(list)
+    for run, row in product(times, rows):
+        if run - HOUR <= row["event_time"] <= run:
+            seen[run, row["endpoint_name"]].append(row["latency_ms"])
+    found = serving.endpoint_metrics(frame("requests", rows), runs)
+    assert_same_rows(
+        found.select("run_timestamp", "endpoint_name", *LATENCY_COLUMNS).collect(),
+        [(*group, *measured(latencies)) for group, latencies in seen.items()],
     )
-    timed = [latency for latency in latencies if latency is not None]
-    measures = [np.mean(timed), *np.percentile(timed, [50, 95, 99])] if timed else [None] * 4
-    assert_same_rows(found.collect(), [(len(latencies), *measures)])
 
 
 def test_errors_start_at_400_and_a_missing_status_is_none():
