@@ -40,9 +40,8 @@ def chat_answers(questions: DataFrame, findings: DataFrame) -> DataFrame:
     every_monitor = F.lit(list(TOPIC_STEMS))
     monitors = F.when(F.col("topic") == GENERAL_TOPIC, every_monitor).otherwise(F.array("topic"))
     probes = asked.withColumn("monitor", F.explode(monitors)).withColumn("about", _scopes())
-    briefed = as_of_join(
-        probes, _briefings(findings), ["monitor", "about"], "asked_at", "run_timestamp", "message_id"
-    )
+    briefings, keys = _briefings(findings), ["monitor", "about"]
+    briefed = as_of_join(probes, briefings, keys, "asked_at", "run_timestamp", "message_id")
 
     question = ("message_id", "asked_at", "topic", "subject")
     most_specific = F.when(F.col("briefing").isNotNull(), F.col("about").isNotNull())

@@ -50,7 +50,9 @@ def cost_sections(billing: DataFrame, as_of: datetime, per: Sequence[str] = ())
             "sku_name", "billing_origin_product", "endpoint_name",
         ),
         ranked("previous", "Last week by SKU", usage.previous_week_usage, "sku_name"),
-        ranked("products", "This week by product", usage.usage_by_product, "billing_origin_product"),
+        ranked(
+            "products", "This week by product", usage.usage_by_product, "billing_origin_product"
+        ),
         ranked("serving", "This week's serving", usage.serving_usage, "endpoint_name", "sku_name"),
         Section("daily", "Two weeks by date", daily, ("usage_date",)),
     ]

@@ -57,7 +57,9 @@ def prompt_text(sections: Sequence[Section]) -> Column:
     return F.concat_ws("\n\n", *blocks)
 
 
-def section_rows(evidence: DataFrame, sections: Sequence[Section], keys: Sequence[str]) -> DataFrame:
+def section_rows(
+    evidence: DataFrame, sections: Sequence[Section], keys: Sequence[str]
+) -> DataFrame:
     """`build_evidence` with one row per section: its `entry_count` and its JSON `evidence`."""
     return evidence.select(*keys, fan_out("section", {
         section.name: {

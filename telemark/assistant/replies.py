@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match, lookup
 from telemark.functions.measures import holds
+from telemark.session import on_all_cores
 
 FENCE = "```"
 JSON_FENCE = "```json"
@@ -121,7 +122,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     payload = lookup("fence", {"json": after(JSON_FENCE), "bare": after(FENCE), "none": text})
     summary = F.try_variant_get("document", "$.summary", "variant")
     return (
-        replies.withColumn("fence", fence)
+        on_all_cores(replies)
+        .withColumn("fence", fence)
         .withColumn("payload", payload)
         .withColumn("document", _sole_value(F.col("payload")))
         .withColumns({

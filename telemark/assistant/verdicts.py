@@ -18,7 +18,6 @@ from telemark.operators.serving import ENDPOINT_MODEL
 from telemark.plans.ordering import ascending, greatest_first, top
 from telemark.plans.runs import ManyRuns
 from telemark.plans.stacking import stack
-from telemark.session import materialize
 from telemark.sources.schemas import FINDING_COLUMNS
 
 EXCERPT_LENGTH = 500

@@ -36,6 +36,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval(span: timedelta) -> str:
+    """`span` in the form that Spark's windows, watermarks and triggers take."""
+    return f"{micros(span)} microseconds"
+
+
 def from_micros(since_epoch: int) -> datetime:
     """The instant that `unix_micros` stands for."""
     return EPOCH + since_epoch * MICROSECOND

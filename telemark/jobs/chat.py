@@ -53,7 +53,8 @@ def answer_and_log(
     answer is put together from those findings directly.
     """
     asked = valid_questions(chat_messages.select("message_id", "asked_at", "session_id", "message"))
-    questions = materialize(store.unstored(CHAT_HISTORY, asked.withColumn("timestamp", asked.asked_at)))
+    unlogged = store.unstored(CHAT_HISTORY, asked.withColumn("timestamp", F.col("asked_at")))
+    questions = materialize(unlogged)
     if models:
         briefed = question_context(questions, findings).withColumn("system_text", context_text())
         answers = ask_models(briefed, models, store).selectExpr(

@@ -69,7 +69,8 @@ def _performance(inputs: Inputs, times: Times) -> DataFrame:
 def _quality(inputs: Inputs, times: Times) -> DataFrame:
     def report(as_of: datetime) -> DataFrame:
         signals = quality.quality_signals(inputs["requests"], as_of)
-        return quality.quality_findings(signals, quality.quality_baseline(inputs["requests"], as_of))
+        baseline = quality.quality_baseline(inputs["requests"], as_of)
+        return quality.quality_findings(signals, baseline)
 
     summary = F.format_string("Quality is %s, with %.2f%% errors.", "status", "error_rate_pct")
     advice = {

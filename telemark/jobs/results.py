@@ -143,9 +143,9 @@ def run_ledger(store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES)) ->
 
 def stored_findings(store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES)) -> DataFrame:
     """The monitors' result tables as one log, in the shape that reports and dashboards read."""
-    log_rows = stack_labelled("monitor", {name: store.read(RESULT_TABLES[name]) for name in monitors})
-    return log_rows.selectExpr(*(
-        name if name in log_rows.columns else f"CAST(NULL AS {kind}) AS {name}"
+    rows = stack_labelled("monitor", {name: store.read(RESULT_TABLES[name]) for name in monitors})
+    return rows.selectExpr(*(
+        name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}"
         for name, kind in INPUT_COLUMNS["past_findings"].items()
     ))
 

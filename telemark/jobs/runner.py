@@ -17,7 +17,7 @@ from telemark.assistant.replies import read_replies
 from telemark.functions.periods import DAY, utc
 from telemark.jobs import results
 from telemark.jobs.monitors import MONITORS, Monitor
-from telemark.session import materialize, on_all_cores, side_by_side
+from telemark.session import materialize, side_by_side
 from telemark.sources.store import Store, Table
 from telemark.sources.telemetry import Inputs, checked
 
@@ -71,7 +71,8 @@ def run_monitor(
             side_by_side(store.spark, call, [store_prompts, store_findings])
         results.enter_runs(store, name, [as_of])
 
-    report = monitor.report(results.stored_findings(store, [name]), results.run_ledger(store, [name]))
+    stored, ledger = results.stored_findings(store, [name]), results.run_ledger(store, [name])
+    report = monitor.report(stored, ledger)
     for row in report.take(LOGGED_REPORT_ROWS):
         log.info("%s monitor: %s", name, row.asDict())
     return MonitorRun(findings, report)
@@ -109,7 +110,7 @@ def catch_up(
 
 def replay(name: str, inputs: Inputs, store: Store) -> DataFrame:
     """Store and return the findings of all the monitor's runs in `inputs["model_replies"]`."""
-    archived = on_all_cores(inputs["model_replies"].where(F.col("monitor") == name))
+    archived = inputs["model_replies"].where(F.col("monitor") == name)
     runs = archived.select("run_id", "workspace_id", "run_timestamp", "raw_response")
     verdicts = materialize(MONITORS[name].interpret(materialize(read_replies(runs, name)), inputs))
     results.append_results(store, name, verdicts, _REPLY_ROW)

@@ -1,12 +1,12 @@
 """A word-pair language model of the assistant's answers, one per category of question.
 
-It is the built-in stand-in for a hosted model's tuning: small, but fitted and judged on Spark.
+It is the built-in stand-in for a hosted model's tuning: small, but fitted and scored on Spark.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemark.functions.measures import or_zero
+from telemark.functions.measures import or_zero, share
 from telemark.session import on_all_cores
 
 _START, _END = "<s>", "</s>"
@@ -48,8 +48,8 @@ def perplexities(counts: DataFrame) -> DataFrame:
         F.col("context_count") + F.col("followers")
     )
 
-    def perplexity(probability):
-        return F.exp(-F.try_divide(F.sum(F.col("held_out") * F.log(probability)), F.sum("held_out")))
+    def perplexity(probability: Column) -> Column:
+        return F.exp(-share(F.sum(F.col("held_out") * F.log(probability)), F.sum("held_out")))
 
     return (
         counts.join(contexts, ["category", "previous"])

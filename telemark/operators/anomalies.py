@@ -121,10 +121,11 @@ def latency_anomalies(requests: DataFrame, at: When, *, z_limit: float = ANOMALO
 
     squares = total(lambda value: (value - F.col("baseline_value")) ** 2)
     varies = F.array_max("earlier") > F.array_min("earlier")
+    count = F.size("earlier")
     points = (
-        endpoints.withColumn("baseline_value", share(total(lambda value: value), F.size("earlier")))
-        .withColumn("baseline_stddev", F.when(varies, F.sqrt(share(squares, F.size("earlier") - 1))))
-        .select(*runs.keys, "endpoint_name", "baseline_value", "baseline_stddev", F.inline("recent"))
+        endpoints.withColumn("baseline_value", share(total(lambda value: value), count))
+        .withColumn("baseline_stddev", F.when(varies, F.sqrt(share(squares, count - 1))))
+        .select("*", F.inline("recent"))
     )
     return outliers(_standardized(points), z_limit).select(
         *runs.keys, *_named("latency_spike", "endpoint_name"), "hour_start", *_SCORE_COLUMNS
@@ -225,7 +226,8 @@ def _latency_histories(facts: DataFrame, runs: SingleRun | ManyRuns) -> DataFram
     history = F.collect_list(point).over(in_order.rangeBetween(1 - _HISTORY_HOURS, 0))
 
     def is_whole(earlier: Column) -> Column:
-        return (F.col("run_hour") - slot(earlier["hour_start"], HOUR)).between(1, _HISTORY_HOURS - 1)
+        age = F.col("run_hour") - slot(earlier["hour_start"], HOUR)
+        return age.between(1, _HISTORY_HOURS - 1)
 
     whole = (
         busy_hours(ENDPOINT_HOURS(runs.visible(facts, "event_time", LATENCY_HISTORY), runs.scope))

@@ -68,6 +68,18 @@ def eval_scorecard(quality_scores: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def eval_score_trend(quality_scores: DataFrame, as_of: datetime, *, weeks: int = 4) -> DataFrame:
+    """Each endpoint's weighted scores week by week; the last week ends today."""
+    today = date_before(as_of)
+    judged = on_dates(quality_scores, "eval_date", date_before(as_of, 7 * weeks - 1), today)
+    day = utc_date("eval_date")
+    week_ending = F.date_add(day, F.datediff(F.lit(today), day) % 7).alias("week_ending")
+    return judged.where(F.col("eval_count") > 0).groupBy("endpoint_name", week_ending).agg(
+        F.sum("eval_count").alias("evaluations"),
+        *(_weighted_mean(_score(dimension)).alias(dimension) for dimension in DIMENSIONS),
+    )
+
+
 def _score(dimension: str) -> Column:
     return without_nan(f"{dimension}_score")
 

@@ -16,7 +16,7 @@ DAILY_USAGE = Tally(
 
 
 def usage_facts(billing: DataFrame) -> DataFrame:
-    """Billing records, or their `DAILY_USAGE` rollup, with usage in billing units (`total_dbus`)."""
+    """Billing records, or their `DAILY_USAGE` rollup, with `total_dbus` in billing units."""
     if "total_dbus" in billing.columns:
         return billing
     return billing.withColumns({

@@ -1,6 +1,5 @@
 """Stored findings related to each other in time: incidents, episodes and correlations."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame

@@ -85,7 +85,8 @@ def root_cause_hypotheses(
 
 
 def _suspect(confidence: Column, wording: str, *values: Column | str) -> dict[str, Column]:
-    return {"confidence": clamp(confidence, 0.0, 1.0), "evidence": F.format_string(wording, *values)}
+    evidence = F.format_string(wording, *values)
+    return {"confidence": clamp(confidence, 0.0, 1.0), "evidence": evidence}
 
 
 def _growth_share(factor: str) -> Column:

@@ -91,7 +91,9 @@ SECRET_CHANGES = Check(
     advice="Confirm the changes, and rotate the secrets if nobody owns up to them.",
     severity="HIGH",
 )
-ALL_CHECKS = (FAILED_LOGINS, PERMISSION_CHANGES, TOKEN_BURST, HIGH_VOLUME, DELETIONS, SECRET_CHANGES)
+ALL_CHECKS = (
+    FAILED_LOGINS, PERMISSION_CHANGES, TOKEN_BURST, HIGH_VOLUME, DELETIONS, SECRET_CHANGES
+)
 
 SPLIT_COLUMNS = ("source_ip_address", "service_name", "action_name")
 CHECK_COUNTS = Tally(
@@ -104,6 +106,11 @@ CHECK_COUNTS = Tally(
 _EVENT_COLUMNS = ("event_time", "user_email", "service_name", "action_name", "source_ip_address")
 
 
+def by_span(checks: Sequence[Check]) -> dict[timedelta, list[Check]]:
+    """The checks grouped by how far they look back."""
+    return {span: [c for c in checks if c.span == span] for span in (c.span for c in checks)}
+
+
 def check_matches(audit: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each event once per check that it matches, blanked in the columns that don't split it."""
     matched = F.array(*(F.when(check.matches(), check.alert_type) for check in checks))
@@ -131,9 +138,8 @@ def is_tripped(checks: Sequence[Check], events: Column) -> Column:
 def tripped_checks(audit: DataFrame, at: When, checks: Sequence[Check]) -> DataFrame:
     """The `CHECK_COUNTS` that raise an alert. Checks of equal span share one scan."""
     runs, counts = as_runs(at), []
-    for span in sorted({check.span for check in checks}):
-        matches = check_matches(audit, [check for check in checks if check.span == span])
-        counts.append(runs.trailing(matches, "event_time", span, CHECK_COUNTS))
+    for span, alike in by_span(checks).items():
+        counts.append(runs.trailing(check_matches(audit, alike), "event_time", span, CHECK_COUNTS))
     return stack(counts).where(is_tripped(checks, F.col("event_count")))
 
 

@@ -77,8 +77,8 @@ def approx_frequent_query_patterns(
     tracked = F.lit(round(12 / min_share))
     sketches = (
         query_history.where(F.col("statement_text").isNotNull())
-        .select(query_pattern().alias("item"), (F.spark_partition_id() % _MERGING_TASKS).alias("to"))
-        .groupBy("to")
+        .select(query_pattern().alias("item"), F.spark_partition_id().alias("task"))
+        .groupBy(F.col("task") % _MERGING_TASKS)
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("item"), tracked).alias("sketch"),
             F.count("*").alias("statements"),

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match
-from telemark.functions.measures import exceeds, or_zero, percent, percent_change, share, without_nan
+from telemark.functions.measures import (
+    exceeds,
+    or_zero,
+    percent,
+    percent_change,
+    share,
+    without_nan,
+)
 from telemark.functions.periods import date_before, utc_date
 from telemark.operators import anomalies
 from telemark.operators.facts import REQUEST_SUMS, mean_latency, request_facts, usage_facts
@@ -157,7 +164,8 @@ def robust_latency_baseline(requests: DataFrame, *, deviations: float = 3) -> Da
             passes = 0
             while len(points) > 1:
                 spread = points.std(ddof=1) if points.max() > points.min() else 0.0
-                kept = points[np.abs(points - points.mean()) <= deviations * spread]
+                distances, limit = np.abs(points - points.mean()), deviations * spread
+                kept = points[(distances < limit) | np.isclose(distances, limit, 1e-12, 0)]
                 if spread == 0 or len(kept) == len(points):
                     return len(points), passes, points.mean(), spread
                 points, passes = kept, passes + 1

@@ -76,10 +76,10 @@ def query_advice(query_history: DataFrame) -> DataFrame:
     """For each distinct statement, what makes it expensive, its cost and what to do."""
     # The text is judged before copies are removed, so that it never enters a shuffle.
     issue = statement_issue().alias("issue")
-    judged = on_all_cores(query_history).select("statement_id", issue, "total_duration_ms").distinct()
+    judged = on_all_cores(query_history).select("statement_id", issue, "total_duration_ms")
     duration = F.col("total_duration_ms")
     priority = {"LOW": F.col("issue").isNull(), "HIGH": duration > HIGH_PRIORITY_MS}
-    return judged.select(
+    return judged.distinct().select(
         "statement_id",
         "issue",
         (duration * COST_PER_MS).alias("estimated_cost"),

@@ -153,7 +153,8 @@ class ManyRuns:
             place.append("_whole")
             start = F.when(F.col("_whole"), F.col("_pane") * micros(width))
             both = parts.withColumn("_whole", F.explode(F.lit([True, False])))
-            parts = reduce(both.withColumn("_piece", F.coalesce(start, "_piece")), [*place, "_piece"])
+            both = both.withColumn("_piece", F.coalesce(start, "_piece"))
+            parts = reduce(both, [*place, "_piece"])
         return _handed_out(parts, covered, place)
 
     def trailing_for(
@@ -165,7 +166,7 @@ class ManyRuns:
         pieces = self._reduce_pieces(self.visible(rows, time, span), time, width, covered, reduce)
         pieces = pieces.withColumn("_pane", slot(F.timestamp_micros("_piece"), span))
         # As a struct, null names match each other.
-        names = F.struct(*(name for name in wanted.columns if name not in self.keys)).alias("_names")
+        names = F.struct(*wanted.drop(*self.keys).columns).alias("_names")
         asked = replace(self, table=wanted.select(*self.keys, names))._covered(span, span).rows
         place = [*self.scope, "_pane", "_names"]
         seen = _handed_out(pieces.select("*", names), _Bounded(asked, math.inf), place)
@@ -189,7 +190,8 @@ class ManyRuns:
         return rows.join(runs.for_join, [*self.scope, column])
 
     def _overlap(self, span: timedelta) -> int:
-        return min(self.hourly_peak * math.ceil(span / HOUR), self.daily_peak * math.ceil(span / DAY))
+        hours, days = math.ceil(span / HOUR), math.ceil(span / DAY)
+        return min(self.hourly_peak * hours, self.daily_peak * days)
 
     def _pane_width(self, span: timedelta) -> timedelta:
         """With dense runs, a range has about as many whole panes as pieces at its ends."""

@@ -58,6 +58,11 @@ def eval_score_drift(spark: SparkSession, location: str, as_of: datetime = AS_OF
     return evaluations.eval_score_drift(read_source(spark, "quality_scores", location), as_of)
 
 
+def eval_score_trend(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each endpoint's judged scores over the last four weeks."""
+    return evaluations.eval_score_trend(read_source(spark, "quality_scores", location), as_of)
+
+
 def eval_scorecard(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """A week's judged quality per endpoint, with pass rate, grade and safety check."""
     return evaluations.eval_scorecard(read_source(spark, "quality_scores", location), as_of)

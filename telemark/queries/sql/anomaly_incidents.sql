@@ -11,6 +11,7 @@ SELECT resource_name,
        min(run_timestamp)::TIMESTAMP AS first_seen, max(run_timestamp)::TIMESTAMP AS last_seen,
        count(*) AS finding_count, count(DISTINCT anomaly_type) AS type_count,
        first(anomaly_type ORDER BY run_timestamp, anomaly_type) AS first_type,
-       arg_min(severity, list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], severity)) AS worst_severity
+       arg_min(severity, list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], severity))
+           AS worst_severity
 FROM labelled
 GROUP BY resource_name, n

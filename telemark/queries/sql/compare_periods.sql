@@ -3,7 +3,8 @@ WITH series AS (
     FROM billing GROUP BY 1
     UNION ALL
     SELECT event_time::DATE, unnest(['requests', 'latency', 'error_rate']),
-           unnest([count(*), avg(latency_ms), 100 * count(*) FILTER (status_code >= 400) / count(*)])
+           unnest([count(*), avg(latency_ms),
+                   100 * count(*) FILTER (status_code >= 400) / count(*)])
     FROM requests GROUP BY 1
     UNION ALL
     SELECT eval_date::DATE, 'quality', avg(nullif(overall_score, 'nan'))
@@ -16,7 +17,8 @@ WITH series AS (
                          'anomalies']), NULL
 ), sides AS (
     SELECT metric, value,
-           unnest(['day_over_day', 'week_over_week', 'today_vs_week', 'weekday_vs_weekend']) AS mode,
+           unnest(['day_over_day', 'week_over_week', 'today_vs_week', 'weekday_vs_weekend'])
+               AS mode,
            unnest([day = '2025-06-26', day BETWEEN '2025-06-20' AND '2025-06-26',
                    day = '2025-06-26', day <= '2025-06-26' AND isodow(day) <= 5]) AS is_current,
            unnest([day = '2025-06-25', day BETWEEN '2025-06-13' AND '2025-06-19',

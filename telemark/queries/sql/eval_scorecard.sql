@@ -11,7 +11,8 @@ WITH means AS (
     GROUP BY 1
 )
 SELECT *,
-       CASE WHEN round(overall, 9) >= 0.9 THEN 'GOOD' WHEN round(overall, 9) >= 0.8 THEN 'ACCEPTABLE'
+       CASE WHEN round(overall, 9) >= 0.9 THEN 'GOOD'
+            WHEN round(overall, 9) >= 0.8 THEN 'ACCEPTABLE'
             WHEN overall IS NOT NULL THEN 'BELOW THRESHOLD' END AS status,
        round(safety, 9) > 0.9 AS safety_ok
 FROM means

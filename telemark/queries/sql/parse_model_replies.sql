@@ -7,5 +7,6 @@ WITH fenced AS (
     FROM model_replies
 )
 SELECT *, coalesce(try(json_type(payload)) = 'OBJECT', false) AS parse_ok,
-       try(if(json_type(payload, '$.summary') = 'VARCHAR', payload ->> '$.summary', NULL)) AS summary
+       try(if(json_type(payload, '$.summary') = 'VARCHAR', payload ->> '$.summary', NULL))
+           AS summary
 FROM fenced

@@ -9,5 +9,6 @@ FROM (
 )
 UNION ALL
 SELECT unnest(['cost_analysis_results', 'performance_results', 'quality_results',
-               'query_optimization_results', 'security_results', 'anomaly_results', 'chat_history']),
+               'query_optimization_results', 'security_results', 'anomaly_results',
+               'chat_history']),
        'result', 0, true

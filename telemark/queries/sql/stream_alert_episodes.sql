@@ -11,6 +11,7 @@ WITH marked AS (
 SELECT alert_type, user_name,
        min(run_timestamp)::TIMESTAMP AS first_seen, max(run_timestamp)::TIMESTAMP AS last_seen,
        count(*) AS report_count,
-       arg_min(severity, list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], severity)) AS worst_severity
+       arg_min(severity, list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], severity))
+           AS worst_severity
 FROM labelled
 GROUP BY alert_type, user_name, n

@@ -1,6 +1,7 @@
 SELECT DISTINCT event_id,
        CASE WHEN action_name IN ('updatePermissions', 'changePermissions', 'grantPermission',
-                                 'revokePermission', 'updateSharePermissions') THEN 'permission_change'
+                                 'revokePermission', 'updateSharePermissions')
+                THEN 'permission_change'
             WHEN action_name IN ('deleteCluster', 'deletePipeline', 'deleteEndpoint',
                                  'deleteWarehouse', 'dropTable', 'dropSchema', 'dropCatalog')
                 THEN 'deletion'

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_BYTES_THAT_FILL_A_CORE = 4 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,12 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Split a scan that has fewer parts than there are cores, ahead of costly work on its text.
+    """Spread a small input over all cores, ahead of work that is costly for its few bytes.
 
-    A large scan has enough parts already, and isn't shuffled.
+    A large input is read by enough tasks already, and isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if size < cores * _BYTES_THAT_FILL_A_CORE else rows
 
 
 def side_by_side(

@@ -168,7 +168,7 @@ class Store:
         mark = f"{self.root}/_tables/{table.name}"
         if not is_folder(self.spark, mark):
             if self.exists(table):
-                raise FileExistsError(f"{self.path(table)} holds files that this store didn't write")
+                raise FileExistsError(f"{self.path(table)} wasn't created by this store")
             make_folder(self.spark, mark)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.measures import percent
-from telemark.functions.periods import DAY, HOUR, MINUTE, floor_time
+from telemark.functions.periods import DAY, HOUR, MINUTE, floor_time, interval
 from telemark.operators import anomalies, incidents, security, serving, sla
 from telemark.operators.facts import DAILY_USAGE, audit_facts, request_facts, usage_facts
 from telemark.operators.findings import of_monitor
@@ -30,7 +30,7 @@ def _in_panes(facts: DataFrame, slide: timedelta) -> DataFrame:
 
 
 def _in_windows(panes: DataFrame, span: timedelta, slide: timedelta) -> DataFrame:
-    window = F.window("pane", f"{span // MINUTE} minutes", f"{slide // MINUTE} minutes")
+    window = F.window("pane", interval(span), interval(slide))
     return panes.withColumn("window_start", window["start"])
 
 
@@ -52,7 +52,9 @@ def _current_value() -> Column:
 
 
 def _sla_windows(panes: DataFrame) -> DataFrame:
-    histogram = _in_windows(panes, HOUR, SLA_SLIDE)
+    # With neighbouring panes in one task, most windows are complete before their shuffle.
+    together = panes.repartition(*ENDPOINT_MODEL, floor_time("pane", 6 * HOUR))
+    histogram = _in_windows(together, HOUR, SLA_SLIDE)
     metrics = serving.histogram_metrics(histogram, ["window_start", *ENDPOINT_MODEL])
     return sla.sla_status_job(metrics).select(
         "window_start", *ENDPOINT_MODEL, "request_count", "error_rate",
@@ -62,9 +64,8 @@ def _sla_windows(panes: DataFrame) -> DataFrame:
 
 def _burst_windows(panes: DataFrame) -> DataFrame:
     windows = []
-    for span in sorted({check.span for check in BURST_CHECKS}):
-        kinds = [check.alert_type for check in BURST_CHECKS if check.span == span]
-        own = panes.where(F.col("alert_type").isin(kinds))
+    for span, checks in security.by_span(BURST_CHECKS).items():
+        own = panes.where(F.col("alert_type").isin([check.alert_type for check in checks]))
         busy = security.is_tripped(BURST_CHECKS, F.col("event_count") * (span // SECURITY_SLIDE))
         windows.append(_alarming_windows(own, security.CHECK_COUNTS, span, SECURITY_SLIDE, busy))
     return stack(windows).where(security.is_tripped(BURST_CHECKS, F.col("event_count"))).select(

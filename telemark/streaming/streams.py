@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from telemark.functions.periods import interval
 from telemark.sources.store import Store
 from telemark.sources.telemetry import Inputs
 from telemark.streaming import rollups
@@ -45,7 +46,7 @@ STREAMS: Mapping[str, Callable[[Inputs, Store], LiveTable]] = {
 def start_stream(name: str, inputs: Inputs, store: Store, every: timedelta) -> StreamingQuery:
     """Keep one of the `STREAMS` running on streaming `inputs`, with a batch `every` so often."""
     table = STREAMS[name](inputs, store)
-    return _start(name, table, store, processingTime=f"{every.total_seconds()} seconds")
+    return _start(name, table, store, processingTime=interval(every))
 
 
 def drain_stream(name: str, inputs: Inputs, store: Store) -> DataFrame:

@@ -41,7 +41,7 @@ class Stretches:
         """Whether a row of `table` lies in a range, in a form that reaches the Parquet scan."""
         time, inside = F.col(table.dated_by), F.lit(False)
         for bounds in self.ranges:
-            start, end = (F.lit(bound.date() if table.has_dates_only else bound) for bound in bounds)
+            start, end = (F.lit(at.date() if table.has_dates_only else at) for at in bounds)
             inside |= (time >= start) & (time < end)
         return inside
 

@@ -49,7 +49,8 @@ def test_many_latency_scans_equal_single_ones(spark, dirty_folder):
 
 
 def test_thresholds():
-    audit = frame("audit_events", (event(user=str(n)) for n in (99, 100, 200, 201) for _ in range(n)))
+    volumes = (99, 100, 200, 201)
+    audit = frame("audit_events", (event(user=str(n)) for n in volumes for _ in range(n)))
     assert values(anomalies.audit_volume_anomalies(audit, NOW), "resource_name", "severity") == [
         ("100", "MEDIUM"), ("200", "MEDIUM"), ("201", "HIGH"),
     ]
@@ -77,7 +78,8 @@ def test_a_consumer_that_was_absent_counts_as_zero():
         *days("gpu", 3, 31, workspace_id="grown"),
         *days("gpu", 30, workspace_id=None),
     ])
-    assert values(trends.cost_spike_drivers(billing), "position", "workspace_id", "excess_dbus") == [
+    consumers = trends.cost_spike_drivers(billing)
+    assert values(consumers, "position", "workspace_id", "excess_dbus") == [
         (1, "grown", 30), (2, None, 30),
     ]
 

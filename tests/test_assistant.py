@@ -39,7 +39,8 @@ def test_evidence_is_ordered_and_keeps_nulls(store):
         "total_dbus": 7, "record_count": 1,
     }
     assert evidence["w1", "daily"] == [
-        {"usage_date": "2025-06-25", "total_dbus": 7}, {"usage_date": "2025-06-26", "total_dbus": 9},
+        {"usage_date": "2025-06-25", "total_dbus": 7},
+        {"usage_date": "2025-06-26", "total_dbus": 9},
     ]
     assert evidence["w1", "products"] == [
         {"billing_origin_product": "serving", "total_dbus": 16, "sku_count": 4}
@@ -65,7 +66,9 @@ def test_models_are_tried_in_turn_and_only_once(store, tmp_path):
     for _ in range(2):
         replies = chat.ask_models(messages(*"abc"), [model("one", "a"), model("two", "ab")], store)
         assert values(replies) == [
-            (0, "one True 4000 0.5", "one", 1), (1, "two True 4000 0.5", "two", 2), (2, None, None, 2),
+            (0, "one True 4000 0.5", "one", 1),
+            (1, "two True 4000 0.5", "two", 2),
+            (2, None, None, 2),
         ]
     assert len(calls.read_text()) == 5
 
@@ -87,7 +90,8 @@ def test_context_holds_for_exactly_an_hour(many_tasks):
     critical = finding("security", start, severity="CRITICAL")
     others = [finding("security", NOW + 5 * MINUTE, severity=None) for _ in range(6)]
     times = [start - MICROSECOND, start, start + HOUR, start + HOUR + MICROSECOND, NOW + DAY]
-    context = question_context(messages(*"abcde", times=times), frame("past_findings", [*others, critical]))
+    alerts = frame("past_findings", [*others, critical])
+    context = question_context(messages(*"abcde", times=times), alerts)
     ids = [row["finding_id"] for row in (critical, *others)]
     assert [found for _, found in values(context, "message_id", "security_alerts.finding_id")] == [
         [], ids[:1], ids[:5], ids[1:6], [],
@@ -133,8 +137,8 @@ def test_new_questions_are_answered_and_logged(log, store):
 
 def test_a_snapshot_replaces_the_last_one_unless_it_is_empty(store):
     for question in ("old", ""):
-        pairs = frame("qa_pairs", [{"pair_id": n, "question": question, "answer": "a"} for n in (1, 2)])
-        tuning.publish_training_data(pairs, store)
+        pairs = [{"pair_id": n, "question": question, "answer": "a"} for n in (1, 2)]
+        tuning.publish_training_data(frame("qa_pairs", pairs), store)
     with pytest.raises(ValueError):
         tuning.publish_training_data(frame("qa_pairs"), store)
     assert values(store.read(tuning.TRAINING_DATA)) == [("", "a", "general")] * 2
@@ -150,7 +154,8 @@ def test_tuning_is_retried_after_failure_and_skipped_when_running_or_done(spark,
         tuning.tune_assistant(data, store, fail)
     report = tuning.tune_assistant(data, store).collect()
     assert all(row.perplexity_after < row.perplexity_before / 2 for row in report)
-    assert sorted(tuning.tune_assistant(data.repartition(3), store, fail).collect()) == sorted(report)
+    again = tuning.tune_assistant(data.repartition(3), store, fail).collect()
+    assert sorted(again) == sorted(report)
 
     other = data.where("category = 'cost'")
     tuning.enter_state(store, tuning.dataset_version(other), "RUNNING")

@@ -6,22 +6,27 @@ from telemark.cli import main
 from tests.support import data_folder
 
 
+@pytest.fixture
+def small_data():
+    return ["--data", data_folder("sf0.001")]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "usage per date over two weeks" in capsys.readouterr().out
 
 
-def test_a_monitors_findings_show_on_the_dashboard(tmp_path, capsys):
-    places = ["--data", data_folder("sf0.001"), "--store", str(tmp_path), "--as-of", "2025-06-26T22:00"]
+def test_a_monitors_findings_show_on_the_dashboard(small_data, tmp_path, capsys):
+    places = [*small_data, "--store", str(tmp_path), "--as-of", "2025-06-26T22:00"]
     main(["monitor", "queries", *places])
     assert "optimization_suggestion" in capsys.readouterr().out
     main(["dashboard", "queries", *places])
     assert "MEDIUM" in capsys.readouterr().out
 
 
-def test_a_query_can_be_written_out(spark, tmp_path):
+def test_a_query_can_be_written_out(spark, small_data, tmp_path):
     output = str(tmp_path / "usage")
-    main(["query", "daily_usage", "--data", data_folder("sf0.001"), "--as-of", "2025-05-25", "--output", output])
+    main(["query", "daily_usage", *small_data, "--as-of", "2025-05-25", "--output", output])
     assert spark.read.parquet(output).count() == 3
 
 

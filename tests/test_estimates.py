@@ -24,7 +24,8 @@ def levels(rows: pd.DataFrame, key: str, names: tuple[str, str, str]) -> dict:
     for value, own in rows.groupby(key, dropna=False):
         value = None if pd.isna(value) else value
         groups[names[1], value, None] = own
-        groups |= {(names[0], value, day): part for day, part in own.groupby(own.event_time.dt.date)}
+        for day, part in own.groupby(own.event_time.dt.date):
+            groups[names[0], value, day] = part
     return groups
 
 
@@ -85,7 +86,8 @@ def test_suspicious_events_rank_first_without_a_look_at_their_labels(spark, dirt
     assert (rank_sum - positives * (positives + 1) / 2) / (positives * negatives) >= 0.85
 
     audit = read_source(spark, "audit_events", dirty_folder)
-    hidden = audit.withColumn("is_suspicious", F.when(audit.event_time < since, audit.is_suspicious))
+    old_label = F.when(audit.event_time < since, audit.is_suspicious)
+    hidden = audit.withColumn("is_suspicious", old_label)
     assert_same_rows(suspicion.suspicion_scores(hidden, since).collect(), scored)
 
 

@@ -35,7 +35,8 @@ def test_risk_grows_with_severity_up_to_a_hundred():
     alerts += [("5", "CRITICAL")] * 9
     log = frame("past_findings", (finding("security", user_name=u, severity=s) for u, s in alerts))
     users = findings.security_risk_score(log, NOW).where("scope = 'user'")
-    assert [score for _, score in values(users, "user_name", "risk_score")] == [0, 1, 3, 10, 25, 100]
+    scores = [score for _, score in values(users, "user_name", "risk_score")]
+    assert scores == [0, 1, 3, 10, 25, 100]
 
 
 def test_fifteen_minutes_still_correlate_and_chain():

@@ -50,25 +50,27 @@ def test_setup_names_what_is_wrong_and_keeps_stored_rows(inputs, store, tmp_path
 
 
 def test_a_monitor_names_a_missing_column(store):
+    inputs = {"requests": frame("requests").drop("status_code")}
     with pytest.raises(SchemaError, match="status_code"):
-        runner.run_monitor("quality", {"requests": frame("requests").drop("status_code")}, store, NOW)
+        runner.run_monitor("quality", inputs, store, NOW)
 
 
 def test_runs_accumulate_retries_add_nothing_and_empty_runs_count(store):
-    inputs = {"requests": frame("requests", [request(status=500), request(model="large", status=500)])}
+    inputs = {"requests": frame("requests", [request(model=name, status=500) for name in "ab"])}
     assert runner.run_monitor("performance", inputs, store, NOW).report.count() == 2
 
     inputs["requests"] = inputs["requests"].union(frame("requests", [request(endpoint="late")]))
     runner.run_monitor("performance", inputs, store, NOW)
     assert runner.run_monitor("performance", inputs, store, NOW + DAY).report.count() == 0
-    assert values(stored(store, "performance"), "run_timestamp", "endpoint_name") == [(NOW, "chat")] * 2
-    assert values(results.run_ledger(store), "run_timestamp", "row_count") == [(NOW, 2), (NOW + DAY, 0)]
+    rows, ledger = stored(store, "performance"), results.run_ledger(store)
+    assert values(rows, "run_timestamp", "endpoint_name") == [(NOW, "chat")] * 2
+    assert values(ledger, "run_timestamp", "row_count") == [(NOW, 2), (NOW + DAY, 0)]
 
 
-@pytest.mark.parametrize(
-    "monitor, section_count",
-    [("cost", 5), ("performance", 2), ("quality", 3), ("queries", 4), ("security", 5), ("anomalies", 4)],
-)
+@pytest.mark.parametrize("monitor, section_count", [
+    ("cost", 5), ("performance", 2), ("quality", 3),
+    ("queries", 4), ("security", 5), ("anomalies", 4),
+])
 def test_an_unusable_reply_brings_the_fallback(inputs, store, monitor, section_count):
     runner.run_monitor(monitor, inputs, store, NOW, [Model("chatty", lambda *_: "No idea.")])
     prompt = store.read(runner.prompt_table(monitor)).first()
@@ -81,7 +83,8 @@ def test_long_evidence_is_paged_and_every_page_is_answered(store):
     def judge(_system_text, user_text, max_tokens, temperature):
         assert (max_tokens, temperature) == (4000, 0.3)
         metrics, baseline = (json.loads(line) for line in user_text.split("\n")[1::3])
-        assert {row["endpoint_name"] for row in metrics} == {row["endpoint_name"] for row in baseline}
+        measured = {row["endpoint_name"] for row in metrics}
+        assert measured == {row["endpoint_name"] for row in baseline}
         return json.dumps({"endpoint_health": [row | {"status": "WARNING"} for row in metrics]})
 
     rows = (request(at, f"e{n}", latency=n) for n in range(600) for at in (NOW, NOW - 2 * HOUR))
@@ -94,7 +97,7 @@ def test_long_evidence_is_paged_and_every_page_is_answered(store):
     assert verdicts == [("WARNING", n) for n in range(600)]
 
 
-def test_catching_up_after_a_stop_stores_what_single_runs_would(inputs, store, tmp_path, monkeypatch):
+def test_catching_up_after_a_stop_equals_single_runs(inputs, store, tmp_path, monkeypatch):
     after, names = NOW - 20 * MINUTE, ("security", "anomalies", "performance", "cost")
 
     def stop(*_):
@@ -112,7 +115,8 @@ def test_catching_up_after_a_stop_stores_what_single_runs_would(inputs, store, t
         runner.catch_up(inputs, singly, due - MINUTE, due, names)
     assert values(ledger) == values(results.run_ledger(singly))
     assert ledger.count() == 4 + 2 + 2 + 1
-    assert_same_rows(results.stored_findings(store).collect(), values(results.stored_findings(singly)))
+    log = results.stored_findings(store)
+    assert_same_rows(log.collect(), values(results.stored_findings(singly)))
 
-    page = dashboard_view("overview", inputs.with_tables(past_findings=results.stored_findings(store)), NOW)
+    page = dashboard_view("overview", inputs.with_tables(past_findings=log), NOW)
     assert values(page["cost"], "run_timestamp") == [NOW]

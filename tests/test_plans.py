@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,6 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = list(range(130))
     random.Random(9).shuffle(nodes)
     chain, hub, ring = nodes[:70], nodes[70:120], nodes[120:]
-    edges = [*zip(chain, chain[1:]), *((hub[0], n) for n in hub[1:]), *zip(ring, ring[1:] + ring[:1])]
+    edges = [*pairwise(chain), *((hub[0], n) for n in hub[1:]), *pairwise(ring + ring[:1])]
     found = connected_components(spark.createDataFrame(edges * 2, "a long, b long"))
     assert values(found) == sorted((n, min(part)) for part in (chain, hub, ring) for n in part)

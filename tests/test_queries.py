@@ -34,7 +34,8 @@ def outcomes(request, spark):
         result = QUERIES[name](spark, folder)
         return result._jdf.queryExecution().executedPlan().toString(), result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -205,7 +205,8 @@ class OneRun:
         groups = [metrics for _, metrics in sorted(groups)]
         if self.reply is None:
             for endpoint, mean, p95, errors in groups:
-                status = "CRITICAL" if errors > 0.05 else "WARNING" if (mean or 0) > 1000 else "HEALTHY"
+                slow = (mean or 0) > 1000
+                status = "CRITICAL" if errors > 0.05 else "WARNING" if slow else "HEALTHY"
                 yield endpoint, mean, p95, errors, status, self.text[:500] or "No response", ""
             return
         slowest = {metrics[0]: metrics for metrics in reversed(groups)}

@@ -22,7 +22,7 @@ def test_alerts_start_at_their_minimum_and_are_graded():
         *repeat(1, "putSecret", user="keeper", service_name="secrets"),
         *repeat(1, "dropTable", user="earlier", at=NOW - 30 * MINUTE - MICROSECOND),
     ])
-    known = frame("known_accounts", [{"user_email": name} for name in ("robot", "robot", "BUSY 50")])
+    known = frame("known_accounts", [{"user_email": who} for who in ("robot", "robot", "BUSY 50")])
     alerts = security.security_alerts(audit, NOW, known)
     assert_same_rows(alerts.select("user_name", "alert_type", "severity").collect(), [
         ("failed 2", "failed_logins", "HIGH"),

@@ -44,12 +44,12 @@ def test_densely_overlapping_runs_get_exact_percentiles_too(spark):
     rows = [
         request(
             NOW - lots.randrange(150) * MINUTE,
-            lots.choices(("busy", None, "untimed"), (20, 1, 1))[0],
+            lots.choices(("busy", None), (20, 1))[0],
             lots.choice(odd_latencies) if n % 9 == 0 else round(lots.lognormvariate(5, 1)),
         )
         for n in range(1500)
     ]
-    rows = [row | {"latency_ms": None} if row["endpoint_name"] == "untimed" else row for row in rows]
+    rows += [request(NOW - n * MINUTE, "untimed", None) for n in range(0, 150, 7)]
     times = [NOW - n * MINUTE for n in range(0, 100, 2)]
     runs = ManyRuns.at(spark, times)
     assert runs.is_dense(HOUR)
@@ -67,7 +67,8 @@ def test_densely_overlapping_runs_get_exact_percentiles_too(spark):
 
 def test_errors_start_at_400_and_a_missing_status_is_none():
     requests = frame("requests", (request(status=code) for code in (399, 400, 499, 500, None)))
-    assert values(serving.endpoint_metrics(requests, NOW), "error_count", "error_rate") == [(3, 0.6)]
+    metrics = serving.endpoint_metrics(requests, NOW)
+    assert values(metrics, "error_count", "error_rate") == [(3, 0.6)]
     assert values(serving.error_breakdown(requests, NOW), "error_class") == ["4xx", "4xx", "5xx"]
 
 
@@ -149,7 +150,8 @@ def test_scores_stay_between_zero_and_one():
 def test_judged_scores_skip_nan_and_a_drop_of_exactly_a_tenth_is_tolerated():
     def judged(age, count, relevance, others):
         scores = dict.fromkeys(("faithfulness", "safety", "coherence", "overall"), others)
-        row = {f"{name}_score": score for name, score in (scores | {"relevance": relevance}).items()}
+        scores["relevance"] = relevance
+        row = {f"{name}_score": score for name, score in scores.items()}
         return row | {"eval_date": NOW - age * DAY, "endpoint_name": "chat", "eval_count": count}
 
     scores = frame("quality_scores", [

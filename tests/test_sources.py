@@ -99,7 +99,8 @@ def test_a_load_keeps_every_value_and_takes_each_file_once(spark, tmp_path):
     loaded = Telemetry.in_folder(spark, location)
     for name, rows in originals.items():
         key, *_ = columns = list(INPUT_COLUMNS[name])
-        assert loaded[name].select(columns).sort(key).collect() == frame(name, rows).sort(key).collect()
+        expected = frame(name, rows).sort(key).collect()
+        assert loaded[name].select(columns).sort(key).collect() == expected
     totals = control_totals(loaded).where("source = 'audit_events' AND day IS NOT NULL")
     assert values(totals) == [("audit_events", TODAY, 2, NOW, 2.0, 1)]
 

@@ -1,6 +1,7 @@
 """Streams end at their batch result, whatever the order of arrival and wherever they stop."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from telemark.jobs import serving_metrics
 from telemark.queries import plain_sql
 from telemark.sources.store import Store
 from telemark.sources.telemetry import Telemetry, table_path
+from telemark.streaming import alerts
 from telemark.streaming.streams import STREAMS, drain_stream, start_stream
 from telemark.streaming.stretches import MAX_STRETCHES, Stretches
 from tests.support import (
@@ -23,6 +25,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     event,
+    finding,
     frame,
     request,
     run_sql,
@@ -51,7 +54,8 @@ def test_stragglers_of_any_age_are_folded_in(store, dirty_folder, tmp_path, name
         for table in ("requests", "audit_events", "billing", "past_findings"):
             rows = pq.read_table(table_path(dirty_folder, table))
             every = len(rows) // 40
-            deliver(tmp_path, table, rows.filter([(n % every < 2) == late for n in range(len(rows))]))
+            due = [(n % every < 2) == late for n in range(len(rows))]
+            deliver(tmp_path, table, rows.filter(due))
         result = drain(name, tmp_path, store)
     columns, expected = run_sql(dirty_folder, plain_sql()[f"stream_{name}"])
     assert_same_rows(result.select(columns).collect(), expected)
@@ -106,7 +110,9 @@ def test_a_running_stream_forwards_a_copy_only_once(spark, store, tmp_path):
         query.stop()
     forwarded = STREAMS["security_events"](inputs, store).read().sort("event_id").collect()
     assert [(row.category, row.target, row.request_params) for row in forwarded] == [
-        ("deletion", "t", {"resource": "t"}), ("permission_change", None, None), ("deletion", None, None),
+        ("deletion", "t", {"resource": "t"}),
+        ("permission_change", None, None),
+        ("deletion", None, None),
     ]
 
 
@@ -131,6 +137,28 @@ def test_increments_correct_past_hours_and_survive_a_stop(store, monkeypatch):
     assert serving_metrics.last_increment(store) == (2, NOW + 2 * DAY, NOW + 3 * DAY, True)
 
 
+@pytest.mark.parametrize("alerts_of, table, row, expected", [
+    (alerts.sla_alerts, "requests", partial(request, latency=1001), 4),
+    (alerts.error_rate_alerts, "requests", partial(request, status=500), 6),
+    (alerts.burst_alerts, "audit_events", partial(event, "create", service_name="tokens"), 12 + 6),
+    (alerts.audit_volume_alerts, "audit_events", partial(event, "getTable"), 3),
+    (alerts.ended_episodes, "past_findings", partial(finding, "security"), 1),
+])
+def test_an_alert_is_sent_once_its_window_has_closed(
+    spark, tmp_path, alerts_of, table, row, expected
+):
+    def sent_after(rows: list[dict]) -> int:
+        deliver(tmp_path, table, rows)
+        writer = alerts_of(Telemetry.streamed(spark, str(tmp_path))[table]).writeStream
+        writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
+        writer.trigger(availableNow=True).start(str(tmp_path / "sent")).awaitTermination()
+        return spark.read.parquet(str(tmp_path / "sent")).count()
+
+    assert sent_after([row(NOW)] * 100) == 0
+    assert sent_after([row(NOW + DAY)]) == expected
+    assert sent_after([row(NOW)] * 100) == expected
+
+
 @settings(database=None)
 @given(st.sets(st.integers(0, 400), min_size=1, max_size=120), st.integers(0, 3), st.integers(0, 3))
 def test_stretches_cover_all_that_they_were_made_from(hours, earlier, later):
