@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from telemark.sources.telemetry import Inputs
 
 ENTRIES_PER_PROMPT = 500
 
+_per_endpoint = partial(Section, kept_together_by="endpoint_name")
+
 
 @dataclass(frozen=True)
 class Brief:
@@ -66,8 +69,8 @@ def _performance(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[S
     metrics = findings.drop("sla_status", "summary", "recommendations")
     baseline = serving.endpoint_baseline(inputs["requests"], as_of)
     return [
-        Section("metrics", "The last hour", metrics, ENDPOINT_MODEL, "avg_latency_ms"),
-        Section("baseline", "The day before that", baseline, ("endpoint_name",)),
+        _per_endpoint("metrics", "The last hour", metrics, ENDPOINT_MODEL, "avg_latency_ms"),
+        _per_endpoint("baseline", "The day before that", baseline, ("endpoint_name",)),
     ]
 
 
@@ -77,9 +80,9 @@ def _quality(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[Secti
     baseline = findings.select("endpoint_name", *earlier).dropna("all", subset=earlier).distinct()
     trend = quality.daily_quality(inputs["requests"], as_of)
     return [
-        Section("signals", "This week", findings.drop(*earlier, *verdict), ENDPOINT_MODEL),
-        Section("baseline", "The week before", baseline, ("endpoint_name",)),
-        Section("trend", "Two weeks by day", trend, ("endpoint_name", "day")),
+        _per_endpoint("signals", "This week", findings.drop(*earlier, *verdict), ENDPOINT_MODEL),
+        _per_endpoint("baseline", "The week before", baseline, ("endpoint_name",)),
+        _per_endpoint("trend", "Two weeks by day", trend, ("endpoint_name", "day")),
     ]
 
 
@@ -106,7 +109,7 @@ def _security(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[Sect
         return Section(check.alert_type, title, rows, ("user_name",), "event_count")
 
     def events(name: str, title: str, report: Callable) -> Section:
-        rows = report(inputs["audit_events"], as_of)
+        rows = report(inputs["audit_events"], as_of).distinct()
         return Section(name, title, rows, ("event_id",), F.unix_micros("event_time"))
 
     return [

@@ -16,13 +16,18 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
 @dataclass(frozen=True)
 class Section:
-    """A report in a prompt. Entries go by `weight` descending, then by `names`, nulls last."""
+    """A report in a prompt. Entries go by `weight` descending, then by `names`, nulls last.
+
+    Entries with the same value of `kept_together_by` share a page, across sections too. It has to
+    be a column of which no value can have many entries.
+    """
 
     name: str
     title: str
     rows: DataFrame
     names: tuple[str, ...]
     weight: Column | str | None = None
+    kept_together_by: str | None = None
 
 
 def build_evidence(
@@ -31,8 +36,7 @@ def build_evidence(
     """One row per `keys` and `page`, with each section's JSON entries in a column of its name.
 
     Reports that grow with the platform need a `page_size`. Their entries are then dealt into
-    pages of about that many, so nothing is left out and no row grows without bound. Entries
-    with the same first name, such as an endpoint's metrics and its baseline, share a page.
+    pages of about that many, so nothing is left out and no row grows without bound.
     """
     entries = stack(_entries(section, keys) for section in sections)
     pages = 1
@@ -91,6 +95,6 @@ def _entries(section: Section, keys: Sequence[str]) -> DataFrame:
     return section.rows.select(
         *keys,
         F.lit(section.name).alias("section"),
-        F.xxhash64(section.names[0]).alias("subject"),
+        F.xxhash64(section.kept_together_by or fields).alias("subject"),
         entry.alias("entry"),
     )

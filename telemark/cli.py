@@ -18,7 +18,7 @@ from telemark.session import build_session
 from telemark.sources.exports import load_exports
 from telemark.sources.schemas import INPUT_COLUMNS, SchemaError
 from telemark.sources.store import Store
-from telemark.sources.telemetry import Telemetry
+from telemark.sources.telemetry import MissingInputError, Telemetry
 from telemark.streaming.streams import STREAMS, drain_stream, start_stream
 
 Arguments = argparse.Namespace
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (SchemaError, results.MissingInputError) as error:
+    except (SchemaError, MissingInputError) as error:
         raise SystemExit(f"telemark: {error}") from error
 
 

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from logging import getLogger
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from telemark.plans.stacking import stack, stack_labelled
 from telemark.session import materialize, side_by_side
 from telemark.sources.schemas import FINDING_COLUMNS, INPUT_COLUMNS
 from telemark.sources.store import Store, Table
-from telemark.sources.telemetry import Inputs
+from telemark.sources.telemetry import Inputs, MissingInputError
 
 log = getLogger(__name__)
 
@@ -59,10 +58,6 @@ CHAT_HISTORY = Table(
 )
 
 
-class MissingInputError(LookupError):
-    """Required input tables are absent or empty."""
-
-
 def table_row_counts(tables: Inputs) -> DataFrame:
     """The number of rows in each of the given tables."""
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
@@ -163,5 +158,5 @@ def _days(times: Sequence[datetime]) -> set:
 def _opened(inputs: Inputs, name: str) -> DataFrame | None:
     try:
         return inputs[name]
-    except (KeyError, AnalysisException):
+    except (KeyError, MissingInputError):
         return None

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from telemark.functions.measures import clamp, is_error, or_zero
 from telemark.functions.periods import HOUR, slot
-from telemark.session import materialize
+from telemark.session import materialize_as_table
 
 # Ever finer groups, each with how many requests' worth of trust the coarser estimate keeps.
 _OFFSET_LEVELS = ((("endpoint",), 0.3), (("endpoint", "model"), 3.0), (("endpoint", "hour"), 5.0))
+# Sizes are measured from here, which keeps their powers from being nearly collinear.
+_TYPICAL_TOKENS = 200
 _CELL = ["endpoint", "model", "hour"]
 _SIZE_TERMS = ("output", "output_2", "output_3", "no_output", "input", "input_2", "no_input")
 
@@ -32,7 +34,7 @@ def expected_latency(requests: DataFrame, held_out: Column) -> DataFrame:
         F.xxhash64("destination_name").alias("model"),
         or_zero(slot("event_time", HOUR)).alias("hour"),
     )
-    examples = materialize(served.select(
+    examples = materialize_as_table(served.select(
         "request_id", held_out.alias("held_out"), "latency_ms", *cell,
         "input_tokens", "output_tokens", "total_tokens",
     ).distinct())
@@ -51,7 +53,7 @@ def _size_terms() -> dict[str, Column]:
     terms = {}
     for side, other in (("output", "input"), ("input", "output")):
         tokens = F.coalesce(f"{side}_tokens", F.col("total_tokens") - F.col(f"{other}_tokens"))
-        size = F.log1p(F.greatest(tokens, F.lit(0)))
+        size = F.log((F.greatest(tokens, F.lit(0)) + 1.0) / _TYPICAL_TOKENS)
         terms |= {side: size, f"{side}_2": size * size, f"{side}_3": size * size * size}
         terms[f"no_{side}"] = tokens.isNull().cast("double")
     return {name: terms[name] for name in _SIZE_TERMS}

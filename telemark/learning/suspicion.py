@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from telemark.functions.measures import is_error, or_zero
 from telemark.functions.periods import MINUTE, slot, utc
 from telemark.operators.facts import audit_facts
-from telemark.session import materialize, scratch_folder
+from telemark.session import materialize_as_table, scratch_folder
 
 ACTIVITY_BUCKET = 5 * MINUTE
 HASHED_FEATURES = 1 << 12
@@ -28,7 +28,7 @@ def suspicion_scores(audit: DataFrame, since: datetime, model_path: str | None =
     """
     features = _features()
     examples = _with_activity(audit, since).withColumns(features)
-    examples = materialize(examples.select("event_id", "is_new", "label", *features))
+    examples = materialize_as_table(examples.select("event_id", "is_new", "label", *features))
     training, scored = examples.where(~F.col("is_new")), examples.where("is_new")
 
     labelled, base_rate = training.agg(F.count("*"), or_zero(F.avg("label"))).first()
@@ -37,6 +37,7 @@ def suspicion_scores(audit: DataFrame, since: datetime, model_path: str | None =
 
     # Equal examples become one with a weight, so the solver's passes don't grow with the log.
     weighted = training.groupBy("label", *features).agg(F.count("*").alias("weight"))
+    weighted = weighted.sortWithinPartitions("label", *features)
     hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
     # A unit normal prior on unscaled weights keeps rarely seen features from being overrated.
     learner = LogisticRegression(
@@ -61,7 +62,8 @@ def _with_activity(audit: DataFrame, since: datetime) -> DataFrame:
         "action_name",
         is_error("status_code").alias("failed"),
     )
-    examples = events.where(F.col("is_new") | F.col("label").isNotNull()).distinct()
+    events = materialize_as_table(events.distinct())
+    examples = events.where(F.col("is_new") | F.col("label").isNotNull())
     for actor in _ACTORS:
         before = events.groupBy(actor, (F.col("bucket") + 1).alias("bucket")).agg(
             F.count("*").alias(f"{actor}_events"), F.count_if("failed").alias(f"{actor}_failures")

@@ -13,11 +13,11 @@ from telemark.functions.measures import (
     or_zero,
     share,
 )
-from telemark.functions.periods import date_before, is_recent, lookback
+from telemark.functions.periods import date_before, is_recent, lookback, on_dates, utc_date
 from telemark.operators import anomalies
 from telemark.operators.facts import audit_facts, request_facts, sum_where
 from telemark.operators.security import notable_events
-from telemark.operators.trends import cost_spike_drivers
+from telemark.operators.trends import spike_consumers
 from telemark.operators.usage import recent_usage
 from telemark.plans.ordering import greatest_first
 from telemark.plans.stacking import fan_out, stack
@@ -26,6 +26,8 @@ from telemark.session import materialize
 
 REMEDIES = {
     "consumer_growth": "Ask the consumer's owner what changed, and give it a budget alert.",
+    "more_requests": "Confirm that the new traffic is wanted, then cache or reroute what you can.",
+    "broad_growth": "Look for a platform-wide change of schedule, defaults or metering.",
     "usage_shortfall": "Wait for late billing records; if none come, look for a stopped workload.",
     "traffic_surge": "Add capacity to the endpoint, or rate-limit its newest callers.",
     "longer_requests": "Trim the prompts and cap the length of answers.",
@@ -65,7 +67,7 @@ def root_cause_hypotheses(
     feed = materialize(anomalies.all_anomalies(billing, requests, audit, as_of))
     traffic = materialize(_traffic(requests, as_of))
     suspects = stack([
-        _cost_suspects(billing, feed, as_of),
+        _cost_suspects(billing, requests, feed, as_of),
         _serving_suspects(traffic, audit, as_of),
         _audit_suspects(audit, as_of),
     ]).where(F.col("confidence") >= min_confidence)
@@ -94,30 +96,55 @@ def _growth_share(factor: str) -> Column:
     return 1 - share(F.lit(1), factor)
 
 
-def _cost_suspects(billing: DataFrame, feed: DataFrame, as_of: datetime) -> DataFrame:
+def _cost_suspects(
+    billing: DataFrame, requests: DataFrame, feed: DataFrame, as_of: datetime
+) -> DataFrame:
     spikes = feed.where(F.col("anomaly_type") == "cost_spike")
     consumers = (
-        cost_spike_drivers(recent_usage(billing, as_of, anomalies.COST_BASELINE_DAYS))
+        spike_consumers(recent_usage(billing, as_of, anomalies.COST_BASELINE_DAYS))
         .where(F.col("usage_date") == date_before(as_of))
-        .withColumnRenamed("sku_name", "resource_name")
+        .join(_new_traffic(requests, as_of), "endpoint_name", "left")
     )
-    growth = _suspect(
-        share("excess_dbus", F.col("metric_value") - F.col("baseline_value")),
-        "Workspace %s used %.1f units more than usual",
-        F.concat_ws(", endpoint ", F.coalesce("workspace_id", F.lit("unknown")), "endpoint_name"),
-        "excess_dbus",
+    name = F.concat_ws(", endpoint ", F.coalesce("workspace_id", F.lit("unknown")), "endpoint_name")
+    excess = F.col("excess_dbus")
+    skus = consumers.groupBy(F.col("sku_name").alias("resource_name")).agg(
+        F.max(F.struct(excess, name.alias("name")))["name"].alias("leader"),
+        share(F.max(excess), F.sum(excess)).alias("led"),
+        share(F.sum(excess * F.col("new_traffic")), F.sum(excess)).alias("served"),
+        F.count("*").alias("consumers"),
     )
+    rises = fan_out("cause", {
+        "consumer_growth": _suspect(
+            F.col("led"), "Workspace %s added %.0f%% of the extra usage",
+            "leader", F.col("led") * 100,
+        ),
+        "more_requests": _suspect(
+            F.col("served"), "More requests account for %.0f%% of the extra usage",
+            F.col("served") * 100,
+        ),
+        "broad_growth": _suspect(
+            1 - F.greatest("led", "served"), "%d consumers used more than usual", "consumers"
+        ),
+    })
     billed = share("metric_value", "baseline_value")
     shortfall = _suspect(1 - billed, "Only %.0f%% of a usual day is billed so far", billed * 100)
-    named = ("anomaly_type", "resource_name")
     return stack([
-        spikes.join(consumers, "resource_name").select(
-            *named, F.lit(True).alias("upward"), fan_out("cause", {"consumer_growth": growth})
-        ),
+        skus.select("resource_name", F.lit(True).alias("upward"), rises),
         spikes.select(
-            *named, F.lit(False).alias("upward"), fan_out("cause", {"usage_shortfall": shortfall})
+            "resource_name",
+            F.lit(False).alias("upward"),
+            fan_out("cause", {"usage_shortfall": shortfall}),
         ),
-    ])
+    ]).withColumn("anomaly_type", F.lit("cost_spike"))
+
+
+def _new_traffic(requests: DataFrame, as_of: datetime) -> DataFrame:
+    """The part of each endpoint's requests today that is beyond its usual day's."""
+    today, days = date_before(as_of), anomalies.COST_BASELINE_DAYS
+    is_today = utc_date("event_time") == today
+    beyond = 1 - share(F.count_if(~is_today) / days, F.count_if(is_today))
+    served = on_dates(requests, "event_time", date_before(as_of, days), today)
+    return served.groupBy("endpoint_name").agg(clamp(beyond, 0.0, 1.0).alias("new_traffic"))
 
 
 def _traffic(requests: DataFrame, as_of: datetime) -> DataFrame:

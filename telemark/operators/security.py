@@ -257,5 +257,5 @@ def _severity(check: Check) -> Column:
 
 
 def _description(check: Check) -> Column:
-    count = F.format_string(f"%d {check.events} in {check.span // MINUTE} minutes", "event_count")
-    return F.concat_ws(": ", count, F.nullif(F.concat_ws(" ", *SPLIT_COLUMNS), F.lit("")))
+    wording = f"{check.events.capitalize()} in {check.span // MINUTE} minutes: %d"
+    return F.concat_ws(", ", F.format_string(wording, "event_count"), *check.split_by)

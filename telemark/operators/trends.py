@@ -5,7 +5,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match
@@ -28,6 +28,8 @@ from telemark.plans.tally import Tally
 PLATFORM_METRICS = ("cost", "requests", "latency", "error_rate", "quality", "security", "anomalies")
 # Daily values are compared at this many decimals, so that summation order can't decide.
 _PLACES = 6
+_SPIKE = ["sku_name", "usage_date"]
+_CONSUMER = ["workspace_id", "endpoint_name"]
 
 
 def daily_metrics(
@@ -118,36 +120,41 @@ def compare_periods(
     )
 
 
-def cost_spike_drivers(billing: DataFrame, *, limit: int = 3) -> DataFrame:
-    """For every day on which a SKU spiked, the workspaces and endpoints that added the most."""
-    spike, consumer = list(anomalies.SKU_DAYS.by), ["workspace_id", "endpoint_name"]
+def spike_consumers(billing: DataFrame) -> DataFrame:
+    """For every day on which a SKU spiked, each workspace and endpoint that used more than usual.
+
+    `scaled_excess` is the excess times the baseline's days. It needs no division, so its ties
+    and zeros are exact.
+    """
 
-    def preceding(*keys: str):
+    def preceding(*keys: str) -> WindowSpec:
         in_order = Window.partitionBy("sku_name", *keys).orderBy(F.unix_date("usage_date"))
         return in_order.rangeBetween(-anomalies.COST_BASELINE_DAYS, -1)
 
-    consumer_days = anomalies.SKU_DAYS(anomalies.metered_usage(billing), consumer)
+    consumer_days = anomalies.SKU_DAYS(anomalies.metered_usage(billing), _CONSUMER)
     spikes = (
         anomalies.score_sku_days(anomalies.SKU_DAYS(consumer_days))
         .withColumn("baseline_days", F.count("*").over(preceding()))
         .where(exceeds("z_score", anomalies.ANOMALOUS_Z))
-        .select(*spike, F.col("baseline_days").cast("decimal(3,0)"))
+        .select(*_SPIKE, F.col("baseline_days").cast("decimal(3,0)"))
     )
-    earlier = or_zero(F.sum("total_dbus").over(preceding(*consumer)))
-    # The excess times the baseline's days needs no division, so ties and zeros stay exact.
+    earlier = or_zero(F.sum("total_dbus").over(preceding(*_CONSUMER)))
     scaled_excess = F.col("total_dbus") * F.col("baseline_days") - F.col("earlier_dbus")
-    raised = (
+    return (
         consumer_days.withColumn("earlier_dbus", earlier)
-        .join(spikes, spike)
+        .join(spikes, _SPIKE)
         .withColumn("scaled_excess", scaled_excess)
         .where(F.col("scaled_excess") > 0)
+        .withColumn("excess_dbus", share("scaled_excess", "baseline_days"))
     )
-    return top_numbered(raised, limit, greatest_first("scaled_excess", *consumer), spike).select(
-        *spike,
-        "position",
-        *consumer,
-        F.col("total_dbus").cast("double").alias("driver_dbus"),
-        share("scaled_excess", "baseline_days").alias("excess_dbus"),
+
+
+def cost_spike_drivers(billing: DataFrame, *, limit: int = 3) -> DataFrame:
+    """The `spike_consumers` that added the most to each spike."""
+    order = greatest_first("scaled_excess", *_CONSUMER)
+    return top_numbered(spike_consumers(billing), limit, order, _SPIKE).select(
+        *_SPIKE, "position", *_CONSUMER,
+        F.col("total_dbus").cast("double").alias("driver_dbus"), "excess_dbus",
     )
 
 

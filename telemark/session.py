@@ -64,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows as many as the telemetry's: compressed, and readable by column."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over all cores, ahead of work that is costly for its few bytes.
 

@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is a folder."""
     file_system, location = _locate(spark, path)

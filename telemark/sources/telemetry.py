@@ -5,13 +5,17 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from telemark.session import side_by_side
-from telemark.sources.folders import is_folder
+from telemark.sources.folders import exists, is_folder
 from telemark.sources.schemas import INPUT_COLUMNS, conform
 
 # Input tables by name: a `Telemetry`, or any dict of DataFrames.
 Inputs = Mapping[str, DataFrame]
 
 
+class MissingInputError(LookupError):
+    """A required input table is absent or empty."""
+
+
 def table_path(location: str, table: str) -> str:
     """Where `table` lies in a folder of tables; either one file or a folder of files."""
     return f"{location.rstrip('/')}/{table}.parquet"
@@ -19,7 +23,7 @@ def table_path(location: str, table: str) -> str:
 
 def read_source(spark: SparkSession, table: str, location: str) -> DataFrame:
     """One table of the folder `location`, under its declared schema."""
-    return conform(spark.read.parquet(table_path(location, table)), table)
+    return conform(_read_files(spark, table_path(location, table)), table)
 
 
 def read_sources(spark: SparkSession, location: str, *tables: str) -> list[DataFrame]:
@@ -30,9 +34,12 @@ def read_sources(spark: SparkSession, location: str, *tables: str) -> list[DataF
 def stream_source(
     spark: SparkSession, table: str, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same table as a stream of its files, under its declared schema."""
+    """The same table as a stream of its files, under its declared schema.
+
+    The table needs a first file, by which its stored types are checked and converted.
+    """
     path = table_path(location, table)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(_read_files(spark, path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not is_folder(spark, path):
@@ -65,7 +72,13 @@ class Telemetry(Mapping[str, DataFrame]):
     ) -> "Telemetry":
         """The tables `<namespace>.<name>`; `renamed` gives full names for those that differ."""
         names = {table: f"{namespace}.{table}" for table in INPUT_COLUMNS} | dict(renamed or {})
-        return cls(lambda table: conform(spark.table(names[table]), table))
+
+        def open_table(table: str) -> DataFrame:
+            if not spark.catalog.tableExists(names[table]):
+                raise MissingInputError(f"Input table not found: {names[table]}")
+            return conform(spark.table(names[table]), table)
+
+        return cls(open_table)
 
     @classmethod
     def streamed(
@@ -90,3 +103,9 @@ class Telemetry(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(INPUT_COLUMNS)
+
+
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    if not exists(spark, path):
+        raise MissingInputError(f"Input table not found: {path}")
+    return spark.read.parquet(path)

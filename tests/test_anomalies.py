@@ -85,8 +85,13 @@ def test_a_consumer_that_was_absent_counts_as_zero():
 
 
 def test_planted_causes_come_first():
-    billing = frame("billing", [*days("up", 9, 10, 11, 50), *days("down", 9, 10, 11, 1)])
-    requests = [*hour(0, 100, endpoint="limited", status=429)]
+    billing = frame("billing", [
+        *days("up", 9, 10, 11, 50),
+        *days("down", 9, 10, 11, 1),
+        *(row for name in "abc" for row in days("served", 9, 10, 11, 50, endpoint=name)),
+        *(row for name in "abc" for row in days("shared", 9, 10, 11, 50, workspace_id=name)),
+    ])
+    requests = [*hour(0, 100, endpoint="limited", status=429), *(request(NOW, n) for n in "abc")]
     recent = {"wordy": {"total_tokens": 900}, "moved": {"model": "large"}, "odd": {}}
     for endpoint, change in recent.items():
         usual = {"endpoint": endpoint, "total_tokens": 100}
@@ -99,6 +104,6 @@ def test_planted_causes_come_first():
     assert {row.resource_name: row.cause for row in first} == {
         "up": "consumer_growth", "down": "usage_shortfall", "limited": "rate_limiting",
         "wordy": "longer_requests", "moved": "model_switch", "odd": "unexplained",
-        "a@test.example": "failing_automation",
+        "served": "more_requests", "shared": "broad_growth", "a@test.example": "failing_automation",
     }
     assert all(row.remedy and 0 <= row.confidence <= 1 for row in first)

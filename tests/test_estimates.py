@@ -134,7 +134,7 @@ def test_topics_ignore_case_and_padding():
     def pairs(*rows):
         return frame("qa_pairs", ({"question": text, "category": topic} for text, topic in rows))
 
-    examples = pairs(("the bill", "cost"), ("the logins", "security"), ("", "security"), ("x", None))
+    examples = pairs(("the bill", "cost"), ("a login", "security"), ("", "security"), ("x", None))
     questions = pairs(("  THE BILL\n", "cost"), ("the bill", "cost"), ("", "security"))
     assert topics.classify_topics(examples, questions).where("topic = category").count() == 3
     assert values(topics.classify_topics(pairs(("x", None)), questions), "topic") == [None] * 3

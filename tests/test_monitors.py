@@ -5,6 +5,7 @@ from datetime import UTC, datetime, time
 
 import pytest
 
+from telemark.assistant.briefs import ENTRIES_PER_PROMPT
 from telemark.assistant.inference import Model
 from telemark.functions.periods import DAY, HOUR, MINUTE
 from telemark.jobs import results, runner
@@ -13,8 +14,8 @@ from telemark.jobs.schedules import Daily, Every
 from telemark.operators.dashboard import dashboard_view
 from telemark.sources.schemas import SchemaError
 from telemark.sources.store import Store
-from telemark.sources.telemetry import Telemetry
-from tests.support import NOW, assert_same_rows, data_folder, frame, request, values
+from telemark.sources.telemetry import MissingInputError, Telemetry
+from tests.support import NOW, assert_same_rows, data_folder, event, frame, request, values
 
 
 @pytest.fixture
@@ -38,9 +39,9 @@ def test_daily_runs_follow_the_clock_change():
 
 
 def test_setup_names_what_is_wrong_and_keeps_stored_rows(inputs, store, tmp_path):
-    with pytest.raises(results.MissingInputError, match="not found: billing, requests"):
+    with pytest.raises(MissingInputError, match="not found: billing, requests"):
         results.set_up(Telemetry.in_folder(store.spark, str(tmp_path)), store)
-    with pytest.raises(results.MissingInputError, match="without rows: qa_pairs"):
+    with pytest.raises(MissingInputError, match="without rows: qa_pairs"):
         results.set_up(inputs.with_tables(qa_pairs=frame("qa_pairs")), store)
 
     run = runner.run_monitor("queries", inputs, store, NOW)
@@ -97,6 +98,16 @@ def test_long_evidence_is_paged_and_every_page_is_answered(store):
     assert verdicts == [("WARNING", n) for n in range(600)]
 
 
+def test_one_besieged_account_does_not_swell_a_page(store):
+    attempts = [event(status=401, ip=f"2001:db8::{n}") for n in range(2000)] * 2
+    audit = frame("audit_events", attempts + [event("dropTable")] * 2000)
+    inputs = {"audit_events": audit, "known_accounts": frame("known_accounts")}
+    runner.run_monitor("security", inputs, store, NOW)
+    prompts = values(store.read(runner.prompt_table("security")), "user_text")
+    sizes = [sum(map(len, sections(prompt).values())) for prompt in prompts]
+    assert sum(sizes) == 2000 + 3 and max(sizes) < ENTRIES_PER_PROMPT
+
+
 def test_catching_up_after_a_stop_equals_single_runs(inputs, store, tmp_path, monkeypatch):
     after, names = NOW - 20 * MINUTE, ("security", "anomalies", "performance", "cost")
 
