@@ -48,19 +48,26 @@ def chat_answers(questions: DataFrame, findings: DataFrame) -> DataFrame:
     chosen = briefed.groupBy(*question, "monitor").agg(
         F.max_by("briefing", most_specific).alias("briefing")
     )
+    lines = F.sort_array(F.collect_list("line")).alias("lines")
+    answer = F.when(F.size("lines") > 0, F.array_join("lines.text", "\n")).otherwise(NO_FINDINGS)
+    return _with_line(chosen, findings).groupBy(*question).agg(lines).select(
+        *question, answer.alias("answer"), F.col("lines.finding_id").alias("finding_ids")
+    )
+
+
+def _with_line(chosen: DataFrame, findings: DataFrame) -> DataFrame:
+    """Put each `briefing` into words. The wording joins last, so that it is sorted nowhere."""
     sentences = findings.select("finding_id", _sentence().alias("sentence"))
     quoted = chosen.select("*", "briefing.*").join(sentences, "finding_id", "left")
     in_utc = F.convert_timezone(None, F.lit("UTC"), "run_timestamp").cast("string")
-    text = F.format_string(
+    report = F.format_string(
         "The %s monitor's run of %.16s UTC had %d finding(s) on %s, led by: %s",
         "monitor", in_utc, "findings", F.coalesce("about", F.lit("the platform")), "sentence",
     )
+    caveat = F.when(F.isnull("about"), F.concat(F.lit("(It had none on "), "subject", F.lit(".)")))
+    text = F.concat_ws(" ", report, caveat)
     line = F.when(F.isnotnull("briefing"), F.struct("gravity", "finding_id", text.alias("text")))
-    answers = quoted.groupBy(*question).agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    answer = F.when(F.size("lines") > 0, F.array_join("lines.text", "\n")).otherwise(NO_FINDINGS)
-    return answers.select(
-        *question, answer.alias("answer"), F.col("lines.finding_id").alias("finding_ids")
-    )
+    return quoted.withColumn("line", line)
 
 
 def _with_subject(questions: DataFrame, findings: DataFrame) -> DataFrame:

@@ -36,8 +36,9 @@ def batch_infer(
 ) -> DataFrame:
     """Replace `system_text` and `user_text` by the `REPLY_COLUMNS`.
 
-    The models are tried in order until one doesn't raise. If all do, the row stays, with a null
-    reply. At most `tasks * calls_per_task` calls are open at a time.
+    The models are tried in order; one fails by raising, or by returning something that isn't text.
+    If all fail, the row stays, with a null reply. At most `tasks * calls_per_task` calls are open
+    at a time.
     """
     kept = {name: kind for name, kind in prompts.dtypes if name not in ("system_text", "user_text")}
     # Plain tuples and lists travel to executors that don't have this package installed.
@@ -46,7 +47,8 @@ def batch_infer(
     def ask(system_text: str, user_text: str) -> tuple:
         for attempt, (name, call) in enumerate(candidates, start=1):
             try:
-                return call(system_text, user_text, max_tokens, temperature), name, attempt
+                reply = call(system_text, user_text, max_tokens, temperature)
+                return pa.scalar(reply, pa.string()).as_py(), name, attempt
             except Exception as error:
                 getLogger("telemark").info("Model %s failed: %r", name, error)
         return None, None, len(candidates)

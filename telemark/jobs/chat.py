@@ -49,22 +49,23 @@ def answer_and_log(
 ) -> DataFrame:
     """Answer the questions that the history lacks, and log them; return the whole history.
 
-    Models are given the findings that were current for each question. Without models, the
-    answer is put together from those findings directly.
+    An answer is put together from the findings that were current for its question. Models get
+    that as a draft, along with the wider context, and their reply is logged instead.
     """
     asked = valid_questions(chat_messages.select("message_id", "asked_at", "session_id", "message"))
     unlogged = store.unstored(CHAT_HISTORY, asked.withColumn("timestamp", F.col("asked_at")))
     questions = materialize(unlogged)
+    drafts = chat_answers(questions, findings).select("message_id", "answer")
+    drafted = materialize(questions.join(drafts, "message_id"))
     if models:
-        briefed = question_context(questions, findings).withColumn("system_text", context_text())
-        answers = ask_models(briefed, models, store).selectExpr(
-            "message_id", "raw_response AS reply", "model_used AS model_name"
+        system_text = F.concat_ws("\n", context_text(), "answer")
+        briefed = question_context(drafted, findings).withColumn("system_text", system_text)
+        exchanges = drafted.join(ask_models(briefed, models, store), "message_id").withColumns(
+            {"reply": F.col("raw_response"), "model_name": F.col("model_used")}
         )
     else:
-        answers = chat_answers(questions, findings).selectExpr(
-            "message_id", "answer AS reply", "'rules' AS model_name"
-        )
-    return append_chat_history(questions.join(answers, "message_id"), store)
+        exchanges = drafted.withColumns({"reply": F.col("answer"), "model_name": F.lit("rules")})
+    return append_chat_history(exchanges, store)
 
 
 def _or_else(text: Column, default: str) -> Column:

@@ -90,53 +90,46 @@ def latest_cost_summary(findings: DataFrame) -> DataFrame:
 
 
 def open_sla_violations(findings: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The latest serving run's rows that have a status other than healthy."""
-    return latest_run(findings, "performance", ledger).where(F.col("sla_status") != "HEALTHY")
+    """The latest serving run's rows that have a status other than healthy, gravest first."""
+    unhealthy = _to_attend(findings, "performance", ledger)
+    return unhealthy.orderBy(severity_rank("sla_status", ("CRITICAL", "WARNING")), "finding_id")
 
 
 def drifting_endpoints(findings: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The latest quality run's endpoints with drift."""
-    return latest_run(findings, "quality", ledger).where("drift_detected")
+    return _to_attend(findings, "quality", ledger)
 
 
 def urgent_security_alerts(findings: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The latest security run's critical and high alerts."""
-    alerts = latest_run(findings, "security", ledger)
-    return alerts.where(F.col("severity").isin(*URGENT_SEVERITIES))
+    return _to_attend(findings, "security", ledger)
 
 
 def latest_anomaly_counts(findings: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The latest anomaly run, counted by type and severity."""
+    """The latest anomaly run, counted by type and severity, gravest first."""
     latest = latest_run(findings, "anomalies", ledger)
-    return _counted(latest, "run_timestamp", "anomaly_type", "severity")
+    return _counted(latest, "run_timestamp", "anomaly_type", "severity").orderBy(severity_rank())
 
 
 def latest_run_reports(findings: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The four reports on latest runs, in one shape."""
-    def listed(report: DataFrame, **columns: str) -> DataFrame:
-        renamed = (F.col(column).alias(name) for name, column in columns.items())
-        return report.select("run_timestamp", "finding_id", *renamed)
-
-    reports = stack_labelled("monitor", {
-        "performance": listed(
-            open_sla_violations(findings, ledger),
-            subject="endpoint_name", grade="sla_status", value="avg_latency_ms",
-        ),
-        "quality": listed(
-            drifting_endpoints(findings, ledger), subject="endpoint_name", value="overall_score"
-        ),
-        "security": listed(
-            urgent_security_alerts(findings, ledger),
-            kind="alert_type", subject="user_name", grade="severity",
-        ),
-        "anomalies": latest_anomaly_counts(findings, ledger).withColumnsRenamed(
-            {"anomaly_type": "kind", "severity": "grade"}
-        ),
-    })
-    return reports.select(
-        "monitor", "run_timestamp", "finding_id", "kind", "subject", "grade", "value",
-        F.coalesce("finding_count", F.lit(1)).alias("finding_count"),
+    """The four reports on latest runs in one shape, from one pass over the log."""
+    monitors = ("performance", "quality", "security", "anomalies")
+    listed = lookup("monitor", _needs_attention() | {"anomalies": True})
+
+    def by_monitor(**columns: str) -> Column:
+        return lookup("monitor", {monitor: F.col(name) for monitor, name in columns.items()})
+
+    grade = by_monitor(performance="sla_status", security="severity", anomalies="severity")
+    rows = latest_runs(findings, monitors, ledger).where(listed).select(
+        "monitor",
+        "run_timestamp",
+        F.when(F.col("monitor") != "anomalies", F.col("finding_id")).alias("finding_id"),
+        by_monitor(security="alert_type", anomalies="anomaly_type").alias("kind"),
+        F.when(F.col("monitor") != "anomalies", subject()).alias("subject"),
+        grade.alias("grade"),
+        by_monitor(performance="avg_latency_ms", quality="overall_score").alias("value"),
     )
+    return _counted(rows, *rows.columns)
 
 
 def security_counts(findings: DataFrame, as_of: datetime, *, span: timedelta = HOUR) -> DataFrame:
@@ -203,6 +196,18 @@ def security_risk_score(
     return scopes.withColumn("risk_score", F.least(points, F.lit(MAX_RISK)).cast("int"))
 
 
+def _needs_attention() -> dict[str, Column]:
+    return {
+        "performance": F.col("sla_status") != "HEALTHY",
+        "quality": F.col("drift_detected"),
+        "security": F.col("severity").isin(*URGENT_SEVERITIES),
+    }
+
+
+def _to_attend(findings: DataFrame, monitor: str, ledger: DataFrame | None) -> DataFrame:
+    return latest_run(findings, monitor, ledger).where(_needs_attention()[monitor])
+
+
 def _recent(findings: DataFrame, monitor: str, as_of: datetime, span: timedelta) -> DataFrame:
     return of_monitor(lookback(findings, "run_timestamp", as_of, span), monitor)
 

@@ -43,6 +43,8 @@ REMEDIES = {
 
 _ANOMALY = ["anomaly_type", "resource_name", "hour_start", "action_name"]
 _RATE_LIMITED_STATUS = 429
+# Changes in the same workspace only coincide with an anomaly, so they count for less.
+_COINCIDENCE_WEIGHT = 0.5
 # How many recent periods fit into the rest of the history that they are compared with.
 _EARLIER_PERIODS = anomalies.LATENCY_HISTORY / anomalies.LATENCY_RECENT - 1
 _TRAFFIC = Tally(
@@ -194,7 +196,8 @@ def _serving_suspects(traffic: DataFrame, audit: DataFrame, as_of: datetime) ->
             "switch.model_name", F.col("switch.model_gain") * 100,
         ),
         "workspace_changes": _suspect(
-            F.col("changes.exposure"), "Workspace %s saw %.1f times its usual sensitive changes",
+            F.col("changes.exposure") * _COINCIDENCE_WEIGHT,
+            "Workspace %s saw %.1f times its usual sensitive changes",
             "changes.workspace_id", "changes.change_factor",
         ),
     }

@@ -122,5 +122,5 @@ def _repeated_statements(statements: DataFrame) -> DataFrame:
     pattern = workload.query_pattern().alias("query_pattern")
     patterns = repeats(workload.query_cache_candidates(statements), [pattern])
     saving = F.col("avoidable_ms") * workload.COST_PER_MS
-    wording = "%d executions repeated an identical read within the hour: cache the result."
+    wording = "Cache the result. Repeats of an identical read within the hour: %d."
     return _advise(patterns, "query_pattern", saving, wording, "avoidable_count")

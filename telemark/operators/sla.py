@@ -1,5 +1,6 @@
 """Serving metrics judged against the service level agreement."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match
-from telemark.functions.measures import exceeds, percent, share
+from telemark.functions.measures import clamp, exceeds, percent, share
 from telemark.functions.periods import HOUR, lookback, shifted
-from telemark.operators.facts import REQUEST_SUMS, mean_latency, request_facts
-from telemark.operators.serving import ENDPOINT_MODEL, by_hour, request_metrics
+from telemark.operators.facts import REQUEST_SUMS, TOKEN_SUMS, mean_latency, request_facts
+from telemark.operators.serving import ENDPOINT_MODEL, by_hour, histogram_metrics
 from telemark.plans.stacking import fan_out
 from telemark.plans.tally import Tally
 from telemark.plans.timelines import label_episodes
@@ -69,9 +70,16 @@ def sla_violations(metrics: DataFrame, sla: Sla = STANDARD_SLA) -> DataFrame:
 
 
 def sla_episodes(requests: DataFrame, sla: Sla = STANDARD_SLA) -> DataFrame:
-    """Each endpoint's unbroken stretches of hours in breach of a limit."""
-    keys = ("endpoint_name", "metric")
-    hours = _breaches(request_metrics(by_hour(requests), ["endpoint_name", "hour_start"]), sla)
+    """Each endpoint's unbroken stretches of hours in breach of a limit.
+
+    Of the latencies under its limit, only the greatest can enter a percentile that breaches it.
+    So they are all counted under that one, which shrinks the histograms and changes no result.
+    """
+    keys, hour = ("endpoint_name", "metric"), ("endpoint_name", "hour_start")
+    tally = Tally(hour, sums=(*REQUEST_SUMS, *TOKEN_SUMS), greatest=("latency_ms",))
+    slow_latency = clamp(F.col("latency_ms"), sla.p95_latency_ms - 1, math.inf)
+    histogram = tally(by_hour(request_facts(requests)), [slow_latency])
+    hours = _breaches(histogram_metrics(histogram, hour, percentiles=[95]), sla)
     episodes = label_episodes(hours, keys, "hour_start", "hour_start", gap=HOUR)
     return episodes.groupBy(*keys, "episode").agg(
         F.min("hour_start").alias("episode_start"),

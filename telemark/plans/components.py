@@ -1,5 +1,8 @@
 """Connected components, by the large-star and small-star steps of Kiveris et al. (SoCC 2014)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,6 +11,9 @@ from pyspark.sql import functions as F
 from telemark.plans.salting import salted_lookup
 from telemark.session import materialize
 
+# With Spark's default Arrow batches, a task holds at most 200,000 links in memory.
+_BATCHES_PER_CHUNK = 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of a two-column edge list, the smallest node of its `component`.
@@ -53,10 +59,11 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _merge_nearby(links: DataFrame) -> DataFrame:
-    """Turn the links of each Arrow batch into stars, which saves passes and needs no shuffle."""
+    """Turn each chunk of a task's links into stars, which saves passes and needs no shuffle."""
 
-    def merge(batches):
-        for batch in batches:
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            batch = pd.concat(chunk)
             codes, nodes = pd.factorize(pd.concat([batch["child"], batch["parent"]]), sort=True)
             ends, root = codes.reshape(2, -1), np.arange(len(nodes))
             while (root[ends[0]] != root[ends[1]]).any():

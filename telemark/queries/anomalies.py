@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemark.operators import anomalies, root_causes, trends
 from telemark.queries import AS_OF
@@ -11,7 +12,8 @@ from telemark.sources.telemetry import read_source, read_sources
 
 def cost_anomalies(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """SKUs whose usage today is far from that of their last two weeks."""
-    return anomalies.cost_anomalies(read_source(spark, "billing", location), as_of)
+    billing = read_source(spark, "billing", location)
+    return anomalies.cost_anomalies(billing, as_of).orderBy(F.abs("z_score").desc())
 
 
 def latency_anomalies(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -28,7 +30,8 @@ def audit_volume_anomalies(
     spark: SparkSession, location: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Users who performed one action at least 100 times in the last half hour."""
-    return anomalies.audit_volume_anomalies(read_source(spark, "audit_events", location), as_of)
+    audit = read_source(spark, "audit_events", location)
+    return anomalies.audit_volume_anomalies(audit, as_of).orderBy(F.desc("row_count"))
 
 
 def zscore_findings(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemark.operators import savings, spend, usage
 from telemark.queries import AS_OF
@@ -21,7 +22,8 @@ def serving_usage(spark: SparkSession, location: str, as_of: datetime = AS_OF) -
 
 def usage_by_sku(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """This week's usage per SKU."""
-    return usage.usage_by_sku(read_source(spark, "billing", location), as_of)
+    billing = read_source(spark, "billing", location)
+    return usage.usage_by_sku(billing, as_of).orderBy(F.desc("total_dbus"))
 
 
 def previous_week_usage(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -31,19 +33,22 @@ def previous_week_usage(spark: SparkSession, location: str, as_of: datetime = AS
 
 def usage_by_product(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """This week's usage and number of SKUs per billing product."""
-    return usage.usage_by_product(read_source(spark, "billing", location), as_of)
+    billing = read_source(spark, "billing", location)
+    return usage.usage_by_product(billing, as_of).orderBy(F.desc("total_dbus"))
 
 
 def daily_usage(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The platform's usage per date over two weeks."""
-    return usage.daily_usage(read_source(spark, "billing", location), as_of)
+    billing = read_source(spark, "billing", location)
+    return usage.daily_usage(billing, as_of).orderBy("usage_date")
 
 
 def daily_usage_by_product(
     spark: SparkSession, location: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Usage per date and billing product over two weeks."""
-    return usage.daily_usage_by_product(read_source(spark, "billing", location), as_of)
+    billing = read_source(spark, "billing", location)
+    return usage.daily_usage_by_product(billing, as_of).orderBy("usage_date")
 
 
 def weekly_cost_summary(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -30,7 +30,8 @@ def performance_vs_baseline(
 
 def hourly_latency(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last day's latency per hour, endpoint and workspace."""
-    return serving.hourly_latency(read_source(spark, "requests", location), as_of)
+    requests = read_source(spark, "requests", location)
+    return serving.hourly_latency(requests, as_of).orderBy("hour_start", "endpoint_name")
 
 
 def throughput_profile(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -36,7 +36,8 @@ def live_quality_score(spark: SparkSession, location: str, as_of: datetime = AS_
 
 def daily_quality_score(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Thirty days' share of successful requests per day, endpoint and workspace."""
-    return quality.daily_quality_score(read_source(spark, "requests", location), as_of)
+    requests = read_source(spark, "requests", location)
+    return quality.daily_quality_score(requests, as_of).orderBy("day", "endpoint_name")
 
 
 def composite_quality_score(

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemark.operators import security, sketches, threats
 from telemark.queries import AS_OF
@@ -11,7 +12,8 @@ from telemark.sources.telemetry import read_source, read_sources
 
 def failed_logins(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Users with repeated failed logins from one address in the last half hour."""
-    return security.failed_logins(read_source(spark, "audit_events", location), as_of)
+    audit = read_source(spark, "audit_events", location)
+    return security.failed_logins(audit, as_of).orderBy(F.desc("event_count"), "first_time")
 
 
 def token_bursts(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -21,7 +23,8 @@ def token_bursts(spark: SparkSession, location: str, as_of: datetime = AS_OF) ->
 
 def high_volume_actions(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Users who repeated one action fifty times or more in the last half hour."""
-    return security.high_volume_actions(read_source(spark, "audit_events", location), as_of)
+    audit = read_source(spark, "audit_events", location)
+    return security.high_volume_actions(audit, as_of).orderBy(F.desc("event_count"), "first_time")
 
 
 def permission_changes(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -73,6 +73,11 @@ def test_models_are_tried_in_turn_and_only_once(store, tmp_path):
     assert len(calls.read_text()) == 5
 
 
+def test_a_reply_that_is_not_text_counts_as_a_failure(store):
+    models = [Model("odd", lambda *_: {"text": "hi"}), Model("plain", lambda *_: "hi")]
+    assert values(chat.ask_models(messages("a"), models, store)) == [(0, "hi", "plain", 2)]
+
+
 def test_the_history_rejects_empty_requests_and_logs_the_others_once(store):
     first = messages(" ", "", None, "it's \"quoted\"", reply="📈" * 2001, model_name="")
     chat.append_chat_history(first.union(first), store)
@@ -122,7 +127,7 @@ def test_answers_quote_what_was_known_about_the_subject(log):
     ]
     assert "2025-06-26 21:00 UTC" in answers[0].answer and "1500 ms" in answers[0].answer
     assert "search; CRITICAL" in answers[1].answer
-    assert "$70.00" in answers[2].answer
+    assert "$70.00" in answers[2].answer and "none on search" in answers[2].answer
     assert answers[4].answer == NO_FINDINGS
 
 
