@@ -1,4 +1,4 @@
-"""Evaluate a trailing-range rule at one instant or at thousands, in a single scan.
+"""Evaluate a trailing-range rule at one instant, or at thousands that share one scan.
 
 Operators that take `at: When` are written once. Given a datetime they filter and aggregate.
 Given `ManyRuns` they return the same rows for every run, led by the run's key columns.
@@ -81,7 +81,11 @@ class ManyRuns:
 
     Time is cut into fixed panes, and panes into pieces wherever a run's range starts or ends.
     A row falls into exactly one piece, so only reduced pieces are copied to the runs that overlap.
-    Panes also spread a busy scope over many tasks.
+
+        panes     |           |           |           |
+        run A           [-----------------------]
+        run B                [-----------------------]
+        pieces          |    ||           |     |    |
     """
 
     table: DataFrame
@@ -106,9 +110,10 @@ class ManyRuns:
     @classmethod
     def listed_in(cls, runs: DataFrame, scope: Sequence[str] = ()) -> ManyRuns:
         """The runs that a table names. Only one row of figures about them is fetched."""
+        table = runs.select(*scope, "run_timestamp").distinct()
         stamp = F.unix_micros("run_timestamp")
         day, hour = slot("run_timestamp", DAY).alias("day"), slot("run_timestamp", HOUR)
-        hours = runs.groupBy(*scope, day, hour).agg(
+        hours = table.groupBy(*scope, day, hour).agg(
             F.min(stamp).alias("first"), F.max(stamp).alias("last"), F.count("*").alias("hourly")
         )
         daily = F.sum("hourly").over(Window.partitionBy(*scope, "day"))
@@ -116,7 +121,6 @@ class ManyRuns:
             F.min("first"), F.max("last"), F.sum("hourly"), F.max("hourly"), F.max("daily")
         )
         first, last, *counts = (figure or 0 for figure in figures.first())
-        table = runs.select(*scope, "run_timestamp").distinct()
         return cls(table, tuple(scope), from_micros(first), from_micros(last), *counts)
 
     @property
