@@ -1,6 +1,6 @@
 """Send a table of prompts to the caller's models, from the executors."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from logging import getLogger
 from typing import NamedTuple
@@ -53,7 +53,7 @@ def batch_infer(
                 getLogger("telemark").info("Model %s failed: %r", name, error)
         return None, None, len(candidates)
 
-    def answer(batches):
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
                 texts = batch["system_text"].to_pylist(), batch["user_text"].to_pylist()

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from inspect import signature
 from pkgutil import resolve_name
 
@@ -53,7 +54,10 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _setup(spark: SparkSession, args: Arguments) -> None:
     """Check the inputs and create the result tables."""
-    _emit(results.set_up(_inputs(spark, args), Store(spark, args.store)), args)
+    store = Store(spark, args.store)
+    _emit(results.set_up(_inputs(spark, args), store), args)
+    if args.views_in:
+        results.create_result_views(store, args.views_in)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
@@ -115,37 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="telemark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
-    options = {
-        "--data": {"required": True, "help": "the folder of input tables"},
-        "--store": {"required": True, "help": "the folder of result tables"},
-        "--as-of": {
-            "type": datetime.fromisoformat,
-            "default": datetime.now(UTC),
-            "help": "the instant to report on, in UTC unless it has an offset (default: now)",
-        },
-        "--model": {
-            "type": _model,
-            "action": "append",
-            "default": [],
-            "metavar": "MODULE:FUNCTION",
-            "help": "a model to ask; repeat it for those to fall back on",
-        },
-        "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
-        "--output": {"help": "write all rows to this new Parquet folder instead of printing"},
-    }
-
-    def add(name: str, run: Callable, flags: str, names: Sequence[str] = ()):
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(command=run)
-        if names:
-            command.add_argument("name", choices=names, metavar="NAME" if len(names) > 12 else None)
-        if "--data" not in flags:
-            source = command.add_mutually_exclusive_group(required=True)
-            source.add_argument("--data", help=options["--data"]["help"])
-            source.add_argument("--catalog", help="the catalog namespace of the input tables")
-        for flag in flags.split():
-            command.add_argument(flag, **options[flag])
-        return command
+    add = partial(_add_command, commands.add_parser)
 
     query = add("query", _query, "--data --as-of --rows --output", list(QUERIES))
     query.add_argument("--store", help="where a query that writes does so (default: a new folder)")
@@ -154,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("folder", help="the folder of exported files")
     load.add_argument("--format", choices=("json", "parquet"), default="json")
 
-    add("setup", _setup, "--store --rows --output")
+    setup = add("setup", _setup, "--store --rows --output")
+    setup.add_argument("--views-in", metavar="NAMESPACE", help="also name the tables in a catalog")
+
     add("monitor", _monitor, "--store --as-of --model --rows --output", list(MONITORS))
 
     catch_up = add("catch-up", _catch_up, "--store --as-of --rows --output")
@@ -168,3 +144,41 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, "--store --as-of --rows --output", list(PAGES))
     add("chat", _chat, "--store --model --rows --output")
     return parser
+
+
+def _add_command(
+    new_parser: Callable, name: str, run: Callable, flags: str, names: Sequence[str] = ()
+) -> argparse.ArgumentParser:
+    """A subcommand with the shared `flags`. Unless it needs `--data`, a catalog will do too."""
+    command, options = new_parser(name, help=run.__doc__, description=run.__doc__), _shared_flags()
+    command.set_defaults(command=run)
+    if names:
+        command.add_argument("name", choices=names, metavar="NAME" if len(names) > 12 else None)
+    if "--data" not in flags:
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help=options["--data"]["help"])
+        source.add_argument("--catalog", help="the catalog namespace of the input tables")
+    for flag in flags.split():
+        command.add_argument(flag, **options[flag])
+    return command
+
+
+def _shared_flags() -> dict[str, dict]:
+    return {
+        "--data": {"required": True, "help": "the folder of input tables"},
+        "--store": {"required": True, "help": "the folder of result tables"},
+        "--as-of": {
+            "type": datetime.fromisoformat,
+            "default": datetime.now(UTC),
+            "help": "the instant to report on, in UTC unless it has an offset (default: now)",
+        },
+        "--model": {
+            "type": _model,
+            "action": "append",
+            "default": [],
+            "metavar": "MODULE:FUNCTION",
+            "help": "a model to ask; repeat it for those to fall back on",
+        },
+        "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
+        "--output": {"help": "write all rows to this new Parquet folder instead of printing"},
+    }

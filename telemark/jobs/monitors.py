@@ -25,7 +25,8 @@ class Monitor:
 
     `detect` applies its rules at ascending UTC times, and `identity` tells apart the findings
     of one run. `interpret` builds findings from a model's replies instead. `report` picks what
-    needs attention from the stored findings and the ledger.
+    needs attention from the stored findings and the ledger; if it `reports_latest_run`, it is
+    given only that run's day of them.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Monitor:
     identity: tuple[str, ...]
     interpret: Callable[[DataFrame, Inputs], DataFrame]
     report: Callable[[DataFrame, DataFrame], DataFrame]
+    reports_latest_run: bool = True
 
 
 def _cost(inputs: Inputs, times: Times) -> DataFrame:
@@ -127,6 +129,7 @@ MONITORS = {
             identity=("analysis_type", "agent_name"),
             interpret=lambda replies, inputs: verdicts.cost_reply_rows(replies),
             report=lambda stored, ledger: findings.latest_cost_summary(stored),
+            reports_latest_run=False,
         ),
         Monitor(
             "performance",

@@ -12,7 +12,7 @@ from telemark.plans.runs import ManyRuns
 from telemark.plans.stacking import stack, stack_labelled
 from telemark.session import materialize, side_by_side
 from telemark.sources.schemas import FINDING_COLUMNS, INPUT_COLUMNS
-from telemark.sources.store import Store, Table
+from telemark.sources.store import Days, Store, Table
 from telemark.sources.telemetry import Inputs, MissingInputError
 
 log = getLogger(__name__)
@@ -71,6 +71,16 @@ def create_result_tables(store: Store) -> list[Table]:
     return tables
 
 
+def create_result_views(store: Store, namespace: str) -> None:
+    """Give the result tables names in a catalog, for SQL users and dashboards to query."""
+    for table in create_result_tables(store):
+        folder = store.path(table).replace("`", "``")
+        store.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {namespace}.{table.name} "
+            f"AS SELECT {', '.join(table.columns)} FROM parquet.`{folder}`"
+        )
+
+
 def set_up(inputs: Inputs, store: Store, *, allow_empty: bool = False) -> DataFrame:
     """Check the required inputs, create the result tables, and report every table's rows.
 
@@ -131,14 +141,24 @@ def unfinished(store: Store, monitor: str, times: Sequence[datetime]) -> list[da
     return [time for time in map(utc, times) if time not in finished]
 
 
-def run_ledger(store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES)) -> DataFrame:
+def latest_day(store: Store, monitor: str) -> Days:
+    """The day of the monitor's latest finished run, if it has one."""
+    return sorted(store.days(_ledger(monitor)))[-1:]
+
+
+def run_ledger(
+    store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES), days: Days | None = None
+) -> DataFrame:
     """One row per finished run, with the number of findings that it stored."""
-    return stack_labelled("monitor", {name: store.read(_ledger(name)) for name in monitors})
+    return stack_labelled("monitor", {name: store.read(_ledger(name), days) for name in monitors})
 
 
-def stored_findings(store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES)) -> DataFrame:
+def stored_findings(
+    store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES), days: Days | None = None
+) -> DataFrame:
     """The monitors' result tables as one log, in the shape that reports and dashboards read."""
-    rows = stack_labelled("monitor", {name: store.read(RESULT_TABLES[name]) for name in monitors})
+    tables = {name: store.read(RESULT_TABLES[name], days) for name in monitors}
+    rows = stack_labelled("monitor", tables)
     return rows.selectExpr(*(
         name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}"
         for name, kind in INPUT_COLUMNS["past_findings"].items()
@@ -151,7 +171,7 @@ def _ledger(monitor: str) -> Table:
     return Table(f"run_ledger/monitor={monitor}", columns, ("run_timestamp",), "run_timestamp")
 
 
-def _days(times: Sequence[datetime]) -> set:
+def _days(times: Sequence[datetime]) -> Days:
     return {utc(time).date() for time in times}
 
 

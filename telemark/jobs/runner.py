@@ -71,13 +71,21 @@ def run_monitor(
             side_by_side(store.spark, call, [store_prompts, store_findings])
         results.enter_runs(store, name, [as_of])
 
-    stored, ledger = results.stored_findings(store, [name]), results.run_ledger(store, [name])
-    report = monitor.report(stored, ledger)
+    report = latest_report(name, store)
     for row in report.take(LOGGED_REPORT_ROWS):
         log.info("%s monitor: %s", name, row.asDict())
     return MonitorRun(findings, report)
 
 
+def latest_report(name: str, store: Store) -> DataFrame:
+    """What needs attention among the monitor's stored findings."""
+    monitor = MONITORS[name]
+    days = results.latest_day(store, name) if monitor.reports_latest_run else None
+    return monitor.report(
+        results.stored_findings(store, [name], days), results.run_ledger(store, [name], days)
+    )
+
+
 def catch_up(
     inputs: Inputs,
     store: Store,

@@ -33,8 +33,9 @@ class Increment(NamedTuple):
 def load_increment(requests: DataFrame, store: Store, until: datetime) -> None:
     """Take in the requests ingested since the last increment, up to `until`.
 
-    An increment's bounds are recorded before it is loaded. After a stop, exactly that increment
-    is loaded again, over whatever the interrupted attempt left.
+    `requests` must be complete up to `until`, so let it lag if files land out of order. An
+    increment's bounds are recorded before it is loaded. After a stop, exactly that increment is
+    loaded again, over whatever the interrupted attempt left.
     """
     last = last_increment(store)
     if last and not last.finished:

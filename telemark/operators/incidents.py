@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match, severity_name, severity_rank
@@ -127,7 +127,7 @@ def _named_anomalies(findings: DataFrame) -> DataFrame:
     return of_monitor(findings, "anomalies").dropna(subset=["anomaly_type", "resource_name"])
 
 
-def _adjacent_buckets(time: str, width: timedelta):
+def _adjacent_buckets(time: str, width: timedelta) -> Column:
     return F.explode(F.sequence(slot(time, width) - 1, slot(time, width) + 1))
 
 

@@ -70,7 +70,7 @@ def root_cause_hypotheses(
     traffic = materialize(_traffic(requests, as_of))
     suspects = stack([
         _cost_suspects(billing, requests, feed, as_of),
-        _serving_suspects(traffic, audit, as_of),
+        _serving_suspects(_endpoint_changes(traffic, audit, as_of)),
         _audit_suspects(audit, as_of),
     ]).where(F.col("confidence") >= min_confidence)
 
@@ -158,7 +158,8 @@ def _traffic(requests: DataFrame, as_of: datetime) -> DataFrame:
     }))
 
 
-def _serving_suspects(traffic: DataFrame, audit: DataFrame, as_of: datetime) -> DataFrame:
+def _endpoint_changes(traffic: DataFrame, audit: DataFrame, as_of: datetime) -> DataFrame:
+    """How each endpoint's recent hours differ from its last two days."""
     now, before = F.col("recent"), ~F.col("recent")
 
     def tokens_per_request(period: Column) -> Column:
@@ -177,7 +178,7 @@ def _serving_suspects(traffic: DataFrame, audit: DataFrame, as_of: datetime) ->
         "exposure": traffic_share(now, "workspace_id") * _growth_share("change_factor"),
     })
     usual_requests = sum_where("request_count", before) / _EARLIER_PERIODS
-    endpoints = shares.groupBy(F.col("endpoint_name").alias("resource_name")).agg(
+    return shares.groupBy(F.col("endpoint_name").alias("resource_name")).agg(
         share(sum_where("request_count", now), usual_requests).alias("load"),
         share(tokens_per_request(now), tokens_per_request(before)).alias("length"),
         of_errors("server_errors").alias("faults"),
@@ -186,6 +187,8 @@ def _serving_suspects(traffic: DataFrame, audit: DataFrame, as_of: datetime) ->
         F.max(F.struct("exposure", "workspace_id", "change_factor")).alias("changes"),
     )
 
+
+def _serving_suspects(endpoints: DataFrame) -> DataFrame:
     def error_kind(part: Column, wording: str) -> dict[str, Column]:
         return _suspect(part, f"%.0f%% of recent errors are {wording}", part * 100)
 

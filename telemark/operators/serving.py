@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match
@@ -103,7 +103,7 @@ def performance_vs_baseline(requests: DataFrame, as_of: datetime) -> DataFrame:
     """
     now = is_recent("event_time", as_of, HOUR)
 
-    def error_pct(period):
+    def error_pct(period: Column) -> Column:
         return percent(sum_where("error_count", period), F.count_if(period), places=2)
 
     day = request_facts(lookback(requests, "event_time", as_of, DAY))

@@ -8,7 +8,7 @@ import calendar
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match
@@ -140,7 +140,7 @@ def cost_forecast(
     """
     first = date_before(as_of, history)
 
-    def half_days_from_middle(date: str):
+    def half_days_from_middle(date: str) -> Column:
         return (2 * F.datediff(date, F.lit(first)) - (history - 1)).cast("decimal(5,0)")
 
     usage = recent_usage(billing, as_of, since=history, until=1)

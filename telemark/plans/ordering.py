@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from telemark.session import materialize
@@ -54,7 +54,7 @@ def running(
     # Range bounds come from a sample, so both passes below have to read one stored cut.
     ranges = materialize(ranges).withColumn("_group", F.struct("_range", *per))
 
-    def so_far(*keys: Column | str):
+    def so_far(*keys: Column | str) -> WindowSpec:
         return Window.partitionBy("_group").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
 
     local = {name: F.sum(name).over(so_far(*order)) for name in sums}

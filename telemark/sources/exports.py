@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from telemark.functions.measures import or_zero
 from telemark.functions.periods import DAY_PARTITION
@@ -75,15 +76,16 @@ def _read_export(spark: SparkSession, table: str, folder: str, file_format: str)
 
 def _absent_keys(lines: DataFrame, names: list[str]) -> list[str]:
     """The names that no JSON line has. Usually the first line shows them all."""
-    for searched in (lines.limit(1), lines):
-        if names:
-            keys = searched.select(F.explode(F.json_object_keys("value")).alias("key"))
-            found = keys.where(F.col("key").isin(names)).agg(F.collect_set("key")).first()[0]
-            names = [name for name in names if name not in found]
-    return names if names and not lines.isEmpty() else []
+    keys = lines.select(F.json_object_keys("value").alias("keys")).dropna()
+    first = keys.first()
+    unseen = [name for name in names if first and name not in first["keys"]]
+    if not unseen:
+        return []
+    anywhere = keys.agg(*(F.bool_or(F.array_contains("keys", name)) for name in unseen)).first()
+    return [name for name, found in zip(unseen, anywhere) if not found]
 
 
-def _start_load(rows: DataFrame, table: str, location: str):
+def _start_load(rows: DataFrame, table: str, location: str) -> StreamingQuery:
     layout = _layout(table)
     writer = rows.writeStream
     if layout.dated_by:

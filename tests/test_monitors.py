@@ -50,6 +50,13 @@ def test_setup_names_what_is_wrong_and_keeps_stored_rows(inputs, store, tmp_path
     assert len(report) == 13
 
 
+def test_catalog_views_show_later_runs(spark, inputs, store):
+    results.create_result_views(store, "default")
+    assert spark.table("query_optimization_results").count() == 0
+    runner.run_monitor("queries", inputs, store, NOW)
+    assert spark.table("query_optimization_results").count() == 20
+
+
 def test_a_monitor_names_a_missing_column(store):
     inputs = {"requests": frame("requests").drop("status_code")}
     with pytest.raises(SchemaError, match="status_code"):
