@@ -9,10 +9,7 @@ from telemark.sources.store import Store
 from telemark.sources.telemetry import table_path
 from tests.support import data_folder
 
-NEVER_NULL = {
-    "ingest_time", "monitor", "run_timestamp", "asked_at", "question", "answer", "item_kind",
-    "unit_price",
-}
+NEVER_NULL = {"ingest_time", "monitor", "question", "answer", "item_kind", "unit_price"}
 HOT_COLUMNS = {"endpoint_name", "resource_name", "user_name", "executed_by", "source_ip_address"}
 REDELIVERED = {
     "requests", "audit_events", "billing", "query_history", "quality_scores", "chat_messages",
@@ -22,8 +19,8 @@ REDELIVERED = {
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A session in a zone that is 5:45 off UTC, on which no result may depend."""
-    session = build_session("local[*]", {
+    """A session that retries a task once, in a zone 5:45 off UTC that must affect no result."""
+    session = build_session("local[*, 2]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -69,7 +66,7 @@ def many_tasks(settings):
 
 @pytest.fixture(scope="session")
 def dirty_folder(tmp_path_factory) -> str:
-    """The middle-sized tables with made-up faults: more nulls, NaN, copies and one hot name."""
+    """The middle-sized tables with made-up faults: nulls, NaN, copies, a hot name, tied times."""
     folder = str(tmp_path_factory.mktemp("dirty"))
     with duckdb.connect() as connection:
         for table, columns in INPUT_COLUMNS.items():
@@ -83,12 +80,17 @@ def dirty_folder(tmp_path_factory) -> str:
 
 
 def _spoiled(table: str, key: str, name: str, kind: str) -> str:
+    on_the_dot = f"time_bucket(INTERVAL 5 MINUTE, {name})"
+    if name in ("run_timestamp", "asked_at"):
+        return f"if(hash({name}) % 2 = 0, {on_the_dot}, {name}) AS {name}"
     if name == key or name in NEVER_NULL or (table, name) == ("model_replies", "workspace_id"):
         return name
     lot = f"hash({key} || '{name}') % 60"
     cases = f"WHEN {lot} < 2 THEN NULL"
     if name in HOT_COLUMNS:
         cases += f" WHEN {lot} < 22 THEN 'hot'"
+    elif name in ("event_time", "start_time"):
+        cases += f" WHEN {lot} < 22 THEN {on_the_dot}"
     elif table == "quality_scores" and kind == "double":
         cases += f" WHEN {lot} = 2 THEN 'nan'"
     return f"CASE {cases} ELSE {name} END AS {name}"

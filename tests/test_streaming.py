@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from telemark.functions.periods import DAY, HOUR
 from telemark.jobs import serving_metrics
+from telemark.operators.usage import usage_by_product
 from telemark.queries import plain_sql
 from telemark.sources.store import Store
 from telemark.sources.telemetry import Telemetry, table_path
@@ -61,6 +62,12 @@ def test_stragglers_of_any_age_are_folded_in(store, dirty_folder, tmp_path, name
     assert_same_rows(result.select(columns).collect(), expected)
 
 
+def test_usage_reports_can_read_the_streams_table_instead_of_billing(spark, store, dirty_folder):
+    totals = drain("daily_usage", dirty_folder, store)
+    billing = Telemetry.in_folder(spark, dirty_folder)["billing"]
+    assert_same_rows(*(usage_by_product(rows, NOW).collect() for rows in (totals, billing)))
+
+
 def test_a_late_correction_withdraws_an_anomaly(store, tmp_path):
     deliver(tmp_path, "billing", [usage(TODAY - age * DAY, n) for age, n in enumerate((50, 8, 12))])
     assert values(drain("cost_anomalies", tmp_path, store), "usage_date") == [TODAY]
