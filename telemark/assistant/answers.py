@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from telemark.functions.grades import lookup, severity_rank
 from telemark.operators.findings import alert_severity, subject
+from telemark.plans.salting import salted_lookup
 from telemark.plans.timelines import as_of_join
 
 # Word stems that show which monitor a question is for.
@@ -75,10 +76,10 @@ def _with_subject(questions: DataFrame, findings: DataFrame) -> DataFrame:
     platform_wide = F.col("agent_name").eqNullSafe("ALL")
     names = findings.where(~platform_wide).select(F.lower(subject()).alias("word")).distinct()
     worded = questions.withColumn("words", F.split(F.lower("message"), _NOT_IN_A_NAME))
+    words = worded.select("message_id", F.posexplode("words").alias("place", "word"))
     subjects = (
-        worded.select("message_id", F.posexplode("words").alias("place", "word"))
-        .where(F.col("word") != "")
-        .join(names, "word", "left_semi")
+        salted_lookup(words, names.withColumn("is_name", F.col("word") != ""), "word", "message_id")
+        .where("is_name")
         .groupBy("message_id")
         .agg(F.min_by("word", "place").alias("subject"))
     )

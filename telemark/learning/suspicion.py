@@ -65,9 +65,11 @@ def _with_activity(audit: DataFrame, since: datetime) -> DataFrame:
     events = materialize_as_table(events.distinct())
     examples = events.where(F.col("is_new") | F.col("label").isNotNull())
     for actor in _ACTORS:
-        before = events.groupBy(actor, (F.col("bucket") + 1).alias("bucket")).agg(
+        counts = events.groupBy(actor, "bucket").agg(
             F.count("*").alias(f"{actor}_events"), F.count_if("failed").alias(f"{actor}_failures")
         )
+        # Changing the key after the aggregate lets Spark split this join where an actor is hot.
+        before = counts.withColumn("bucket", F.col("bucket") + 1)
         examples = examples.join(before, [actor, "bucket"], "left")
     return examples
 

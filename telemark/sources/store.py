@@ -138,6 +138,13 @@ class Store:
         writer = self._writer(table, self._laid_out(table, rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save()
 
+    def begin_batch(self, table: Table, batch: int) -> bool:
+        """Note that work on `batch` has begun, and tell whether this is the first attempt."""
+        mark = f"{self.root}/_batches/{table.name}/{batch}"
+        is_first = not is_folder(self.spark, mark)
+        make_folder(self.spark, mark)
+        return is_first
+
     def replace_batch(self, table: Table, rows: DataFrame, batch: int) -> None:
         """Store `rows` in place of what `batch` contributed before."""
         rows = self._laid_out(table, rows).withColumn(BATCH_PARTITION, F.lit(batch))

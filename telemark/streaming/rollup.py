@@ -60,7 +60,7 @@ class RollupTable:
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Fold in a batch of `rows`. Passing the same batch and id again changes nothing."""
         rollup, store = self.rollup, self.store
-        is_retry = bool(store.batch_days(self.partials, batch_id))
+        is_retry = not store.begin_batch(self.partials, batch_id)
         store.replace_batch(self.partials, rollup.tally(batch), batch_id)
         days = store.batch_days(self.partials, batch_id)
         if not days:
