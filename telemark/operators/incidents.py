@@ -51,6 +51,15 @@ def alert_episodes(sightings: DataFrame, gap: timedelta = SCAN_SPAN) -> DataFram
     ).drop("episode")
 
 
+def as_sightings(episodes: DataFrame, gap: timedelta = SCAN_SPAN) -> DataFrame:
+    """`alert_episodes` in the form of their own input, so that new findings can extend them."""
+    return episodes.withColumns({
+        "bucket": floor_time("last_seen", gap),
+        "finding_count": F.col("report_count"),
+        "severity_rank": severity_rank("worst_severity"),
+    })
+
+
 def anomaly_incidents(findings: DataFrame, *, gap: timedelta = CLOSE_IN_TIME) -> DataFrame:
     """Chains of anomalies on one resource, each with the type that came first."""
     sightings = sighting_facts(_named_anomalies(findings), gap)

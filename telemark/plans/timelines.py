@@ -70,12 +70,13 @@ def count_nearby(
 def label_episodes(
     spans: DataFrame, keys: Sequence[str], first: str, last: str, gap: timedelta
 ) -> DataFrame:
-    """Add `episode`, shared by a key's spans that follow each other within `gap`.
+    """Add `episode`, shared by a key's spans that overlap or follow each other within `gap`.
 
     `spans` must hold one row per key and time bucket. The calendar then bounds a key's window,
     however many raw rows the key has.
     """
     in_order = Window.partitionBy(*keys).orderBy(first)
-    continues = holds(F.col(first) <= shifted(F.lag(last).over(in_order), gap))
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = holds(F.col(first) <= shifted(reached, gap))
     marked = spans.withColumn("episode", (~continues).cast("int"))
     return marked.withColumn("episode", F.sum("episode").over(in_order))

@@ -29,6 +29,8 @@ class Rollup:
 
     `facts` works row by row, and `bucket` is the time among the tally's groups. A result row,
     dated by `dated_by`, depends on buckets from `looks_back` before to `looks_ahead` after it.
+    If results can stand in for the partials behind them, `as_partials` converts them, and a batch
+    then needs no older partials at all.
     """
 
     name: str
@@ -39,6 +41,7 @@ class Rollup:
     dated_by: str
     looks_back: timedelta = timedelta(0)
     looks_ahead: timedelta = timedelta(0)
+    as_partials: Callable[[DataFrame], DataFrame] | None = None
 
     def open(self, inputs: Inputs, store: Store) -> RollupTable:
         """The table in `store`, fed from batch or streaming `inputs`."""
@@ -67,31 +70,39 @@ class RollupTable:
             return
         # A stop may have caught a day's results half replaced, so a retry trusts none of them.
         if is_retry or self.partials.has_dates_only or not store.exists(self.results):
-            self._rebuild(Stretches.of(map(midnight, days), DAY), whole_days=True)
+            self._rebuild_days(days)
         else:
-            self._rebuild(self._hours_of(batch_id, days), whole_days=False)
+            self._revise_hours(store.read(self.partials, days, batch=batch_id))
 
     def read(self) -> DataFrame:
         """The results as they stand."""
         return self.store.read(self.results)
 
-    def _hours_of(self, batch_id: int, days: set[date]) -> Stretches:
-        added = self.store.read(self.partials, days, batch=batch_id)
-        hours = added.agg(F.collect_set(slot(self.rollup.bucket, HOUR))).first()[0]
-        return Stretches.of((EPOCH + hour * HOUR for hour in hours), HOUR)
+    def _rebuild_days(self, touched: set[date]) -> None:
+        days = self._stale(Stretches.of(map(midnight, touched), DAY)).days
+        stale = Stretches.of(map(midnight, days), DAY)
+        rebuilt = self.rollup.publish(self._partials_behind(stale))
+        self.store.replace_days(self.results, rebuilt.where(stale.covers(self.results)), stale.days)
+
+    def _revise_hours(self, added: DataFrame) -> None:
+        rollup = self.rollup
+        hours = added.agg(F.collect_set(slot(rollup.bucket, HOUR))).first()[0]
+        stale = self._stale(Stretches.of((EPOCH + hour * HOUR for hour in hours), HOUR))
+        stored, is_stale = self.store.read(self.results, stale.days), stale.covers(self.results)
+        if rollup.as_partials:
+            partials = stack([added, rollup.as_partials(stored.where(is_stale))])
+        else:
+            partials = self._partials_behind(stale)
+        revised = stack([rollup.publish(partials).where(is_stale), stored.where(~is_stale)])
+        self.store.replace_days(self.results, revised, stale.days)
 
-    def _rebuild(self, touched: Stretches, whole_days: bool) -> None:
-        rollup, store = self.rollup, self.store
-        known = store.days(self.partials)
-        looks_back = min(rollup.looks_back, max(known) - min(known) + DAY)
-        stale = touched.widened(rollup.looks_ahead, looks_back)
-        if whole_days:
-            stale = Stretches.of(map(midnight, stale.days), DAY)
-        needed = stale.widened(looks_back, rollup.looks_ahead)
-
-        partials = store.read(self.partials, needed.days).where(needed.covers(self.partials))
-        rows = rollup.publish(partials).where(stale.covers(self.results))
-        if not whole_days:
-            unchanged = store.read(self.results, stale.days).where(~stale.covers(self.results))
-            rows = stack([rows, unchanged])
-        store.replace_days(self.results, rows, stale.days)
+    def _stale(self, touched: Stretches) -> Stretches:
+        return touched.widened(self.rollup.looks_ahead, self._looks_back())
+
+    def _partials_behind(self, stale: Stretches) -> DataFrame:
+        needed = stale.widened(self._looks_back(), self.rollup.looks_ahead)
+        return self.store.read(self.partials, needed.days).where(needed.covers(self.partials))
+
+    def _looks_back(self) -> timedelta:
+        known = self.store.days(self.partials)
+        return min(self.rollup.looks_back, max(known) - min(known) + DAY)

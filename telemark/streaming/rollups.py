@@ -194,6 +194,7 @@ ALERT_EPISODES = Rollup(
     dated_by="last_seen",
     looks_back=timedelta.max,
     looks_ahead=security.SCAN_SPAN,
+    as_partials=incidents.as_sightings,
 )
 SERVING_METRICS = Rollup(
     "serving_metrics",

@@ -84,6 +84,8 @@ def test_a_late_finding_joins_two_episodes_across_midnight(store, tmp_path):
     assert values(drain("alert_episodes", tmp_path, store), "report_count") == [1, 2]
     deliver(tmp_path, "past_findings", [alert(1)])
     assert values(drain("alert_episodes", tmp_path, store), "report_count") == [4]
+    deliver(tmp_path, "past_findings", [alert(1) | {"finding_id": 9}, alert(4), alert(-2)])
+    assert values(drain("alert_episodes", tmp_path, store), "report_count") == [1, 6]
 
 
 def test_a_batch_that_lost_a_days_results_is_repaired(store, tmp_path, monkeypatch):
