@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from telemark.session import side_by_side
-from telemark.sources.folders import exists, is_folder
-from telemark.sources.schemas import INPUT_COLUMNS, conform
+from telemark.sources.folders import entries, exists, is_folder
+from telemark.sources.schemas import INPUT_COLUMNS, conform, ddl
 
 # Input tables by name: a `Telemetry`, or any dict of DataFrames.
 Inputs = Mapping[str, DataFrame]
@@ -36,10 +36,14 @@ def stream_source(
 ) -> DataFrame:
     """The same table as a stream of its files, under its declared schema.
 
-    The table needs a first file, by which its stored types are checked and converted.
+    The files that are there already are checked against that schema; an empty folder will do too.
     """
     path = table_path(location, table)
-    reader = spark.readStream.schema(_read_files(spark, path).schema)
+    if is_folder(spark, path) and not entries(spark, path):
+        declared = ddl(INPUT_COLUMNS[table])
+        reader = spark.readStream.schema(declared).option("recursiveFileLookup", True)
+    else:
+        reader = spark.readStream.schema(_read_files(spark, path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not is_folder(spark, path):

@@ -42,7 +42,9 @@ def deliver(folder, table: str, rows) -> None:
     target = Path(table_path(str(folder), table))
     target.mkdir(exist_ok=True)
     rows = arrow_table(table, rows) if isinstance(rows, list) else rows
-    pq.write_table(rows, target / f"{next(_file_numbers)}.parquet")
+    # A running stream mustn't see the file before it is complete.
+    pq.write_table(rows, target / "_arriving")
+    (target / "_arriving").rename(target / f"{next(_file_numbers)}.parquet")
 
 
 def drain(name, folder, store):
@@ -108,10 +110,11 @@ def test_a_batch_that_lost_a_days_results_is_repaired(store, tmp_path, monkeypat
 
 def test_a_running_stream_forwards_a_copy_only_once(spark, store, tmp_path):
     events = [event("dropTable", request_params={"resource": "t"}), event("grantPermission", None)]
-    deliver(tmp_path, "audit_events", events * 2)
+    Path(table_path(str(tmp_path), "audit_events")).mkdir()
     inputs = Telemetry.streamed(spark, str(tmp_path), files_per_batch=1)
     query = start_stream("security_events", inputs, store, every=timedelta(milliseconds=200))
     try:
+        deliver(tmp_path, "audit_events", events * 2)
         query.processAllAvailable()
         deliver(tmp_path, "audit_events", [*events, event("deleteCluster"), event("getTable")])
         query.processAllAvailable()
