@@ -21,7 +21,9 @@ def classify_topics(examples: DataFrame, questions: DataFrame) -> DataFrame:
     labels = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
     if len(labels.labels) < 2:
         return questions.withColumn("topic", F.lit(next(iter(labels.labels), None)).cast("string"))
-    model = NaiveBayes(smoothing=0.3).fit(labels.transform(_with_features(on_all_cores(labelled))))
+    # The complement form doesn't favour the topics that have the most examples.
+    learner = NaiveBayes(modelType="complement")
+    model = learner.fit(labels.transform(_with_features(on_all_cores(labelled))))
     names = IndexToString(inputCol="prediction", outputCol="topic", labels=labels.labels)
     routed = names.transform(model.transform(_with_features(questions)))
     return routed.select(*questions.columns, "topic")
