@@ -22,6 +22,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder` that Spark would read; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
