@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match, lookup
 from telemark.functions.measures import holds
-from telemark.session import on_all_cores
+from telemark.session import materialize, on_all_cores, setting
 
 FENCE = "```"
 JSON_FENCE = "```json"
@@ -110,9 +110,31 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     The payload follows the first JSON fence, else the first bare fence, and ends at the next
     fence; without a fence it is the whole reply. It parses if it is exactly one JSON object.
-    Models sometimes repeat a key, so this sets the session to keep a repeated key's last value.
+    Of a key that a model repeats, the last value counts. The result is stored.
     """
-    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return _parsed(replies, "*")
+
+
+def read_replies(replies: DataFrame, monitor: str) -> DataFrame:
+    """Add `reply`, a struct of the monitor's shape that one bad value makes null. It is stored."""
+    shape = REPLY_SHAPES[monitor]
+    reply = F.when(shape.fits(F.col("document")), F.from_json("payload", shape.sql_type))
+    return _parsed(replies, *replies.columns, reply.alias("reply"))
+
+
+def json_number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number; null for anything else, even "12"."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.try_cast("double"))
+
+
+def _parsed(replies: DataFrame, *columns: Column | str) -> DataFrame:
+    """Spark accepts repeated keys only by a setting, so the parsing is done while that holds."""
+    with setting(replies.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(_with_documents(replies).select(*columns))
+
+
+def _with_documents(replies: DataFrame) -> DataFrame:
     text = F.col("raw_response")
 
     def after(marker: str) -> Column:
@@ -133,19 +155,6 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def read_replies(replies: DataFrame, monitor: str) -> DataFrame:
-    """Add `reply`, a struct of the monitor's shape. One bad value makes all of it null."""
-    shape = REPLY_SHAPES[monitor]
-    reply = F.when(shape.fits(F.col("document")), F.from_json("payload", shape.sql_type))
-    return parse_replies(replies).select(*replies.columns, reply.alias("reply"))
-
-
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number; null for anything else, even "12"."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
-
-
 def _sole_value(text: Column) -> Column:
     """The JSON value that `text` is, or null.
 

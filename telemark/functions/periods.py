@@ -62,6 +62,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def utc_text(time: Column | str) -> Column:
+    """A timestamp as people read it, to the minute."""
+    return F.format_string("%.16s UTC", F.convert_timezone(None, F.lit("UTC"), time).cast("string"))
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     """`time` moved by exactly `span`, which interval arithmetic isn't across a clock change."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))

@@ -1,9 +1,12 @@
 """The Spark session, its shared folder, and side-by-side execution of independent jobs."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +29,10 @@ DEFAULT_SETTINGS = {
 
 _BYTES_THAT_FILL_A_CORE = 4 * 2**20
 
+# For each session and setting, what each of its present users found there.
+_displaced: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +44,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting for a while. Of several threads, the last to leave restores it."""
+    with _settings_lock:
+        _displaced[spark, name].append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(name, _displaced[spark, name].pop())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and scratch tables.
 

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,12 +39,40 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location)]
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What `write_note` left at `path`: nothing if it never ran, and "" if it was stopped."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        line, line_end, _ = bytes(file.readAllBytes()).decode().partition("\n")
+    return line if line_end else ""
+
+
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    """Make one short `line` the contents of the file at `path`."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(f"{line}\n".encode())
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below `source` to the same places below `target`; safe to repeat."""
+    make_folder(spark, target)
+    for name in entries(spark, source):
+        file_system, location = _locate(spark, f"{source}/{name}")
+        if file_system.isDirectory(location):
+            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not file_system.rename(location, _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Can't move {source}/{name} into {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself, with all that is in it."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -154,6 +154,14 @@ INPUT_COLUMNS: Mapping[str, Columns] = {
         "reply": "string",
         "model_name": "string",
     },
+    "deployments": {
+        "deployment_id": "bigint",
+        "endpoint_name": "string",
+        "deployed_at": "timestamp",
+        "model_name": "string",
+        "version": "string",
+    },
+    "chat_questions": {"message_id": "bigint", "asked_at": "timestamp", "message": "string"},
     "qa_pairs": {
         "pair_id": "bigint",
         "question": "string",
@@ -189,8 +197,8 @@ def require_columns(table: str, missing: Iterable[str]) -> None:
         raise SchemaError(f"{table} lacks required columns: {names}")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """`rows` under the declared schema of `table`.
+def conform(rows: DataFrame, table: str, *also: Column) -> DataFrame:
+    """`rows` under the declared schema of `table`, followed by the columns in `also`.
 
     Extra columns and struct fields are dropped, other types are cast, and a missing column or
     field raises a `SchemaError`. The day partition is kept, for time filters to prune by.
@@ -200,13 +208,13 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if DAY_PARTITION in found:
         declared = {**declared, DAY_PARTITION: "date"}
     if list(found.items()) == list(declared.items()):
-        return rows
+        return rows.select("*", *also) if also else rows
     wanted = StructType.fromDDL(ddl(declared))
     return rows.select(*(
         _converted(table, field.name, rows.schema[field.name].dataType, field.dataType)
         .alias(field.name)
         for field in wanted
-    ))
+    ), *also)
 
 
 def _converted(table: str, path: str, found: DataType, wanted: DataType) -> Column:

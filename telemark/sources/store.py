@@ -7,7 +7,7 @@ into a folder that it didn't create itself, so it cannot overwrite anyone else's
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY_PARTITION, utc_date
 from telemark.session import scratch_folder
-from telemark.sources.folders import entries, is_folder, make_folder, matches
+from telemark.sources.folders import entries, is_folder, make_folder, move_contents
 from telemark.sources.schemas import Columns, ddl
+from telemark.sources.staging import Stage
 
 # The partition below the day that keeps apart what each batch of input contributed.
 BATCH_PARTITION = "batch"
 # Spark's name for the partition of null values.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_ROWS = "rows"
 
 Days = Collection[date | None]
 
@@ -92,24 +94,45 @@ class Store:
         """The day partitions that `table` has."""
         return set(map(_day_of, entries(self.spark, self.path(table))))
 
-    def batch_days(self, table: Table, batch: int) -> set[date]:
-        """The days to which `batch` contributed."""
-        pattern = f"{self.path(table)}/{DAY_PARTITION}=*/{BATCH_PARTITION}={batch}"
-        return {_day_of(folder.split("/")[-2]) for folder in matches(self.spark, pattern)}
+    def batches(self, table: Table, day: date) -> dict[int, str]:
+        """The folder of each batch that contributed to a day."""
+        folder = self._day_path(table, day)
+        return {
+            int(name.removeprefix(f"{BATCH_PARTITION}=")): f"{folder}/{name}"
+            for name in entries(self.spark, folder)
+        }
 
-    def read(self, table: Table, days: Days | None = None, batch: int | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows of `table`, none if it is absent. With `days`, no other folder is listed."""
         if days is None:
-            folders = [self.path(table)] if self.exists(table) else []
-        else:
-            folders = [self._day_path(table, day) for day in self.days(table) & set(days)]
+            return self.read_folders(table, [self.path(table)] if self.exists(table) else [])
+        present = self.days(table) & set(days)
+        return self.read_folders(table, [self._day_path(table, day) for day in present])
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
             return self._empty(table)
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", self.path(table))
-        rows = reader.parquet(*folders)
-        if batch is not None:
-            rows = rows.where(F.col(BATCH_PARTITION) == batch)
-        return rows.selectExpr(*table.columns)
+        return reader.parquet(*folders).selectExpr(*table.columns)
+
+    def once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The rows that `compute` gave when `name` was first asked for."""
+        parent = f"{self.root}/{name}"
+        stage = next(iter(Stage.pending(self.spark, parent)), None)
+        if stage is None:
+            stage = Stage(self.spark, parent)
+            stage.write(_ROWS, compute())
+            stage.seal()
+        return stage.read(_ROWS)
+
+    def new_stage(self, table: Table) -> Stage:
+        """An empty stage for rows that are meant for `table`."""
+        return Stage(self.spark, self._staging_path(table))
+
+    def pending_stages(self, table: Table) -> list[Stage]:
+        """The stages for `table` that a stopped job sealed but didn't retire."""
+        return Stage.pending(self.spark, self._staging_path(table))
 
     def unstored(self, table: Table, rows: DataFrame, days: Days | None = None) -> DataFrame:
         """The `rows` whose key `table` doesn't hold.
@@ -124,6 +147,18 @@ class Store:
         """Add `rows`, which the caller knows to be `unstored`."""
         self._writer(table, self._laid_out(table, rows)).mode("append").save()
 
+    def append_whole(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` so that, after a stop and `finish_appends`, the table has all or none."""
+        stage = self.new_stage(table)
+        self._writer(table, self._laid_out(table, rows)).option("path", stage.path(_ROWS)).save()
+        stage.seal()
+        self._publish(table, stage)
+
+    def finish_appends(self, table: Table) -> None:
+        """Complete an `append_whole` that was stopped."""
+        for stage in self.pending_stages(table):
+            self._publish(table, stage)
+
     def append_row(self, table: Table, **values: object) -> None:
         """Add one row of bookkeeping."""
         literals = (F.lit(value).alias(name) for name, value in values.items())
@@ -138,13 +173,6 @@ class Store:
         writer = self._writer(table, self._laid_out(table, rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save()
 
-    def begin_batch(self, table: Table, batch: int) -> bool:
-        """Note that work on `batch` has begun, and tell whether this is the first attempt."""
-        mark = f"{self.root}/_batches/{table.name}/{batch}"
-        is_first = not is_folder(self.spark, mark)
-        make_folder(self.spark, mark)
-        return is_first
-
     def replace_batch(self, table: Table, rows: DataFrame, batch: int) -> None:
         """Store `rows` in place of what `batch` contributed before."""
         rows = self._laid_out(table, rows).withColumn(BATCH_PARTITION, F.lit(batch))
@@ -160,6 +188,13 @@ class Store:
             if entries(self.spark, folder) == files:
                 self._empty(table).write.mode("overwrite").parquet(folder)
 
+    def _publish(self, table: Table, stage: Stage) -> None:
+        move_contents(self.spark, stage.path(_ROWS), self.path(table))
+        stage.retire()
+
+    def _staging_path(self, table: Table) -> str:
+        return f"{self.root}/_staging/{table.name}"
+
     def _overwrite(self, table: Table, rows: DataFrame) -> None:
         writer = self._writer(table, rows).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save()
