@@ -2,24 +2,28 @@
 
 A watermark would drop late rows, and a state store without one would grow for ever. Instead,
 each batch is reduced to mergeable partial aggregates, which are stored by day and batch. Only
-the hours of the result that the batch can change are then rebuilt from them. Both steps overwrite
-what an interrupted attempt left behind, so every row counts exactly once.
+the subjects and hours of the result that the batch can change are then rebuilt from them. Both
+steps overwrite what an interrupted attempt left behind, so every row counts exactly once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY, EPOCH, HOUR, midnight, slot
+from telemark.plans.runs import MAX_BROADCAST_ROWS
 from telemark.plans.stacking import stack
 from telemark.plans.tally import Tally
+from telemark.session import materialize
 from telemark.sources.store import Store, Table
 from telemark.sources.telemetry import Inputs
+from telemark.streaming.partials import Partials
 from telemark.streaming.stretches import Stretches
 
 
@@ -29,6 +33,7 @@ class Rollup:
 
     `facts` works row by row, and `bucket` is the time among the tally's groups. A result row,
     dated by `dated_by`, depends on buckets from `looks_back` before to `looks_ahead` after it.
+    It depends only on partials with the same `subject` columns, if any are named.
     If results can stand in for the partials behind them, `as_partials` converts them, and a batch
     then needs no older partials at all.
     """
@@ -41,6 +46,7 @@ class Rollup:
     dated_by: str
     looks_back: timedelta = timedelta(0)
     looks_ahead: timedelta = timedelta(0)
+    subject: tuple[str, ...] = ()
     as_partials: Callable[[DataFrame], DataFrame] | None = None
 
     def open(self, inputs: Inputs, store: Store) -> RollupTable:
@@ -55,24 +61,27 @@ class RollupTable:
         self.rollup, self.store = rollup, store
         facts = rollup.facts(inputs).where(F.col(rollup.bucket).isNotNull())
         self.rows = facts.select(*rollup.tally.columns)
-        partials = rollup.tally(self.rows)
-        self.partials = Table.like(f"{rollup.name}_partials", partials, rollup.bucket)
-        published = rollup.publish(store.read(self.partials, days=()))
+        table = Table.like(f"{rollup.name}_partials", rollup.tally(self.rows), rollup.bucket)
+        self.partials = Partials(store, table, rollup.tally)
+        published = rollup.publish(store.read(table, days=()))
         self.results = Table.like(rollup.name, published, rollup.dated_by)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Fold in a batch of `rows`. Passing the same batch and id again changes nothing."""
-        rollup, store = self.rollup, self.store
-        is_retry = not store.begin_batch(self.partials, batch_id)
-        store.replace_batch(self.partials, rollup.tally(batch), batch_id)
-        days = store.batch_days(self.partials, batch_id)
-        if not days:
+        is_retry = not self.partials.begin(batch_id)
+        added = materialize(self.rollup.tally(batch))
+        hours, count = added.agg(F.collect_set(_hour(self.partials.table)), F.count("*")).first()
+        if not hours:
             return
+        starts = [EPOCH + hour * HOUR for hour in hours]
+        days = {start.date() for start in starts}
+        self.partials.add(added, batch_id)
         # A stop may have caught a day's results half replaced, so a retry trusts none of them.
-        if is_retry or self.partials.has_dates_only or not store.exists(self.results):
+        if is_retry or self.results.has_dates_only or not self.store.exists(self.results):
             self._rebuild_days(days)
         else:
-            self._revise_hours(store.read(self.partials, days, batch=batch_id))
+            self._revise(added, count, self._stale(Stretches.of(starts, HOUR)))
+        self.partials.compact(days, batch_id)
 
     def read(self) -> DataFrame:
         """The results as they stand."""
@@ -84,25 +93,56 @@ class RollupTable:
         rebuilt = self.rollup.publish(self._partials_behind(stale))
         self.store.replace_days(self.results, rebuilt.where(stale.covers(self.results)), stale.days)
 
-    def _revise_hours(self, added: DataFrame) -> None:
+    def _revise(self, added: DataFrame, count: int, stale: Stretches) -> None:
         rollup = self.rollup
-        hours = added.agg(F.collect_set(slot(rollup.bucket, HOUR))).first()[0]
-        stale = self._stale(Stretches.of((EPOCH + hour * HOUR for hour in hours), HOUR))
         stored, is_stale = self.store.read(self.results, stale.days), stale.covers(self.results)
         if rollup.as_partials:
             partials = stack([added, rollup.as_partials(stored.where(is_stale))])
         else:
             partials = self._partials_behind(stale)
-        revised = stack([rollup.publish(partials).where(is_stale), stored.where(~is_stale)])
+        if rollup.subject:
+            revised = self._with_touched_rebuilt(stored, partials, added, count)
+        else:
+            revised = stack([rollup.publish(partials).where(is_stale), stored.where(~is_stale)])
         self.store.replace_days(self.results, revised, stale.days)
 
+    def _with_touched_rebuilt(
+        self, stored: DataFrame, partials: DataFrame, added: DataFrame, count: int
+    ) -> DataFrame:
+        """The `stored` results, recomputed only for the subjects and hours that `added` affects."""
+        rollup, source = self.rollup, self.partials.table
+        subject = F.struct(*rollup.subject)
+        ahead, back = (math.ceil(span / HOUR) for span in (rollup.looks_ahead, rollup.looks_back))
+
+        def near_added(
+            rows: DataFrame, table: Table, before: int, after: int, how: str
+        ) -> DataFrame:
+            hours = F.explode(F.sequence(_hour(source) - before, _hour(source) + after))
+            cells = added.select(subject.alias("_subject"), hours.alias("_hour")).distinct()
+            is_few = count * (before + 1 + after) <= MAX_BROADCAST_ROWS
+            matches = (subject == F.col("_subject")) & (_hour(table) == F.col("_hour"))
+            return rows.join(cells.hint("broadcast" if is_few else "merge"), matches, how)
+
+        rebuilt = rollup.publish(near_added(partials, source, ahead + back, ahead + back, "semi"))
+        return stack([
+            near_added(rebuilt, self.results, ahead, back, "semi"),
+            near_added(stored, self.results, ahead, back, "anti"),
+        ])
+
     def _stale(self, touched: Stretches) -> Stretches:
         return touched.widened(self.rollup.looks_ahead, self._looks_back())
 
     def _partials_behind(self, stale: Stretches) -> DataFrame:
         needed = stale.widened(self._looks_back(), self.rollup.looks_ahead)
-        return self.store.read(self.partials, needed.days).where(needed.covers(self.partials))
+        return self.partials.read(needed.days).where(needed.covers(self.partials.table))
 
     def _looks_back(self) -> timedelta:
-        known = self.store.days(self.partials)
+        known = self.partials.days()
         return min(self.rollup.looks_back, max(known) - min(known) + DAY)
+
+
+def _hour(table: Table) -> Column:
+    """The number of the hour in which a row of `table` begins."""
+    if table.has_dates_only:
+        return F.unix_date(table.dated_by) * (DAY // HOUR)
+    return slot(table.dated_by, HOUR)

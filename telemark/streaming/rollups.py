@@ -132,6 +132,7 @@ ENDPOINT_SLA = Rollup(
     publish=_sla_windows,
     dated_by="window_start",
     looks_ahead=HOUR,
+    subject=ENDPOINT_MODEL,
 )
 SECURITY_BURSTS = Rollup(
     "security_bursts",
@@ -143,6 +144,7 @@ SECURITY_BURSTS = Rollup(
     publish=_burst_windows,
     dated_by="window_start",
     looks_ahead=HOUR,
+    subject=("alert_type", "user_email"),
 )
 THRESHOLD_ANOMALIES = Rollup(
     "threshold_anomalies",
@@ -203,4 +205,5 @@ SERVING_METRICS = Rollup(
     bucket="hour_start",
     publish=lambda hours: serving.histogram_metrics(hours, ["hour_start", *ENDPOINT_MODEL]),
     dated_by="hour_start",
+    subject=ENDPOINT_MODEL,
 )

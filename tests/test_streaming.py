@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY, HOUR
 from telemark.jobs import serving_metrics
@@ -17,7 +18,7 @@ from telemark.operators.usage import usage_by_product
 from telemark.queries import plain_sql
 from telemark.sources.store import Store
 from telemark.sources.telemetry import Telemetry, table_path
-from telemark.streaming import alerts
+from telemark.streaming import alerts, partials, rollups
 from telemark.streaming.streams import STREAMS, drain_stream, start_stream
 from telemark.streaming.stretches import MAX_STRETCHES, Stretches
 from tests.support import (
@@ -108,6 +109,45 @@ def test_a_batch_that_lost_a_days_results_is_repaired(store, tmp_path, monkeypat
         assert values(drain("endpoint_sla", tmp_path, store), "request_count") == [1] * 4 + [2] * 4
 
 
+def test_many_late_batches_read_few_files_and_survive_a_stopped_merger(store, monkeypatch):
+    monkeypatch.setattr(partials, "MAX_LOOSE_BATCHES", 3)
+    write_note, stopped, files_read = partials.write_note, [], []
+
+    def stop_the_second_merger(spark, path, line):
+        if line == "5" and "_merged" in path and not stopped:
+            stopped.append(path)
+            raise InterruptedError
+        write_note(spark, path, line)
+
+    monkeypatch.setattr(partials, "write_note", stop_the_second_merger)
+    for batch in range(10):
+        late = frame("requests", [request(NOW - DAY, f"e{batch % 2}", latency=batch)])
+        table = rollups.SERVING_METRICS.open({"requests": late}, store)
+        try:
+            table.absorb(table.rows, batch)
+        except InterruptedError:
+            table.absorb(table.rows, batch)
+        files_read.append(len(table.partials.read([TODAY - DAY]).inputFiles()))
+    assert stopped and files_read == [1, 2, 1, 2, 3, 1, 2, 3, 1, 2]
+    assert values(table.read(), "endpoint_name", "request_count", "p50_latency_ms") == [
+        ("e0", 5, 4.0), ("e1", 5, 5.0),
+    ]
+
+
+def test_a_batch_recomputes_only_the_subjects_that_it_touches(store):
+    def absorb(batch, *endpoints):
+        requests = frame("requests", [request(endpoint=name) for name in endpoints])
+        table = rollups.SERVING_METRICS.open({"requests": requests}, store)
+        table.absorb(table.rows, batch)
+        return table
+
+    table = absorb(0, "quiet", None)
+    store.replace_days(table.results, table.read().withColumn("request_count", F.lit(99)), [TODAY])
+    assert values(
+        absorb(1, None).read(), "endpoint_name", "request_count"
+    ) == [(None, 2), ("quiet", 99)]
+
+
 def test_a_running_stream_forwards_a_copy_only_once(spark, store, tmp_path):
     events = [event("dropTable", request_params={"resource": "t"}), event("grantPermission", None)]
     Path(table_path(str(tmp_path), "audit_events")).mkdir()
