@@ -1,19 +1,26 @@
 """Load exported JSON or Parquet files into the day-partitioned tables that the monitors read."""
 
 from collections.abc import Mapping
+from hashlib import sha256
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from telemark.functions.measures import or_zero
 from telemark.functions.periods import DAY_PARTITION
 from telemark.plans.stacking import stack_labelled
 from telemark.session import side_by_side
-from telemark.sources.schemas import INPUT_COLUMNS, TIME_COLUMNS, conform, ddl, require_columns
+from telemark.sources import folders
+from telemark.sources.schemas import INPUT_COLUMNS, TIME_COLUMNS, SchemaError, conform, ddl
+from telemark.sources.staging import Stage
 from telemark.sources.store import Table
 from telemark.sources.telemetry import Inputs, table_path
 
+# The column of a loaded table that names the file from which a row came.
+ORIGIN = "export_file"
+
 # Per table, the measure that is summed and the name that is counted to reconcile a load.
 CONTROL_COLUMNS = {
     "billing": ("usage_quantity", "usage_metadata.endpoint_name"),
@@ -28,20 +35,15 @@ def load_exports(
 ) -> None:
     """Load each table's export folder into `<location>/<table>.parquet`.
 
-    Spark's file stream remembers which files it has taken. Loading again therefore adds only
-    files that are new, while rows that the export itself repeats are kept. A malformed line
-    fails the load rather than turning into nulls.
+    Spark's file stream remembers which files it has taken. Loading again therefore reads only
+    files that are new, while rows that the export itself repeats are kept. A malformed line, or a
+    file that lacks a column, fails the table's load before any of its new rows is visible. Repair
+    or withdraw that file, and load again.
     """
-    streams = side_by_side(
-        spark, lambda table: _read_export(spark, table, exports[table], file_format), exports
-    )
-    loads = [_start_load(rows, table, location) for table, rows in zip(exports, streams)]
-    try:
-        for load in loads:
-            load.awaitTermination()
-    finally:
-        for load in loads:
-            load.stop()
+    if file_format not in ("json", "parquet"):
+        raise ValueError(f"Exports are json or parquet, not {file_format}")
+    loads = [_Load(spark, table, exports[table], location, file_format) for table in exports]
+    side_by_side(spark, _Load.run, loads)
 
 
 def control_totals(inputs: Inputs) -> DataFrame:
@@ -51,7 +53,7 @@ def control_totals(inputs: Inputs) -> DataFrame:
         time = TIME_COLUMNS[table]
         has_time_of_day = INPUT_COLUMNS[table][time] == "timestamp"
         last_time = F.max(time) if has_time_of_day else F.lit(None).cast("timestamp")
-        totals[table] = inputs[table].groupBy(_layout(table).day.alias("day")).agg(
+        totals[table] = inputs[table].groupBy(_day(table).alias("day")).agg(
             F.count("*").alias("row_count"),
             last_time.alias("last_time"),
             or_zero(F.sum(F.expr(measure))).cast("double").alias("measure_sum"),
@@ -60,39 +62,87 @@ def control_totals(inputs: Inputs) -> DataFrame:
     return stack_labelled("source", totals)
 
 
-def _layout(table: str) -> Table:
-    return Table(table, INPUT_COLUMNS[table], dated_by=TIME_COLUMNS.get(table))
-
-
-def _read_export(spark: SparkSession, table: str, folder: str, file_format: str) -> DataFrame:
-    if file_format == "parquet":
-        found = spark.read.parquet(folder).schema
-        return conform(spark.readStream.schema(found).parquet(folder), table)
-    if file_format != "json":
-        raise ValueError(f"Exports are json or parquet, not {file_format}")
-    require_columns(table, _absent_keys(spark.read.text(folder), list(INPUT_COLUMNS[table])))
-    return spark.readStream.schema(ddl(INPUT_COLUMNS[table])).json(folder, mode="FAILFAST")
-
-
-def _absent_keys(lines: DataFrame, names: list[str]) -> list[str]:
-    """The names that no JSON line has. Usually the first line shows them all."""
-    keys = lines.select(F.json_object_keys("value").alias("keys")).dropna()
-    first = keys.first()
-    unseen = [name for name in names if first and name not in first["keys"]]
-    if not unseen:
-        return []
-    anywhere = keys.agg(*(F.bool_or(F.array_contains("keys", name)) for name in unseen)).first()
-    return [name for name, found in zip(unseen, anywhere) if not found]
-
-
-def _start_load(rows: DataFrame, table: str, location: str) -> StreamingQuery:
-    layout = _layout(table)
-    writer = rows.writeStream
-    if layout.dated_by:
-        writer = rows.withColumn(DAY_PARTITION, layout.day).writeStream.partitionBy(DAY_PARTITION)
-    return (
-        writer.format("parquet")
-        .option("checkpointLocation", f"{location}/_checkpoints/load_{table}")
-        .trigger(availableNow=True)
-        .start(table_path(location, table))
-    )
+class _Load:
+    """One folder's load. New rows are staged, checked there, and then moved into the table."""
+
+    def __init__(self, spark: SparkSession, table: str, folder: str, location: str, kind: str):
+        self.spark, self.table, self.folder, self.location = spark, table, folder, location
+        self.name = f"load_{table}/{sha256(folders.qualified(spark, folder).encode()).hexdigest()}"
+        self.is_json = kind == "json"
+        self.columns = INPUT_COLUMNS[table]
+        self.stages: list[Stage] = []
+        self.fault: SchemaError | None = None
+
+    def run(self) -> None:
+        progress = f"{self.location}/_checkpoints/{self.name}"
+        writer = self._new_rows().writeStream.foreachBatch(self._absorb).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", progress).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            raise self.fault or error from None
+        finally:
+            query.stop()
+        for stage in self.stages:
+            stage.retire()
+
+    def _new_rows(self) -> DataFrame:
+        reader = self.spark.readStream
+        if self.is_json:
+            rows = reader.schema(ddl(self.columns)).json(self.folder, mode="FAILFAST")
+        else:
+            rows = reader.schema(self.spark.read.parquet(self.folder).schema).parquet(self.folder)
+        return conform(rows, self.table, _file().alias(ORIGIN)).select(*self.columns, ORIGIN)
+
+    def _absorb(self, batch: DataFrame, number: int) -> None:
+        """A stage outlives its batch's commit, so a retry only moves the files that are left."""
+        parent = f"{self.location}/_staging/{self.name}/{number}"
+        stage = next(iter(Stage.pending(self.spark, parent)), None) or self._staged(batch, parent)
+        folders.move_contents(self.spark, stage.path("rows"), table_path(self.location, self.table))
+        self.stages.append(stage)
+
+    def _staged(self, batch: DataFrame, parent: str) -> Stage:
+        stage, writer = Stage(self.spark, parent), batch.write
+        if self.table in TIME_COLUMNS:
+            dated = batch.withColumn(DAY_PARTITION, _day(self.table))
+            writer = dated.hint("rebalance", DAY_PARTITION).write.partitionBy(DAY_PARTITION)
+        writer.parquet(stage.path("rows"))
+        staged = self.spark.read.schema(batch.schema).parquet(stage.path("rows"))
+        if lacking := self._lacking(staged):
+            stage.retire()
+            faults = (f"{file} lacks {', '.join(names)}" for file, names in sorted(lacking.items()))
+            self.fault = SchemaError(f"Nothing was added to {self.table}: {'; '.join(faults)}")
+            raise self.fault
+        stage.seal()
+        return stage
+
+    def _lacking(self, staged: DataFrame) -> dict[str, list[str]]:
+        """The columns that each file lacks. Only a file with a column of nulls is opened again."""
+        nulls = (F.when(F.count(name) == 0, name) for name in self.columns)
+        blanks = staged.groupBy(ORIGIN).agg(F.array_compact(F.array(*nulls)).alias("names"))
+        with_blanks = blanks.where(F.size("names") > 0).collect()
+        doubtful = {unquote(file): names for file, names in with_blanks}
+        present = self._columns_in(list(doubtful)) if doubtful else {}
+        absent = {
+            file: [name for name in names if name not in present.get(file, ())]
+            for file, names in doubtful.items()
+        }
+        return {file: names for file, names in absent.items() if names}
+
+    def _columns_in(self, files: list[str]) -> dict[str, list[str]]:
+        if not self.is_json:
+            footers = side_by_side(self.spark, lambda file: self.spark.read.parquet(file), files)
+            return {file: footer.columns for file, footer in zip(files, footers)}
+        key = F.explode(F.json_object_keys("value")).alias("key")
+        keys = self.spark.read.text(files).select(_file().alias(ORIGIN), key)
+        declared = keys.where(F.col("key").isin(*self.columns))
+        found = declared.groupBy(ORIGIN).agg(F.collect_set("key"))
+        return {unquote(file): names for file, names in found.collect()}
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _day(table: str) -> Column:
+    return Table(table, INPUT_COLUMNS[table], dated_by=TIME_COLUMNS[table]).day

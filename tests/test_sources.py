@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,12 +13,24 @@ from pyspark.sql import functions as F
 from telemark.functions.periods import DAY, HOUR, MICROSECOND, lookback
 from telemark.operators import security, serving
 from telemark.session import shared_folder
+from telemark.sources import folders
 from telemark.sources.exports import control_totals, load_exports
 from telemark.sources.schemas import INPUT_COLUMNS, SchemaError, conform
 from telemark.sources.store import Table
 from telemark.sources.telemetry import Telemetry, read_source
 from telemark.streaming.streams import drain_stream
-from tests.support import NOW, TODAY, data_folder, event, frame, request, statement, usage, values
+from tests.support import (
+    NOW,
+    TODAY,
+    arrow_table,
+    data_folder,
+    event,
+    frame,
+    request,
+    statement,
+    usage,
+    values,
+)
 
 NOTES = Table("notes", {"id": "bigint", "at": "timestamp"}, key=("id",), dated_by="at")
 
@@ -127,6 +140,59 @@ def test_a_load_names_a_column_that_no_line_has(spark, tmp_path):
     assert read_source(spark, "workspaces", location).count() == 2
 
 
+@pytest.mark.parametrize("kind", ["json", "parquet"])
+def test_a_later_file_without_a_column_fails_by_name_and_commits_nothing(spark, tmp_path, kind):
+    folder, location = tmp_path / "my exports", str(tmp_path / "tables")
+    folder.mkdir()
+
+    def deliver(name, status, *dropped):
+        rows = arrow_table("requests", [request(status=status)]).drop_columns(list(dropped))
+        if kind == "json":
+            export(folder, name, rows.to_pylist())
+        else:
+            pq.write_table(rows, folder / f"{name}.parquet")
+
+    def load():
+        load_exports(spark, {"requests": str(folder)}, location, kind)
+
+    deliver("a", 500)
+    load()
+    deliver("b", None)
+    deliver("c", 503, "status_code")
+    with pytest.raises(SchemaError, match=rf"requests: [^;]*/c\.{kind} lacks status_code$"):
+        load()
+    assert values(read_source(spark, "requests", location), "status_code") == [500]
+    deliver("c", 503)
+    load()
+    deliver("d", 404, "latency_ms")
+    with pytest.raises(SchemaError, match="lacks latency_ms"):
+        load()
+    (folder / f"d.{kind}").unlink()
+    load()
+    assert values(read_source(spark, "requests", location), "status_code") == [None, 500, 503]
+
+
+def test_a_load_that_stops_before_its_commit_doubles_nothing(spark, tmp_path, monkeypatch):
+    rows = [request(NOW - age * DAY) for age in range(3)]
+    exports, location = {"requests": export(tmp_path / "in", "a", rows, "requests")}, str(tmp_path)
+    move_contents = folders.move_contents
+
+    def stop_after_one_day(*arguments):
+        move_contents(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "move_contents", stop_after_one_day)
+        with pytest.raises(StreamingQueryException):
+            load_exports(spark, exports, location)
+    # A file that was staged or loaded isn't parsed again, so spoiling it does no harm.
+    (tmp_path / "in" / "a.json").write_text("{")
+    for _ in range(2):
+        load_exports(spark, exports, location)
+    loaded = read_source(spark, "requests", location)
+    assert values(loaded, "request_id") == [row["request_id"] for row in rows]
+
+
 def test_a_malformed_value_fails_the_load(spark, tmp_path):
     folder = export(tmp_path / "in", "a", [request(latency="slow")], "requests")
     with pytest.raises(StreamingQueryException):
