@@ -1,41 +1,48 @@
 """What each monitor shows a model, and what it asks for in return."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.assistant.prompts import Section
 from telemark.assistant.replies import REPLY_SHAPES
+from telemark.functions.periods import utc_text
 from telemark.operators import quality, security, serving, usage, workload
 from telemark.operators.facts import DAILY_USAGE
 from telemark.operators.serving import ENDPOINT_MODEL
 from telemark.operators.sla import STANDARD_SLA
+from telemark.plans.runs import Times, When, all_at_once, as_runs, one_by_one
+from telemark.plans.stacking import stack
 from telemark.session import materialize
 from telemark.sources.telemetry import Inputs
 
 ENTRIES_PER_PROMPT = 500
 
-_per_endpoint = partial(Section, kept_together_by="endpoint_name")
-
 
 @dataclass(frozen=True)
 class Brief:
-    """A monitor's `task`, and its `evidence` from the inputs, the time and its rules' findings."""
+    """A monitor's `task`, and its `evidence` from the inputs, the runs and their rules' findings.
+
+    The rows of every section carry their `run_timestamp`.
+    """
 
     monitor: str
     task: str
-    evidence: Callable[[Inputs, datetime, DataFrame], list[Section]]
+    evidence: Callable[[Inputs, Times, DataFrame], list[Section]]
     page_size: int | None = ENTRIES_PER_PROMPT
 
-    @property
-    def system_text(self) -> str:
-        """The task, with the shape of the reply that can be stored."""
-        shape = REPLY_SHAPES[self.monitor].outline
-        return f"{self.task}\nAnswer with one JSON object of this shape: {shape}"
+    def system_text(self, run: Column) -> Column:
+        """The task of the `run` at a time, with the shape of the reply that can be stored."""
+        return F.format_string(
+            "%s\nThis is the %s monitor's run of %s. Answer with one JSON object of this shape: %s",
+            F.lit(self.task), F.lit(self.monitor), utc_text(run),
+            F.lit(REPLY_SHAPES[self.monitor].outline),
+        )
 
 
 def cost_sections(billing: DataFrame, as_of: datetime, per: Sequence[str] = ()) -> list[Section]:
@@ -61,37 +68,46 @@ def cost_sections(billing: DataFrame, as_of: datetime, per: Sequence[str] = ())
     ]
 
 
-def _cost(inputs: Inputs, as_of: datetime, _findings: DataFrame) -> list[Section]:
-    return cost_sections(inputs["billing"], as_of)
+def _cost(inputs: Inputs, times: Times, _findings: DataFrame) -> list[Section]:
+    """Billing has only dates, so all runs of one date share their evidence."""
+    dates = [list(same_date) for _, same_date in groupby(times, datetime.date)]
+    return [
+        replace(versions[0], rows=stack(
+            section.rows.withColumn("run_timestamp", F.explode(F.lit(runs)))
+            for section, runs in zip(versions, dates)
+        ))
+        for versions in zip(*(cost_sections(inputs["billing"], runs[0]) for runs in dates))
+    ]
 
 
-def _performance(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[Section]:
+def _performance(inputs: Inputs, times: Times, findings: DataFrame) -> list[Section]:
     metrics = findings.drop("sla_status", "summary", "recommendations")
-    baseline = serving.endpoint_baseline(inputs["requests"], as_of)
+    baseline = serving.endpoint_baselines(inputs["requests"], times)
     return [
-        _per_endpoint("metrics", "The last hour", metrics, ENDPOINT_MODEL, "avg_latency_ms"),
-        _per_endpoint("baseline", "The day before that", baseline, ("endpoint_name",)),
+        Section("metrics", "The last hour", metrics, ENDPOINT_MODEL, "avg_latency_ms"),
+        Section("baseline", "The day before that", baseline, ("endpoint_name",)),
     ]
 
 
-def _quality(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[Section]:
+def _quality(inputs: Inputs, times: Times, findings: DataFrame) -> list[Section]:
     earlier = [name for name in findings.columns if name.startswith("baseline_")]
     verdict = ("overall_score", "status", "drift_detected", "summary", "recommendations")
-    baseline = findings.select("endpoint_name", *earlier).dropna("all", subset=earlier).distinct()
-    trend = quality.daily_quality(inputs["requests"], as_of)
+    known = findings.dropna("all", subset=earlier)
+    baseline = known.select("run_timestamp", "endpoint_name", *earlier).distinct()
+    trend = one_by_one(times, partial(quality.daily_quality, inputs["requests"]))
     return [
-        _per_endpoint("signals", "This week", findings.drop(*earlier, *verdict), ENDPOINT_MODEL),
-        _per_endpoint("baseline", "The week before", baseline, ("endpoint_name",)),
-        _per_endpoint("trend", "Two weeks by day", trend, ("endpoint_name", "day")),
+        Section("signals", "This week", findings.drop(*earlier, *verdict), ENDPOINT_MODEL),
+        Section("baseline", "The week before", baseline, ("endpoint_name",)),
+        Section("trend", "Two weeks by day", trend, ("endpoint_name", "day")),
     ]
 
 
-def _queries(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[Section]:
-    history = inputs["query_history"]
+def _queries(inputs: Inputs, times: Times, findings: DataFrame) -> list[Section]:
     slowest = findings.drop("position", "query_text", "priority", "optimization_suggestion")
-    patterns = workload.query_patterns(history, as_of)
-    failures = workload.failed_queries(history, as_of)
-    users = workload.top_query_users(history, as_of)
+    patterns, failures, users = (
+        one_by_one(times, partial(report, inputs["query_history"]))
+        for report in (workload.query_patterns, workload.failed_queries, workload.top_query_users)
+    )
     return [
         Section("slowest", "Slowest statements", slowest, ("query_id",), "duration_ms"),
         Section("patterns", "Heaviest patterns", patterns, ("query_pattern",), "total_bytes_read"),
@@ -100,28 +116,40 @@ def _queries(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[Secti
     ]
 
 
-def _security(inputs: Inputs, as_of: datetime, findings: DataFrame) -> list[Section]:
+def _security(inputs: Inputs, times: Times, findings: DataFrame) -> list[Section]:
     def bursts(check: security.Check) -> Section:
         rows = findings.where(F.col("alert_type") == check.alert_type).select(
-            "user_name", *check.split_by, "event_count", "first_time", "last_time"
+            "run_timestamp", "user_name", *check.split_by, "event_count", "first_time", "last_time"
         )
         title = f"Users with {check.min_events} or more {check.events}"
         return Section(check.alert_type, title, rows, ("user_name",), "event_count")
 
-    def events(name: str, title: str, report: Callable) -> Section:
-        rows = report(inputs["audit_events"], as_of).distinct()
-        return Section(name, title, rows, ("event_id",), F.unix_micros("event_time"))
+    def events(name: str, title: str, report: Callable, span: timedelta) -> Section:
+        seen = report(inputs["audit_events"], times[-1], span=times[-1] - times[0] + span)
+        seen = seen.withColumnRenamed("user_email", "user_name").distinct()
+
+        def of_runs(at: When) -> DataFrame:
+            return as_runs(at).trailing_parts(seen, "event_time", span, lambda rows, _keys: rows)
+
+        rows = all_at_once(seen, times, of_runs).select("run_timestamp", *seen.columns)
+        return Section(name, title, rows, ("user_name", "event_id"), F.unix_micros("event_time"))
 
     return [
         bursts(security.FAILED_LOGINS),
-        events("permission_changes", "Permission changes", security.permission_changes),
+        events(
+            "permission_changes", "Permission changes", security.permission_changes,
+            security.PERMISSION_CHANGES.span,
+        ),
         bursts(security.TOKEN_BURST),
         bursts(security.HIGH_VOLUME),
-        events("sensitive_actions", "Deletions and secret changes", security.sensitive_actions),
+        events(
+            "sensitive_actions", "Deletions and secret changes", security.sensitive_actions,
+            security.SCAN_SPAN,
+        ),
     ]
 
 
-def _anomalies(_inputs: Inputs, _as_of: datetime, findings: DataFrame) -> list[Section]:
+def _anomalies(_inputs: Inputs, _times: Times, findings: DataFrame) -> list[Section]:
     titles = {
         "cost_spike": "SKUs with unusual usage today",
         "latency_spike": "Endpoints with unusual latency",

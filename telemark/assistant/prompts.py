@@ -1,16 +1,18 @@
 """Pack reports into model prompts, as titled JSON arrays."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemark.functions.grades import lookup
 from telemark.functions.measures import as_column, or_zero
 from telemark.plans.stacking import fan_out, stack
 from telemark.session import materialize
 
+TOTALS_TITLE = "Entries in all, of subjects that continue on other pages"
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
 
@@ -18,8 +20,7 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 class Section:
     """A report in a prompt. Entries go by `weight` descending, then by `names`, nulls last.
 
-    Entries with the same value of `kept_together_by` share a page, across sections too. It has to
-    be a column of which no value can have many entries.
+    The first of `names` is an entry's subject: whom or what it is about.
     """
 
     name: str
@@ -27,38 +28,52 @@ class Section:
     rows: DataFrame
     names: tuple[str, ...]
     weight: Column | str | None = None
-    kept_together_by: str | None = None
+
+
+def subject_code(name: str) -> Column:
+    """The number by which a page lists a subject."""
+    return F.xxhash64(F.col(name).cast("string"))
 
 
 def build_evidence(
-    sections: Sequence[Section], keys: Sequence[str] = (), page_size: int | None = None
+    sections: Sequence[Section],
+    keys: Sequence[str],
+    page_size: int | None = None,
+    always: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per `keys` and `page`, with each section's JSON entries in a column of its name.
+    """One row per `keys` and `page`: its `subjects`, and each section's JSON entries by its name.
 
-    Reports that grow with the platform need a `page_size`. Their entries are then dealt into
-    pages of about that many, so nothing is left out and no row grows without bound.
+    Reports that grow with the platform need a `page_size`. Subjects are then dealt into pages of
+    about that many entries, each with all its evidence from every section. Only a subject that
+    overflows a page is divided, over pages of its own that all state its `totals`. The keys in
+    `always` get a page even without evidence.
     """
     entries = stack(_entries(section, keys) for section in sections)
-    pages = 1
     if page_size:
         entries = materialize(entries)
-        pages = max(1, math.ceil(entries.count() / page_size))
-    entries = entries.withColumn("page", F.pmod("subject", F.lit(pages)))
-    if not keys and pages == 1:
-        blank_page = entries.sparkSession.range(1, numPartitions=1).toDF("page")
-        entries = stack([entries, blank_page])
+        lots = _lots(entries, sections, keys, page_size)
+        entries = _paged(entries, lots, list(keys))
+        always = None if always is None else always.join(lots, list(keys), "left_anti")
+    else:
+        entries = entries.withColumns({"page": F.lit(0), "totals": F.lit(None).cast("string")})
+    if always is not None:
+        entries = stack([entries, always.withColumn("page", F.lit(0))])
 
     def in_order(section: Section) -> Column:
         own = F.when(F.col("section") == section.name, F.col("entry"))
         return F.sort_array(F.collect_list(own))["json"].alias(section.name)
 
-    return entries.groupBy(*keys, "page").agg(*map(in_order, sections))
+    return entries.groupBy(*keys, "page").agg(
+        *map(in_order, sections),
+        F.collect_set("subject").alias("subjects"),
+        F.max("totals").alias("totals"),
+    )
 
 
 def prompt_text(sections: Sequence[Section]) -> Column:
     """The text of a row of `build_evidence`."""
     blocks = (F.concat(F.lit(f"## {s.title}\n"), _json_array(s.name)) for s in sections)
-    return F.concat_ws("\n\n", *blocks)
+    return F.concat_ws("\n\n", *blocks, F.concat(F.lit(f"## {TOTALS_TITLE}\n"), "totals"))
 
 
 def section_rows(
@@ -74,7 +89,7 @@ def section_rows(
     }))
 
 
-def _json_array(entries: str) -> Column:
+def _json_array(entries: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(entries, ","), F.lit("]"))
 
 
@@ -95,6 +110,36 @@ def _entries(section: Section, keys: Sequence[str]) -> DataFrame:
     return section.rows.select(
         *keys,
         F.lit(section.name).alias("section"),
-        F.xxhash64(section.kept_together_by or fields).alias("subject"),
+        subject_code(section.names[0]).alias("subject"),
         entry.alias("entry"),
     )
+
+
+def _lots(
+    entries: DataFrame, sections: Sequence[Section], keys: Sequence[str], size: int
+) -> DataFrame:
+    """The `pages` and `totals` of each divided `subject`, and as null the pages of all others."""
+    name = F.col("entry.names")[0]["name"].alias("name")
+    title = lookup("section", {section.name: section.title for section in sections})
+    total = F.to_json(F.struct("name", title.alias("section"), "count"), _JSON_OPTIONS)
+    counts = entries.groupBy(*keys, "subject", "section", name).count()
+    subjects = counts.groupBy(*keys, "subject").agg(
+        F.sum("count").alias("count"),
+        _json_array(F.sort_array(F.collect_list(total))).alias("totals"),
+    )
+    is_divided = F.col("count") > size
+    lots = subjects.groupBy(*keys, F.when(is_divided, F.col("subject")).alias("subject")).agg(
+        F.ceil(F.sum("count") / size).alias("pages"),
+        F.max(F.when(is_divided, F.col("totals"))).alias("totals"),
+    )
+    # There is at most one lot per page. Once stored, their joins can be broadcast or split.
+    return materialize(lots)
+
+
+def _paged(entries: DataFrame, lots: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each entry's `page`, and its subject's `totals` if that is divided."""
+    common = lots.where(F.isnull("subject")).select(*keys, F.col("pages").alias("common_pages"))
+    own_page = F.xxhash64("subject", F.pmod(F.xxhash64("entry.json"), "pages"))
+    page = F.when(F.isnull("pages"), F.pmod("subject", "common_pages")).otherwise(own_page)
+    placed = entries.join(common, keys, "left").join(lots, [*keys, "subject"], "left")
+    return placed.withColumn("page", page)

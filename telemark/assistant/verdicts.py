@@ -2,11 +2,11 @@
 
 The functions take the output of `read_replies`: `run_id`, `run_timestamp`, `raw_response` and
 `reply`. Runs with a `workspace_id` see only that workspace's telemetry. However many runs fall
-back on their rules, they all share the same scans of the telemetry.
+back on their rules, they all share the same scans of the telemetry. The rows come without the
+reply's text, which `with_raw_response` adds last.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,26 @@ from telemark.operators.serving import ENDPOINT_MODEL
 from telemark.plans.ordering import ascending, greatest_first, top
 from telemark.plans.runs import ManyRuns
 from telemark.plans.stacking import stack
+from telemark.session import materialize
 from telemark.sources.schemas import FINDING_COLUMNS
 
 EXCERPT_LENGTH = 500
 
 
+def with_excerpts(replies: DataFrame) -> DataFrame:
+    """`replies` with only as much of each `raw_response` as a fallback row quotes."""
+    return replies.withColumn("raw_response", F.when(F.isnull("reply"), _excerpt("")))
+
+
+def with_raw_response(verdicts: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add each row's `raw_response`. Cost findings leave it to their run's summary row."""
+    text = _text("raw_response")
+    if "analysis_type" in verdicts.columns:
+        text = F.when(F.col("analysis_type") == "agent_finding", "").otherwise(text)
+    quoted = verdicts.join(replies.select("run_id", "raw_response"), "run_id")
+    return quoted.withColumn("raw_response", text)
+
+
 def cost_reply_rows(replies: DataFrame) -> DataFrame:
     """A summary at position 0 and then the findings, or else the raw reply at position 0."""
     bare = {"total_cost": F.lit(0.0), "cost_change_pct": F.lit(0.0), "recommendations": F.lit("")}
@@ -38,8 +53,6 @@ def cost_reply_rows(replies: DataFrame) -> DataFrame:
         "analysis_type": F.lit("agent_finding"),
         "agent_name": _text("item.name", "item.agent_name", default="unknown"),
         "summary": _text("item.finding"),
-        # The summary row already holds the reply.
-        "raw_response": F.lit(""),
     })
     unread = _unusable(replies).withColumns(overall | bare | {
         "analysis_type": F.lit("raw_analysis"),
@@ -50,7 +63,11 @@ def cost_reply_rows(replies: DataFrame) -> DataFrame:
 
 def performance_reply_rows(replies: DataFrame, requests: DataFrame) -> DataFrame:
     """The model's verdicts with the metrics of each endpoint's slowest model, or the SLA rule."""
-    metrics = partial(serving.endpoint_metrics, requests, percentiles=[95])
+    runs = _runs(replies)
+    measured = sla.sla_status_job(serving.endpoint_metrics(requests, runs, percentiles=[95]))
+    figures = ("avg_latency_ms", "p95_latency_ms", "error_rate")
+    # Both routes read this one measurement.
+    metrics = materialize(measured.select(*runs.keys, *ENDPOINT_MODEL, *figures, "sla_status"))
     slowest_first = greatest_first("avg_latency_ms", *ENDPOINT_MODEL)
 
     verdicts = _items(replies, "endpoint_health").withColumns({
@@ -59,15 +76,13 @@ def performance_reply_rows(replies: DataFrame, requests: DataFrame) -> DataFrame
         "summary": _text("item.details"),
         "recommendations": _recommendations(),
     })
-    # Only the endpoints that a reply names are measured for it.
-    named = _runs(verdicts, "endpoint_name")
-    slowest = top(metrics(named), 1, slowest_first, named.keys)
-    verdicts = verdicts.join(slowest, list(named.keys), "left").withColumns({
-        name: F.when(F.isnull("request_count"), 0.0).otherwise(F.col(name))
-        for name in ("avg_latency_ms", "p95_latency_ms", "error_rate")
-    })
+    endpoint = [*runs.keys, "endpoint_name"]
+    slowest = top(metrics, 1, slowest_first, endpoint).withColumnRenamed("sla_status", "ruled")
+    verdicts = verdicts.join(slowest, endpoint, "left").withColumns(
+        {name: F.when(F.isnull("ruled"), 0.0).otherwise(F.col(name)) for name in figures}
+    )
 
-    ruled = _fall_back(replies, lambda runs: sla.sla_status_job(metrics(runs))).withColumns({
+    ruled = _unusable(replies).join(metrics, list(runs.keys)).withColumns({
         "position": _place(slowest_first),
         "summary": _excerpt("No response"),
         "recommendations": F.lit(""),
@@ -141,9 +156,9 @@ def anomaly_reply_rows(replies: DataFrame, billing: DataFrame, requests: DataFra
     return _results("anomalies", listed, ruled.withColumn("position", _place(order)))
 
 
-def _runs(replies: DataFrame, *narrowed_by: str) -> ManyRuns:
+def _runs(replies: DataFrame) -> ManyRuns:
     scope = ["workspace_id"] if "workspace_id" in replies.columns else []
-    return ManyRuns.listed_in(replies, [*scope, *narrowed_by])
+    return ManyRuns.listed_in(replies, scope)
 
 
 def _unusable(replies: DataFrame) -> DataFrame:
@@ -162,8 +177,7 @@ def _items(replies: DataFrame, name: str) -> DataFrame:
 
 
 def _results(monitor: str, *parts: DataFrame) -> DataFrame:
-    raw_response = _text("raw_response").alias("raw_response")
-    columns = ("run_id", "position", *FINDING_COLUMNS[monitor], "run_timestamp", raw_response)
+    columns = ("run_id", "position", *FINDING_COLUMNS[monitor], "run_timestamp")
     return stack(part.select(*columns) for part in parts)
 
 

@@ -1,6 +1,6 @@
 """The six monitors: what each reads, when it is due, and how it reaches its findings."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, time
 from itertools import groupby
@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.assistant import verdicts
+from telemark.functions.grades import severity_rank
 from telemark.functions.periods import HOUR, MINUTE
 from telemark.jobs.schedules import Daily, Every
 from telemark.operators import anomalies, findings, quality, security, serving, sla, usage, workload
-from telemark.plans.runs import ManyRuns, When
+from telemark.plans.runs import Times, all_at_once, one_by_one
 from telemark.plans.stacking import stack
 from telemark.sources.telemetry import Inputs
 
-Times = Sequence[datetime]
-
 
 @dataclass(frozen=True)
 class Monitor:
@@ -27,6 +26,9 @@ class Monitor:
     of one run. `interpret` builds findings from a model's replies instead. `report` picks what
     needs attention from the stored findings and the ledger; if it `reports_latest_run`, it is
     given only that run's day of them.
+
+    If the evidence can fill several prompts, `verdict_about` names the subject and the type of a
+    verdict, and `leniency` is least for the gravest.
     """
 
     name: str
@@ -37,6 +39,8 @@ class Monitor:
     interpret: Callable[[DataFrame, Inputs], DataFrame]
     report: Callable[[DataFrame, DataFrame], DataFrame]
     reports_latest_run: bool = True
+    verdict_about: tuple[str, ...] = ()
+    leniency: Callable[[], Column] = severity_rank
 
 
 def _cost(inputs: Inputs, times: Times) -> DataFrame:
@@ -54,7 +58,7 @@ def _cost(inputs: Inputs, times: Times) -> DataFrame:
 
 def _performance(inputs: Inputs, times: Times) -> DataFrame:
     requests = inputs["requests"]
-    metrics = _all_at_once(requests, times, lambda at: serving.endpoint_metrics(requests, at))
+    metrics = all_at_once(requests, times, lambda at: serving.endpoint_metrics(requests, at))
     summary = F.format_string(
         "%d of %d requests failed; mean latency %s ms.",
         "error_count", "request_count", F.round("avg_latency_ms").cast("bigint"),
@@ -79,7 +83,7 @@ def _quality(inputs: Inputs, times: Times) -> DataFrame:
         "Fix the most frequent error.": F.col("status") == "degraded",
         "Review what changed since last week.": F.col("drift_detected"),
     }
-    return _one_by_one(times, report).withColumns(
+    return one_by_one(times, report).withColumns(
         {"summary": summary, "recommendations": _recommendations(advice)}
     )
 
@@ -88,30 +92,20 @@ def _queries(inputs: Inputs, times: Times) -> DataFrame:
     def report(as_of: datetime) -> DataFrame:
         return workload.query_findings(workload.expensive_queries(inputs["query_history"], as_of))
 
-    return _one_by_one(times, report)
+    return one_by_one(times, report)
 
 
 def _security(inputs: Inputs, times: Times) -> DataFrame:
     audit, known = inputs["audit_events"], inputs["known_accounts"]
-    return _all_at_once(audit, times, lambda at: security.security_alerts(audit, at, known))
+    return all_at_once(audit, times, lambda at: security.security_alerts(audit, at, known))
 
 
 def _anomalies(inputs: Inputs, times: Times) -> DataFrame:
     tables = inputs["billing"], inputs["requests"], inputs["audit_events"]
-    feed = _all_at_once(tables[0], times, lambda at: anomalies.all_anomalies(*tables, at))
+    feed = all_at_once(tables[0], times, lambda at: anomalies.all_anomalies(*tables, at))
     return anomalies.described(feed)
 
 
-def _one_by_one(times: Times, rule: Callable[[datetime], DataFrame]) -> DataFrame:
-    return stack(rule(as_of).withColumn("run_timestamp", F.lit(as_of)) for as_of in times)
-
-
-def _all_at_once(source: DataFrame, times: Times, rule: Callable[[When], DataFrame]) -> DataFrame:
-    if len(times) == 1:
-        return _one_by_one(times, rule)
-    return rule(ManyRuns.at(source.sparkSession, times))
-
-
 def _recommendations(advice: dict[str, Column]) -> Column:
     """A JSON list of the advice whose condition holds."""
     applicable = (F.when(condition, text) for text, condition in advice.items())
@@ -141,6 +135,8 @@ MONITORS = {
                 replies, inputs["requests"]
             ),
             report=findings.open_sla_violations,
+            verdict_about=("endpoint_name",),
+            leniency=lambda: severity_rank("sla_status", ("CRITICAL", "WARNING", "HEALTHY")),
         ),
         Monitor(
             "quality",
@@ -152,6 +148,8 @@ MONITORS = {
                 replies, inputs["requests"]
             ),
             report=findings.drifting_endpoints,
+            verdict_about=("endpoint_name",),
+            leniency=lambda: F.col("overall_score"),
         ),
         Monitor(
             "queries",
@@ -174,6 +172,7 @@ MONITORS = {
                 replies, inputs["audit_events"]
             ),
             report=findings.urgent_security_alerts,
+            verdict_about=("user_name", "alert_type"),
         ),
         Monitor(
             "anomalies",
@@ -185,6 +184,7 @@ MONITORS = {
                 replies, inputs["billing"], inputs["requests"]
             ),
             report=findings.latest_anomaly_counts,
+            verdict_about=("resource_name", "anomaly_type"),
         ),
     )
 }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telemark.assistant.briefs import BRIEFS, cost_sections
 from telemark.assistant.prompts import build_evidence, prompt_text, section_rows
+from telemark.functions.periods import utc
 from telemark.operators import incidents
 from telemark.session import materialize
 from telemark.sources.store import Store, Table
@@ -32,9 +33,8 @@ def publish_cost_prompts(billing: DataFrame, store: Store, as_of: datetime) -> D
     keys = ["workspace_id"]
     sections = cost_sections(billing.dropna(subset=keys), as_of, per=keys)
     evidence = materialize(build_evidence(sections, keys))
-    prompts = evidence.withColumns(
-        {"system_text": F.lit(BRIEFS["cost"].system_text), "user_text": prompt_text(sections)}
-    )
+    system_text = BRIEFS["cost"].system_text(F.lit(utc(as_of)))
+    prompts = evidence.withColumns({"system_text": system_text, "user_text": prompt_text(sections)})
     store.replace(WORKSPACE_COST_PROMPTS, prompts)
 
     amounts = F.from_json("evidence", "array<struct<total_dbus:double>>")["total_dbus"]

@@ -1,17 +1,17 @@
 """The result tables, the ledger of finished runs, and the one-time setup."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from logging import getLogger
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.periods import from_micros, utc
 from telemark.plans.runs import ManyRuns
 from telemark.plans.stacking import stack, stack_labelled
 from telemark.session import materialize, side_by_side
-from telemark.sources.schemas import FINDING_COLUMNS, INPUT_COLUMNS
+from telemark.sources.schemas import FINDING_COLUMNS, INPUT_COLUMNS, Columns
 from telemark.sources.store import Days, Store, Table
 from telemark.sources.telemetry import Inputs, MissingInputError
 
@@ -20,7 +20,10 @@ log = getLogger(__name__)
 REQUIRED_INPUTS = (
     "billing", "requests", "query_history", "audit_events", "quality_scores", "qa_pairs"
 )
+# What tells apart the rows that are made from model replies.
+REPLY_ROW = ("run_id", "position")
 
+_MODEL_OUTCOME = {"model_used": "string", "route": "string"}
 _RESULT_NAMES = {
     "cost": "cost_analysis_results",
     "performance": "performance_results",
@@ -110,6 +113,8 @@ def append_results(
     rows: DataFrame,
     identity: Sequence[str],
     times: Sequence[datetime] | None = None,
+    *,
+    by_models: bool = False,
 ) -> None:
     """Add findings to the monitor's table. `identity` tells apart the findings of one run.
 
@@ -117,64 +122,129 @@ def append_results(
     Passing the runs' `times` narrows the search for those.
     """
     table = RESULT_TABLES[monitor]
-    # A hash skips nulls, so each value is led by whether it is one.
-    parts = (part for name in identity for part in (F.isnull(name), F.col(name)))
-    identified = rows.withColumn("finding_id", F.xxhash64(F.lit(monitor), "run_timestamp", *parts))
-    store.append_new(table, identified, None if times is None else _days(times))
+    identified = rows.withColumn("finding_id", _finding_id(monitor, identity, by_models))
+    store.append_new(table, identified, None if times is None else days_of(times))
     store.create(table)
 
 
 def enter_runs(store: Store, monitor: str, times: Sequence[datetime]) -> None:
-    """Mark runs as finished, with the number of findings that they really stored, even 0."""
-    stored = store.read(RESULT_TABLES[monitor], _days(times)).select("run_timestamp", "finding_id")
+    """Mark rule runs as finished, with the number of findings that they really stored, even 0."""
+    days = days_of(times)
+    stored = store.read(RESULT_TABLES[monitor], days).select("run_timestamp", "finding_id")
     due = ManyRuns.at(store.spark, times).table
-    runs = stack([stored, due]).groupBy("run_timestamp").agg(
+    runs = stack([stored.where(_is_by_rules()), due]).groupBy("run_timestamp").agg(
         F.count("finding_id").alias("row_count"), F.bool_or(F.isnull("finding_id")).alias("is_due")
     )
-    store.append_new(_ledger(monitor), runs.where("is_due"), _days(times))
-
-
-def unfinished(store: Store, monitor: str, times: Sequence[datetime]) -> list[datetime]:
-    """Those of `times` for which the ledger has no run of the monitor."""
-    entered = store.read(_ledger(monitor), _days(times)).select(F.unix_micros("run_timestamp"))
-    finished = {from_micros(row[0]) for row in entered.collect()}
+    store.append_new(_rule_ledger(monitor), runs.where("is_due"), days)
+
+
+def unfinished(
+    store: Store, monitor: str, times: Sequence[datetime], *, by_models: bool = False
+) -> list[datetime]:
+    """Those of `times` at which the monitor has no finished run, or none that asked models."""
+    days, finished = days_of(times), set()
+    for ledger in [model_ledger(monitor)] if by_models else _ledgers(monitor):
+        if store.days(ledger) & days:
+            entered = store.read(ledger, days).select(F.unix_micros("run_timestamp"))
+            finished.update(from_micros(row[0]) for row in entered.collect())
     return [time for time in map(utc, times) if time not in finished]
 
 
 def latest_day(store: Store, monitor: str) -> Days:
     """The day of the monitor's latest finished run, if it has one."""
-    return sorted(store.days(_ledger(monitor)))[-1:]
+    return sorted(day for ledger in _ledgers(monitor) for day in store.days(ledger))[-1:]
 
 
 def run_ledger(
     store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES), days: Days | None = None
 ) -> DataFrame:
-    """One row per finished run, with the number of findings that it stored."""
-    return stack_labelled("monitor", {name: store.read(_ledger(name), days) for name in monitors})
+    """One row per finished run, with the number of findings that count for it."""
+
+    def runs(name: str) -> DataFrame:
+        ruled = store.read(_rule_ledger(name), days)
+        if not store.exists(model_ledger(name)):
+            return ruled
+        judged = store.read(model_ledger(name), days).select(*ruled.columns)
+        return ruled.join(judged, "run_timestamp", "left_anti").union(judged)
+
+    return stack_labelled("monitor", {name: runs(name) for name in monitors})
 
 
 def stored_findings(
     store: Store, monitors: Iterable[str] = tuple(RESULT_TABLES), days: Days | None = None
 ) -> DataFrame:
-    """The monitors' result tables as one log, in the shape that reports and dashboards read."""
-    tables = {name: store.read(RESULT_TABLES[name], days) for name in monitors}
-    rows = stack_labelled("monitor", tables)
+    """The monitors' result tables as one log, in the shape that reports and dashboards read.
+
+    Where models judged a run after the rules had, only their findings count.
+    """
+
+    def current(name: str) -> DataFrame:
+        stored = store.read(RESULT_TABLES[name], days)
+        if not store.exists(model_ledger(name)):
+            return stored
+        judged = store.read(model_ledger(name), days).selectExpr("run_timestamp AS judged_run")
+        is_superseded = (F.col("run_timestamp") == F.col("judged_run")) & _is_by_rules()
+        return stored.join(judged, is_superseded, "left_anti")
+
+    rows = stack_labelled("monitor", {name: current(name) for name in monitors})
     return rows.selectExpr(*(
         name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}"
         for name, kind in INPUT_COLUMNS["past_findings"].items()
     ))
 
 
-def _ledger(monitor: str) -> Table:
-    """Each monitor has its own part of the ledger, so monitors can run at the same time."""
-    columns = {"run_timestamp": "timestamp", "row_count": "bigint"}
-    return Table(f"run_ledger/monitor={monitor}", columns, ("run_timestamp",), "run_timestamp")
+def replayed_findings(store: Store, monitor: str) -> DataFrame:
+    """The stored findings of the monitor's replayed runs, with their `run_id` and `position`."""
+    positions = F.explode(F.sequence(F.lit(0), F.col("row_count").cast("int")))
+    places = store.read(replay_ledger(monitor)).withColumn("position", positions)
+    ids = places.withColumn("finding_id", _finding_id(monitor, REPLY_ROW, by_models=True))
+    table = RESULT_TABLES[monitor]
+    return ids.join(store.read(table), list(table.key)).select(
+        *REPLY_ROW, *FINDING_COLUMNS[monitor], "run_timestamp", "raw_response"
+    )
+
+
+def model_ledger(monitor: str) -> Table:
+    """The monitor's finished runs that asked models."""
+    return _ledger("model_ledger", monitor, {}, _MODEL_OUTCOME)
 
 
-def _days(times: Sequence[datetime]) -> Days:
+def replay_ledger(monitor: str) -> Table:
+    """The monitor's archived runs that have been replayed."""
+    return _ledger("replay_ledger", monitor, {"run_id": "bigint"}, _MODEL_OUTCOME)
+
+
+def days_of(times: Sequence[datetime]) -> set[date]:
+    """The day partitions of runs at `times`."""
     return {utc(time).date() for time in times}
 
 
+def _rule_ledger(monitor: str) -> Table:
+    return _ledger("run_ledger", monitor, {}, {})
+
+
+def _ledgers(monitor: str) -> list[Table]:
+    return [_rule_ledger(monitor), model_ledger(monitor)]
+
+
+def _ledger(name: str, monitor: str, key: Columns, outcome: Columns) -> Table:
+    """Each monitor has its own part of a ledger, so monitors can run at the same time."""
+    key = {"run_timestamp": "timestamp", **key}
+    columns = {**key, **outcome, "row_count": "bigint"}
+    return Table(f"{name}/monitor={monitor}", columns, tuple(key), "run_timestamp")
+
+
+def _finding_id(monitor: str, identity: Sequence[str], by_models: bool) -> Column:
+    """Even for what the rules found, and odd for the rows of the model route."""
+    # A hash skips nulls, so each value is led by whether it is one.
+    parts = (part for name in identity for part in (F.isnull(name), F.col(name)))
+    return F.xxhash64(F.lit(monitor), "run_timestamp", *parts).bitwiseAND(-2) + int(by_models)
+
+
+def _is_by_rules() -> Column:
+    return F.col("finding_id") % 2 == 0
+
+
 def _opened(inputs: Inputs, name: str) -> DataFrame | None:
     try:
         return inputs[name]

@@ -10,24 +10,21 @@ from operator import call
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemark.assistant.briefs import BRIEFS
-from telemark.assistant.inference import REPLY_COLUMNS, Model, infer_once
-from telemark.assistant.prompts import build_evidence, prompt_text
+from telemark.assistant.inference import Model
 from telemark.assistant.replies import read_replies
+from telemark.assistant.verdicts import with_excerpts
 from telemark.functions.periods import DAY, utc
-from telemark.jobs import results
+from telemark.jobs import model_route, results
 from telemark.jobs.monitors import MONITORS, Monitor
+from telemark.plans.stacking import stack_labelled
 from telemark.session import materialize, side_by_side
-from telemark.sources.store import Store, Table
+from telemark.sources.store import Store
 from telemark.sources.telemetry import Inputs, checked
 
 log = getLogger(__name__)
 
 LOGGED_REPORT_ROWS = 20
 
-_PAGE = {"run_timestamp": "timestamp", "page": "bigint"}
-_REPLY_ROW = ("run_id", "position")
-
 
 @dataclass(frozen=True)
 class MonitorRun:
@@ -37,39 +34,28 @@ class MonitorRun:
     report: DataFrame
 
 
-def prompt_table(monitor: str) -> Table:
-    """The evidence of each run, in the words that a model is or would be given."""
-    columns = _PAGE | {"system_text": "string", "user_text": "string"}
-    return Table(f"monitor_prompts/monitor={monitor}", columns, tuple(_PAGE), "run_timestamp")
-
-
-def reply_table(monitor: str) -> Table:
-    """What the models answered to each prompt."""
-    name = f"monitor_replies/monitor={monitor}"
-    return Table(name, _PAGE | REPLY_COLUMNS, tuple(_PAGE), "run_timestamp")
-
-
 def run_monitor(
     name: str, inputs: Inputs, store: Store, as_of: datetime, models: Sequence[Model] = ()
 ) -> MonitorRun:
     """Run one of the `MONITORS` for the instant `as_of`, and store its prompt and findings.
 
     Without `models` the rules' findings are stored. With them, the first answer is, or the
-    monitor's fallback if that answer is unusable. A run in the ledger isn't stored again.
+    monitor's fallback where that answer is unusable. The rules are applied only once per instant:
+    a retry works with the same findings, and a finished run reads no telemetry.
     """
     monitor, as_of = MONITORS[name], utc(as_of)
     tables = checked(inputs, monitor.reads)
-    findings = materialize(monitor.detect(tables, [as_of]))
-    if results.unfinished(store, name, [as_of]):
-        store_prompts = partial(_store_prompts, store, name, tables, as_of, findings)
+    details = f"monitor_details/{name}/{as_of:%Y-%m-%d/%H%M%S.%f}"
+    findings = store.once(details, partial(monitor.detect, tables, [as_of]))
+    if due := _still_due(store, name, [as_of], models):
         if models:
-            replies = infer_once(store_prompts(), models, store, reply_table(name), [as_of.date()])
-            verdicts = monitor.interpret(_all_or_nothing(replies, name), tables)
-            results.append_results(store, name, verdicts, _REPLY_ROW, [as_of])
+            model_route.judge_runs(store, monitor, tables, due, findings, models)
         else:
-            store_findings = partial(_store_rule_findings, store, monitor, findings, [as_of])
-            side_by_side(store.spark, call, [store_prompts, store_findings])
-        results.enter_runs(store, name, [as_of])
+            side_by_side(store.spark, call, [
+                partial(model_route.store_prompts, store, name, tables, due, findings),
+                partial(_store_rule_findings, store, monitor, findings, due),
+            ])
+            results.enter_runs(store, name, due)
 
     report = latest_report(name, store)
     for row in report.take(LOGGED_REPORT_ROWS):
@@ -92,11 +78,13 @@ def catch_up(
     after: datetime,
     until: datetime,
     monitors: Sequence[str] = tuple(MONITORS),
+    models: Sequence[Model] = (),
 ) -> DataFrame:
     """Make up every run due in `(after, until]` that the ledger lacks; return their ledger rows.
 
-    The monitors work side by side. Each evaluates a day's runs in one job and stores them before
-    it starts on the next day, so a stop costs at most that much work.
+    With `models`, a run is due until they have judged it, even if the rules have; the rows then
+    also name the `model_used` and the `route`. The monitors work side by side. Each evaluates a
+    day's runs in one job and stores them before the next day, so a stop costs at most that much.
     """
     after, until = utc(after), utc(until)
     tables = checked(inputs, {table for name in monitors for table in MONITORS[name].reads})
@@ -106,23 +94,49 @@ def catch_up(
         store.create(results.RESULT_TABLES[name])
         while start < until:
             due = monitor.schedule.due(start, min(start + DAY, until))
-            if missed := results.unfinished(store, name, due):
-                _store_rule_findings(store, monitor, monitor.detect(tables, missed), missed)
-                results.enter_runs(store, name, missed)
+            if missed := _still_due(store, name, due, models):
+                found = monitor.detect(tables, missed)
+                if models:
+                    found = materialize(found)
+                    model_route.judge_runs(store, monitor, tables, missed, found, models)
+                else:
+                    _store_rule_findings(store, monitor, found, missed)
+                    results.enter_runs(store, name, missed)
             start += DAY
 
     side_by_side(store.spark, make_up, monitors)
+    if models:
+        judged = {name: store.read(results.model_ledger(name)) for name in monitors}
+        ledger = stack_labelled("monitor", judged)
+    else:
+        ledger = results.run_ledger(store, monitors)
     run = F.col("run_timestamp")
-    return results.run_ledger(store, monitors).where((run > F.lit(after)) & (run <= F.lit(until)))
+    return ledger.where((run > F.lit(after)) & (run <= F.lit(until)))
 
 
 def replay(name: str, inputs: Inputs, store: Store) -> DataFrame:
-    """Store and return the findings of all the monitor's runs in `inputs["model_replies"]`."""
-    archived = inputs["model_replies"].where(F.col("monitor") == name)
-    runs = archived.select("run_id", "workspace_id", "run_timestamp", "raw_response")
-    verdicts = materialize(MONITORS[name].interpret(materialize(read_replies(runs, name)), inputs))
-    results.append_results(store, name, verdicts, _REPLY_ROW)
-    return verdicts
+    """Store the findings of the monitor's runs in `inputs["model_replies"]`, each run once.
+
+    Runs that an earlier replay finished are neither parsed nor measured again. Returns the stored
+    findings of all replayed runs.
+    """
+    ledger = results.replay_ledger(name)
+    model_route.resume(store, name, ledger)
+    archived = inputs["model_replies"].where(F.col("monitor") == name).selectExpr(
+        "run_id", "workspace_id", "run_timestamp", "raw_response", "model_name AS model_used"
+    )
+    replies = read_replies(store.unstored(ledger, archived), name)
+    if not replies.isEmpty():
+        verdicts = MONITORS[name].interpret(with_excerpts(replies), inputs)
+        model_route.commit(store, name, ledger, verdicts, replies)
+    return results.replayed_findings(store, name)
+
+
+def _still_due(
+    store: Store, name: str, times: Sequence[datetime], models: Sequence[Model]
+) -> list[datetime]:
+    model_route.resume(store, name, results.model_ledger(name))
+    return results.unfinished(store, name, times, by_models=bool(models))
 
 
 def _store_rule_findings(
@@ -130,26 +144,3 @@ def _store_rule_findings(
 ) -> None:
     rows = findings.withColumn("raw_response", F.lit(""))
     results.append_results(store, monitor.name, rows, monitor.identity, times)
-
-
-def _store_prompts(
-    store: Store, name: str, inputs: Inputs, as_of: datetime, findings: DataFrame
-) -> DataFrame:
-    """A retry gets back the prompts of its first attempt, so stored replies still fit them."""
-    brief, table, day = BRIEFS[name], prompt_table(name), [as_of.date()]
-    sections = brief.evidence(inputs, as_of, findings.drop("run_timestamp"))
-    prompts = build_evidence(sections, page_size=brief.page_size).withColumns({
-        "run_timestamp": F.lit(as_of),
-        "system_text": F.lit(brief.system_text),
-        "user_text": prompt_text(sections),
-    })
-    store.append_new(table, prompts, day)
-    return store.read(table, day).where(F.col("run_timestamp") == F.lit(as_of))
-
-
-def _all_or_nothing(replies: DataFrame, name: str) -> DataFrame:
-    """All pages of a run if all are usable; else one unusable page, which brings the fallback."""
-    pages = replies.select(F.col("page").alias("run_id"), "run_timestamp", "raw_response")
-    pages = materialize(read_replies(pages, name))
-    first_unusable = pages.where(F.col("reply").isNull()).agg(F.min("run_id")).first()[0]
-    return pages if first_unusable is None else pages.where(F.col("run_id") == first_unusable)

@@ -24,15 +24,26 @@ from telemark.functions.measures import (
     percent_change,
     share,
 )
-from telemark.functions.periods import DAY, HOUR, MINUTE, floor_time, is_recent, lookback
+from telemark.functions.periods import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    floor_time,
+    is_recent,
+    lookback,
+    shifted,
+    utc,
+)
 from telemark.operators.facts import (
     REQUEST_SUMS,
     TOKEN_SUMS,
+    mean_latency,
     mean_latency_where,
     request_facts,
     sum_where,
 )
-from telemark.plans.runs import ManyRuns, When, as_runs
+from telemark.plans.runs import ManyRuns, Times, When, all_at_once, as_runs
 from telemark.plans.stacking import stack
 from telemark.plans.tally import Tally
 from telemark.session import materialize
@@ -122,9 +133,22 @@ def performance_vs_baseline(requests: DataFrame, as_of: datetime) -> DataFrame:
 
 def endpoint_baseline(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Each endpoint's latency, error rate and throughput in the day before the last hour."""
-    earlier = lookback(requests, "event_time", as_of, DAY, until=HOUR)
-    return performance_vs_baseline(earlier, as_of).select(
-        "endpoint_name", "baseline_latency", "baseline_error_rate", "baseline_throughput_per_hour"
+    return endpoint_baselines(requests, [as_of]).drop("run_timestamp")
+
+
+def endpoint_baselines(requests: DataFrame, times: Times) -> DataFrame:
+    """`endpoint_baseline` for the `run_timestamp` of many runs, from one scan."""
+    gap, tally = HOUR + MICROSECOND, Tally(("endpoint_name",), REQUEST_SUMS)
+
+    def sums(at: When) -> DataFrame:
+        return as_runs(at).trailing(request_facts(requests), "event_time", DAY - gap, tally)
+
+    return all_at_once(requests, [utc(time) - gap for time in times], sums).select(
+        shifted("run_timestamp", gap).alias("run_timestamp"),
+        "endpoint_name",
+        mean_latency().alias("baseline_latency"),
+        percent("error_count", "request_count", places=2).alias("baseline_error_rate"),
+        share("request_count", 24).alias("baseline_throughput_per_hour"),
     )
 
 

@@ -28,6 +28,7 @@ from telemark.functions.periods import (
     utc,
     utc_date,
 )
+from telemark.plans.stacking import stack
 
 # Shrinks rows per the given keys, and may be applied to its own output: a tally or a top-k.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -38,6 +39,8 @@ MAX_BROADCAST_ROWS = 500_000
 DENSE_OVERLAP = 16
 # If raw rows have to be shuffled, a task gets no more than this much of a scope's time at once.
 _SHUFFLE_STEP = 15 * MINUTE
+# Those rows are spread further, over this many tasks, in case the scope is a hot one.
+_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -221,22 +224,26 @@ class ManyRuns:
         next_cut = F.lead("_piece").over(Window.partitionBy(*pane).orderBy("_piece"))
         pieces = cuts.withColumn("_piece_end", next_cut).where("_piece < _piece_end")
         if 2 * covered.max_rows <= MAX_BROADCAST_ROWS:
-            step, pieces = width, F.broadcast(pieces.withColumn("_step", F.col("_pane")))
+            step, place = width, [*self.scope, "_step"]
+            pieces = F.broadcast(pieces.withColumn("_step", F.col("_pane")))
         else:
-            step = min(width, _SHUFFLE_STEP)
+            step, place = min(width, _SHUFFLE_STEP), [*self.scope, "_step", "_salt"]
             ends = (F.timestamp_micros(F.expr(end)) for end in ("_piece", "_piece_end - 1"))
             steps = F.explode(F.sequence(*(slot(end, step) for end in ends)))
-            pieces = pieces.withColumn("_step", steps).hint("merge")
+            salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+            pieces = pieces.withColumn("_step", steps).withColumn("_salt", salts).hint("merge")
+            rows = rows.withColumn("_salt", F.pmod(F.hash(time), F.lit(_SALTS)))
         at = F.unix_micros(time)
         located = (
             rows.withColumn("_step", slot(time, step))
-            .join(pieces, [*self.scope, "_step"])
+            .join(pieces, place)
             .where((at >= F.col("_piece")) & (at < F.col("_piece_end")))
         )
         return reduce(located, [*pane, "_piece"])
 
 
 When = datetime | ManyRuns
+Times = Sequence[datetime]
 
 
 def as_runs(at: When) -> SingleRun | ManyRuns:
@@ -244,6 +251,18 @@ def as_runs(at: When) -> SingleRun | ManyRuns:
     return SingleRun(at) if isinstance(at, datetime) else at
 
 
+def one_by_one(times: Times, rule: Callable[[datetime], DataFrame]) -> DataFrame:
+    """The rows of `rule` at each of a few times, with their `run_timestamp`."""
+    return stack(rule(as_of).withColumn("run_timestamp", F.lit(as_of)) for as_of in times)
+
+
+def all_at_once(source: DataFrame, times: Times, rule: Callable[[When], DataFrame]) -> DataFrame:
+    """`one_by_one` for any number of times, which share the scans of `source`."""
+    if len(times) == 1:
+        return one_by_one(times, rule)
+    return rule(ManyRuns.at(source.sparkSession, times))
+
+
 @dataclass(frozen=True)
 class _Bounded:
     """Rows with a known upper bound; Spark's own estimate overlooks what `explode` adds."""

@@ -7,8 +7,9 @@ import pytest
 
 from telemark.assistant.briefs import ENTRIES_PER_PROMPT
 from telemark.assistant.inference import Model
+from telemark.assistant.prompts import TOTALS_TITLE
 from telemark.functions.periods import DAY, HOUR, MINUTE
-from telemark.jobs import results, runner
+from telemark.jobs import model_route, results, runner
 from telemark.jobs.monitors import MONITORS
 from telemark.jobs.schedules import Daily, Every
 from telemark.operators.dashboard import dashboard_view
@@ -68,7 +69,8 @@ def test_runs_accumulate_retries_add_nothing_and_empty_runs_count(store):
     assert runner.run_monitor("performance", inputs, store, NOW).report.count() == 2
 
     inputs["requests"] = inputs["requests"].union(frame("requests", [request(endpoint="late")]))
-    runner.run_monitor("performance", inputs, store, NOW)
+    retried = runner.run_monitor("performance", inputs, store, NOW)
+    assert values(retried.findings, "endpoint_name") == ["chat"] * 2
     assert runner.run_monitor("performance", inputs, store, NOW + DAY).report.count() == 0
     rows, ledger = stored(store, "performance"), results.run_ledger(store)
     assert values(rows, "run_timestamp", "endpoint_name") == [(NOW, "chat")] * 2
@@ -81,7 +83,7 @@ def test_runs_accumulate_retries_add_nothing_and_empty_runs_count(store):
 ])
 def test_an_unusable_reply_brings_the_fallback(inputs, store, monitor, section_count):
     runner.run_monitor(monitor, inputs, store, NOW, [Model("chatty", lambda *_: "No idea.")])
-    prompt = store.read(runner.prompt_table(monitor)).first()
+    prompt = store.read(model_route.prompt_table(monitor)).first()
     assert len(sections(prompt.user_text)) == section_count
     assert any(sections(prompt.user_text).values())
     assert set(values(stored(store, monitor), "raw_response")) == {"No idea."}
@@ -99,7 +101,7 @@ def test_long_evidence_is_paged_and_every_page_is_answered(store):
     models = [Model("down", lambda *_: 1 / 0), Model("judge", judge)]
     runner.run_monitor("performance", {"requests": frame("requests", rows)}, store, NOW, models)
 
-    replies = store.read(runner.reply_table("performance"))
+    replies = store.read(model_route.reply_table("performance"))
     assert values(replies, "page", "model_used", "attempts") == [(n, "judge", 2) for n in range(3)]
     verdicts = values(stored(store, "performance"), "sla_status", "avg_latency_ms")
     assert verdicts == [("WARNING", n) for n in range(600)]
@@ -110,8 +112,11 @@ def test_one_besieged_account_does_not_swell_a_page(store):
     audit = frame("audit_events", attempts + [event("dropTable")] * 2000)
     inputs = {"audit_events": audit, "known_accounts": frame("known_accounts")}
     runner.run_monitor("security", inputs, store, NOW)
-    prompts = values(store.read(runner.prompt_table("security")), "user_text")
-    sizes = [sum(map(len, sections(prompt).values())) for prompt in prompts]
+    prompts = values(store.read(model_route.prompt_table("security")), "user_text")
+    pages = list(map(sections, prompts))
+    totals = [page.pop(f"## {TOTALS_TITLE}") for page in pages]
+    assert all(sorted(total["count"] for total in stated) == [1, 2, 2000] for stated in totals)
+    sizes = [sum(map(len, page.values())) for page in pages]
     assert sum(sizes) == 2000 + 3 and max(sizes) < ENTRIES_PER_PROMPT
 
 
