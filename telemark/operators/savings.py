@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemark.functions.grades import lookup
 from telemark.functions.measures import or_zero, percent, share
-from telemark.functions.periods import WEEK, date_before, lookback, on_dates
+from telemark.functions.periods import WEEK, date_before, lookback, on_dates, utc
 from telemark.functions.statements import SUGGESTIONS, statement_issue
 from telemark.operators import quality, spend, usage, workload
 from telemark.operators.facts import request_facts
@@ -34,13 +34,17 @@ def savings_recommendations(
 
     Two assumptions enter: `movable_share` of a dear model's traffic suits a cheaper one, and a
     rewrite saves `rewrite_gain` of a statement's time. Actions on one target may overlap, so
-    their savings don't simply add up.
+    their savings don't simply add up. A statement's `target` is its whole text, and its
+    `statement_id` names one of its executions.
     """
     week = on_dates(requests, "event_time", date_before(as_of, 7), date_before(as_of))
+    week = week.where(F.col("event_time") <= F.lit(utc(as_of)))
     models = materialize(_TRAFFIC(request_facts(week), ["model_name"]))
     endpoints = (
-        spend.cost_by(usage.recent_usage(billing, as_of), prices, "endpoint_name")
+        spend.cost_by(usage.recent_usage(billing, as_of), prices, "endpoint_name", "usage_date")
         .where(F.col("endpoint_name").isNotNull())
+        .groupBy("endpoint_name")
+        .agg(F.sum("cost").alias("cost"), F.count_if(F.col("cost") > 0).alias("billed_days"))
         .join(_TRAFFIC(models), "endpoint_name", "left")
     )
     statements = lookback(query_history, "start_time", as_of, WEEK)
@@ -62,13 +66,14 @@ def _advise(rows: DataFrame, target: str, saving: Column, wording: str, *values)
         F.col(target).alias("target"),
         saving.cast("double").alias("estimated_saving"),
         F.format_string(wording, *values).alias("recommendation"),
+        *({"statement_id"} & set(rows.columns)),
     )
 
 
 def _idle_endpoints(endpoints: DataFrame) -> DataFrame:
     idle = endpoints.where(F.col("request_count").isNull())
-    wording = "It was billed all week without a request: scale it to zero or delete it."
-    return _advise(idle, "endpoint_name", F.col("cost"), wording)
+    wording = "It was billed on %d day(s) of a week without a request: scale it to zero."
+    return _advise(idle, "endpoint_name", F.col("cost"), wording, "billed_days")
 
 
 def _failing_endpoints(endpoints: DataFrame) -> DataFrame:
@@ -105,22 +110,21 @@ def _rising_skus(billing: DataFrame, prices: DataFrame, as_of: datetime) -> Data
 
 
 def _faulty_statements(statements: DataFrame, rewrite_gain: float) -> DataFrame:
-    keys = workload.query_pattern().alias("query_pattern"), statement_issue().alias("issue")
-    # Masking the sum, where a filter would do, keeps Spark from searching every text twice.
-    duration = F.sum(F.when(F.col("issue").isNotNull(), or_zero("total_duration_ms")))
-    patterns = (
-        statements.select(*keys, "total_duration_ms")
-        .groupBy("query_pattern", "issue")
-        .agg(duration.alias("duration_ms"))
+    # Executions are merged first, so that each distinct text is searched only once.
+    texts = statements.dropna(subset="statement_text").groupBy("statement_text").agg(
+        or_zero(F.sum("total_duration_ms")).alias("duration_ms"),
+        F.max("spilled_local_bytes").alias("spilled_local_bytes"),
+        F.min("statement_id").alias("statement_id"),
     )
+    faulty = texts.withColumn("issue", F.explode(F.array_compact(F.array(statement_issue()))))
     saving = F.col("duration_ms") * workload.COST_PER_MS * rewrite_gain
-    return _advise(patterns, "query_pattern", saving, "%s", lookup("issue", SUGGESTIONS))
+    return _advise(faulty, "statement_text", saving, "%s", lookup("issue", SUGGESTIONS))
 
 
 def _repeated_statements(statements: DataFrame) -> DataFrame:
-    repeats = Tally(by=(), sums=("avoidable_count", "avoidable_ms"))
-    pattern = workload.query_pattern().alias("query_pattern")
-    patterns = repeats(workload.query_cache_candidates(statements), [pattern])
+    wasted = ("avoidable_count", "avoidable_ms")
+    repeats = Tally(("statement_text",), wasted, least=("statement_id",))
+    texts = repeats(workload.avoidable_reads(statements))
     saving = F.col("avoidable_ms") * workload.COST_PER_MS
     wording = "Cache the result. Repeats of an identical read within the hour: %d."
-    return _advise(patterns, "query_pattern", saving, wording, "avoidable_count")
+    return _advise(texts, "statement_text", saving, wording, "avoidable_count")

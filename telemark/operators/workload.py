@@ -142,7 +142,12 @@ def query_cost_by_user(
 
 
 def query_cache_candidates(query_history: DataFrame, *, lifetime: timedelta = HOUR) -> DataFrame:
-    """Reads that ran again within a cache's `lifetime` without using it, and what they wasted.
+    """Reads that ran again within a cache's `lifetime` without using it, and what they wasted."""
+    return avoidable_reads(query_history, lifetime=lifetime).drop("statement_id")
+
+
+def avoidable_reads(query_history: DataFrame, *, lifetime: timedelta = HOUR) -> DataFrame:
+    """`query_cache_candidates`, with the `statement_id` of each text's first execution.
 
     Within a bucket as long as the lifetime, every execution but the first follows another
     closely enough. Only each bucket's first has to look at the bucket before it, so even the
@@ -175,6 +180,7 @@ def query_cache_candidates(query_history: DataFrame, *, lifetime: timedelta = HO
     totals = buckets.withColumn("needed", F.when(cold, F.col("opener"))).groupBy(*statement).agg(
         F.sum("execution_count").alias("execution_count"),
         *(F.sum(F.col(name) - or_zero(f"needed.{name}")).alias(name) for name in wasted),
+        F.min("opener")["statement_id"].alias("statement_id"),
     )
     return totals.where(F.col("avoidable_count") > 0)
 

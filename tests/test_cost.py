@@ -104,3 +104,21 @@ def test_each_kind_of_waste_is_priced_and_ranked(prices):
         (5, "rewrite_statement", "SELECT * FROM t", 2.0),
         (6, "cache_statement", "SELECT a FROM t", 1.0),
     ])
+
+
+def test_statements_behind_one_comment_are_advised_apart_and_idle_days_counted(prices):
+    comment = f"/* {'x' * 200} */"
+    history = frame("query_history", [
+        statement(f"{comment} SELECT * FROM {table}", NOW - age * DAY, ms, statement_id=f"s{age}")
+        for age, (table, ms) in enumerate([("a", 10_000), ("a", 30_000), ("b", 20_000)])
+    ])
+    billing = frame("billing", [usage(TODAY - age * DAY, endpoint="idle") for age in (0, 0, 3)])
+    advice = savings.savings_recommendations(billing, frame("requests"), history, prices, NOW)
+    assert_same_rows(advice.select(
+        "position", "target", "statement_id", "estimated_saving"
+    ).collect(), [
+        (1, "idle", None, 6.0),
+        (2, f"{comment} SELECT * FROM a", "s0", 2.0),
+        (3, f"{comment} SELECT * FROM b", "s2", 1.0),
+    ])
+    assert "billed on 2 day(s)" in advice.where("position = 1").first().recommendation
