@@ -13,7 +13,18 @@ from telemark.functions.measures import (
     or_zero,
     share,
 )
-from telemark.functions.periods import date_before, is_recent, lookback, on_dates, utc_date
+from telemark.functions.periods import (
+    EPOCH,
+    HOUR,
+    MINUTE,
+    date_before,
+    floor_time,
+    is_recent,
+    lookback,
+    micros,
+    midnight,
+    utc,
+)
 from telemark.operators import anomalies
 from telemark.operators.facts import audit_facts, request_facts, sum_where
 from telemark.operators.security import notable_events
@@ -45,12 +56,14 @@ _ANOMALY = ["anomaly_type", "resource_name", "hour_start", "action_name"]
 _RATE_LIMITED_STATUS = 429
 # Changes in the same workspace only coincide with an anomaly, so they count for less.
 _COINCIDENCE_WEIGHT = 0.5
-# How many recent periods fit into the rest of the history that they are compared with.
-_EARLIER_PERIODS = anomalies.LATENCY_HISTORY / anomalies.LATENCY_RECENT - 1
 _TRAFFIC = Tally(
-    by=("endpoint_name", "model_name", "workspace_id", "recent"),
+    by=("endpoint_name", "model_name", "workspace_id"),
     sums=("request_count", "error_count", "server_errors", "throttled", "total_tokens"),
+    least=("first_time",),
 )
+_CHANGES = Tally(by=("workspace_id",), sums=("event_count",))
+# A range in which a serving anomaly can lie, and the end of the baseline that it is compared with.
+_RANGE = ["anomaly_type", "range_start", "range_end", "baseline_end"]
 
 
 def root_cause_hypotheses(
@@ -64,8 +77,11 @@ def root_cause_hypotheses(
     """The causes that the telemetry supports for each anomaly, most likely first.
 
     `confidence`, from 0 to 1, is the part of the observed load or errors that a cause accounts
-    for. An anomaly with no cause from `min_confidence` up is listed as unexplained.
+    for. Each anomaly is measured on its own range, against the time before it for which its
+    endpoint existed, and nothing after `as_of` counts. An anomaly with no cause from
+    `min_confidence` up is listed as unexplained.
     """
+    as_of = utc(as_of)
     feed = materialize(anomalies.all_anomalies(billing, requests, audit, as_of))
     traffic = materialize(_traffic(requests, as_of))
     suspects = stack([
@@ -74,7 +90,7 @@ def root_cause_hypotheses(
         _audit_suspects(audit, as_of),
     ]).where(F.col("confidence") >= min_confidence)
 
-    subject = F.struct("anomaly_type", "resource_name", "action_name", "upward").alias("subject")
+    subject = F.struct(*_ANOMALY, "upward").alias("subject")
     directed = feed.withColumn("upward", F.col("metric_value") >= F.col("baseline_value"))
     explained = (
         directed.select(subject, *_ANOMALY, "severity")
@@ -140,27 +156,60 @@ def _cost_suspects(
     ]).withColumn("anomaly_type", F.lit("cost_spike"))
 
 
+def _pace(count: Column, start: Column, end: Column) -> Column:
+    """`count` per unit of time. A range shorter than a minute counts as one."""
+    length = F.unix_micros(end) - F.unix_micros(start)
+    return share(count, F.greatest(length, F.lit(micros(MINUTE))))
+
+
 def _new_traffic(requests: DataFrame, as_of: datetime) -> DataFrame:
-    """The part of each endpoint's requests today that is beyond its usual day's."""
-    today, days = date_before(as_of), anomalies.COST_BASELINE_DAYS
-    is_today = utc_date("event_time") == today
-    beyond = 1 - share(F.count_if(~is_today) / days, F.count_if(is_today))
-    served = on_dates(requests, "event_time", date_before(as_of, days), today)
+    """The part of each endpoint's requests today that is beyond its earlier pace."""
+    since = midnight(date_before(as_of, anomalies.COST_BASELINE_DAYS))
+    today = F.lit(midnight(as_of.date()))
+    is_today = F.col("event_time") >= today
+    usual = _pace(F.count_if(~is_today), F.min("event_time"), today)
+    beyond = 1 - share(usual, _pace(F.count_if(is_today), today, F.lit(as_of)))
+    served = lookback(requests, "event_time", as_of, as_of - since)
     return served.groupBy("endpoint_name").agg(clamp(beyond, 0.0, 1.0).alias("new_traffic"))
 
 
+def _per_range(facts: DataFrame, tally: Tally, as_of: datetime) -> DataFrame:
+    """The `tally` in each `_RANGE` (as `recent`) and in its baseline, from one scan."""
+    recent_start, error_start = as_of - anomalies.LATENCY_RECENT, as_of - anomalies.ERROR_RATE_SPAN
+    hours = tally(lookback(facts, "event_time", as_of, anomalies.LATENCY_HISTORY), [
+        floor_time("event_time", HOUR).alias("hour"),
+        is_recent("event_time", as_of, anomalies.ERROR_RATE_SPAN).alias("in_error_span"),
+    ])
+
+    def one_range(kind: str, recent: Column, *bounds: datetime) -> Column:
+        named = (F.lit(value).alias(name) for name, value in zip(_RANGE, (kind, *bounds)))
+        return F.struct(*named, recent.alias("recent"))
+
+    recent = F.col("in_error_span")
+    ranges = [one_range("error_rate_spike", recent, error_start, as_of, error_start)]
+    start = recent_start + (EPOCH - recent_start) % HOUR
+    baseline_end = start
+    while start <= as_of:
+        recent = F.when(F.col("hour") == start, True).when(F.col("hour") < baseline_end, False)
+        end = min(start + HOUR, as_of)
+        ranges.append(one_range("latency_spike", recent, start, end, baseline_end))
+        start += HOUR
+    labelled = hours.select("*", F.inline(F.array(*ranges))).dropna(subset="recent")
+    return tally(labelled, [*_RANGE, "recent"])
+
+
 def _traffic(requests: DataFrame, as_of: datetime) -> DataFrame:
-    history = request_facts(lookback(requests, "event_time", as_of, anomalies.LATENCY_HISTORY))
-    return _TRAFFIC(history.withColumns({
-        "recent": is_recent("event_time", as_of, anomalies.LATENCY_RECENT),
+    return _per_range(request_facts(requests).withColumns({
         "server_errors": is_error("status_code", FIRST_SERVER_ERROR_STATUS).cast("int"),
         "throttled": (F.col("status_code") == _RATE_LIMITED_STATUS).cast("int"),
-    }))
+        "first_time": F.col("event_time"),
+    }), _TRAFFIC, as_of)
 
 
 def _endpoint_changes(traffic: DataFrame, audit: DataFrame, as_of: datetime) -> DataFrame:
-    """How each endpoint's recent hours differ from its last two days."""
+    """How each endpoint differs in each range from that range's baseline."""
     now, before = F.col("recent"), ~F.col("recent")
+    endpoint = (*_RANGE, "endpoint_name")
 
     def tokens_per_request(period: Column) -> Column:
         return share(sum_where("total_tokens", period), sum_where("request_count", period))
@@ -170,16 +219,18 @@ def _endpoint_changes(traffic: DataFrame, audit: DataFrame, as_of: datetime) ->
 
     def traffic_share(period: Column, key: str) -> Column:
         requests = sum_where("request_count", period)
-        part = or_zero(requests.over(Window.partitionBy("endpoint_name", key)))
-        return share(part, requests.over(Window.partitionBy("endpoint_name")))
+        part = or_zero(requests.over(Window.partitionBy(*endpoint, key)))
+        return share(part, requests.over(Window.partitionBy(*endpoint)))
 
-    shares = traffic.join(_change_rates(audit, as_of), "workspace_id", "left").withColumns({
+    changes = _change_rates(audit, as_of)
+    shares = traffic.join(changes, [*_RANGE, "workspace_id"], "left").withColumns({
         "model_gain": traffic_share(now, "model_name") - traffic_share(before, "model_name"),
         "exposure": traffic_share(now, "workspace_id") * _growth_share("change_factor"),
     })
-    usual_requests = sum_where("request_count", before) / _EARLIER_PERIODS
-    return shares.groupBy(F.col("endpoint_name").alias("resource_name")).agg(
-        share(sum_where("request_count", now), usual_requests).alias("load"),
+    usual = _pace(sum_where("request_count", before), F.min("first_time"), F.col("baseline_end"))
+    present = _pace(sum_where("request_count", now), F.col("range_start"), F.col("range_end"))
+    return shares.groupBy(*_RANGE, F.col("endpoint_name").alias("resource_name")).agg(
+        share(present, usual).alias("load"),
         share(tokens_per_request(now), tokens_per_request(before)).alias("length"),
         of_errors("server_errors").alias("faults"),
         of_errors("throttled").alias("throttled"),
@@ -216,19 +267,24 @@ def _serving_suspects(endpoints: DataFrame) -> DataFrame:
             "rejected_requests": error_kind(1 - F.col("faults") - F.col("throttled"), "rejections"),
         },
     }
+    hour = F.when(F.col("anomaly_type") == "latency_spike", F.col("range_start"))
     return stack(
-        endpoints.select(F.lit(kind).alias("anomaly_type"), "resource_name", fan_out("cause", own))
+        endpoints.where(F.col("anomaly_type") == kind).select(
+            "anomaly_type", "resource_name", hour.alias("hour_start"), fan_out("cause", own)
+        )
         for kind, own in causes.items()
     ).withColumn("upward", F.lit(True))
 
 
 def _change_rates(audit: DataFrame, as_of: datetime) -> DataFrame:
-    """Per workspace, its recent sensitive changes as a multiple of the usual number, at least 1."""
-    recent = is_recent("event_time", as_of, anomalies.LATENCY_RECENT)
-    usual = F.greatest(F.count_if(~recent) / _EARLIER_PERIODS, F.lit(1))
+    """Per workspace and range, its sensitive changes as a multiple of the usual, at least 1."""
     changes = notable_events(lookback(audit, "event_time", as_of, anomalies.LATENCY_HISTORY))
-    factor = share(F.count_if(recent), usual).alias("change_factor")
-    return changes.groupBy("workspace_id").agg(factor)
+    counts = _per_range(changes.withColumn("event_count", F.lit(1)), _CHANGES, as_of)
+    since = F.lit(as_of - anomalies.LATENCY_HISTORY)
+    pace = _pace(sum_where("event_count", ~F.col("recent")), since, F.col("baseline_end"))
+    usual = F.greatest(pace * (F.unix_micros("range_end") - F.unix_micros("range_start")), F.lit(1))
+    factor = share(sum_where("event_count", F.col("recent")), usual)
+    return counts.groupBy(*_RANGE, "workspace_id").agg(factor.alias("change_factor"))
 
 
 def _audit_suspects(audit: DataFrame, as_of: datetime) -> DataFrame:

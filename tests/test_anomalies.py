@@ -107,3 +107,26 @@ def test_planted_causes_come_first():
         "served": "more_requests", "shared": "broad_growth", "a@test.example": "failing_automation",
     }
     assert all(row.remedy and 0 <= row.confidence <= 1 for row in first)
+
+
+def first_causes(rows: list[dict]) -> list[tuple]:
+    tables = frame("billing"), frame("requests", rows), frame("audit_events")
+    causes = root_causes.root_cause_hypotheses(*tables, NOW).where("position = 1")
+    return values(causes, "resource_name", "anomaly_type", "hour_start", "cause")
+
+
+def test_causes_are_measured_on_each_anomalys_own_range_and_lifetime():
+    def steady(name, age, rows, latency=100, tokens=10, status=200):
+        times = (NOW - age * HOUR + (n + 0.5) * HOUR / rows for n in range(rows))
+        return [request(at, name, latency, status, total_tokens=tokens) for at in times]
+
+    young = [row for age in range(2, 7) for row in steady("young", age, 20)]
+    young += steady("young", 1, 15, status=503) + steady("young", 1, 5, status=429)
+    old = [row for age in range(3, 40) for row in steady("old", age, 10, latency=100 + age % 3)]
+    old += steady("old", 2, 80, latency=900) + steady("old", 1, 10, latency=900, tokens=90)
+    future = steady("young", 0, 900) + steady("old", 0, 900)
+    assert first_causes(young + old + future) == [
+        ("old", "latency_spike", NOW - 2 * HOUR, "traffic_surge"),
+        ("old", "latency_spike", NOW - HOUR, "longer_requests"),
+        ("young", "error_rate_spike", None, "server_faults"),
+    ]
