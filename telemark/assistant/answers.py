@@ -3,122 +3,150 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemark.assistant.questions import (
+    GENERAL_TOPIC,
+    METRICS,
+    TOPIC_STEMS,
+    WHOLE_PLATFORM,
+    understand,
+)
 from telemark.functions.grades import lookup, severity_rank
-from telemark.operators.findings import alert_severity, subject
+from telemark.functions.measures import holds, without_nan
+from telemark.functions.periods import utc_text
+from telemark.operators.findings import RISK_POINTS, alert_severity, subject
 from telemark.plans.salting import salted_lookup
 from telemark.plans.timelines import as_of_join
+from telemark.session import materialize
 
-# Word stems that show which monitor a question is for.
-TOPIC_STEMS = {
-    "cost": ("cost", "spen[dt]", "bill", "budget", "charge", "price", "invoice", "saving"),
-    "performance": (
-        "latenc", "throughput", "uptime", "timeout", "error", r"sla\b", "response time", "perform",
-    ),
-    "quality": (
-        "quality", "relevan", "faithful", "coheren", "safety", "drift", "judge", "retrain",
-    ),
-    "queries": ("quer", "statement", "sql", "cache", "join", "spill", "bytes read", "optimi[sz]"),
-    "security": (
-        "secur", "login", "sign-in", "lockout", "grant", "permission", "secret", "address",
-        "access token", "risk",
-    ),
-    "anomalies": ("anomal", "spike", "outlier", "deviation", r"dips?\b", "incident", "surprise"),
-}
-GENERAL_TOPIC = "general"
 NO_FINDINGS = "No monitor had reported on this when the question was asked."
 
-_NOT_IN_A_NAME = r"[^\p{L}\p{N}_@.-]+|[.-]+(?=\s|$)"
+# What a list or a count is of.
+MATCHES = {
+    "cost": "cost finding(s)",
+    "performance": "endpoint finding(s) that aren't healthy",
+    "quality": "endpoint finding(s) with drift",
+    "queries": "statement(s) to improve",
+    "security": "alert(s)",
+    "anomalies": "anomaly finding(s)",
+}
+
+_RUN = ["monitor", "about", "run_timestamp"]
+_QUESTION = ("message_id", "asked_at", "topic", "subject", "intent", "metric")
 
 
 def chat_answers(questions: DataFrame, findings: DataFrame) -> DataFrame:
-    """For each question its `topic`, the `subject` it names, an `answer` and the `finding_ids`.
+    """For each question what it was taken to ask, an `answer`, and the `finding_ids` behind that.
 
-    The answer quotes the gravest finding of the last run, at the time of asking, that reported
-    on the subject; if none ever did, that of the monitor's last run. A general question gets
-    such a line from every monitor.
+    The source is the last run, at the time of asking, that reported on the subject; if none ever
+    did, the monitor's last run. Of that run, the answer gives the finding with the highest or
+    lowest metric, all findings that need attention or their number, or else the gravest. Cost
+    figures come from the newest weekly summary. A general question gets a line from every monitor.
     """
-    asked = _with_subject(questions, findings)
-    every_monitor = F.lit(list(TOPIC_STEMS))
-    monitors = F.when(F.col("topic") == GENERAL_TOPIC, every_monitor).otherwise(F.array("topic"))
-    probes = asked.withColumn("monitor", F.explode(monitors)).withColumn("about", _scopes())
-    briefings, keys = _briefings(findings), ["monitor", "about"]
-    briefed = as_of_join(probes, briefings, keys, "asked_at", "run_timestamp", "message_id")
-
-    question = ("message_id", "asked_at", "topic", "subject")
-    most_specific = F.when(F.col("briefing").isNotNull(), F.col("about").isNotNull())
-    chosen = briefed.groupBy(*question, "monitor").agg(
-        F.max_by("briefing", most_specific).alias("briefing")
+    graded = _graded(findings)
+    chosen = materialize(_with_sources(understand(questions, findings), graded))
+    lines = _lines(chosen.where(F.isnotnull("source")).select("source").distinct(), graded)
+    caveat = F.when(
+        F.isnull("source.about"), F.concat(F.lit("(It had none on "), "subject", F.lit(".)"))
+    )
+    line = F.struct("gravity", "finding_ids", F.concat_ws(" ", "text", caveat).alias("text"))
+    answered = salted_lookup(chosen, lines, "source", "message_id").groupBy(*_QUESTION).agg(
+        F.sort_array(F.collect_list(F.when(F.isnotnull("text"), line))).alias("lines")
     )
-    lines = F.sort_array(F.collect_list("line")).alias("lines")
     answer = F.when(F.size("lines") > 0, F.array_join("lines.text", "\n")).otherwise(NO_FINDINGS)
-    return _with_line(chosen, findings).groupBy(*question).agg(lines).select(
-        *question, answer.alias("answer"), F.col("lines.finding_id").alias("finding_ids")
+    return answered.select(
+        *_QUESTION, answer.alias("answer"), F.flatten("lines.finding_ids").alias("finding_ids")
     )
 
 
-def _with_line(chosen: DataFrame, findings: DataFrame) -> DataFrame:
-    """Put each `briefing` into words. The wording joins last, so that it is sorted nowhere."""
-    sentences = findings.select("finding_id", _sentence().alias("sentence"))
-    quoted = chosen.select("*", "briefing.*").join(sentences, "finding_id", "left")
-    in_utc = F.convert_timezone(None, F.lit("UTC"), "run_timestamp").cast("string")
-    report = F.format_string(
-        "The %s monitor's run of %.16s UTC had %d finding(s) on %s, led by: %s",
-        "monitor", in_utc, "findings", F.coalesce("about", F.lit("the platform")), "sentence",
-    )
-    caveat = F.when(F.isnull("about"), F.concat(F.lit("(It had none on "), "subject", F.lit(".)")))
-    text = F.concat_ws(" ", report, caveat)
-    line = F.when(F.isnotnull("briefing"), F.struct("gravity", "finding_id", text.alias("text")))
-    return quoted.withColumn("line", line)
-
-
-def _with_subject(questions: DataFrame, findings: DataFrame) -> DataFrame:
-    """The first word that names something with findings, and the topic of the other words."""
-    platform_wide = F.col("agent_name").eqNullSafe("ALL")
-    names = findings.where(~platform_wide).select(F.lower(subject()).alias("word")).distinct()
-    worded = questions.withColumn("words", F.split(F.lower("message"), _NOT_IN_A_NAME))
-    words = worded.select("message_id", F.posexplode("words").alias("place", "word"))
-    subjects = (
-        salted_lookup(words, names.withColumn("is_name", F.col("word") != ""), "word", "message_id")
-        .where("is_name")
-        .groupBy("message_id")
-        .agg(F.min_by("word", "place").alias("subject"))
-    )
-    rest = F.array_join(F.array_remove("words", F.coalesce("subject", F.lit(""))), " ")
-    return (
-        worded.join(subjects, "message_id", "left")
-        .withColumn("rest", rest)
-        .select("message_id", "asked_at", _topic("rest").alias("topic"), "subject")
-    )
+def _scopes() -> Column:
+    """A row for the whole platform (null), and one for the `subject` if there is one."""
+    return F.explode(F.array_distinct(F.array(F.lit(None), "subject")))
 
 
-def _topic(text: str) -> Column:
-    """The topic that is mentioned first."""
-    mentions = []
-    for topic, stems in TOPIC_STEMS.items():
-        place = F.regexp_instr(text, F.lit(rf"\b(?:{'|'.join(stems)})"))
-        mention = F.struct(place.alias("place"), F.lit(topic).alias("topic"))
-        mentions.append(F.when(place > 0, mention))
-    return F.coalesce(F.least(*mentions)["topic"], F.lit(GENERAL_TOPIC))
+def _graded(findings: DataFrame) -> DataFrame:
+    """Each finding once `about` the platform and once about its subject, ready to be compared."""
+    is_summary = holds(F.col("analysis_type") == "weekly_summary")
+    is_own_cost = ~F.col("agent_name").eqNullSafe(WHOLE_PLATFORM)
+    needs_attention = lookup("monitor", {
+        "cost": holds(F.col("analysis_type") == "agent_finding"),
+        "performance": holds(F.col("sla_status") != "HEALTHY"),
+        "quality": holds(F.col("drift_detected")),
+    })
+    values = {name: F.col(name) for name in METRICS} | {
+        # A finding that states no cost holds 0.
+        "total_cost": F.when(is_own_cost, F.nullif("total_cost", F.lit(0.0))),
+        "risk_points": lookup("severity", RISK_POINTS),
+    }
+    return findings.withColumns({"grade": alert_severity(), "subject": F.lower(subject())}).select(
+        "monitor", "run_timestamp", "finding_id", _scopes().alias("about"),
+        is_summary.alias("is_summary"),
+        F.coalesce(needs_attention, F.lit(True)).alias("is_match"),
+        F.when(is_summary, 0).otherwise(severity_rank("grade")).alias("gravity"),
+        F.coalesce(subject(), F.lit("unknown")).alias("name"),
+        _sentence().alias("sentence"),
+        *(without_nan(value.cast("double")).alias(name) for name, value in values.items()),
+    )
 
 
-def _scopes() -> Column:
-    """A row for the whole platform (null), and one for the `subject` if there is one."""
-    return F.explode(F.array_distinct(F.array(F.lit(None), "subject")))
+def _with_sources(asked: DataFrame, graded: DataFrame) -> DataFrame:
+    """One row per question and monitor, with the `source`: a run, and what is wanted from it."""
+    runs = graded.groupBy(*_RUN).agg(F.bool_or("is_summary").alias("has_summary")).select(
+        *_RUN,
+        F.col("run_timestamp").alias("last_run"),
+        F.when(F.col("has_summary"), F.col("run_timestamp")).alias("last_summary"),
+    )
+    monitors = F.when(F.col("topic") == GENERAL_TOPIC, F.lit(list(TOPIC_STEMS)))
+    probes = asked.withColumn("monitor", F.explode(monitors.otherwise(F.array("topic"))))
+    scoped = probes.withColumn("about", _scopes())
+    probed = as_of_join(scoped, runs, _RUN[:2], "asked_at", "run_timestamp", "message_id")
+    run = F.coalesce("last_summary", "last_run")
+    source = F.struct("monitor", "about", run.alias("run_timestamp"), "intent", "metric")
+    most_specific = F.when(run.isNotNull(), F.col("about").isNotNull())
+    chosen = F.max_by(source, most_specific).alias("source")
+    return probed.groupBy(*_QUESTION, "monitor").agg(chosen)
+
+
+def _lines(sources: DataFrame, graded: DataFrame) -> DataFrame:
+    """Each distinct `source` put into words, once however many questions share it."""
+    wanted = sources.select("source", F.struct(*(f"source.{key}" for key in _RUN)).alias("run"))
+    rows = graded.withColumn("run", F.struct(*_RUN)).join(materialize(wanted), "run")
+    intent, value = F.col("source.intent"), lookup("source.metric", {m: F.col(m) for m in METRICS})
+    distance = lookup(intent, {"highest": -value, "lowest": value})
+    unmeasured = F.isnull(distance).alias("unmeasured")
+    lead = F.struct(unmeasured, distance, "gravity", "finding_id", "sentence")
+    is_listed = (intent == "list") & F.col("is_match")
+    listed = F.when(is_listed, F.struct("gravity", "name", "finding_id"))
+    summed = rows.groupBy("source").agg(
+        F.count("*").alias("findings"),
+        F.count_if("is_match").alias("matches"),
+        F.min(lead).alias("lead"),
+        F.sort_array(F.collect_list(listed)).alias("listed"),
+    )
+    ids = F.when(intent == "list", F.col("listed.finding_id")).otherwise(F.array("lead.finding_id"))
+    return summed.select(
+        "source", "lead.gravity", ids.alias("finding_ids"), _wording().alias("text")
+    )
 
 
-def _briefings(findings: DataFrame) -> DataFrame:
-    """Every run's size and gravest finding, for the platform and for each subject."""
-    # The weekly summary says more about cost than any single finding.
-    is_summary = F.col("analysis_type") == "weekly_summary"
-    gravity = F.when(is_summary, 0).otherwise(severity_rank("grade")).alias("gravity")
-    graded = findings.withColumns({"grade": alert_severity(), "subject": F.lower(subject())})
-    runs = (
-        graded.select("monitor", "run_timestamp", "finding_id", gravity, _scopes().alias("about"))
-        .groupBy("monitor", "about", "run_timestamp")
-        .agg(F.count("*").alias("findings"), F.min(F.struct("gravity", "finding_id")).alias("lead"))
+def _wording() -> Column:
+    label = lookup("source.metric", {name: metric.label for name, metric in METRICS.items()})
+    extreme = F.when(
+        F.col("lead.unmeasured"), F.format_string("none with a %s to rank by, led by", label)
+    ).otherwise(F.format_string("of which the one with the %s %s is", "source.intent", label))
+    count = F.format_string("among them %d %s", "matches", lookup("source.monitor", MATCHES))
+    names = F.nullif(F.array_join(F.array_distinct("listed.name"), ", "), F.lit(""))
+    wanted = lookup("source.intent", {
+        "highest": extreme,
+        "lowest": extreme,
+        "count": F.concat(count, F.lit(", led by")),
+        "list": F.concat(F.concat_ws(": ", count, names), F.lit(". They are led by")),
+        "status": "led by",
+    })
+    return F.format_string(
+        "The %s monitor's run of %s had %d finding(s) on %s, %s: %s",
+        "source.monitor", utc_text("source.run_timestamp"), "findings",
+        F.coalesce("source.about", F.lit("the platform")), wanted, "lead.sentence",
     )
-    briefing = F.struct("about", "run_timestamp", "findings", "lead.*").alias("briefing")
-    return runs.select("monitor", "about", "run_timestamp", briefing)
 
 
 def _sentence() -> Column:

@@ -8,14 +8,17 @@ from telemark.functions.measures import or_zero
 from telemark.functions.periods import HOUR, shifted, slot
 from telemark.operators.findings import of_monitor, subject, weekly_summaries
 from telemark.plans.ordering import top_numbered
+from telemark.plans.salting import salted_lookup
 from telemark.plans.stacking import stack
 from telemark.plans.timelines import as_of_join
+from telemark.session import materialize
 
 LISTED_FINDINGS = 5
 
 # Within a lane findings are listed newest first; security's three lanes follow each other.
 _SECURITY_LANES = ("critical_alerts", "high_alerts", "other_alerts")
 _ANOMALY_LANE = "new_anomalies"
+_ENDPOINT_STATUS = ("endpoint_name", "sla_status", "avg_latency_ms")
 
 
 def valid_questions(chat_messages: DataFrame) -> DataFrame:
@@ -51,10 +54,37 @@ def question_context(questions: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def context_text() -> Column:
-    """The system text that tells a model the context of a row of `question_context`."""
+def serving_context(questions: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every finding of each serving run that was the newest for a question, and for how many."""
+    serving = _serving_findings(findings)
+    runs = serving.selectExpr("performance_run", "performance_run AS run_timestamp").distinct()
+    asked = as_of_join(questions, runs, [], "asked_at", "run_timestamp", "message_id")
+    counts = asked.groupBy("performance_run").agg(F.count("*").alias("question_count"))
+    return serving.join(materialize(counts), "performance_run").select(
+        "finding_id", "performance_run", *_ENDPOINT_STATUS, "question_count"
+    )
+
+
+def with_system_text(questions: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the `system_text` that gives a model a question's context, with all endpoints' status."""
+    briefed = question_context(questions, findings)
+    serving = _serving_findings(findings)
+    # A run's list is as large as the prompt that it goes into, and is built once for all of them.
+    current = serving.join(briefed.select("performance_run").distinct(), "performance_run")
+    lists = current.groupBy("performance_run").agg(
+        F.sort_array(F.collect_list(F.struct(*_ENDPOINT_STATUS))).alias("endpoints")
+    )
+    informed = salted_lookup(briefed, lists, "performance_run", "message_id")
+    return informed.select(*questions.columns, _context_text().alias("system_text"))
+
+
+def _serving_findings(findings: DataFrame) -> DataFrame:
+    return of_monitor(findings, "performance").withColumnRenamed("run_timestamp", "performance_run")
+
+
+def _context_text() -> Column:
     context = F.struct(
-        "cost_summary", "performance_run", "performance_rows", "unhealthy_rows",
+        "cost_summary", "performance_run", "endpoints",
         F.col("security_alerts.note").alias("security_alerts"),
         F.col("anomalies.note").alias("anomalies"),
     )

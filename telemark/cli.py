@@ -11,7 +11,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from telemark.assistant.inference import Model
-from telemark.jobs import chat, results, runner
+from telemark.jobs import chat, results, runner, tuning
 from telemark.jobs.monitors import MONITORS
 from telemark.operators.dashboard import PAGES, dashboard_view
 from telemark.queries.index import QUERIES
@@ -69,7 +69,19 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Make up the scheduled runs that were missed since a given time."""
     inputs, store = _inputs(spark, args), Store(spark, args.store)
-    _emit(runner.catch_up(inputs, store, args.after, args.as_of, args.monitors), args)
+    _emit(runner.catch_up(inputs, store, args.after, args.as_of, args.monitors, args.model), args)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Store the findings of a monitor's archived replies that aren't stored yet."""
+    _emit(runner.replay(args.name, _inputs(spark, args), Store(spark, args.store)), args)
+
+
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Publish the training data and run a tuner on it, unless that is running or done."""
+    store = Store(spark, args.store)
+    published = tuning.publish_training_data(_inputs(spark, args)["qa_pairs"], store)
+    _emit(tuning.tune_assistant(published, store, args.tuner), args)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -133,10 +145,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("monitor", _monitor, "--store --as-of --model --rows --output", list(MONITORS))
 
-    catch_up = add("catch-up", _catch_up, "--store --as-of --rows --output")
+    catch_up = add("catch-up", _catch_up, "--store --as-of --model --rows --output")
     catch_up.add_argument("--after", type=datetime.fromisoformat, required=True)
     catch_up.add_argument("--monitors", nargs="+", choices=list(MONITORS), default=list(MONITORS))
 
+    add("replay", _replay, "--store --rows --output", list(MONITORS))
+
+    tune = add("tune", _tune, "--store --rows --output")
+    tune.add_argument("--tuner", type=resolve_name, required=True, metavar="MODULE:FUNCTION")
+
     stream = add("stream", _stream, "--data --store --rows --output", list(STREAMS))
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
     stream.add_argument("--files-per-batch", type=int)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.assistant.answers import chat_answers
-from telemark.assistant.context import context_text, question_context, valid_questions
+from telemark.assistant.context import valid_questions, with_system_text
 from telemark.assistant.inference import CHAT_TEMPERATURE, REPLY_COLUMNS, Model, infer_once
 from telemark.jobs.results import CHAT_HISTORY
 from telemark.session import materialize
@@ -58,8 +58,8 @@ def answer_and_log(
     drafts = chat_answers(questions, findings).select("message_id", "answer")
     drafted = materialize(questions.join(drafts, "message_id"))
     if models:
-        system_text = F.concat_ws("\n", context_text(), "answer")
-        briefed = question_context(drafted, findings).withColumn("system_text", system_text)
+        system_text = F.concat_ws("\n", "system_text", "answer")
+        briefed = with_system_text(drafted, findings).withColumn("system_text", system_text)
         exchanges = drafted.join(ask_models(briefed, models, store), "message_id").withColumns(
             {"reply": F.col("raw_response"), "model_name": F.col("model_used")}
         )

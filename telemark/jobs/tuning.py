@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.periods import DAY, from_micros
-from telemark.learning import wording
 from telemark.sources.store import Store, Table
 
 log = getLogger(__name__)
@@ -45,22 +44,14 @@ def publish_training_data(qa_pairs: DataFrame, store: Store) -> DataFrame:
     return published
 
 
-def tune_word_pairs(training_data: DataFrame, store: Store) -> DataFrame:
-    """The built-in `Tuner`: a word-pair model, judged by its perplexity on held-out answers."""
-    counts = wording.word_pair_counts(training_data)
-    table = Table.like("word_pairs", counts)
-    store.replace(table, counts)
-    return wording.perplexities(store.read(table))
-
-
 def tune_assistant(
     training_data: DataFrame,
     store: Store,
-    tuner: Tuner = tune_word_pairs,
+    tuner: Tuner,
     *,
     abandoned_after: timedelta = DAY,
 ) -> DataFrame:
-    """Tune on this data unless that is running or done. Returns the state, and any report.
+    """Run `tuner` on this data unless that is running or done. Returns the state, and any report.
 
     A tuning that failed is started again, as is one that has run for `abandoned_after`.
     """

@@ -35,6 +35,17 @@ def chat_question_context(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def chat_serving_context(spark: SparkSession, location: str) -> DataFrame:
+    """Every endpoint's SLA status and latency in each serving run that a question has seen."""
+    return context.serving_context(*_questions_and_findings(spark, location, "asked_at"))
+
+
+def open_question_answers(spark: SparkSession, location: str) -> DataFrame:
+    """An answer to every question that has no reply yet, such as who is slowest or has alerts."""
+    questions, log = read_sources(spark, location, "chat_questions", "past_findings")
+    return answers.chat_answers(context.valid_questions(questions), log)
+
+
 def chat_answers(spark: SparkSession, location: str) -> DataFrame:
     """An answer to every chat question, from the findings that were current for it."""
     return answers.chat_answers(*_questions_and_findings(spark, location, "asked_at", "message"))
@@ -56,14 +67,6 @@ def training_data_snapshot(
     return tuning.publish_training_data(pairs, store or Store.scratch(spark))
 
 
-def assistant_fine_tune(
-    spark: SparkSession, location: str, store: Store | None = None
-) -> DataFrame:
-    """Tune the built-in language model on the published pairs, unless that is running or done."""
-    store = store or Store.scratch(spark)
-    return tuning.tune_assistant(training_data_snapshot(spark, location, store), store)
-
-
 def _questions_and_findings(
     spark: SparkSession, location: str, *columns: str
 ) -> tuple[DataFrame, DataFrame]:

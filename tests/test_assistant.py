@@ -5,7 +5,7 @@ import json
 import pytest
 
 from telemark.assistant.answers import NO_FINDINGS, chat_answers
-from telemark.assistant.context import question_context
+from telemark.assistant.context import question_context, with_system_text
 from telemark.assistant.inference import Model
 from telemark.functions.periods import DAY, HOUR, MICROSECOND, MINUTE
 from telemark.jobs import chat, publishing, tuning
@@ -131,6 +131,52 @@ def test_answers_quote_what_was_known_about_the_subject(log):
     assert answers[4].answer == NO_FINDINGS
 
 
+def test_answers_follow_the_metric_and_the_intent():
+    serving = [
+        (1, "alpha", "CRITICAL", 700.0, 0.4), (2, "beta", "WARNING", 3200.0, 0.02),
+        (3, "gamma", "HEALTHY", 50.0, 0.01), (4, "delta", "HEALTHY", None, 0.0),
+    ]
+    columns = ("finding_id", "endpoint_name", "sla_status", "avg_latency_ms", "error_rate")
+    costs = [(5, "weekly_summary", "ALL", 90.0), (6, "agent_finding", "beta", 60.0),
+             (7, "agent_finding", "gamma", 30.0)]
+    log = frame("past_findings", [
+        *(finding("performance", **dict(zip(columns, row))) for row in serving),
+        finding("performance", NOW - HOUR, finding_id=20, avg_latency_ms=9000.0),
+        *(finding(
+            "cost", NOW - HOUR, finding_id=n, analysis_type=kind, agent_name=name, total_cost=cost
+        )
+          for n, kind, name, cost in costs),
+        finding("cost", finding_id=21, analysis_type="raw_analysis", agent_name="ALL"),
+        *(finding("quality", finding_id=n, overall_score=n / 10) for n in (8, 9)),
+    ])
+    cited = {
+        "Which endpoint has the highest latency?": [2],
+        "I want the lowest latency, not the highest.": [3],
+        "Which endpoint is the slowest?": [2],
+        "Where do we see the highest error share?": [1],
+        "Who has the best error rate?": [4],
+        "Which agent costs the most?": [6],
+        "What did we spend?": [5],
+        "Who has the worst score?": [8],
+        "List the endpoints that break their SLA.": [1, 2],
+        "How many endpoints are unhealthy?": [1],
+    }
+    answers = chat_answers(messages(*cited), log).sort("message_id").collect()
+    assert [row.finding_ids for row in answers] == list(cited.values())
+    assert "highest mean latency is: beta" in answers[0].answer and "3200 ms" in answers[0].answer
+    assert "beta; $60.00" in answers[5].answer and "$90.00" in answers[6].answer
+    assert "2 endpoint finding(s) that aren't healthy: alpha, beta." in answers[8].answer
+    assert "2 endpoint finding(s) that aren't healthy, led by" in answers[9].answer
+
+
+def test_a_model_is_told_every_endpoints_status(log):
+    (text,) = values(with_system_text(messages("How are things?"), log), "system_text")
+    assert json.loads(text.split("\n")[1])["endpoints"] == [
+        {"endpoint_name": "invoice-bot", "sla_status": "WARNING", "avg_latency_ms": 1500.0},
+        {"endpoint_name": "search", "sla_status": "CRITICAL"},
+    ]
+
+
 def test_new_questions_are_answered_and_logged(log, store):
     echo = Model("echo", lambda system_text, *_: system_text)
     chat.answer_and_log(messages("What is the cost?"), log, store, [echo])
@@ -157,8 +203,8 @@ def test_tuning_is_retried_after_failure_and_skipped_when_running_or_done(spark,
 
     with pytest.raises(InterruptedError):
         tuning.tune_assistant(data, store, fail)
-    report = tuning.tune_assistant(data, store).collect()
-    assert all(row.perplexity_after < row.perplexity_before / 2 for row in report)
+    report = tuning.tune_assistant(data, store, lambda pairs, _: pairs.groupBy().count()).collect()
+    assert [(row.state, row["count"]) for row in report] == [("COMPLETED", data.count())]
     again = tuning.tune_assistant(data.repartition(3), store, fail).collect()
     assert sorted(again) == sorted(report)
 

@@ -12,7 +12,7 @@ from telemark.sources.telemetry import table_path
 from tests.support import arrow_table, assert_same_rows, run_sql
 
 STATEMENTS = plain_sql()
-NEED_ROWS = {"training_data_snapshot", "assistant_fine_tune"}
+NEED_ROWS = {"training_data_snapshot"}
 USE_PYTHON = {"robust_latency_baseline"}
 ALL_PAIRS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_STEPS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
