@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemark.operators import dashboard, executive
+from telemark.operators import dashboard, digest, executive
 from telemark.plans.stacking import stack_labelled
 from telemark.queries import AS_OF
 from telemark.sources.telemetry import Telemetry, read_source, read_sources
@@ -65,6 +65,12 @@ def endpoint_health(spark: SparkSession, location: str, as_of: datetime = AS_OF)
     return dashboard.endpoint_health(*tables, as_of)
 
 
+def last_hour_digest(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The last hour's traffic, token cost, failed logins, statements and new findings."""
+    names = ("requests", "prices", "audit_events", "query_history", "past_findings")
+    return digest.last_hour_digest(*read_sources(spark, location, *names), as_of)
+
+
 def executive_summary(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The week's cost, traffic, availability, quality, alerts and anomalies in one row."""
     tables = read_sources(spark, location, "billing", "requests", "quality_scores", "past_findings")

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from telemark.jobs import serving_metrics
-from telemark.operators import serving, sketches, sla
+from telemark.operators import releases, serving, sketches, sla
 from telemark.queries import AS_OF
 from telemark.sources.store import Store
-from telemark.sources.telemetry import read_source
+from telemark.sources.telemetry import read_source, read_sources
 
 
 def endpoint_metrics(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -69,6 +69,11 @@ def sla_episodes(spark: SparkSession, location: str) -> DataFrame:
     return sla.sla_episodes(read_source(spark, "requests", location))
 
 
+def deployment_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Every release compared with its endpoint's previous one, and whether to roll it back."""
+    return releases.deployment_impact(*read_sources(spark, location, "deployments", "requests"))
+
+
 def approx_latency_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimated latency percentiles per endpoint and day, per endpoint, and in all."""
     return sketches.approx_latency_percentiles(read_source(spark, "requests", location))
