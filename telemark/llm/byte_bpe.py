@@ -138,7 +138,9 @@ class _Vocabulary(Memo):
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
         ranks = {token: rank for rank, token in by_rank.items()}
         # This pattern matches a whole pre-token, so the library only merges bytes by rank.
-        merger = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        merger = tiktoken.Encoding(
+            "ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
+        )
         self._merge = merger.encode_ordinary
 
     def __missing__(self, pre_token: str) -> bytes:

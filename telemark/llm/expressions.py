@@ -30,7 +30,8 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
             return F.concat(chunks, F.array(F.slice(scanned, 2, _SCAN_CHUNK)))
 
         firsts = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(_SCAN_CHUNK))
-        chunks = F.aggregate(firsts, F.array(F.array(F.lit(0))).cast("array<array<int>>"), add_chunk)
+        origin = F.array(F.array(F.lit(0))).cast("array<array<int>>")
+        chunks = F.aggregate(firsts, origin, add_chunk)
         return F.slice(F.flatten(chunks), 2, F.size(known))
 
     return bind(values, scan)

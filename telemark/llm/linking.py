@@ -48,7 +48,7 @@ class Similarity:
     """About how much text one task verifies at a time. It doesn't affect the result."""
 
     def banding(self) -> tuple[int, int]:
-        """The bands and the rows per band that reach the recall with the fewest chance collisions."""
+        """The bands and rows per band that reach the recall with the fewest chance collisions."""
         for rows in range(self.max_hashes, 0, -1):
             for bands in range(1, self.max_hashes // rows + 1):
                 if 1 - (1 - self.threshold**rows) ** bands >= self.recall:
@@ -100,10 +100,10 @@ def similar_components(
         later = _verified(_open_visits(split, linked, members, similarity), candidates, similarity)
         linked = _components(later.union(linked))
 
-    followed = salted_lookup(copies, linked.withColumnRenamed("node", "original"), "original", "node")
-    return followed.select("node", F.coalesce("component", "original")).union(linked).distinct().toDF(
-        "node", "component"
-    )
+    originals = linked.withColumnRenamed("node", "original")
+    followed = salted_lookup(copies, originals, "original", spread_by="node")
+    component = F.coalesce("component", "original").alias("component")
+    return followed.select("node", component).union(linked).distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:

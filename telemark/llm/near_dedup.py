@@ -75,6 +75,7 @@ def super_min_hash(sets: list[np.ndarray], size: int) -> np.ndarray:
         else:
             # Large sets are finished by now, so only the small ones need room for shuffles.
             columns = np.arange(len(going))
-            shuffles = np.arange(size, dtype=np.min_scalar_type(size))[:, None].repeat(len(going), 1)
+            in_order = np.arange(size, dtype=np.min_scalar_type(size))
+            shuffles = in_order[:, None].repeat(len(going), axis=1)
         shuffles[picks, columns] = shuffles[rank][columns]
     return signatures

@@ -8,7 +8,7 @@ sequences follow each. A piece finds its place from its rank among the pieces of
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import comb
 from operator import attrgetter
 
@@ -100,7 +100,7 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
             lengths = host.lengths + Counter({length: uses})
             insort(patterns, Pattern(lengths, repeats, host.free - uses * length), key=by_room)
             if repeats < host.repeats:
-                insort(patterns, Pattern(host.lengths, host.repeats - repeats, host.free), key=by_room)
+                insort(patterns, replace(host, repeats=host.repeats - repeats), key=by_room)
     return [pattern for pattern in patterns if pattern.lengths]
 
 
@@ -144,7 +144,8 @@ class _Stock:
             yield ()
             return
         firsts = np.arange(-(-total // size), min(total, most) + 1)
-        for first in firsts[(self._ways[1, firsts] > 0) & (self._ways[size - 1, total - firsts] > 0)]:
+        can_start = (self._ways[1, firsts] > 0) & (self._ways[size - 1, total - firsts] > 0)
+        for first in firsts[can_start]:
             for rest in self._sums(total - first, size - 1, first):
                 yield int(first), *rest
 
@@ -153,8 +154,8 @@ class _Stock:
         before, width = self._ways.copy(), self._ways.shape[1]
         for size in (1, 2, 3):
             for uses in range(1, min(size, (width - 1) // length) + 1):
-                shift = uses * length
-                self._ways[size, shift:] += comb(size, uses) * sign**uses * before[size - uses, :-shift]
+                shift, factor = uses * length, comb(size, uses) * sign**uses
+                self._ways[size, shift:] += factor * before[size - uses, :-shift]
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
@@ -178,6 +179,6 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     shards = rows.groupBy("length", "shard").count().select(
         "length", "shard", (shards_so_far - F.col("count")).alias("before")
     )
-    place = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece"))
-    joined = rows.join(shards, ["length", "shard"])
-    return joined.select("length", "row", (F.col("before") + place - 1).alias("rank"))
+    in_shard = Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece")
+    rank = F.col("before") + F.row_number().over(in_shard) - 1
+    return rows.join(shards, ["length", "shard"]).select("length", "row", rank.alias("rank"))

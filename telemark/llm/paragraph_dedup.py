@@ -96,7 +96,9 @@ def pasted_passages(corpus: DataFrame, passages: Passages) -> DataFrame:
 
 def _after_the_first(passages: DataFrame, key: str) -> DataFrame:
     first = F.min("doc_id").alias("kept_in")
-    shared = with_group_values(settle(passages), key, first, spread_by="doc_id", having="group_size > 1")
+    shared = with_group_values(
+        settle(passages), key, first, spread_by="doc_id", having="group_size > 1"
+    )
     later = shared.where(F.col("doc_id") > F.col("kept_in"))
     return settle(later.select("doc_id", "start", "end", "kept_in"))
 
@@ -104,7 +106,8 @@ def _after_the_first(passages: DataFrame, key: str) -> DataFrame:
 def _sketch_paragraphs(batch: pa.RecordBatch, passages: Passages) -> Columns:
     words = Words.of(pc.ascii_lower(batch["text"]))
     data, _ = laid_out(batch["text"])
-    lines = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
+    line_starts = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
+    lines = np.union1d(words.bounds, line_starts)
     sizes = np.diff(lines)
     is_long = sizes >= passages.min_words
     hashes, bounds = shingles(

@@ -143,7 +143,8 @@ def _vectors(values: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.nd
     hashes = np.concatenate([single, hash_pairs(single[:-1], single[1:])[inside]])
     rows = np.concatenate([rows, rows[1:][inside]])
     bias, row_starts = 2**bits, np.arange(len(values) + 1) << (bits + 1)
-    cells = np.concatenate([row_starts[rows] + (hashes >> (64 - bits)).view(np.int64), row_starts[:-1] + bias])
+    hashed = (hashes >> (64 - bits)).view(np.int64)
+    cells = np.concatenate([row_starts[rows] + hashed, row_starts[:-1] + bias])
     cells.sort()
     runs = run_bounds(cells)
     cells = cells[runs[:-1]]

@@ -60,7 +60,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     ranks = vocabulary_file(BYTE_RANKS)
     encoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks)
     return byte_bpe.decode(encoded, ranks).select(

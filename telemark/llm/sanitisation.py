@@ -47,7 +47,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     found = F.filter(F.array(mentions(F.col("text"))), lambda spans: F.size(spans) > 0)
     exposed = settle(corpus.select("doc_id", "text", F.explode(found).alias("mentions")))
     meetings = _meetings(exposed, policy)
-    risky = _disclosures(corpus, meetings, policy).where(F.col("disclosure") >= policy.max_disclosure)
+    disclosures = _disclosures(corpus, meetings, policy)
+    risky = disclosures.where(F.col("disclosure") >= policy.max_disclosure)
     revealing = join_groups(meetings, risky, ["entity", "term"], spread_by="doc_id")
     per_document = revealing.groupBy("doc_id").agg(F.collect_set("term").alias("revealing"))
     marked = exposed.join(per_document, "doc_id", "left").select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemark.session import materialize
+from telemark.session import materialize, setting
 
 SALTS = 1024
 
@@ -17,14 +17,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         # A plan reads the setting when it is made, hence the fresh projection.
         return materialize(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ class Block:
         for anchors in _in_parts(crowded, _SUFFIXES_PER_SORT // (self.shape.reach + 1)):
             near, far = self._near[anchors], self._far[anchors]
             bounds = np.concatenate([[0], np.cumsum(far - near + 1)])
-            places = (self._places[anchors] - far - bounds[:-1])[owners(bounds)] + np.arange(bounds[-1])
+            shifts = self._places[anchors] - far - bounds[:-1]
+            places = np.arange(bounds[-1]) + shifts[owners(bounds)]
             no_offset = np.zeros_like(places)
             yield self._sorted(places, no_offset, no_offset, self.shape.width, ranges)
 
@@ -105,7 +106,8 @@ class Block:
             is_inside = chosen[runs[:-1]] >= 0
             first, last = runs[:-1][is_inside], runs[1:][is_inside] - 1
             places = chosen[first]
-            yield np.stack([origin + places, places - last, places - first, hashes[places].view(np.int64)])
+            seeds = hashes[places].view(np.int64)
+            yield np.stack([origin + places, places - last, places - first, seeds])
 
     def _sorted(
         self, places: np.ndarray, near: np.ndarray, far: np.ndarray, routed_by: int, ranges: int
@@ -113,14 +115,13 @@ class Block:
         width, reach = self.shape.width, self.shape.reach
         around = sliding_window_view(np.pad(self.data, (reach, width)), reach + width)[places]
         # Bytes outside an anchor's windows are blanked, so that they tell no entries apart.
-        offsets = np.arange(-reach, width)
-        is_used = (offsets >= -np.arange(reach + 1)[:, None], offsets < width - np.arange(reach + 1)[:, None])
-        around *= is_used[0][far] & is_used[1][near]
+        columns, offsets = np.arange(-reach, width), np.arange(reach + 1)[:, None]
+        around *= (columns >= -offsets)[far] & (columns < width - offsets)[near]
         weights = mix(np.arange(1, routed_by + 1, dtype=np.uint64))
-        entries = np.empty(
-            len(places), [("range", ">u4"), ("suffix", "u1", (width,)), ("context", self.shape.context)]
-        )
-        entries["range"] = mix(np.einsum("ij,j", around[:, reach : reach + routed_by], weights)) % ranges
+        routes = mix(np.einsum("ij,j", around[:, reach : reach + routed_by], weights))
+        layout = [("range", ">u4"), ("suffix", "u1", (width,)), ("context", self.shape.context)]
+        entries = np.empty(len(places), layout)
+        entries["range"] = routes % ranges
         entries["suffix"] = around[:, reach:]
         context = entries["context"]
         context["before"], context["near"], context["far"] = around[:, :reach], near, far

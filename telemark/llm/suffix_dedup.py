@@ -12,7 +12,7 @@ Hashes only rule out and route. Every removal rests on a comparison of bytes.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,7 +27,7 @@ from telemark.llm.batches import arrow_schema, cut_up, laid_out, run_bounds
 from telemark.llm.corpus import texts
 from telemark.llm.removal import REMOVAL_COLUMNS, remove_marked
 from telemark.llm.sliding import slide
-from telemark.llm.suffix_blocks import CROWDED, SHARED, UNIQUE, Block, Shape
+from telemark.llm.suffix_blocks import CROWDED, SHARED, UNIQUE, Block, Shape, SortedSuffixes
 from telemark.llm.suffix_runs import front_code, merge_runs, read_run
 
 _SEEDS = "block long, range long, hashes binary, counts binary"
@@ -115,7 +115,7 @@ class _Steps:
         block = Block(documents, self.shape)
         compress = zstandard.ZstdCompressor(level=1).compress
         runs = []
-        for part, found in enumerate(block.sorted_suffixes(self._states(block, replies), self.ranges)):
+        for part, found in self._parts(block, replies):
             bounds = run_bounds(found.entries["range"])
             shared, tails = front_code(found.entries["suffix"], bounds[:-1])
             tail_bounds = np.concatenate([[0], np.cumsum(self.shape.width - shared)])
@@ -151,14 +151,16 @@ class _Steps:
         block = Block(documents, self.shape)
         width = self.shape.width
         starts_repeat = np.zeros(width - 1 + len(block.data), bool)
-        for part, found in enumerate(block.sorted_suffixes(self._states(block, replies), self.ranges)):
+        for part, found in self._parts(block, replies):
             repeated = _reply(replies, part).view("<u4")[found.entry_numbers]
             repeated[found.documents > found.first_documents[found.entry_numbers]] = 2**32 - 1
-            near, far = (found.entries["context"][end][found.entry_numbers] for end in ("near", "far"))
+            context = found.entries["context"]
+            near, far = context["near"][found.entry_numbers], context["far"][found.entry_numbers]
             for offset in range(self.shape.reach + 1):
                 goes = (near <= offset) & (offset <= far) & (repeated >> offset & 1 == 1)
                 starts_repeat[width - 1 + found.places[goes] - offset] = True
-        columns = remove_marked(block.data, block.bounds, slide(starts_repeat, width, np.logical_or))
+        is_covered = slide(starts_repeat, width, np.logical_or)
+        columns = remove_marked(block.data, block.bounds, is_covered)
         return pa.table({"doc_id": block.ids, **columns}, self.result_schema)
 
     def _repeated_windows(self, records: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -182,9 +184,9 @@ class _Steps:
             repeated[rows[documents[rows] > first[windows]]] |= 1 << offset
         return repeated
 
-    def _states(self, block: Block, replies: pa.Table) -> np.ndarray:
+    def _parts(self, block: Block, replies: pa.Table) -> Iterator[tuple[int, SortedSuffixes]]:
         _, numbers = np.unique(block.seed_keys(self.ranges), return_inverse=True)
-        return _reply(replies, _SEED_PART)[numbers]
+        return enumerate(block.sorted_suffixes(_reply(replies, _SEED_PART)[numbers], self.ranges))
 
     def _replies(self, asked: pa.Table, part: pa.Array, reply: pa.Array) -> pa.Table:
         columns = {"block": asked["block"], "part": part, "range": asked["range"], "reply": reply}

@@ -103,8 +103,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 * 2**2
         rows, held = [], 0
         with BufferedReader(store.open_input_file(place), BATCH_BYTES) as file:
             for record in records_in_range(file, path, length, start, start + split_bytes):
-                head, body = record.http_parts()
-                rows.append(dict(zip(schema.names, (path, record.offset, record.fields, head, body))))
+                row = (path, record.offset, record.fields, *record.http_parts())
+                rows.append(dict(zip(schema.names, row)))
                 held += record.size
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -132,10 +132,11 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
     size = F.when(is_response, F.length("payload")).otherwise(fields["payload-length"].cast("long"))
     stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    digest = F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest)
     return records.select(
         page_id("warc-record-id").alias("page_id"),
         size.alias("payload_bytes"),
-        F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
+        digest.alias("payload_digest"),
         fields["warc-type"].alias("record_type"),
         page_id("warc-refers-to").alias("refers_to"),
         fields["warc-target-uri"].alias("url"),

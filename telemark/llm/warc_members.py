@@ -35,10 +35,12 @@ class Record:
         return head.decode("latin-1"), body
 
 
-def records_in_range(file: BinaryIO, name: str, size: int, start: int, end: int) -> Iterator[Record]:
+def records_in_range(
+    file: BinaryIO, name: str, size: int, start: int, end: int
+) -> Iterator[Record]:
     """The records that start from `start` up to `end`, however far beyond they reach."""
     end = min(end, size)
-    proven = (place for place in _magics(file, start, end) if _break_after(file, place, size) is None)
+    proven = (at for at in _magics(file, start, end) if _break_after(file, at, size) is None)
     offset = next(proven, None) if start else 0
     if offset is None:
         return

@@ -15,7 +15,8 @@ from telemark.llm.sliding import Combine, hash_pairs, slide
 def byte_classes(*apart: str) -> bytes:
     """A class for each byte: 0 for ASCII white space, one for each of `apart`, one for the rest."""
     classes = {ord(sign): number for number, signs in enumerate(apart, 2) for sign in signs}
-    return bytes(0 if chr(byte) in string.whitespace else classes.get(byte, 1) for byte in range(256))
+    classes |= dict.fromkeys(string.whitespace.encode(), 0)
+    return bytes(classes.get(byte, 1) for byte in range(256))
 
 
 _WHITE_SPACE_ONLY = byte_classes()
