@@ -20,7 +20,8 @@ from telemark.session import materialize_as_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a model of the folder's labelled documents accepts; without labels, keep all."""
-    model = quality.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = quality.train(examples, labels)
     if not model.examples:
         return one_row_per_id(docs)
     return without(docs, model.score(docs).where(F.col("predicted") == 0))
