@@ -24,6 +24,8 @@ from telemark.session import on_all_cores
 
 # Runs of digits and of punctuation are words of their own, and case is kept: junk shows in them.
 _WORD_CLASSES = byte_classes(string.digits, string.punctuation)
+# The bias, and one feature for each octave that a number of words can lie in.
+_UNHASHED_FEATURES = 1 + 32
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,8 @@ class Training:
     examples_per_learner: int = 4_000
     epochs: int = 4
     feature_bits: int = 18
-    alpha: float = 1.0
-    beta: float = 0.1
+    alpha: float = 4.0
+    beta: float = 1.0
     """A feature's learning rate is alpha / (beta + the root of its summed squared gradients)."""
     l1: float = 0.01
     l2: float = 0.01
@@ -49,7 +51,7 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One weight per hashed feature and then the bias, fitted on so many `examples`."""
+    """One weight per feature, fitted on so many `examples`."""
 
     weights: np.ndarray
     feature_bits: int
@@ -58,7 +60,7 @@ class QualityModel:
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Each document's `score` from 0 to 1, and `predicted`: 1 from `threshold` up, else 0.
 
-        Only the text is read, and nothing is shuffled. An empty text scores by the bias alone.
+        Only the text is read, and nothing is shuffled. All texts without words score alike.
         Odd rows are treated as `telemark.llm` describes.
         """
 
@@ -85,7 +87,7 @@ def train(
     known = marks.join(corpus, "doc_id", "left_semi")
     sample = settle(known.orderBy(lot, "doc_id").limit(training.max_examples))
     count = sample.count()
-    state = np.zeros((2, 2**training.feature_bits + 1))
+    state = np.zeros((2, 2**training.feature_bits + _UNHASHED_FEATURES))
     if count:
         learners = math.ceil(count / training.examples_per_learner)
         shards = corpus.join(F.broadcast(sample), "doc_id").repartitionById(
@@ -135,22 +137,27 @@ def _vectors(values: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.nd
     """The texts as sparse rows: features, their values, and the bounds of each row.
 
     A feature is a hashed word or word pair, and its value the root of its share in the text, so
-    a row has unit length however long the text. The last feature of each row is the bias.
+    these have unit length however long the text. Pairs that repeat one word all hash alike, since
+    the repetition says more than the word. Each row ends with the bias and with the octave of its
+    length.
     """
     words = Words.of(values, _WORD_CLASSES)
-    single, rows = words.hashes(), owners(words.bounds)
+    single, rows, lengths = words.hashes(), owners(words.bounds), np.diff(words.bounds)
+    pairs = hash_pairs(single[:-1], single[1:]) * (single[:-1] != single[1:])
     inside = rows[:-1] == rows[1:]
-    hashes = np.concatenate([single, hash_pairs(single[:-1], single[1:])[inside]])
-    rows = np.concatenate([rows, rows[1:][inside]])
-    bias, row_starts = 2**bits, np.arange(len(values) + 1) << (bits + 1)
-    hashed = (hashes >> (64 - bits)).view(np.int64)
-    cells = np.concatenate([row_starts[rows] + hashed, row_starts[:-1] + bias])
+    hashed = (np.concatenate([single, pairs[inside]]) >> (64 - bits)).view(np.int64)
+    bias, row_starts = 2**bits, np.arange(len(values) + 1) << 32
+    cells = np.concatenate([
+        row_starts[np.concatenate([rows, rows[1:][inside]])] + hashed,
+        row_starts[:-1] + bias,
+        row_starts[:-1] + bias + 1 + np.frexp(lengths)[1],
+    ])
     cells.sort()
     runs = run_bounds(cells)
     cells = cells[runs[:-1]]
-    features = cells & (2 * bias - 1)
-    totals = np.maximum(2 * np.diff(words.bounds) - 1, 1)[cells >> (bits + 1)]
-    shares = np.where(features == bias, 1.0, np.diff(runs) / totals)
+    features = cells & (2**32 - 1)
+    totals = np.maximum(2 * lengths - 1, 1)[cells >> 32]
+    shares = np.where(features < bias, np.diff(runs) / totals, 1.0)
     return features, np.sqrt(shares), np.searchsorted(cells, row_starts)
 
 
