@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from telemark.llm.batches import laid_out, small_batches
 from telemark.llm.corpus import texts
+from telemark.plans.salting import salted_lookup
 
 # The largest prime below 2 ** 32, and four arbitrary bases above the largest code point.
 PRIME = 4_294_967_291
@@ -39,6 +40,18 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return texts(docs).select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
 
 
+def compare_documents(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`compare` for each distinct `doc_id` and `other_id` in `pairs` that name two documents."""
+    corpus, asked = texts(docs), pairs.select("doc_id", "other_id").distinct()
+    sides = (
+        salted_lookup(asked, corpus, "doc_id", spread_by="other_id"),
+        salted_lookup(asked, corpus.toDF("other_id", "other"), "other_id", spread_by="doc_id"),
+    )
+    both = sides[0].join(sides[1], asked.columns).dropna()
+    compared = both.withColumn("result", compare(F.col("text"), F.col("other")))
+    return compared.select(*asked.columns, "result.*")
+
+
 def fingerprint(text: Column) -> Column:
     """Forty hexadecimal digits: the length and the hash of the whole text."""
     return _in_batches(lambda values: PrefixHashes(values).fingerprints(), "string", text)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemark.llm import fingerprints
-from tests.llm.support import by_id, prose, with_odd_rows
+from tests.llm.support import by_id, documents, prose, with_odd_rows
 
 
 def _polynomial(text: str) -> str:
@@ -62,3 +62,12 @@ def test_likeness_is_the_share_in_the_common_prefix_and_suffix(spark):
     rows = spark.createDataFrame([case[:2] for case in cases], "a string, b string")
     found = rows.select(fingerprints.compare(F.col("a"), F.col("b"))).collect()
     assert [row[0][2:] for row in found] == [pytest.approx(case[2:], rel=1e-12) for case in cases]
+
+
+def test_documents_are_compared_by_id(spark):
+    docs, _ = with_odd_rows(["twice the size"])
+    asked = [(0, -4), (0, -4), (-7, -6), (0, 99), (None, 0)]
+    pairs = spark.createDataFrame(asked, "doc_id long, other_id long")
+    found = fingerprints.compare_documents(docs, pairs).select("doc_id", "other_id", "likeness")
+    assert sorted(found.collect()) == [(-7, -6, 1.0), (0, -4, 12 / 14)]
+    assert fingerprints.compare_documents(documents([]), pairs).collect() == []
