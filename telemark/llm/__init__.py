@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, masking and packing.
 
-Operators read the columns `doc_id` and `text`, and all treat odd rows alike:
+Operators read an integer `doc_id` and a `text`, and all treat odd rows alike:
 
 - Other columns are ignored, whatever their names or values.
 - A null text is an empty text. Texts are always processed whole.

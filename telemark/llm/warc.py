@@ -28,6 +28,9 @@ _SUFFIX = ".warc.gz"
 _LINE_END = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_SPLITS_PER_CORE = 8
+_LEAST_SPLIT, _LARGEST_SPLIT = 2**18, 2**26
+
 _RECORDS = "path string, offset long, fields map<string, string>, http_head string, payload binary"
 
 
@@ -83,9 +86,10 @@ def write_archives(
     return settle(records.mapInArrow(write, "path string, records long"))
 
 
-def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 * 2**20) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
     """All records of the `.warc.gz` files in `folder`, read in ranges of `split_bytes`.
 
+    By default the ranges are sized to give every core a few, within fixed limits.
     A row has the file's `path`, the member's `offset`, the header `fields` by lower-case name, and
     the block as `http_head` (null unless it is an HTTP message) and `payload`. A folder without
     archives gives no rows. A damaged archive is an error that names the file and the place.
@@ -93,8 +97,11 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 * 2**2
     listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
     files = listing.select("path", "length").where(F.col("length") > 0)
     total = files.agg(F.sum("length")).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    if split_bytes is None:
+        split_bytes = min(max(total // (cores * _SPLITS_PER_CORE), _LEAST_SPLIT), _LARGEST_SPLIT)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    tasks = max(math.ceil(total / split_bytes), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(total / split_bytes), cores)
     splits = files.withColumn("start", F.explode(starts)).repartition(tasks)
     schema = arrow_schema(_RECORDS)
 
