@@ -105,21 +105,24 @@ REPLY_SHAPES = {
 }
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, *columns: Column | str) -> DataFrame:
     """Add what is in each `raw_response`: `fence`, `payload`, `document`, `parse_ok`, `summary`.
 
     The payload follows the first JSON fence, else the first bare fence, and ends at the next
     fence; without a fence it is the whole reply. It parses if it is exactly one JSON object.
-    Of a key that a model repeats, the last value counts. The result is stored.
+    Of a key that a model repeats, the last value counts. The result is stored, so name the
+    `columns` that are needed, unless all are.
     """
-    return _parsed(replies, "*")
+    # Spark accepts repeated keys only by a setting, so the parsing is done while that holds.
+    with setting(replies.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(_with_documents(replies).select(*columns or ["*"]))
 
 
 def read_replies(replies: DataFrame, monitor: str) -> DataFrame:
     """Add `reply`, a struct of the monitor's shape that one bad value makes null. It is stored."""
     shape = REPLY_SHAPES[monitor]
     reply = F.when(shape.fits(F.col("document")), F.from_json("payload", shape.sql_type))
-    return _parsed(replies, *replies.columns, reply.alias("reply"))
+    return parse_replies(replies, *replies.columns, reply.alias("reply"))
 
 
 def json_number(value: Column) -> Column:
@@ -128,12 +131,6 @@ def json_number(value: Column) -> Column:
     return F.when(is_number, value.try_cast("double"))
 
 
-def _parsed(replies: DataFrame, *columns: Column | str) -> DataFrame:
-    """Spark accepts repeated keys only by a setting, so the parsing is done while that holds."""
-    with setting(replies.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return materialize(_with_documents(replies).select(*columns))
-
-
 def _with_documents(replies: DataFrame) -> DataFrame:
     text = F.col("raw_response")
 

@@ -40,8 +40,8 @@ def run_monitor(
     """Run one of the `MONITORS` for the instant `as_of`, and store its prompt and findings.
 
     Without `models` the rules' findings are stored. With them, the first answer is, or the
-    monitor's fallback where that answer is unusable. The rules are applied only once per instant:
-    a retry works with the same findings, and a finished run reads no telemetry.
+    monitor's fallback where that answer is unusable. The rules' findings are kept in full detail,
+    so calling this again for the same instant works with the same findings and doesn't rescan.
     """
     monitor, as_of = MONITORS[name], utc(as_of)
     tables = checked(inputs, monitor.reads)

@@ -14,8 +14,8 @@ from telemark.sources.telemetry import read_source, read_sources
 
 def parse_model_replies(spark: SparkSession, location: str) -> DataFrame:
     """The JSON payload of every archived reply, and whether it parses."""
-    parsed = replies.parse_replies(read_source(spark, "model_replies", location))
-    return parsed.select("run_id", "monitor", "fence", "payload", "parse_ok", "summary")
+    columns = ("run_id", "monitor", "fence", "payload", "parse_ok", "summary")
+    return replies.parse_replies(read_source(spark, "model_replies", location), *columns)
 
 
 def cost_evidence_prompts(
