@@ -37,6 +37,20 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
     return bind(values, scan)
 
 
+def sorted_contains(values: Column, wanted: Column) -> Column:
+    """Whether a sorted array that isn't empty holds `wanted`, by binary search."""
+
+    def search(value: Column) -> Column:
+        def step(low: Column, bit: Column) -> Column:
+            probe = low + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(values, probe) <= value, probe).otherwise(low)
+
+        bits = F.sequence(F.ceil(F.log2(F.size(values))).cast("int"), F.lit(0), F.lit(-1))
+        return F.get(values, F.aggregate(bits, F.lit(0), step)) == value
+
+    return bind(wanted, search)
+
+
 def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches, as `start`, `end` (in code points) and `value`."""
 

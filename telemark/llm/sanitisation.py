@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.llm.corpus import texts
-from telemark.llm.expressions import bind, code_points, excerpt, located_matches, running
+from telemark.llm.expressions import (
+    bind,
+    code_points,
+    excerpt,
+    located_matches,
+    running,
+    sorted_contains,
+)
 from telemark.llm.personal_data import mentions
 from telemark.llm.scaling import join_groups, settle, with_group_values
 from telemark.plans.salting import salted_lookup
@@ -50,9 +57,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     disclosures = _disclosures(corpus, meetings, policy)
     risky = disclosures.where(F.col("disclosure") >= policy.max_disclosure)
     revealing = join_groups(meetings, risky, ["entity", "term"], spread_by="doc_id")
-    per_document = revealing.groupBy("doc_id").agg(F.collect_set("term").alias("revealing"))
+    per_document = revealing.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("term")).alias("revealing")
+    )
+    spans = bind(_in_order(F.concat(_entity_spans(), _term_spans())), _without_inner_terms)
     marked = exposed.join(per_document, "doc_id", "left").select(
-        "doc_id", "text", _in_order(F.concat(_entity_spans(), _term_spans())).alias("spans")
+        "doc_id", "text", spans.alias("spans")
     )
     return marked.withColumn("text", _masked(F.col("text"), F.col("spans")))
 
@@ -127,22 +137,14 @@ def _entity_spans() -> Column:
 
 def _term_spans() -> Column:
     def reveals(term: Column) -> Column:
-        return F.array_contains("revealing", term)
-
-    def is_masked_already(word: Column) -> Column:
-        return F.exists("mentions", lambda mention: (
-            (mention["start"] <= word["start"]) & (word["end"] <= mention["end"])
-        ))
+        return sorted_contains(F.col("revealing"), term)
 
     def span(word: Column) -> Column:
         general = _generalised(F.lower(word["value"]))
         return _span(F.lit(TERM_KIND), word, F.when(reveals(general), "").otherwise(general))
 
     words = F.when(F.col("revealing").isNotNull(), located_matches(F.col("text"), _TERM))
-    chosen = F.filter(
-        F.coalesce(words, F.array()),
-        lambda word: reveals(F.lower(word["value"])) & ~is_masked_already(word),
-    )
+    chosen = F.filter(F.coalesce(words, F.array()), lambda word: reveals(F.lower(word["value"])))
     return F.transform(chosen, span)
 
 
@@ -154,6 +156,18 @@ def _in_order(spans: Column) -> Column:
     return F.sort_array(keyed)["span"]
 
 
+def _covered_before(spans: Column) -> Column:
+    """How far the ordered spans before each one reach, and last how far they all do."""
+    return F.array_prepend(running(spans["end"], lambda far, end: F.greatest(far, end)), 0)
+
+
+def _without_inner_terms(spans: Column) -> Column:
+    """Ordered spans, less the terms that are part of a mention."""
+    return F.array_compact(F.zip_with(spans, _covered_before(spans), lambda span, done: F.when(
+        (span["kind"] != TERM_KIND) | (span["end"] > done), span
+    )))
+
+
 def _masked(text: Column, spans: Column) -> Column:
     """`text` with ordered spans replaced; a span inside earlier ones adds nothing."""
 
@@ -164,7 +178,6 @@ def _masked(text: Column, spans: Column) -> Column:
                 F.concat(excerpt(points, done, span["start"]), span["replacement"]),
             )
 
-        reached = running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
-        return F.concat_ws("", F.zip_with(spans, F.array_prepend(reached, 0), part))
+        return F.concat_ws("", F.zip_with(spans, _covered_before(spans), part))
 
     return bind(code_points(text), rebuild)

@@ -93,3 +93,9 @@ def test_an_entity_in_a_third_of_the_corpus_is_handled_whole():
     docs = documents(enumerate(exposed + ["the zoo desk, in any case"] * 600))
     found = {doc_id: row.text for doc_id, row in by_id(sanitise(docs)).items()}
     assert found == {number: f"the z* desk: [IP] case{number}" for number in range(300)}
+
+
+def test_a_long_directory_and_its_copy_are_masked_throughout():
+    directory = " ".join(f"name{number} u{number}@mail.example" for number in range(3000))
+    found = by_id(sanitise(documents(enumerate([directory, directory, *["n u m e"] * 20]))))
+    assert {row.text for row in found.values()} == {" ".join(["n* [EMAIL]"] * 3000)}
