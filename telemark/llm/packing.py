@@ -13,12 +13,13 @@ from math import comb
 from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.llm.scaling import SALTS, settle
 
-_SLOTS = "length long, first_rank long, end_rank long, uses long, first_sequence long, base long"
+_SLOTS = ["length", "first_rank", "end_rank", "uses", "first_sequence", "base"]
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,10 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     counts = dict(pieces.groupBy(known).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    slots = pieces.sparkSession.createDataFrame(list(_slots(plan(counts, capacity))), _SLOTS)
+    table = np.array(list(_slots(plan(counts, capacity))), np.int64).reshape(-1, len(_SLOTS))
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(table.T), names=_SLOTS))
     # The plan grows with the number of distinct lengths, and not with the number of pieces.
-    placed = _ranked(pieces).join(F.broadcast(slots.coalesce(1)), "length").where(
+    placed = _ranked(pieces).join(F.broadcast(slots), "length").where(
         (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
     )
     return placed.selectExpr(
