@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemark.functions.grades import lookup
 from telemark.functions.measures import as_column, or_zero
 from telemark.plans.stacking import fan_out, stack
 from telemark.session import materialize
 
 TOTALS_TITLE = "Entries in all, of subjects that continue on other pages"
 
+_MOST_BROADCAST_LOTS = 50_000
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
 
@@ -119,21 +119,22 @@ def _lots(
     entries: DataFrame, sections: Sequence[Section], keys: Sequence[str], size: int
 ) -> DataFrame:
     """The `pages` and `totals` of each divided `subject`, and as null the pages of all others."""
-    name = F.col("entry.names")[0]["name"].alias("name")
-    title = lookup("section", {section.name: section.title for section in sections})
-    total = F.to_json(F.struct("name", title.alias("section"), "count"), _JSON_OPTIONS)
-    counts = entries.groupBy(*keys, "subject", "section", name).count()
-    subjects = counts.groupBy(*keys, "subject").agg(
-        F.sum("count").alias("count"),
-        _json_array(F.sort_array(F.collect_list(total))).alias("totals"),
-    )
+
+    def total(section: Section) -> Column:
+        count = F.count_if(F.col("section") == section.name)
+        name, title = F.max(F.col("entry.names")[0]["name"]), F.lit(section.title)
+        stated = F.struct(name.alias("name"), title.alias("section"), count.alias("count"))
+        return F.when(count > 0, F.to_json(stated, _JSON_OPTIONS))
+
+    totals = _json_array(F.array(*map(total, sections))).alias("totals")
+    subjects = entries.groupBy(*keys, "subject").agg(F.count("*").alias("count"), totals)
     is_divided = F.col("count") > size
     lots = subjects.groupBy(*keys, F.when(is_divided, F.col("subject")).alias("subject")).agg(
         F.ceil(F.sum("count") / size).alias("pages"),
         F.max(F.when(is_divided, F.col("totals"))).alias("totals"),
     )
-    # There is at most one lot per page. Once stored, their joins can be broadcast or split.
-    return materialize(lots)
+    lots = materialize(lots)
+    return F.broadcast(lots) if lots.count() <= _MOST_BROADCAST_LOTS else lots
 
 
 def _paged(entries: DataFrame, lots: DataFrame, keys: list[str]) -> DataFrame:
