@@ -1,5 +1,7 @@
 """The session, an empty store, and a deliberately dirty copy of the shared tables."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -23,6 +25,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*, 2]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
