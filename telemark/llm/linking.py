@@ -27,7 +27,8 @@ from telemark.llm.words import Words, exact_shingle_sets
 from telemark.plans.components import connected_components
 from telemark.plans.salting import salted_lookup
 
-_ROW_BYTES = 512
+# What a text weighs beside its bytes. The work in a tile can grow with the square of its rows.
+_ROW_BYTES = 4096
 _LINKS_PER_TASK = 200_000
 
 

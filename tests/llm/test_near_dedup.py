@@ -40,7 +40,7 @@ def test_families_larger_than_a_tile_lose_no_link():
         chain.append(edited(chain[-1], 3, step))
     crowd = [edited(original, 1 + seed % 6, seed) for seed in range(300)]
     plain = [*crowd, *chain[::2], *chain[1::2], *[crowd[5]] * 300, "too short", "Too short"]
-    _assert_brute_force(plain, Similarity(tile_bytes=20_000))
+    _assert_brute_force(plain, Similarity(tile_bytes=60_000))
 
 
 @pytest.mark.parametrize("union", [10, 100])
