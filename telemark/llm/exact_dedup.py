@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.llm.corpus import texts
-from telemark.llm.scaling import hottest, salt, with_group_values
+from telemark.llm.scaling import hottest, salt, settle, with_group_values
 from telemark.session import materialize_as_table
 
 # An identity is the level, the sort bucket and the rank in that bucket, from high bits to low.
@@ -88,10 +88,10 @@ def _named(values: DataFrame) -> DataFrame:
     ))
     if not hot:
         return named.drop("salted")
-    # A value has one row here per salt, so this window is small.
-    aliases = named.where(F.col("salted").isNotNull()).select(
-        "name", F.min("name").over(Window.partitionBy("salted")).alias("least")
-    )
+    # A value has at most one row here per salt.
+    variants = named.where(F.col("salted").isNotNull()).select("salted", "name")
+    least = variants.groupBy("salted").agg(F.min("name").alias("least"))
+    aliases = variants.join(settle(least), "salted").drop("salted")
     return materialize_as_table(named.drop("salted").join(aliases, "name", "left").select(
         "doc_id", "place", "last", F.coalesce("least", "name").alias("name")
     ))
