@@ -26,6 +26,8 @@ from telemark.session import on_all_cores
 _WORD_CLASSES = byte_classes(string.digits, string.punctuation)
 # The bias, and one feature for each octave that a number of words can lie in.
 _UNHASHED_FEATURES = 1 + 32
+# The length counts like a frequent word. At full weight it crowds out the words of few examples.
+_LENGTH_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -157,7 +159,8 @@ def _vectors(values: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.nd
     cells = cells[runs[:-1]]
     features = cells & (2**32 - 1)
     totals = np.maximum(2 * lengths - 1, 1)[cells >> 32]
-    shares = np.where(features < bias, np.diff(runs) / totals, 1.0)
+    kinds = [features < bias, features == bias]
+    shares = np.select(kinds, [np.diff(runs) / totals, 1.0], _LENGTH_SHARE)
     return features, np.sqrt(shares), np.searchsorted(cells, row_starts)
 
 
