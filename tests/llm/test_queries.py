@@ -1,4 +1,4 @@
-"""The named queries against SQL and plain Python, and on empty tables."""
+"""The named queries against SQL and plain Python, on empty tables, and with lost tasks."""
 
 import hashlib
 
@@ -9,7 +9,8 @@ import pytest
 from telemark.llm import queries
 from tests.llm.support import by_id, shared_texts
 from tests.llm.test_sanitisation import plain_spans
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, data_folder, values
+from tests.test_lost_tasks import lost_once
 
 TABLES = ("documents", "labels", "pages")
 
@@ -47,3 +48,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
         schema = pq.read_schema(f"{data_folder('sf0.001')}/{table}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", [queries.warc_records, queries.paragraph_dedup])
+def test_tasks_that_are_lost_once_change_nothing(spark, monkeypatch, query):
+    folder, frames = data_folder("sf0.001"), type(spark.range(0))
+    expected, checkpoint = values(query(spark, folder)), frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(lost_once(rows)))
+    assert values(query(spark, folder)) == expected
