@@ -191,8 +191,8 @@ def _per_range(facts: DataFrame, tally: Tally, as_of: datetime) -> DataFrame:
     baseline_end = start
     while start <= as_of:
         recent = F.when(F.col("hour") == start, True).when(F.col("hour") < baseline_end, False)
-        end = min(start + HOUR, as_of)
-        ranges.append(one_range("latency_spike", recent, start, end, baseline_end))
+        # An unfinished hour counts in full: its first few requests aren't scaled up to a surge.
+        ranges.append(one_range("latency_spike", recent, start, start + HOUR, baseline_end))
         start += HOUR
     labelled = hours.select("*", F.inline(F.array(*ranges))).dropna(subset="recent")
     return tally(labelled, [*_RANGE, "recent"])
