@@ -91,18 +91,18 @@ def test_each_kind_of_waste_is_priced_and_ranked(prices):
         *(request(total_tokens=1) for _ in range(10)),
     ])
     history = frame("query_history", [
-        statement("SELECT * FROM t", duration=40_000),
-        statement("SELECT a FROM t", NOW - MINUTE, 70_000),
+        statement("SELECT * FROM t", duration=40_000, statement_id="wide"),
+        statement("SELECT a FROM t", NOW - MINUTE, 70_000, statement_id="first"),
         statement("SELECT a FROM t", NOW, 10_000),
     ])
     advice = savings.savings_recommendations(billing, requests, history, prices, NOW)
     assert_same_rows(advice.drop("recommendation").collect(), [
-        (1, "stop_idle_endpoint", "idle", 1000.0),
-        (2, "fix_failing_requests", "broken", 96.0),
-        (3, "review_usage_rise", "rising", 14.0),
-        (4, "route_to_cheaper_model", "chat", 8.0),
-        (5, "rewrite_statement", "SELECT * FROM t", 2.0),
-        (6, "cache_statement", "SELECT a FROM t", 1.0),
+        (1, "stop_idle_endpoint", "idle", 1000.0, None),
+        (2, "fix_failing_requests", "broken", 96.0, None),
+        (3, "review_usage_rise", "rising", 14.0, None),
+        (4, "route_to_cheaper_model", "chat", 8.0, None),
+        (5, "rewrite_statement", "SELECT * FROM t", 2.0, "wide"),
+        (6, "cache_statement", "SELECT a FROM t", 1.0, "first"),
     ])
 
 
