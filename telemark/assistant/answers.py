@@ -131,7 +131,7 @@ def _lines(sources: DataFrame, graded: DataFrame) -> DataFrame:
 def _wording() -> Column:
     label = lookup("source.metric", {name: metric.label for name, metric in METRICS.items()})
     extreme = F.when(
-        F.col("lead.unmeasured"), F.format_string("none with a %s to rank by, led by", label)
+        F.col("lead.unmeasured"), F.format_string("none with a %s of its own, led by", label)
     ).otherwise(F.format_string("of which the one with the %s %s is", "source.intent", label))
     count = F.format_string("among them %d %s", "matches", lookup("source.monitor", MATCHES))
     names = F.nullif(F.array_join(F.array_distinct("listed.name"), ", "), F.lit(""))

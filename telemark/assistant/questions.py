@@ -51,7 +51,10 @@ INTENT_STEMS = {
     "best": (r"best\b",),
 }
 # These ask for a list unless the question asks for a count or an extreme.
-LIST_STEMS = (r"list\b", r"which\b", r"all\b(?! *$)", r"every\b")
+LIST_STEMS = (
+    r"list\b", r"which\b", r"all\b(?! *$)", r"every\b", "are there", "go through", "violat",
+    "breach",
+)
 
 
 class Metric(NamedTuple):

@@ -160,6 +160,8 @@ def test_answers_follow_the_metric_and_the_intent():
         "Who has the worst score?": [8],
         "List the endpoints that break their SLA.": [1, 2],
         "How many endpoints are unhealthy?": [1],
+        "Are there any latency SLA violations?": [1, 2],
+        "Which agents have quality drift?": [],
     }
     answers = chat_answers(messages(*cited), log).sort("message_id").collect()
     assert [row.finding_ids for row in answers] == list(cited.values())
