@@ -31,6 +31,8 @@ _pre_tokens = regex.compile(SPLIT_PATTERN).findall
 
 # Only a boundary this close to either end of a chunk can be an effect of the cut.
 _UNSURE = 3
+# Merging a pre-token is cheap, so only the frequent ones are worth keeping in every worker.
+_MEMO_BYTES = 24 * 2**20
 
 
 def encode(
@@ -132,7 +134,7 @@ class _Vocabulary(Memo):
     """Maps a pre-token to its packed ids, and lists the `tokens` by id."""
 
     def __init__(self, ranks_text: bytes) -> None:
-        super().__init__()
+        super().__init__(_MEMO_BYTES)
         lines = (line.split() for line in ranks_text.splitlines() if line)
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())

@@ -19,6 +19,7 @@ from telemark.session import on_all_cores
 
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 256
+_MEMO_BYTES = 160 * 2**20
 
 
 def token_pieces(
@@ -63,7 +64,7 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._encode(_SEPARATOR)
-        self._memo = Memo()
+        self._memo = Memo(_MEMO_BYTES)
 
     def drops_white_space(self) -> bool:
         return self._encode(" one \n\ttwo ") == self._encode("one") + self._encode("two")

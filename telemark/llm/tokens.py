@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_MEMO_BYTES = 160 * 2**20
 _MEMO_ENTRY_BYTES = 130
 
 
@@ -33,14 +32,16 @@ def token_count(ids: Column | str) -> Column:
 
 
 class Memo(dict):
-    """The packed ids of words seen before. It starts afresh when it has used up its memory."""
+    """The packed ids of words seen before. It starts afresh when it reaches `max_bytes`."""
 
-    _bytes = 0
+    def __init__(self, max_bytes: int) -> None:
+        super().__init__()
+        self._bytes, self._max_bytes = 0, max_bytes
 
     def remember(self, word: str | bytes, ids: bytes) -> bytes:
         """Store and return the `ids` of `word`."""
         self._bytes += len(word) + len(ids) + _MEMO_ENTRY_BYTES
-        if self._bytes > _MEMO_BYTES:
+        if self._bytes > self._max_bytes:
             self.clear()
             self._bytes = 0
         self[word] = ids
