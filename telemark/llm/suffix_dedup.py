@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from telemark.llm.batches import arrow_schema, cut_up, laid_out, run_bounds
@@ -30,9 +30,9 @@ from telemark.llm.sliding import slide
 from telemark.llm.suffix_blocks import CROWDED, SHARED, UNIQUE, Block, Shape, SortedSuffixes
 from telemark.llm.suffix_runs import front_code, merge_runs, read_run
 
-_SEEDS = "block long, range long, hashes binary, counts binary"
-_RUNS = "block long, part long, range long, records binary, tails binary"
-_REPLIES = "block long, part long, range long, reply binary"
+_SEEDS = "block int, range int, hashes binary, counts binary"
+_RUNS = "block int, part int, range int, records binary, tails binary"
+_REPLIES = "block int, part int, range int, reply binary"
 
 # The `part` of the replies about seeds. Replies about sorted suffixes count from 0.
 _SEED_PART = -1
@@ -58,14 +58,15 @@ def dedup_substrings(
         Shape(width), math.ceil(count / 2), crowd,
         *map(arrow_schema, (_SEEDS, _RUNS, _REPLIES, REMOVAL_COLUMNS)),
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(count))
-    blocks = corpus.withColumn("block", block).repartition("block").groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    blocks = _one_per_task(corpus.withColumn("block", block), "block", count)
 
     def by_range(sent: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return sent.groupBy("range").applyInArrow(lambda rows: step(rows), _REPLIES)
+        ranges = _one_per_task(sent, "range", steps.ranges)
+        return ranges.applyInArrow(lambda rows: step(rows), _REPLIES)
 
     def by_block(replies: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-        answered = blocks.cogroup(replies.groupBy("block"))
+        answered = blocks.cogroup(_one_per_task(replies, "block", count))
         return answered.applyInArrow(lambda documents, rows: step(documents, rows), schema)
 
     seeds = blocks.applyInArrow(lambda documents: steps.send_seeds(documents), _SEEDS)
@@ -74,6 +75,11 @@ def dedup_substrings(
     return by_block(states.union(verdicts), steps.cut, REMOVAL_COLUMNS)
 
 
+def _one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a `number` below `count`. Hashing it would leave some tasks several groups."""
+    return rows.repartitionById(count, number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do. Each step depends only on the set of its rows, so it can be repeated."""
