@@ -4,11 +4,13 @@ Every line of enough words is a paragraph. Paragraphs whose MinHash bands collid
 exact Jaccard similarity and clustered, and a cluster survives only in its first document.
 
 A passage pasted into the middle of other text fills no paragraph, so it is sought by a MinHash that
-slides: of every few neighbouring runs of words, the run with the least hash stands for them, and
-runs are joined on that hash.
+slides: every window of words is signed with the least hash of its long shingles, and only windows
+whose signatures collide are compared.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from telemark.llm.batches import Columns, laid_out, map_batches, owners
+from telemark.llm.batches import Columns, laid_out, map_batches, owners, run_bounds
 from telemark.llm.corpus import attach_texts, texts
 from telemark.llm.linking import Similarity, band_keys, similar_components
 from telemark.llm.removal import REMOVAL_COLUMNS, remove_marked
@@ -26,15 +28,20 @@ from telemark.llm.sliding import hash_pairs, minimisers, mix, slide
 from telemark.llm.words import Words, shingles
 from telemark.session import on_all_cores
 
+_PLACE = "doc_id long, start int, end int"
+# How much of a window one of its shingles spans. Shorter ones give fewer stretches, but more of
+# them collide. It doesn't affect the result.
+_SHINGLE_SHARE = 0.6
+
 
 @dataclass(frozen=True)
 class Passages:
     """Which repeats are removed."""
 
     min_words: int = 40
-    """Shorter paragraphs and passages, such as headings and stock phrases, are left alone."""
+    """Shorter paragraphs, such as headings and stock phrases, are left alone."""
     sure_words: int = 50
-    """A verbatim passage of so many words is found wherever it stands."""
+    """A verbatim passage of so many words is removed whole, wherever it stands."""
     similarity: Similarity = Similarity(recall=0.999, max_hashes=128)
 
 
@@ -66,32 +73,48 @@ def repeated_paragraphs(corpus: DataFrame, passages: Passages) -> DataFrame:
     """The paragraphs whose cluster begins in an earlier document, which is `kept_in`."""
     sketches = map_batches(
         on_all_cores(corpus), lambda batch: _sketch_paragraphs(batch, passages),
-        "doc_id long, start int, end int, digest binary, bands array<long>",
+        f"{_PLACE}, digest binary, bands array<long>",
     )
     sketches = settle(sketches.withColumn("node", F.monotonically_increasing_id()))
-
-    def with_text(wanted: DataFrame) -> DataFrame:
-        # Gathered per document, so that a long text isn't copied for each of its paragraphs.
-        gathered = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
-        rows = attach_texts(gathered, corpus).withColumn("text", F.col("text").cast("binary"))
-        return rows.select(F.inline(F.transform("wanted", lambda row: row.withField(
-            "text", F.substring("text", row["start"] + 1, row["end"] - row["start"]).cast("string")
-        ))))
-
-    clustered = sketches.join(similar_components(sketches, with_text, passages.similarity), "node")
+    components = similar_components(sketches, partial(_with_text, corpus), passages.similarity)
+    clustered = sketches.join(components, "node")
     return _after_the_first(clustered.select("component", "doc_id", "start", "end"), "component")
 
 
 def pasted_passages(corpus: DataFrame, passages: Passages) -> DataFrame:
-    """Runs of `min_words` words that an earlier document, `kept_in`, has too.
+    """Spans that cover just the windows of `sure_words` words that an earlier document has too.
 
-    They cover a shared passage but for at most `sure_words - min_words` words at either end.
+    Neighbouring windows with one signature form a stretch. A stretch that an earlier document,
+    `kept_in`, has word for word goes whole. Only where unequal stretches collide, as at the ends
+    of a passage, is the first copy of each compared window by window.
     """
-    runs = map_batches(
-        on_all_cores(corpus), lambda batch: _least_runs(batch, passages),
-        "key long, doc_id long, start int, end int",
+    width = passages.sure_words
+    stretches = settle(map_batches(
+        on_all_cores(corpus), lambda batch: _stretches(batch, width),
+        f"{_PLACE}, signature long, wording long",
+    ))
+    colliding = settle(with_group_values(
+        stretches, "signature", (F.min("wording") < F.max("wording")).alias("varies"),
+        spread_by="doc_id", having="group_size > 1",
+    ).drop("signature", "group_size"))
+    traced = settle(with_group_values(
+        colliding, "wording", F.min("doc_id").alias("kept_in"), spread_by="doc_id"
+    ).select("doc_id", "start", "end", "kept_in", "varies"))
+    is_copy = F.col("doc_id") > F.col("kept_in")
+    unequal = traced.where(F.col("varies") & ~is_copy).select("doc_id", "start", "end")
+    windows = map_batches(
+        _with_text(corpus, unequal), lambda batch: _windows(batch, width), f"{_PLACE}, wording long"
     )
-    return _after_the_first(runs, "key")
+    return traced.where(is_copy).drop("varies").unionByName(_after_the_first(windows, "wording"))
+
+
+def _with_text(corpus: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the `text` at each place. They are gathered so that no document is copied for each."""
+    gathered = places.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("places"))
+    rows = attach_texts(gathered, corpus).withColumn("text", F.col("text").cast("binary"))
+    return rows.select(F.inline(F.transform("places", lambda row: row.withField(
+        "text", F.substring("text", row["start"] + 1, row["end"] - row["start"]).cast("string")
+    ))))
 
 
 def _after_the_first(passages: DataFrame, key: str) -> DataFrame:
@@ -130,15 +153,41 @@ def _min_hash(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat(short * odd, bounds[:-1]) for odd in multipliers])
 
 
-def _least_runs(batch: pa.RecordBatch, passages: Passages) -> Columns:
+def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
+    """The runs of windows that share their least shingle, with a hash of all their `wording`."""
     words = Words.of(pc.ascii_lower(batch["text"]))
-    keys = slide(words.hashes(), passages.min_words, hash_pairs)
-    least = minimisers(keys, passages.sure_words - passages.min_words + 1)
+    hashes, firsts = words.hashes(), _window_starts(words, width)
+    shingle = math.ceil(width * _SHINGLE_SHARE)
+    signatures = slide(hashes, shingle, hash_pairs)
+    least = minimisers(signatures, width - shingle + 1)[firsts]
+    runs = run_bounds(least)
+    wordings = np.add.reduceat(mix(slide(hashes, width, hash_pairs)[firsts]), runs[:-1])
+    return {
+        **_places(batch, words, firsts[runs[:-1]], firsts[runs[1:] - 1] + width),
+        "signature": signatures[least[runs[:-1]]].view(np.int64),
+        "wording": wordings.view(np.int64),
+    }
+
+
+def _windows(stretches: pa.RecordBatch, width: int) -> Columns:
+    """Every window of some stretches, placed in its document, with a hash of its `wording`."""
+    words = Words.of(pc.ascii_lower(stretches["text"]))
+    firsts = _window_starts(words, width)
+    places = _places(stretches, words, firsts, firsts + width)
+    origins = stretches["start"].to_numpy()[owners(words.bounds)[firsts]]
+    return {
+        "doc_id": places["doc_id"],
+        "start": origins + places["start"],
+        "end": origins + places["end"],
+        "wording": slide(words.hashes(), width, hash_pairs)[firsts].view(np.int64),
+    }
+
+
+def _window_starts(words: Words, width: int) -> np.ndarray:
+    """The words with which `width` words of one text begin."""
     rows = owners(words.bounds)
-    chosen = least[rows[: len(least)] == rows[passages.sure_words - 1 :]]
-    firsts = chosen[np.diff(chosen, prepend=-1) > 0]
-    places = _places(batch, words, firsts, firsts + passages.min_words)
-    return {"key": keys[firsts].view(np.int64), **places}
+    lasts = rows[width - 1 :]
+    return np.flatnonzero(rows[: len(lasts)] == lasts)
 
 
 def _places(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray) -> Columns:

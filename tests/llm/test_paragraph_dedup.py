@@ -1,5 +1,10 @@
 """Repeated paragraphs against a comparison of all pairs, and planted passages."""
 
+import random
+import re
+
+import pytest
+
 from telemark.llm.corpus import texts as conformed
 from telemark.llm.paragraph_dedup import Passages, dedup_paragraphs, repeated_paragraphs
 from tests.llm.support import (
@@ -8,6 +13,7 @@ from tests.llm.support import (
     documents,
     edited,
     prose,
+    shared_texts,
     shingle_set,
     with_odd_rows,
 )
@@ -45,6 +51,40 @@ def test_planted_passages_are_cut_and_clean_documents_are_left_alone():
     for doc_id in range(4, 304):
         row, raw = found.pop(doc_id), texts[doc_id].encode()
         ((start, end),) = row.spans
-        assert raw[start:end].decode() in passage and len(raw[start:end].split()) >= 40
+        assert raw[start:end].decode() == passage
         assert (row.text.encode(), row.n_removed) == (raw[:start] + raw[end:], end - start)
     assert all(row.text == texts[doc_id] and not row.n_removed for doc_id, row in found.items())
+
+
+def _assert_every_repeated_window_goes(plain: list[str], width: int) -> None:
+    docs, texts = with_odd_rows(plain)
+    without_paragraphs = Passages(min_words=10**9, sure_words=width)
+    found, seen = by_id(dedup_paragraphs(docs, without_paragraphs)), set()
+    for doc_id, text in sorted(texts.items()):
+        words = list(re.finditer(rb"\S+", text.encode().lower()))
+        marks, own = bytearray(len(text.encode())), set()
+        for first in range(len(words) - width + 1):
+            window = tuple(word[0] for word in words[first : first + width])
+            own.add(window)
+            if window in seen:
+                start, end = words[first].start(), words[first + width - 1].end()
+                marks[start:end] = b"\x01" * (end - start)
+        seen |= own
+        assert found[doc_id].spans == [match.span() for match in re.finditer(b"\x01+", marks)]
+    assert any(0 < row.n_removed < row.n_bytes for row in found.values())
+
+
+@pytest.mark.parametrize("width", [1, 9])
+def test_texts_of_two_words_lose_exactly_their_repeated_windows(width, many_tasks):
+    dice = random.Random(width)
+    texts = [" ".join(dice.choices(["a", "A", "é\n"], k=dice.randrange(40))) for _ in range(60)]
+    _assert_every_repeated_window_goes(texts, width)
+
+
+def test_passages_go_to_their_last_word_and_one_word_less_stays():
+    passage = prose(300, 1).split()
+    _assert_every_repeated_window_goes([
+        *shared_texts("sf0.001").values(),
+        *(" ".join([prose(n, n), *passage[n : n + 49 + n % 3], "end"]) for n in range(2, 200, 7)),
+        " ".join(passage), " ".join(passage[:49]), "la " * 49, "la " * 3000, "la " * 50,
+    ], 50)
