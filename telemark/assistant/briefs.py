@@ -94,7 +94,7 @@ def _quality(inputs: Inputs, times: Times, findings: DataFrame) -> list[Section]
     verdict = ("overall_score", "status", "drift_detected", "summary", "recommendations")
     known = findings.dropna("all", subset=earlier)
     baseline = known.select("run_timestamp", "endpoint_name", *earlier).distinct()
-    trend = one_by_one(times, partial(quality.daily_quality, inputs["requests"]))
+    trend = one_by_one(times, partial(quality.daily_quality, inputs["quality_rollup"]))
     return [
         Section("signals", "This week", findings.drop(*earlier, *verdict), ENDPOINT_MODEL),
         Section("baseline", "The week before", baseline, ("endpoint_name",)),
@@ -104,9 +104,9 @@ def _quality(inputs: Inputs, times: Times, findings: DataFrame) -> list[Section]
 
 def _queries(inputs: Inputs, times: Times, findings: DataFrame) -> list[Section]:
     slowest = findings.drop("position", "query_text", "priority", "optimization_suggestion")
+    rankings = {as_of: workload.daily_rankings(inputs["query_history"], as_of) for as_of in times}
     patterns, failures, users = (
-        one_by_one(times, partial(report, inputs["query_history"]))
-        for report in (workload.query_patterns, workload.failed_queries, workload.top_query_users)
+        one_by_one(times, lambda as_of: rankings[as_of][place]) for place in range(3)
     )
     return [
         Section("slowest", "Slowest statements", slowest, ("query_id",), "duration_ms"),

@@ -15,6 +15,7 @@ from telemark.jobs.schedules import Daily, Every
 from telemark.operators import anomalies, findings, quality, security, serving, sla, usage, workload
 from telemark.plans.runs import Times, all_at_once, one_by_one
 from telemark.plans.stacking import stack
+from telemark.session import materialize_as_table
 from telemark.sources.telemetry import Inputs
 
 
@@ -28,7 +29,8 @@ class Monitor:
     given only that run's day of them.
 
     If the evidence can fill several prompts, `verdict_about` names the subject and the type of a
-    verdict, and `leniency` is least for the gravest.
+    verdict, and `leniency` is least for the gravest. `reduce` may add to the inputs a rollup for
+    the given times, which the rules and the evidence then share.
     """
 
     name: str
@@ -41,6 +43,7 @@ class Monitor:
     reports_latest_run: bool = True
     verdict_about: tuple[str, ...] = ()
     leniency: Callable[[], Column] = severity_rank
+    reduce: Callable[[Inputs, Times], Inputs] = lambda inputs, times: inputs
 
 
 def _cost(inputs: Inputs, times: Times) -> DataFrame:
@@ -72,10 +75,15 @@ def _performance(inputs: Inputs, times: Times) -> DataFrame:
     )
 
 
+def _with_quality_rollup(inputs: Inputs, times: Times) -> Inputs:
+    rollup = materialize_as_table(quality.quality_rollup(inputs["requests"], times))
+    return {**inputs, "quality_rollup": rollup}
+
+
 def _quality(inputs: Inputs, times: Times) -> DataFrame:
     def report(as_of: datetime) -> DataFrame:
-        signals = quality.quality_signals(inputs["requests"], as_of)
-        baseline = quality.quality_baseline(inputs["requests"], as_of)
+        signals = quality.quality_signals(inputs["quality_rollup"], as_of)
+        baseline = quality.quality_baseline(inputs["quality_rollup"], as_of)
         return quality.quality_findings(signals, baseline)
 
     summary = F.format_string("Quality is %s, with %.2f%% errors.", "status", "error_rate_pct")
@@ -150,6 +158,7 @@ MONITORS = {
             report=findings.drifting_endpoints,
             verdict_about=("endpoint_name",),
             leniency=lambda: F.col("overall_score"),
+            reduce=_with_quality_rollup,
         ),
         Monitor(
             "queries",

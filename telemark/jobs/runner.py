@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from logging import getLogger
 from operator import call
 
@@ -44,15 +44,15 @@ def run_monitor(
     so calling this again for the same instant works with the same findings and doesn't rescan.
     """
     monitor, as_of = MONITORS[name], utc(as_of)
-    tables = checked(inputs, monitor.reads)
+    tables = cache(partial(monitor.reduce, checked(inputs, monitor.reads), [as_of]))
     details = f"monitor_details/{name}/{as_of:%Y-%m-%d/%H%M%S.%f}"
-    findings = store.once(details, partial(monitor.detect, tables, [as_of]))
+    findings = store.once(details, lambda: monitor.detect(tables(), [as_of]))
     if due := _still_due(store, name, [as_of], models):
         if models:
-            model_route.judge_runs(store, monitor, tables, due, findings, models)
+            model_route.judge_runs(store, monitor, tables(), due, findings, models)
         else:
             side_by_side(store.spark, call, [
-                partial(model_route.store_prompts, store, name, tables, due, findings),
+                partial(model_route.store_prompts, store, name, tables(), due, findings),
                 partial(_store_rule_findings, store, monitor, findings, due),
             ])
             results.enter_runs(store, name, due)
@@ -95,10 +95,11 @@ def catch_up(
         while start < until:
             due = monitor.schedule.due(start, min(start + DAY, until))
             if missed := _still_due(store, name, due, models):
-                found = monitor.detect(tables, missed)
+                reduced = monitor.reduce(tables, missed)
+                found = monitor.detect(reduced, missed)
                 if models:
                     found = materialize(found)
-                    model_route.judge_runs(store, monitor, tables, missed, found, models)
+                    model_route.judge_runs(store, monitor, reduced, missed, found, models)
                 else:
                     _store_rule_findings(store, monitor, found, missed)
                     results.enter_runs(store, name, missed)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.grades import first_match
@@ -18,9 +18,9 @@ from telemark.functions.measures import (
     percent_change,
     share,
 )
-from telemark.functions.periods import DAY, WEEK, lookback, utc_date
+from telemark.functions.periods import DAY, WEEK, is_recent, lookback, utc, utc_date
 from telemark.operators.facts import request_facts
-from telemark.operators.serving import ENDPOINT_MODEL, request_metrics
+from telemark.operators.serving import ENDPOINT_MODEL, histogram_metrics
 from telemark.plans.runs import When, as_runs
 from telemark.plans.stacking import fan_out
 from telemark.plans.tally import Tally
@@ -36,42 +36,58 @@ INCONSISTENCY_PENALTY = 0.1
 # The signals that are watched for drift, each with its column in the baseline.
 _DRIFT_METRICS = {"error_rate_pct": "baseline_error_rate", "avg_latency": "baseline_latency"}
 _OUTCOMES = ("request_count", "error_count")
+# The measures whose standard deviation is a signal, each with its column in the requests.
+_SCATTERED = {"latency": "latency_ms", "output": "output_tokens"}
+
+
+def quality_rollup(requests: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """The requests reduced to a latency histogram per day, endpoint and model.
+
+    At any of the ascending `times`, `quality_signals`, `quality_baseline` and `daily_quality` take
+    this in place of the requests, and so share one scan. No row of it straddles an end of a range.
+    """
+    seen = _by_day(requests, times[-1], times[-1] - times[0] + 2 * WEEK)
+    starts = [is_recent("event_time", as_of, span) for as_of in times for span in (WEEK, 2 * WEEK)]
+    ends = [F.col("event_time") > F.lit(utc(as_of)) for as_of in times]
+    period = sum(passed.cast("int") for passed in starts + ends).alias("period")
+    cells = _cells(seen, *ENDPOINT_MODEL, "day", period, "latency_ms")
+    return cells.drop("day", "period")
 
 
 def quality_signals(
     requests: DataFrame, as_of: datetime, *, min_requests: int = MIN_WEEKLY_REQUESTS
 ) -> DataFrame:
     """A week's error rates, latency consistency and token efficiency per endpoint and model."""
-    server_errors = F.count_if(is_error("status_code", FIRST_SERVER_ERROR_STATUS))
-    token_ratio = F.when(F.col("output_tokens") > 0, share("input_tokens", "output_tokens"))
-    week = request_facts(lookback(requests, "event_time", as_of, WEEK))
-    signals = week.groupBy(*ENDPOINT_MODEL).agg(
-        F.count("*").alias("total_requests"),
-        percent(F.sum("error_count"), F.count("*"), places=4).alias("error_rate_pct"),
-        percent(server_errors, F.count("*"), places=4).alias("server_error_pct"),
-        F.avg("latency_ms").alias("avg_latency"),
-        F.stddev_samp("latency_ms").alias("latency_stddev"),
-        F.avg("output_tokens").alias("avg_output_tokens"),
-        F.stddev_samp("output_tokens").alias("output_token_stddev"),
-        F.avg(token_ratio).alias("input_output_ratio"),
+    week = _cells(lookback(requests, "event_time", as_of, WEEK), *ENDPOINT_MODEL)
+    pooled = week.withColumns({f"{name}_scatter": _pooled_scatter(name) for name in _SCATTERED})
+    signals = pooled.groupBy(*ENDPOINT_MODEL).agg(
+        F.sum("request_count").alias("total_requests"),
+        _percentage("error_count").alias("error_rate_pct"),
+        _percentage("server_error_count").alias("server_error_pct"),
+        _mean("latency").alias("avg_latency"),
+        _deviation("latency").alias("latency_stddev"),
+        _mean("output").alias("avg_output_tokens"),
+        _deviation("output").alias("output_token_stddev"),
+        _mean("ratio").alias("input_output_ratio"),
     )
     return signals.where(F.col("total_requests") >= min_requests)
 
 
 def quality_baseline(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Each endpoint's error rate, latency and output length in the week before the last."""
-    earlier = request_facts(lookback(requests, "event_time", as_of, 2 * WEEK, until=WEEK))
+    earlier = _cells(lookback(requests, "event_time", as_of, 2 * WEEK, until=WEEK), "endpoint_name")
     return earlier.groupBy("endpoint_name").agg(
-        percent(F.sum("error_count"), F.count("*"), places=4).alias("baseline_error_rate"),
-        F.avg("latency_ms").alias("baseline_latency"),
-        F.avg("output_tokens").alias("baseline_output_tokens"),
+        _percentage("error_count").alias("baseline_error_rate"),
+        _mean("latency").alias("baseline_latency"),
+        _mean("output").alias("baseline_output_tokens"),
     )
 
 
 def daily_quality(requests: DataFrame, as_of: datetime, *, span: timedelta = 2 * WEEK) -> DataFrame:
     """Error rate and latency per day and endpoint."""
     keys = ("day", "endpoint_name")
-    return request_metrics(_by_day(requests, as_of, span), keys).select(
+    histogram = _cells(_by_day(requests, as_of, span), *keys, "latency_ms")
+    return histogram_metrics(histogram, keys).select(
         *keys,
         "request_count",
         percent("error_count", "request_count", places=4).alias("error_rate_pct"),
@@ -159,6 +175,45 @@ def drifted(current: Column, baseline: Column, factor: float = DRIFT_FACTOR) ->
     return holds(exceeds(current, baseline * factor))
 
 
+def _cells(requests: DataFrame, *keys: Column | str) -> DataFrame:
+    """Measures per `keys` that can be merged further. A `quality_rollup` has them already.
+
+    A scatter is the sum of the squared distances from the cell's mean.
+    """
+    if "latency_scatter" in requests.columns:
+        return requests
+    averaged = {name: F.col(column).cast("double") for name, column in _SCATTERED.items()}
+    averaged["ratio"] = F.when(F.col("output_tokens") > 0, share("input_tokens", "output_tokens"))
+    return request_facts(requests).groupBy(*keys).agg(
+        F.min("event_time").alias("event_time"),
+        *(F.sum(name).alias(name) for name in _OUTCOMES),
+        F.count_if(is_error("status_code", FIRST_SERVER_ERROR_STATUS)).alias("server_error_count"),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in averaged.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in averaged.items()),
+        *(F.regr_sxx(value, value).alias(f"{name}_scatter") for name, value in _SCATTERED.items()),
+    )
+
+
+def _pooled_scatter(name: str) -> Column:
+    """A cell's scatter around the mean of its whole endpoint and model."""
+    total, count = F.col(f"{name}_sum"), F.col(f"{name}_count")
+    peers = Window.partitionBy(*ENDPOINT_MODEL)
+    offset = share(total, count) - share(F.sum(total).over(peers), F.sum(count).over(peers))
+    return F.col(f"{name}_scatter") + count * offset * offset
+
+
+def _percentage(outcome: str) -> Column:
+    return percent(F.sum(outcome), F.sum("request_count"), places=4)
+
+
+def _mean(name: str) -> Column:
+    return share(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+
+
+def _deviation(name: str) -> Column:
+    return F.sqrt(share(F.sum(f"{name}_scatter"), F.sum(f"{name}_count") - 1))
+
+
 def _by_day(requests: DataFrame, as_of: datetime, span: timedelta) -> DataFrame:
     return lookback(requests, "event_time", as_of, span).withColumn("day", utc_date("event_time"))
 

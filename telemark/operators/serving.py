@@ -68,7 +68,7 @@ def histogram_metrics(
         share(F.sum("error_count"), F.sum(requests), places=4).alias("error_rate"),
         share(F.sum(total), timed_requests).alias("avg_latency_ms"),
         *(latencies[n].alias(f"p{rank}_latency_ms") for n, rank in enumerate(percentiles)),
-        *(F.sum(name).alias(name) for name in TOKEN_SUMS),
+        *(F.sum(name).alias(name) for name in TOKEN_SUMS if name in histogram.columns),
     )
 
 

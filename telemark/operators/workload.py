@@ -1,6 +1,7 @@
 """The SQL workload: slow, heavy, failing and needlessly repeated statements."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,8 @@ from telemark.functions.periods import DAY, HOUR, WEEK, lookback, shifted, slot
 from telemark.functions.statements import SUGGESTIONS, statement_issue
 from telemark.plans.ordering import greatest_first, top, top_numbered
 from telemark.plans.runs import When, as_runs
-from telemark.session import on_all_cores
+from telemark.plans.stacking import fan_out
+from telemark.session import materialize, on_all_cores
 
 COST_PER_MS = 0.0001
 HIGH_PRIORITY_MS = 30_000
@@ -29,6 +31,54 @@ _MEASURES = (
 )
 
 
+@dataclass(frozen=True)
+class _Ranking:
+    """The statements of one `status`, or all, measured per `names` and ranked `by` a measure."""
+
+    status: str | None
+    names: tuple[str, ...]
+    measures: tuple[str, ...]
+    by: str
+    limit: int
+
+    def covers(self) -> Column:
+        return _has_status(self.status) if self.status else F.lit(True)
+
+    def leaders(self, totals: DataFrame, limit: int) -> DataFrame:
+        order = greatest_first(self.by, *self.names)
+        return top(totals.select(*self.names, *self.measures), limit, order)
+
+    def of_day(self, query_history: DataFrame, as_of: datetime, limit: int) -> DataFrame:
+        covered = _last_day(query_history, as_of).where(self.covers())
+        return self.leaders(_totals(covered, self.names), limit)
+
+
+_PATTERNS = _Ranking(
+    "FINISHED",
+    ("query_pattern", "statement_type"),
+    (
+        "execution_count", "avg_duration_ms", "total_bytes_read", "avg_bytes_read",
+        "total_spilled_bytes",
+    ),
+    by="total_bytes_read",
+    limit=15,
+)
+_FAILURES = _Ranking(
+    "FAILED",
+    ("query_text", "executed_by", "error_message"),
+    ("failure_count",),
+    by="failure_count",
+    limit=10,
+)
+_USERS = _Ranking(
+    None,
+    ("executed_by",),
+    ("query_count", "total_duration_ms", "total_bytes_read", "avg_duration_ms"),
+    by="total_bytes_read",
+    limit=10,
+)
+
+
 def query_pattern() -> Column:
     """The opening of a statement, by which similar ones are grouped."""
     return F.substring("statement_text", 1, PATTERN_LENGTH)
@@ -88,42 +138,51 @@ def query_advice(query_history: DataFrame) -> DataFrame:
     )
 
 
-def query_patterns(query_history: DataFrame, as_of: datetime, *, limit: int = 15) -> DataFrame:
+def query_patterns(
+    query_history: DataFrame, as_of: datetime, *, limit: int = _PATTERNS.limit
+) -> DataFrame:
     """The statement patterns that read the most data in the last day."""
-    finished = lookback(query_history, "start_time", as_of, DAY).where(_has_status("FINISHED"))
-    patterns = finished.groupBy(query_pattern().alias("query_pattern"), "statement_type").agg(
-        F.count("*").alias("execution_count"),
-        F.avg("total_duration_ms").alias("avg_duration_ms"),
-        F.sum("read_bytes").alias("total_bytes_read"),
-        F.avg("read_bytes").alias("avg_bytes_read"),
-        F.sum("spilled_local_bytes").alias("total_spilled_bytes"),
-    )
-    order = greatest_first("total_bytes_read", "query_pattern", "statement_type")
-    return top(patterns, limit, order)
+    return _PATTERNS.of_day(query_history, as_of, limit)
 
 
-def failed_queries(query_history: DataFrame, as_of: datetime, *, limit: int = 10) -> DataFrame:
+def failed_queries(
+    query_history: DataFrame, as_of: datetime, *, limit: int = _FAILURES.limit
+) -> DataFrame:
     """The last day's most frequent failures, by opening text, user and error."""
-    names = ("query_text", "executed_by", "error_message")
-    failures = (
-        lookback(query_history, "start_time", as_of, DAY)
-        .where(_has_status("FAILED"))
-        .withColumn("query_text", F.substring("statement_text", 1, FAILURE_TEXT_LENGTH))
-        .groupBy(*names)
-        .agg(F.count("*").alias("failure_count"))
-    )
-    return top(failures, limit, greatest_first("failure_count", *names))
+    return _FAILURES.of_day(query_history, as_of, limit)
 
 
-def top_query_users(query_history: DataFrame, as_of: datetime, *, limit: int = 10) -> DataFrame:
+def top_query_users(
+    query_history: DataFrame, as_of: datetime, *, limit: int = _USERS.limit
+) -> DataFrame:
     """The users whose statements read the most data in the last day."""
-    users = lookback(query_history, "start_time", as_of, DAY).groupBy("executed_by").agg(
-        F.count("*").alias("query_count"),
-        F.sum("total_duration_ms").alias("total_duration_ms"),
-        F.sum("read_bytes").alias("total_bytes_read"),
-        F.avg("total_duration_ms").alias("avg_duration_ms"),
+    return _USERS.of_day(query_history, as_of, limit)
+
+
+def daily_rankings(query_history: DataFrame, as_of: datetime) -> list[DataFrame]:
+    """`query_patterns`, `failed_queries` and `top_query_users`, from one scan and one aggregate."""
+    rankings = {"patterns": _PATTERNS, "failures": _FAILURES, "users": _USERS}
+    names = list(dict.fromkeys(name for ranking in rankings.values() for name in ranking.names))
+    entries = fan_out("ranking", {
+        label: {
+            "is_covered": ranking.covers(),
+            **{name: F.when(F.lit(name in ranking.names), F.col(name)) for name in names},
+        }
+        for label, ranking in rankings.items()
+    })
+    entered = _last_day(query_history, as_of).select(
+        entries, "total_duration_ms", "read_bytes", "spilled_local_bytes"
     )
-    return top(users, limit, greatest_first("total_bytes_read", "executed_by"))
+    weight = F.coalesce(*(
+        F.when(F.col("ranking") == label, F.col(ranking.by)) for label, ranking in rankings.items()
+    ))
+    totals = _totals(entered.where("is_covered"), ["ranking", *names]).withColumn("weight", weight)
+    longest = max(ranking.limit for ranking in rankings.values())
+    leaders = materialize(top(totals, longest, greatest_first("weight", *names), ["ranking"]))
+    return [
+        ranking.leaders(leaders.where(F.col("ranking") == label), ranking.limit)
+        for label, ranking in rankings.items()
+    ]
 
 
 def query_cost_by_user(
@@ -185,6 +244,25 @@ def avoidable_reads(query_history: DataFrame, *, lifetime: timedelta = HOUR) ->
     return totals.where(F.col("avoidable_count") > 0)
 
 
+def _last_day(query_history: DataFrame, as_of: datetime) -> DataFrame:
+    return lookback(query_history, "start_time", as_of, DAY).withColumns({
+        "query_pattern": query_pattern(),
+        "query_text": F.substring("statement_text", 1, FAILURE_TEXT_LENGTH),
+    })
+
+
+def _totals(statements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The measures of all rankings; Spark computes only those that are selected."""
+    return statements.groupBy(*keys).agg(
+        *(F.count("*").alias(name) for name in ("execution_count", "failure_count", "query_count")),
+        F.sum("total_duration_ms").alias("total_duration_ms"),
+        F.avg("total_duration_ms").alias("avg_duration_ms"),
+        F.sum("read_bytes").alias("total_bytes_read"),
+        F.avg("read_bytes").alias("avg_bytes_read"),
+        F.sum("spilled_local_bytes").alias("total_spilled_bytes"),
+    )
+
+
 def _has_status(status: str) -> Column:
     return F.col("execution_status") == status
 
