@@ -39,7 +39,11 @@ _SEED_PART = -1
 
 
 def dedup_substrings(
-    docs: DataFrame, width: int = 50, block_bytes: int = 4 * 2**20, crowd: int = 20_000
+    docs: DataFrame,
+    width: int = 50,
+    block_bytes: int = 4 * 2**20,
+    crowd: int = 20_000,
+    max_tasks: int = 50_000,
 ) -> DataFrame:
     """Remove each byte inside `width` bytes that also start in a document with a smaller id.
 
@@ -48,8 +52,9 @@ def dedup_substrings(
     inside a character. Repeats within a document stay, as do texts shorter than `width`. Odd rows
     are treated as `telemark.llm` describes.
 
-    A task holds about `block_bytes` of text, or one longer document. Suffixes whose beginning
-    occurs more than `crowd` times are spread over all ranges. Neither affects the result.
+    A task holds about `block_bytes` of text at a time, or one longer document, and takes several
+    blocks in turn if they outnumber `max_tasks`. Suffixes whose beginning occurs more than `crowd`
+    times are spread over all ranges. None of these affects the result.
     """
     corpus = texts(docs)
     total = corpus.agg(F.sum(F.octet_length("text") + width)).first()[0] or 0
@@ -58,15 +63,20 @@ def dedup_substrings(
         Shape(width), math.ceil(count / 2), crowd,
         *map(arrow_schema, (_SEEDS, _RUNS, _REPLIES, REMOVAL_COLUMNS)),
     )
+
+    def dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
+        # Hashing the number would give some tasks several groups and others none.
+        return rows.repartitionById(min(groups, max_tasks), number).groupBy(number)
+
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-    blocks = _one_per_task(corpus.withColumn("block", block), "block", count)
+    blocks = dealt(corpus.withColumn("block", block), "block", count)
 
     def by_range(sent: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        ranges = _one_per_task(sent, "range", steps.ranges)
+        ranges = dealt(sent, "range", steps.ranges)
         return ranges.applyInArrow(lambda rows: step(rows), _REPLIES)
 
     def by_block(replies: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-        answered = blocks.cogroup(_one_per_task(replies, "block", count))
+        answered = blocks.cogroup(dealt(replies, "block", count))
         return answered.applyInArrow(lambda documents, rows: step(documents, rows), schema)
 
     seeds = blocks.applyInArrow(lambda documents: steps.send_seeds(documents), _SEEDS)
@@ -75,11 +85,6 @@ def dedup_substrings(
     return by_block(states.union(verdicts), steps.cut, REMOVAL_COLUMNS)
 
 
-def _one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a `number` below `count`. Hashing it would leave some tasks several groups."""
-    return rows.repartitionById(count, number).groupBy(number)
-
-
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do. Each step depends only on the set of its rows, so it can be repeated."""

@@ -56,6 +56,12 @@ def test_texts_of_two_letters_lose_exactly_their_repeats(width, crowd, many_task
     _assert_brute_force(texts, width, block_bytes=1000, crowd=crowd)
 
 
+def test_tasks_that_take_several_blocks_cut_the_same():
+    source = prose(1000, 3)
+    texts = [source[start : start + 300] for start in range(0, 5000, 130)]
+    _assert_brute_force(texts, 50, block_bytes=500, max_tasks=3)
+
+
 def test_real_sizes_with_long_periodic_and_barely_repeated_texts():
     passage, long = "".join(map(chr, range(65, 115))), prose(40_000, 1)
     _assert_brute_force([
