@@ -8,13 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from telemark.llm.scaling import settle
+
 Columns = Mapping[str, Any]
 
 BATCH_BYTES = 2**20
 
+_ROWS_PER_BUNDLE = 1024
 _TEXT_TYPES = (pa.string(), pa.binary(), pa.large_string(), pa.large_binary())
 
 
@@ -50,6 +54,27 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_and_settle(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """`map_batches` with a checkpoint, for very many rows of a few numbers each.
+
+    They are stored in bundles, since a checkpoint spends more on such a row than on its values.
+    """
+
+    def bundle(values: np.ndarray | pa.Array) -> pa.Array:
+        bounds = [*range(0, len(values), _ROWS_PER_BUNDLE), len(values)]
+        return pa.ListArray.from_arrays(bounds, values)
+
+    def bundled(batch: pa.RecordBatch) -> Columns:
+        return {name: bundle(values) for name, values in work(batch).items()}
+
+    fields = StructType.fromDDL(schema)
+    arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
+    bundles = settle(map_batches(rows, bundled, arrays))
+    return bundles.select(F.inline(F.arrays_zip(*bundles.columns)))
+
+
 def laid_out(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of `values` end to end, and the bounds of each value in them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

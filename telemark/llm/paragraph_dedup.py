@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from telemark.llm.batches import Columns, laid_out, map_batches, owners, run_bounds
+from telemark.llm.batches import Columns, laid_out, map_and_settle, map_batches, owners, run_bounds
 from telemark.llm.corpus import attach_texts, texts
 from telemark.llm.linking import Similarity, band_keys, similar_components
 from telemark.llm.removal import REMOVAL_COLUMNS, remove_marked
@@ -77,8 +77,8 @@ def repeated_paragraphs(corpus: DataFrame, passages: Passages) -> DataFrame:
     )
     sketches = settle(sketches.withColumn("node", F.monotonically_increasing_id()))
     components = similar_components(sketches, partial(_with_text, corpus), passages.similarity)
-    clustered = sketches.join(components, "node")
-    return _after_the_first(clustered.select("component", "doc_id", "start", "end"), "component")
+    clustered = sketches.join(components, "node").select("component", "doc_id", "start", "end")
+    return _after_the_first(settle(clustered), "component")
 
 
 def pasted_passages(corpus: DataFrame, passages: Passages) -> DataFrame:
@@ -89,10 +89,10 @@ def pasted_passages(corpus: DataFrame, passages: Passages) -> DataFrame:
     of a passage, is the first copy of each compared window by window.
     """
     width = passages.sure_words
-    stretches = settle(map_batches(
+    stretches = map_and_settle(
         on_all_cores(corpus), lambda batch: _stretches(batch, width),
         f"{_PLACE}, signature long, wording long",
-    ))
+    )
     colliding = settle(with_group_values(
         stretches, "signature", (F.min("wording") < F.max("wording")).alias("varies"),
         spread_by="doc_id", having="group_size > 1",
@@ -102,7 +102,7 @@ def pasted_passages(corpus: DataFrame, passages: Passages) -> DataFrame:
     ).select("doc_id", "start", "end", "kept_in", "varies"))
     is_copy = F.col("doc_id") > F.col("kept_in")
     unequal = traced.where(F.col("varies") & ~is_copy).select("doc_id", "start", "end")
-    windows = map_batches(
+    windows = map_and_settle(
         _with_text(corpus, unequal), lambda batch: _windows(batch, width), f"{_PLACE}, wording long"
     )
     return traced.where(is_copy).drop("varies").unionByName(_after_the_first(windows, "wording"))
@@ -118,10 +118,9 @@ def _with_text(corpus: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _after_the_first(passages: DataFrame, key: str) -> DataFrame:
+    """Of stored `passages`, those whose `key` an earlier document, `kept_in`, has too."""
     first = F.min("doc_id").alias("kept_in")
-    shared = with_group_values(
-        settle(passages), key, first, spread_by="doc_id", having="group_size > 1"
-    )
+    shared = with_group_values(passages, key, first, spread_by="doc_id", having="group_size > 1")
     later = shared.where(F.col("doc_id") > F.col("kept_in"))
     return settle(later.select("doc_id", "start", "end", "kept_in"))
 
