@@ -1,6 +1,7 @@
 """Running array code over a DataFrame in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -55,24 +56,37 @@ def map_batches(
 
 
 def map_and_settle(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
-) -> DataFrame:
-    """`map_batches` with a checkpoint, for very many rows of a few numbers each.
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence[Columns]], *schemas: str
+) -> list[DataFrame]:
+    """One stored table per schema, all from a single pass of `work` over the small batches.
 
-    They are stored in bundles, since a checkpoint spends more on such a row than on its values.
+    This suits very many rows of a few numbers each. They are stored in bundles, since a checkpoint
+    spends more on such a row than on its values.
     """
-
-    def bundle(values: np.ndarray | pa.Array) -> pa.Array:
-        bounds = [*range(0, len(values), _ROWS_PER_BUNDLE), len(values)]
-        return pa.ListArray.from_arrays(bounds, values)
+    parts = {f"part{number}": StructType.fromDDL(schema) for number, schema in enumerate(schemas)}
+    targets = [arrow_schema(schema) for schema in schemas]
 
     def bundled(batch: pa.RecordBatch) -> Columns:
-        return {name: bundle(values) for name, values in work(batch).items()}
-
-    fields = StructType.fromDDL(schema)
-    arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
-    bundles = settle(map_batches(rows, bundled, arrays))
-    return bundles.select(F.inline(F.arrays_zip(*bundles.columns)))
+        tables = list(map(pa.RecordBatch.from_pydict, work(batch), targets))
+        count = math.ceil(sum(map(len, tables)) / _ROWS_PER_BUNDLE)
+        return {part: _bundles(table, count) for part, table in zip(parts, tables)}
+
+    def as_arrays(fields: StructType) -> str:
+        return ", ".join(f"{one.name}: array<{one.dataType.simpleString()}>" for one in fields)
+
+    layout = ", ".join(f"{part} struct<{as_arrays(fields)}>" for part, fields in parts.items())
+    stored = settle(map_batches(rows, bundled, layout))
+    return [
+        stored.select(f"{part}.*").select(F.inline(F.arrays_zip(*fields.names)))
+        for part, fields in parts.items()
+    ]
+
+
+def _bundles(table: pa.RecordBatch, count: int) -> pa.Array:
+    """`table` in `count` even shares, each a struct with one list per column."""
+    bounds = np.linspace(0, len(table), count + 1, dtype=np.int32)
+    lists = [pa.ListArray.from_arrays(bounds, column) for column in table.columns]
+    return pa.StructArray.from_arrays(lists, table.schema.names)
 
 
 def laid_out(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -53,7 +53,10 @@ def dedup_paragraphs(docs: DataFrame, passages: Passages = Passages()) -> DataFr
     `telemark.llm` describes.
     """
     corpus = texts(docs)
-    repeats = repeated_paragraphs(corpus, passages).unionByName(pasted_passages(corpus, passages))
+    paragraphs, stretches = sketch(corpus, passages)
+    repeats = repeated_paragraphs(corpus, paragraphs, passages).unionByName(
+        pasted_passages(corpus, stretches, passages)
+    )
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -69,45 +72,71 @@ def dedup_paragraphs(docs: DataFrame, passages: Passages = Passages()) -> DataFr
     return removed.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
-def repeated_paragraphs(corpus: DataFrame, passages: Passages) -> DataFrame:
-    """The paragraphs whose cluster begins in an earlier document, which is `kept_in`."""
-    sketches = map_batches(
-        on_all_cores(corpus), lambda batch: _sketch_paragraphs(batch, passages),
-        f"{_PLACE}, digest binary, bands array<long>",
+def sketch(corpus: DataFrame, passages: Passages) -> list[DataFrame]:
+    """The banded paragraphs and the signed stretches, for which each text is split only once."""
+
+    def both(batch: pa.RecordBatch) -> list[Columns]:
+        words = Words.of(pc.ascii_lower(batch["text"]))
+        hashes = words.hashes()
+        return [
+            _paragraphs(batch, words, hashes, passages),
+            _stretches(batch, words, hashes, passages.sure_words),
+        ]
+
+    return map_and_settle(
+        on_all_cores(corpus), both,
+        f"{_PLACE}, digest binary, bands array<long>", f"{_PLACE}, signature long, wording long",
     )
-    sketches = settle(sketches.withColumn("node", F.monotonically_increasing_id()))
-    components = similar_components(sketches, partial(_with_text, corpus), passages.similarity)
-    clustered = sketches.join(components, "node").select("component", "doc_id", "start", "end")
+
+
+def repeated_paragraphs(corpus: DataFrame, paragraphs: DataFrame, passages: Passages) -> DataFrame:
+    """The sketched `paragraphs` whose cluster begins in an earlier document, which is `kept_in`."""
+    nodes = settle(paragraphs.withColumn("node", F.monotonically_increasing_id()))
+    components = similar_components(nodes, partial(_with_text, corpus), passages.similarity)
+    clustered = nodes.join(components, "node").select("component", "doc_id", "start", "end")
     return _after_the_first(settle(clustered), "component")
 
 
-def pasted_passages(corpus: DataFrame, passages: Passages) -> DataFrame:
+def pasted_passages(corpus: DataFrame, stretches: DataFrame, passages: Passages) -> DataFrame:
     """Spans that cover just the windows of `sure_words` words that an earlier document has too.
 
     Neighbouring windows with one signature form a stretch. A stretch that an earlier document,
     `kept_in`, has word for word goes whole. Only where unequal stretches collide, as at the ends
     of a passage, is the first copy of each compared window by window.
     """
-    width = passages.sure_words
-    stretches = map_and_settle(
-        on_all_cores(corpus), lambda batch: _stretches(batch, width),
-        f"{_PLACE}, signature long, wording long",
-    )
-    colliding = settle(with_group_values(
-        stretches, "signature", (F.min("wording") < F.max("wording")).alias("varies"),
-        spread_by="doc_id", having="group_size > 1",
-    ).drop("signature", "group_size"))
-    traced = settle(with_group_values(
-        colliding, "wording", F.min("doc_id").alias("kept_in"), spread_by="doc_id"
-    ).select("doc_id", "start", "end", "kept_in", "varies"))
+    traced = _traced(stretches)
     is_copy = F.col("doc_id") > F.col("kept_in")
     unequal = traced.where(F.col("varies") & ~is_copy).select("doc_id", "start", "end")
-    windows = map_and_settle(
-        _with_text(corpus, unequal), lambda batch: _windows(batch, width), f"{_PLACE}, wording long"
+    (windows,) = map_and_settle(
+        _with_text(corpus, unequal), lambda batch: [_windows(batch, passages.sure_words)],
+        f"{_PLACE}, wording long",
     )
     return traced.where(is_copy).drop("varies").unionByName(_after_the_first(windows, "wording"))
 
 
+def _traced(stretches: DataFrame) -> DataFrame:
+    """The stretches that share a signature, each with the first document of its wording, `kept_in`.
+
+    `varies` tells whether the signature has several wordings. Most stretches read like their
+    signature's first one, so only the others have to be grouped again by wording.
+    """
+    colliding = with_group_values(
+        stretches, "signature",
+        F.min("doc_id").alias("kept_in"),
+        F.min_by("wording", "doc_id").alias("first_wording"),
+        (F.min("wording") < F.max("wording")).alias("varies"),
+        spread_by="doc_id", having="group_size > 1",
+    )
+    columns = ["doc_id", "start", "end", "kept_in", "varies"]
+    variant = F.nullif(F.col("wording"), F.col("first_wording")).alias("variant")
+    colliding = settle(colliding.select(*columns, variant))
+    variants = settle(with_group_values(
+        colliding.where(F.col("variant").isNotNull()).drop("kept_in"), "variant",
+        F.min("doc_id").alias("kept_in"), spread_by="doc_id",
+    ).select(columns))
+    return colliding.where(F.col("variant").isNull()).select(columns).union(variants)
+
+
 def _with_text(corpus: DataFrame, places: DataFrame) -> DataFrame:
     """Add the `text` at each place. They are gathered so that no document is copied for each."""
     gathered = places.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("places"))
@@ -125,15 +154,17 @@ def _after_the_first(passages: DataFrame, key: str) -> DataFrame:
     return settle(later.select("doc_id", "start", "end", "kept_in"))
 
 
-def _sketch_paragraphs(batch: pa.RecordBatch, passages: Passages) -> Columns:
-    words = Words.of(pc.ascii_lower(batch["text"]))
+def _paragraphs(
+    batch: pa.RecordBatch, words: Words, word_hashes: np.ndarray, passages: Passages
+) -> Columns:
+    """The lines of enough words, with a `digest` of their shingles and their MinHash `bands`."""
     data, _ = laid_out(batch["text"])
     line_starts = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
     lines = np.union1d(words.bounds, line_starts)
     sizes = np.diff(lines)
     is_long = sizes >= passages.min_words
     hashes, bounds = shingles(
-        words.hashes()[np.repeat(is_long, sizes)],
+        word_hashes[np.repeat(is_long, sizes)],
         np.concatenate([[0], np.cumsum(sizes[is_long])]),
         passages.similarity.width,
     )
@@ -152,10 +183,9 @@ def _min_hash(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat(short * odd, bounds[:-1]) for odd in multipliers])
 
 
-def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
+def _stretches(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, width: int) -> Columns:
     """The runs of windows that share their least shingle, with a hash of all their `wording`."""
-    words = Words.of(pc.ascii_lower(batch["text"]))
-    hashes, firsts = words.hashes(), _window_starts(words, width)
+    firsts = _window_starts(words, width)
     shingle = math.ceil(width * _SHINGLE_SHARE)
     signatures = slide(hashes, shingle, hash_pairs)
     least = minimisers(signatures, width - shingle + 1)[firsts]

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from telemark.llm.corpus import texts as conformed
-from telemark.llm.paragraph_dedup import Passages, dedup_paragraphs, repeated_paragraphs
+from telemark.llm.paragraph_dedup import Passages, dedup_paragraphs, repeated_paragraphs, sketch
 from tests.llm.support import (
     brute_force_components,
     by_id,
@@ -31,7 +31,9 @@ def test_paragraphs_go_exactly_when_their_cluster_starts_in_an_earlier_document(
         (place // 3, len(lines[place].encode()), first // 3)
         for place, first in clusters.items() if first // 3 < place // 3
     }
-    found = repeated_paragraphs(conformed(docs), Passages()).collect()
+    corpus = conformed(docs)
+    paragraphs, _ = sketch(corpus, Passages())
+    found = repeated_paragraphs(corpus, paragraphs, Passages()).collect()
     assert {(row.doc_id, row.end - row.start, row.kept_in) for row in found} == expected
     assert len(expected) > 30
 
