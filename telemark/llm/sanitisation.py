@@ -22,7 +22,6 @@ from telemark.llm.expressions import (
 )
 from telemark.llm.personal_data import mentions
 from telemark.llm.scaling import join_groups, settle, with_group_values
-from telemark.plans.salting import salted_lookup
 
 TERM_KIND = "term"
 
@@ -37,8 +36,6 @@ class Policy:
     """The share of an entity's information from which a term is masked."""
     min_documents: int = 2
     """In how many documents the two must meet; a single meeting is no evidence."""
-    reach: int = 200
-    """They meet if the term lies within so many code points of a mention."""
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -46,18 +43,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Documents without personal data, empty ones included, need no change and have no row. A span
     has `kind`, `start`, `end` and `replacement`; spans are ordered by start, then by kind, and may
-    overlap. Personal data is generalised to its kind, as in `[EMAIL]`. In a document where a
-    revealing term meets its entity, every occurrence of the term is generalised to its initial,
-    or removed if even that reveals too much. Odd rows are treated as `telemark.llm` describes.
+    overlap. Personal data is generalised to its kind, as in `[EMAIL]`. In every document that holds
+    an entity, each occurrence of a term that reveals it is generalised to its initial, or removed
+    if even that reveals too much. Odd rows are treated as `telemark.llm` describes.
     """
     corpus = texts(docs)
     found = F.filter(F.array(mentions(F.col("text"))), lambda spans: F.size(spans) > 0)
     exposed = settle(corpus.select("doc_id", "text", F.explode(found).alias("mentions")))
-    meetings = _meetings(exposed, policy)
-    disclosures = _disclosures(corpus, meetings, policy)
-    risky = disclosures.where(F.col("disclosure") >= policy.max_disclosure)
-    revealing = join_groups(meetings, risky, ["entity", "term"], spread_by="doc_id")
-    per_document = revealing.groupBy("doc_id").agg(
+    per_document = _revealing(corpus, exposed, policy).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("term")).alias("revealing")
     )
     spans = bind(_in_order(F.concat(_entity_spans(), _term_spans())), _without_inner_terms)
@@ -80,46 +73,53 @@ def _terms(text: Column) -> Column:
     )
 
 
-def _meetings(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document, entity and term near it, with the `entity_documents` overall."""
+def _cohorts(exposed: DataFrame) -> DataFrame:
+    """One row per document and `cohort` in it, with the cohort's `entity_documents` overall.
 
-    def surroundings(points: Column, mention: Column) -> Column:
-        # `points` is padded with a space, so a term at either edge is one that the edge cut.
-        start, end = mention["start"] + 1, mention["end"] + 1
-        before = excerpt(points, F.greatest(start - policy.reach - 1, F.lit(0)), start)
-        after = excerpt(points, end, end + policy.reach + 1)
-        whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
-        return F.struct(mention["entity"].alias("entity"), whole.alias("context"))
-
-    contexts = bind(
-        code_points(F.concat(F.lit(" "), "text", F.lit(" "))),
-        lambda points: F.transform("mentions", lambda mention: surroundings(points, mention)),
-    )
-    named = exposed.select("doc_id", F.inline(contexts)).groupBy("doc_id", "entity").agg(
-        F.concat_ws(" ", F.collect_set("context")).alias("context")
-    )
-    recurring = with_group_values(
-        named, "entity", spread_by="doc_id", having=f"group_size >= {policy.min_documents}"
-    )
-    return recurring.select(
-        "doc_id", "entity", F.col("group_size").alias("entity_documents"),
-        F.explode(_terms(F.col("context"))).alias("term"),
+    A cohort is the entities that occur in just the same documents. Any term discloses as much of
+    one as of another, so a directory of thousands is scored once.
+    """
+    named = exposed.select("doc_id", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    cohort = F.bit_xor(F.xxhash64("doc_id")).alias("cohort")
+    return with_group_values(named, "entity", cohort, spread_by="doc_id").select(
+        "doc_id", "cohort", F.col("group_size").alias("entity_documents")
+    ).distinct()
+
+
+def _revealing(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """The terms of each document whose PMI / IC with an entity in it reaches the policy's limit."""
+    total = corpus.count()
+
+    def discloses(both: Column, entity: Column, term: Column) -> Column:
+        information = F.log(total / entity)
+        return F.try_divide(information + F.log(both / term), information) >= policy.max_disclosure
+
+    def could_disclose(entity: Column, term: Column) -> Column:
+        # The two share at most the documents of the rarer one.
+        return discloses(F.least(entity, term), entity, term)
+
+    entity_documents, term_documents = F.col("entity_documents"), F.col("term_documents")
+    # An entity that is in every document has nothing to disclose.
+    cohorts = settle(_cohorts(exposed).where(entity_documents < total))
+    # A term too common to reveal the commonest entity is too common to reveal any other.
+    commonest = cohorts.agg(F.max(entity_documents)).first()[0] or 1
+    term = F.explode(_terms(F.col("text"))).alias("term")
+    frequencies = corpus.select(term).groupBy("term").agg(F.count("*").alias("group_size"))
+    rare = frequencies.where(could_disclose(F.lit(commonest), F.col("group_size")))
+    held = join_groups(exposed.select("doc_id", term), rare, ["term"], spread_by="doc_id")
+    meetings = settle(
+        held.withColumnRenamed("group_size", "term_documents")
+        .join(cohorts, "doc_id")
+        .where(could_disclose(entity_documents, term_documents))
     )
-
-
-def _disclosures(corpus: DataFrame, meetings: DataFrame, policy: Policy) -> DataFrame:
-    """PMI / IC per entity and term. An entity that is in every document has nothing to disclose."""
-    frequencies = corpus.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("term_documents")
-    ).where(F.col("term_documents") >= policy.min_documents)
-    pairs = meetings.groupBy("entity", "entity_documents", "term").agg(
+    pairs = meetings.groupBy("cohort", "term", entity_documents, term_documents).agg(
         F.count("*").alias("group_size")
     ).where(F.col("group_size") >= policy.min_documents)
-    information = F.log(corpus.count() / F.col("entity_documents"))
-    mutual = information + F.log(F.col("group_size") / F.col("term_documents"))
-    return salted_lookup(settle(pairs), frequencies, "term", spread_by="entity").select(
-        "entity", "term", "group_size", F.try_divide(mutual, information).alias("disclosure")
-    )
+    risky = pairs.where(discloses(F.col("group_size"), entity_documents, term_documents))
+    return join_groups(
+        meetings, risky.select("cohort", "term", "group_size"), ["cohort", "term"],
+        spread_by="doc_id",
+    ).select("doc_id", "term")
 
 
 def _span(kind: Column, place: Column, replacement: Column) -> Column:

@@ -99,3 +99,12 @@ def test_a_long_directory_and_its_copy_are_masked_throughout():
     directory = " ".join(f"name{number} u{number}@mail.example" for number in range(3000))
     found = by_id(sanitise(documents(enumerate([directory, directory, *["n u m e"] * 20]))))
     assert {row.text for row in found.values()} == {" ".join(["n* [EMAIL]"] * 3000)}
+
+
+def test_a_name_is_counted_and_masked_however_far_it_stands_from_the_address():
+    gaps = ["the "] * 4 + ["the " * 100] * 6
+    letters = [f"Quell {gap}tq@mail.example" for gap in gaps]
+    found = by_id(sanitise(documents(enumerate(letters + ["the quay"] * 90))))
+    assert {doc_id: row.text for doc_id, row in found.items()} == {
+        doc_id: f"q* {gap}[EMAIL]" for doc_id, gap in enumerate(gaps)
+    }
