@@ -3,6 +3,9 @@
 Every line of enough words is a paragraph. Paragraphs whose MinHash bands collide are verified by
 exact Jaccard similarity and clustered, and a cluster survives only in its first document.
 
+One edit makes a short line unlike its original, so each short line is also joined with its
+neighbours into runs. These are banded too, and verified against the shingles of earlier documents.
+
 A passage pasted into the middle of other text fills no paragraph, so it is sought by a MinHash that
 slides: every window of words is signed with the least hash of its long shingles, and only windows
 whose signatures collide are compared.
@@ -23,7 +26,7 @@ from telemark.llm.batches import Columns, laid_out, map_and_settle, map_batches,
 from telemark.llm.corpus import attach_texts, texts
 from telemark.llm.linking import Similarity, band_keys, similar_components
 from telemark.llm.removal import REMOVAL_COLUMNS, remove_marked
-from telemark.llm.scaling import settle, with_group_values
+from telemark.llm.scaling import broadcast_if_few, settle, with_group_values
 from telemark.llm.sliding import hash_pairs, minimisers, mix, slide
 from telemark.llm.words import Words, shingles
 from telemark.session import on_all_cores
@@ -38,10 +41,13 @@ _SHINGLE_SHARE = 0.6
 class Passages:
     """Which repeats are removed."""
 
-    min_words: int = 40
-    """Shorter paragraphs, such as headings and stock phrases, are left alone."""
+    min_words: int = 10
+    """Shorter lines, such as headings, go only as part of a longer passage."""
     sure_words: int = 50
-    """A verbatim passage of so many words is removed whole, wherever it stands."""
+    """A verbatim passage of so many words is removed whole, wherever it stands.
+
+    Shorter lines are joined into runs of this length.
+    """
     similarity: Similarity = Similarity(recall=0.999, max_hashes=128)
 
 
@@ -53,9 +59,11 @@ def dedup_paragraphs(docs: DataFrame, passages: Passages = Passages()) -> DataFr
     `telemark.llm` describes.
     """
     corpus = texts(docs)
-    paragraphs, stretches = sketch(corpus, passages)
-    repeats = repeated_paragraphs(corpus, paragraphs, passages).unionByName(
+    banded, stretches = sketch(corpus, passages)
+    repeats = (
         pasted_passages(corpus, stretches, passages)
+        .unionByName(repeated_runs(corpus, banded, passages))
+        .unionByName(repeated_paragraphs(corpus, banded, passages))
     )
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -73,30 +81,67 @@ def dedup_paragraphs(docs: DataFrame, passages: Passages = Passages()) -> DataFr
 
 
 def sketch(corpus: DataFrame, passages: Passages) -> list[DataFrame]:
-    """The banded paragraphs and the signed stretches, for which each text is split only once."""
+    """The banded paragraphs and runs, and the signed stretches, from one split of each text."""
 
     def both(batch: pa.RecordBatch) -> list[Columns]:
         words = Words.of(pc.ascii_lower(batch["text"]))
         hashes = words.hashes()
         return [
-            _paragraphs(batch, words, hashes, passages),
+            _banded(batch, words, hashes, passages),
             _stretches(batch, words, hashes, passages.sure_words),
         ]
 
     return map_and_settle(
         on_all_cores(corpus), both,
-        f"{_PLACE}, digest binary, bands array<long>", f"{_PLACE}, signature long, wording long",
+        f"{_PLACE}, is_run boolean, digest binary, bands array<long>",
+        f"{_PLACE}, signature long, wording long",
     )
 
 
-def repeated_paragraphs(corpus: DataFrame, paragraphs: DataFrame, passages: Passages) -> DataFrame:
-    """The sketched `paragraphs` whose cluster begins in an earlier document, which is `kept_in`."""
+def repeated_paragraphs(corpus: DataFrame, banded: DataFrame, passages: Passages) -> DataFrame:
+    """The `banded` paragraphs whose cluster begins in an earlier document, which is `kept_in`."""
+    paragraphs = banded.where(~F.col("is_run")).drop("is_run")
     nodes = settle(paragraphs.withColumn("node", F.monotonically_increasing_id()))
     components = similar_components(nodes, partial(_with_text, corpus), passages.similarity)
     clustered = nodes.join(components, "node").select("component", "doc_id", "start", "end")
     return _after_the_first(settle(clustered), "component")
 
 
+def repeated_runs(corpus: DataFrame, banded: DataFrame, passages: Passages) -> DataFrame:
+    """What the `banded` runs of lines repeat of earlier documents, the first of them `kept_in`.
+
+    Runs overlap, so clusters of them would spread from a copied passage to the new text around it.
+    Instead, a run that collides with another document's goes if earlier such runs hold the
+    threshold's share of its shingles, and only from the first of those shingles to the last.
+    """
+    place, similarity = ["doc_id", "start", "end"], passages.similarity
+    runs = banded.where("is_run")
+    copies = _after_the_first(runs.select(*place, "digest"), "digest")
+    entries = runs.join(broadcast_if_few(copies), place, "left_anti").select(
+        *place, F.explode("bands").alias("bucket")
+    )
+    buckets = entries.groupBy("bucket").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    shared = settle(buckets.where("is_shared").select("bucket"))
+    colliding = entries.join(broadcast_if_few(shared), "bucket", "left_semi").select(place)
+    (windows,) = map_and_settle(
+        _with_text(corpus, settle(colliding.distinct())),
+        lambda batch: [_windows(batch, similarity.width)], f"{_PLACE}, wording long, source long",
+    )
+    traced = with_group_values(
+        windows, "wording", F.min("doc_id").alias("kept_in"), spread_by="doc_id"
+    )
+    is_old = F.col("doc_id") > F.col("kept_in")
+    old = F.collect_set(F.when(is_old, F.col("wording")))
+    judged = traced.groupBy("doc_id", "source").agg(
+        F.min(F.when(is_old, F.col("start"))).alias("start"),
+        F.max(F.when(is_old, F.col("end"))).alias("end"),
+        F.min("kept_in").alias("kept_in"),
+        (F.size(old) / F.size(F.collect_set("wording"))).alias("share"),
+    )
+    edited = judged.where(F.col("share") >= similarity.threshold).select(copies.columns)
+    return copies.union(settle(edited))
+
+
 def pasted_passages(corpus: DataFrame, stretches: DataFrame, passages: Passages) -> DataFrame:
     """Spans that cover just the windows of `sure_words` words that an earlier document has too.
 
@@ -154,33 +199,60 @@ def _after_the_first(passages: DataFrame, key: str) -> DataFrame:
     return settle(later.select("doc_id", "start", "end", "kept_in"))
 
 
-def _paragraphs(
+def _banded(
     batch: pa.RecordBatch, words: Words, word_hashes: np.ndarray, passages: Passages
 ) -> Columns:
-    """The lines of enough words, with a `digest` of their shingles and their MinHash `bands`."""
+    """The paragraphs and runs, with a `digest` of their shingles and their MinHash `bands`."""
     data, _ = laid_out(batch["text"])
     line_starts = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
     lines = np.union1d(words.bounds, line_starts)
-    sizes = np.diff(lines)
-    is_long = sizes >= passages.min_words
-    hashes, bounds = shingles(
-        word_hashes[np.repeat(is_long, sizes)],
-        np.concatenate([[0], np.cumsum(sizes[is_long])]),
-        passages.similarity.width,
-    )
+    width = passages.similarity.width
+    paragraphs = np.flatnonzero(np.diff(lines) >= passages.min_words)
+    runs = _runs(lines, words.bounds, passages.sure_words)
+    runs = runs[runs[:, 1] - runs[:, 0] >= max(passages.min_words, width)]
+    # A paragraph's shingles stay within its line, and those of a run cross line breaks.
+    within, bounds = shingles(word_hashes, lines, width)
+    hashes = np.concatenate([within, slide(word_hashes, width, hash_pairs)])
+    edges = np.column_stack([paragraphs, paragraphs + 1])
+    ranges = np.concatenate([bounds[edges], len(within) + runs - [0, width - 1]])
     bands, rows = passages.similarity.banding()
     return {
-        **_places(batch, words, lines[:-1][is_long], lines[1:][is_long]),
-        "digest": [xxh3_128_digest(part) for part in np.split(hashes, bounds[1:])[:-1]],
-        "bands": band_keys(_min_hash(hashes, bounds, bands * rows), bands),
+        **_places(batch, words, *np.concatenate([lines[edges], runs]).T),
+        "is_run": np.arange(len(ranges)) >= len(paragraphs),
+        "digest": [xxh3_128_digest(hashes[first:end]) for first, end in ranges.tolist()],
+        "bands": band_keys(_min_hash(hashes, ranges, bands * rows), bands),
     }
 
 
-def _min_hash(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """Each group's least hash under `size` permutations, which multiply by odd numbers."""
+def _runs(lines: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The first word and the end of the runs of `width` words that a shorter line opens or closes.
+
+    A run takes short lines whole, and of a long one only what it needs. A shorter text is one run.
+    """
+    is_short = np.diff(lines) < width
+    starts, ends = lines[:-1][is_short], lines[1:][is_short]
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    top, bottom = bounds[rows], bounds[rows + 1]
+    before, after = np.maximum(ends - width, top), np.minimum(starts + width, bottom)
+    first = np.searchsorted(lines, before, side="right") - 1
+    last = np.searchsorted(lines, after) - 1
+    runs = np.concatenate([
+        np.column_stack([starts, np.where(is_short[last], lines[last + 1], after)]),
+        np.column_stack([np.where(is_short[first], lines[first], before), ends]),
+    ])
+    is_full = runs[:, 1] - runs[:, 0] >= np.tile(np.minimum(bottom - top, width), 2)
+    return np.unique(runs[is_full], axis=0)
+
+
+def _min_hash(hashes: np.ndarray, ranges: np.ndarray, size: int) -> np.ndarray:
+    """Each range's least hash under `size` permutations, which multiply by odd numbers."""
     multipliers = mix(np.arange(1, size + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    short = (hashes >> 32).astype(np.uint32)
-    return np.column_stack([np.minimum.reduceat(short * odd, bounds[:-1]) for odd in multipliers])
+    # One more value lets a range end with the last hash.
+    short, edges = np.pad((hashes >> 32).astype(np.uint32), (0, 1)), ranges.ravel()
+    least = np.empty((size, len(ranges)), np.uint32)
+    for row, odd in zip(least, multipliers):
+        row[:] = np.minimum.reduceat(short * odd, edges)[::2]
+    return least.T
 
 
 def _stretches(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, width: int) -> Columns:
@@ -199,13 +271,18 @@ def _stretches(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, width: i
 
 
 def _windows(stretches: pa.RecordBatch, width: int) -> Columns:
-    """Every window of some stretches, placed in its document, with a hash of its `wording`."""
+    """Every window of some stretches, placed in its document, with a hash of its `wording`.
+
+    `source` tells a document's stretches apart.
+    """
     words = Words.of(pc.ascii_lower(stretches["text"]))
     firsts = _window_starts(words, width)
     places = _places(stretches, words, firsts, firsts + width)
-    origins = stretches["start"].to_numpy()[owners(words.bounds)[firsts]]
+    rows = owners(words.bounds)[firsts]
+    origins, limits = (stretches[edge].to_numpy()[rows] for edge in ("start", "end"))
     return {
         "doc_id": places["doc_id"],
+        "source": (origins.astype(np.int64) << 32) | limits,
         "start": origins + places["start"],
         "end": origins + places["end"],
         "wording": slide(words.hashes(), width, hash_pairs)[firsts].view(np.int64),

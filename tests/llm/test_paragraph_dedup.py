@@ -49,7 +49,8 @@ def test_planted_passages_are_cut_and_clean_documents_are_left_alone():
     ])
     found = by_id(dedup_paragraphs(docs))
     assert found.keys() == texts.keys()
-    assert found.pop(1).text == f"Héading\n\n{notice}"
+    assert found.pop(1).text == "Héading\n\n"
+    assert found.pop(2).text == texts[2].removesuffix(notice)
     for doc_id in range(4, 304):
         row, raw = found.pop(doc_id), texts[doc_id].encode()
         ((start, end),) = row.spans
@@ -58,6 +59,38 @@ def test_planted_passages_are_cut_and_clean_documents_are_left_alone():
     assert all(row.text == texts[doc_id] and not row.n_removed for doc_id, row in found.items())
 
 
+def _wrapped(text: str, width: int) -> str:
+    words = text.split()
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
+def test_an_edited_passage_on_short_lines_goes_and_the_lines_around_it_stay():
+    texts, expected = [], []
+    for width in (1, 3, 6, 15, 30, 45):
+        words = prose(90, width).split()
+        original = _wrapped(" ".join(words), width)
+        first, second = (
+            _wrapped(" ".join([*words[:45], new, *words[46:]]), width) for new in ("one", "two")
+        )
+        before, after = (_wrapped(prose(77, seed + width), width) for seed in (100, 200))
+        texts += [original, first, f"{before}\n{second}\n{after}"]
+        expected += [original, "", f"{before}\n\n{after}"]
+    found = by_id(dedup_paragraphs(documents(enumerate(texts))))
+    assert [found[doc_id].text for doc_id in range(len(texts))] == expected
+
+
+def test_short_paragraphs_and_documents_go_and_a_heading_over_new_text_stays():
+    short, verse, long, tail = prose(20, 1), _wrapped(prose(24, 2), 4), prose(80, 3), prose(21, 4)
+    texts = [
+        f"Our heading\n{prose(60, 5)}\n{short}", f"Our heading\n{prose(60, 6)}\n{short}",
+        verse, verse, f"{long}\n{tail}", f"{long}\n{tail.replace(tail.split()[10], 'new')}",
+    ]
+    found = by_id(dedup_paragraphs(documents(enumerate(texts))))
+    assert [found[doc_id].text for doc_id in range(len(texts))] == [
+        texts[0], texts[1].removesuffix(short), verse, "", texts[4], "",
+    ]
+
+
 def _assert_every_repeated_window_goes(plain: list[str], width: int) -> None:
     docs, texts = with_odd_rows(plain)
     without_paragraphs = Passages(min_words=10**9, sure_words=width)
