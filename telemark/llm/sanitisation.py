@@ -3,7 +3,8 @@
 An entity c, such as one e-mail address, carries the information IC(c) = -log p(c). A term t
 discloses PMI(c; t) = log p(c, t) / (p(c) p(t)) of that, with all probabilities counted in
 documents over the whole corpus. Masking an address is of little use while its owner's rare
-surname stands beside it, so a term that discloses too much is masked as well.
+surname stands beside it, so a term that discloses too much is masked as well. Most personal data is
+written only once, so a single document counts as evidence.
 """
 
 from dataclasses import dataclass
@@ -34,8 +35,6 @@ class Policy:
 
     max_disclosure: float = 0.9
     """The share of an entity's information from which a term is masked."""
-    min_documents: int = 2
-    """In how many documents the two must meet; a single meeting is no evidence."""
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -114,7 +113,7 @@ def _revealing(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     )
     pairs = meetings.groupBy("cohort", "term", entity_documents, term_documents).agg(
         F.count("*").alias("group_size")
-    ).where(F.col("group_size") >= policy.min_documents)
+    )
     risky = pairs.where(discloses(F.col("group_size"), entity_documents, term_documents))
     return join_groups(
         meetings, risky.select("cohort", "term", "group_size"), ["cohort", "term"],

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from telemark.session import materialize_as_table
 from tests.llm.support import ODD_ROWS, by_id, documents, edited, shared_texts
+from tests.llm.test_sanitisation import plain_sanitised
 from tests.support import data_folder
 
 
@@ -27,11 +28,24 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark):
     assert [sorted({row.doc_id for row in rows.collect()}) for rows in seen] == [
         [0, 1, 2, 3, 11, 12], [0, 2, 3, 11, 12], *[[0, 2, 3, 11]] * 3,
     ]
+    masked = plain_sanitised({doc_id: row.text for doc_id, row in by_id(seen[2]).items()})[3]
+    assert masked.endswith(" [EMAIL]")
     assert {doc_id: row.text for doc_id, row in by_id(seen[3]).items()} == {
-        0: clean[0], 2: clean[2], 3: clean[3] + " [EMAIL]", 11: clean[1],
+        0: clean[0], 2: clean[2], 3: masked, 11: clean[1],
     }
 
 
+def test_a_name_beside_a_single_address_is_masked_after_its_copies_are_gone(spark):
+    # The name and the address are made up.
+    letter = "Thornwick Quell at tq@mail.example"
+    others = {number: f"at the quay {number}" for number in range(2, 30)}
+    docs = documents([(0, letter), (1, letter), *others.items()])
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = materialize_as_table(stage(spark, docs, data_folder("sf0.001")))
+    found = {doc_id: row.text for doc_id, row in by_id(docs).items()}
+    assert found == {1: "t* q* at [EMAIL]", **others}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, name, stage):
     docs, folder = documents(ODD_ROWS), data_folder("sf0.001")

@@ -3,9 +3,12 @@
 All addresses, numbers and names here are made up for the tests.
 """
 
+import math
 import random
 import re
+from collections import defaultdict
 
+import regex
 from pyspark.sql import functions as F
 
 from telemark.llm.personal_data import mentions
@@ -41,6 +44,42 @@ def plain_spans(text: str) -> list[tuple]:
     ]
 
 
+def plain_sanitised(texts: dict[int, str]) -> dict[int, str]:
+    """The masked texts that hold personal data, from the PMI of every entity with every term."""
+    words = {key: list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)) for key, text in texts.items()}
+    terms, entities = defaultdict(set), defaultdict(set)
+    for key, text in texts.items():
+        for word in {word[0].lower() for word in words[key]}:
+            terms[word].add(key)
+            terms[word[0] + "*"].add(key)
+        for kind, start, end in plain_spans(text):
+            value = text[start:end].lower()
+            entities[kind, value if kind in ("email", "ip") else tuple(_digits(value))].add(key)
+
+    def reveals(term: str, held: list[set[int]]) -> bool:
+        return any(
+            math.log(len(docs & terms[term]) * len(texts) / len(docs) / len(terms[term]))
+            >= 0.9 * math.log(len(texts) / len(docs)) > 0
+            for docs in held
+        )
+
+    masked = {}
+    for key in set().union(*entities.values()):
+        text, held = texts[key], [docs for docs in entities.values() if key in docs]
+        spans = [(start, end, f"[{kind.upper()}]") for kind, start, end in plain_spans(text)]
+        for word in words[key]:
+            if reveals(word[0].lower(), held):
+                initial = word[0].lower()[0] + "*"
+                spans.append((*word.span(), "" if reveals(initial, held) else initial))
+        parts, done = [], 0
+        for start, end, replacement in sorted(spans, key=lambda span: span[0]):
+            if end > done:
+                parts += [text[done:start], replacement]
+                done = end
+        masked[key] = "".join(parts) + text[done:]
+    return masked
+
+
 def _found(texts: list[str]) -> list[list[tuple]]:
     rows = by_id(documents(enumerate(texts)).select("doc_id", mentions(F.col("text")).alias("all")))
     return [[span[:3] for span in rows[place].all] for place in range(len(texts))]
@@ -78,10 +117,10 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed():
     ])
     found = by_id(sanitise(docs))
     assert {doc_id: row.text for doc_id, row in found.items()} == {
-        0: f"\ufeffWrite to t*  at [EMAIL]. {far}t* agrees.",
+        0: f"\ufeffWrite to t*  at [EMAIL]. {far}t* a*.",
         1: "Ask the , t* ([EMAIL])",
-        2: "Solitary writes from [IP]",
-        3: "[PHONE][EMAIL] then",
+        2: "s* w*  [IP]",
+        3: "[PHONE][EMAIL] t*",
     }
     assert [span[:3] for span in found[1].spans] == [
         ("term", 8, 13), ("term", 15, 24), ("email", 26, 41)
@@ -92,7 +131,7 @@ def test_an_entity_in_a_third_of_the_corpus_is_handled_whole():
     exposed = [f"the Zorblatt desk: 10.9.8.7 case{number}" for number in range(300)]
     docs = documents(enumerate(exposed + ["the zoo desk, in any case"] * 600))
     found = {doc_id: row.text for doc_id, row in by_id(sanitise(docs)).items()}
-    assert found == {number: f"the z* desk: [IP] case{number}" for number in range(300)}
+    assert found == dict.fromkeys(range(300), "the z* desk: [IP] c*")
 
 
 def test_a_long_directory_and_its_copy_are_masked_throughout():
@@ -108,3 +147,10 @@ def test_a_name_is_counted_and_masked_however_far_it_stands_from_the_address():
     assert {doc_id: row.text for doc_id, row in found.items()} == {
         doc_id: f"q* {gap}[EMAIL]" for doc_id, gap in enumerate(gaps)
     }
+
+
+def test_masking_agrees_with_scoring_every_entity_against_every_term():
+    texts = shared_texts("sf0.01") | {-1: "Thornwick Quellby at tq@mail.example"}
+    found = {doc_id: row.text for doc_id, row in by_id(sanitise(documents(texts.items()))).items()}
+    assert found[-1] == "t* q* at [EMAIL]"
+    assert found == plain_sanitised(texts)
