@@ -15,8 +15,11 @@ from telemark.llm import quality
 from telemark.llm.corpus import one_row_per_id, with_texts, without
 from telemark.llm.exact_dedup import exact_duplicates
 from telemark.llm.near_dedup import near_duplicates
-from telemark.llm.queries import packing_report, read_table
+from telemark.llm.packing import pack
+from telemark.llm.pieces import token_pieces
+from telemark.llm.queries import WORD_TOKENIZER, read_table
 from telemark.llm.sanitisation import sanitise
+from telemark.llm.tokens import vocabulary_file
 from telemark.session import build_session, materialize_as_table
 
 
@@ -45,8 +48,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and place their pieces in sequences of 4,096 tokens."""
-    return packing_report(docs)
+    """Tokenise the documents, and place their pieces in sequences of 4,096 tokens.
+
+    Each piece keeps its `ids`, which `telemark.llm.packing.sequences` joins into the sequences.
+    """
+    pieces = token_pieces(docs, vocabulary_file(WORD_TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

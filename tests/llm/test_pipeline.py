@@ -1,10 +1,14 @@
 """The stages one after another, on planted cases and odd rows."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
+from telemark.llm.packing import sequences
+from telemark.llm.tokens import ID_BYTES
 from telemark.session import materialize_as_table
-from tests.llm.support import ODD_ROWS, by_id, documents, edited, shared_texts
+from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, shared_texts
 from tests.llm.test_sanitisation import plain_sanitised
 from tests.support import data_folder
 
@@ -46,6 +50,17 @@ def test_a_name_beside_a_single_address_is_masked_after_its_copies_are_gone(spar
     assert found == {1: "t* q* at [EMAIL]", **others}
 
 
+def test_the_last_stage_gives_all_that_the_sequences_need(spark):
+    docs = documents(enumerate([prose(3000, 1), prose(200, 2), prose(20, 3)]))
+    packed = materialize_as_table(corpus_pipeline.pack_sequences(spark, docs, ""))
+    built, pieces = by_id(sequences(packed), "sequence_id"), packed.collect()
+    for piece in pieces:
+        ids = built[piece.sequence_id].ids[piece.offset * ID_BYTES :][: piece.length * ID_BYTES]
+        assert (ids, zlib.crc32(ids)) == (piece.ids, piece.ids_crc32)
+    assert sum(len(row.ids) for row in built.values()) == sum(len(row.ids) for row in pieces)
+    assert 1 < len(built) < len(pieces)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, name, stage):
     docs, folder = documents(ODD_ROWS), data_folder("sf0.001")
