@@ -38,7 +38,7 @@ def load_exports(
     Spark's file stream remembers which files it has taken. Loading again therefore reads only
     files that are new, while rows that the export itself repeats are kept. A malformed line, or a
     file that lacks a column, fails the table's load before any of its new rows is visible. Repair
-    or withdraw that file, and load again.
+    or withdraw that file, and load again. JSON files may be gzipped, and then end in `.gz`.
     """
     if file_format not in ("json", "parquet"):
         raise ValueError(f"Exports are json or parquet, not {file_format}")
@@ -106,7 +106,7 @@ class _Load:
         if self.table in TIME_COLUMNS:
             dated = batch.withColumn(DAY_PARTITION, _day(self.table))
             writer = dated.hint("rebalance", DAY_PARTITION).write.partitionBy(DAY_PARTITION)
-        writer.parquet(stage.path("rows"))
+        writer.parquet(stage.path("rows"), compression="zstd")
         staged = self.spark.read.schema(batch.schema).parquet(stage.path("rows"))
         if lacking := self._lacking(staged):
             stage.retire()
