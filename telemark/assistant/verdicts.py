@@ -63,19 +63,20 @@ def cost_reply_rows(replies: DataFrame) -> DataFrame:
 
 def performance_reply_rows(replies: DataFrame, requests: DataFrame) -> DataFrame:
     """The model's verdicts with the metrics of each endpoint's slowest model, or the SLA rule."""
-    runs = _runs(replies)
-    measured = sla.sla_status_job(serving.endpoint_metrics(requests, runs, percentiles=[95]))
-    figures = ("avg_latency_ms", "p95_latency_ms", "error_rate")
-    # Both routes read this one measurement.
-    metrics = materialize(measured.select(*runs.keys, *ENDPOINT_MODEL, *figures, "sla_status"))
-    slowest_first = greatest_first("avg_latency_ms", *ENDPOINT_MODEL)
-
     verdicts = _items(replies, "endpoint_health").withColumns({
         "endpoint_name": _text("item.endpoint_name", default="unknown"),
         "sla_status": _text("item.status", default="UNKNOWN"),
         "summary": _text("item.details"),
         "recommendations": _recommendations(),
     })
+    runs = _runs(replies)
+    measured = sla.sla_status_job(serving.endpoint_metrics(requests, runs, percentiles=[95]))
+    needed = _asked_for(measured, runs, verdicts, _unusable(replies))
+    figures = ("avg_latency_ms", "p95_latency_ms", "error_rate")
+    # Both routes read this one measurement.
+    metrics = materialize(needed.select(*runs.keys, *ENDPOINT_MODEL, *figures, "sla_status"))
+    slowest_first = greatest_first("avg_latency_ms", *ENDPOINT_MODEL)
+
     endpoint = [*runs.keys, "endpoint_name"]
     slowest = top(metrics, 1, slowest_first, endpoint).withColumnRenamed("sla_status", "ruled")
     verdicts = verdicts.join(slowest, endpoint, "left").withColumns(
@@ -165,6 +166,22 @@ def _unusable(replies: DataFrame) -> DataFrame:
     return replies.where(F.col("reply").isNull())
 
 
+def _asked_for(
+    metrics: DataFrame, runs: ManyRuns, verdicts: DataFrame, unusable: DataFrame
+) -> DataFrame:
+    """The `metrics` of the endpoints that `verdicts` name, and all those of `unusable` runs.
+
+    Names are matched by a short hash, so a stray row may stay as well.
+    """
+    name = F.hash("endpoint_name")
+    asks = stack([verdicts.select(*runs.keys, name.alias("name")), unusable.select(*runs.keys)])
+    asked = asks.groupBy(*runs.keys).agg(
+        F.collect_set("name").alias("names"), F.bool_or(F.isnull("name")).alias("needs_all")
+    )
+    is_needed = F.col("needs_all") | F.array_contains("names", name)
+    return runs.with_details(metrics, asked).where(is_needed).select(*metrics.columns)
+
+
 def _fall_back(replies: DataFrame, rule: Callable[[ManyRuns], DataFrame]) -> DataFrame:
     """Each unusable reply, once for every row that `rule` gives for its run."""
     runs = _runs(_unusable(replies))

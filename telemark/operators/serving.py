@@ -1,7 +1,8 @@
 """Latency, errors, throughput and availability of the serving endpoints.
 
 Percentiles are exact. Requests are first counted per whole millisecond, which spreads a busy
-endpoint over all tasks; what then meets in one task is bounded by the range of latencies.
+endpoint over all tasks; what then meets in one task is bounded by the range of latencies. Many runs
+at once skip that count as long as no endpoint is busy enough to need it.
 """
 
 import math
@@ -94,9 +95,10 @@ def endpoint_metrics(
     runs, facts = as_runs(at), request_facts(requests)
     if runs.is_dense(span):
         histogram = _selective_histogram(facts, runs, span, percentiles)
-    else:
-        histogram = runs.trailing_parts(facts, "event_time", span, MODEL_HISTOGRAM)
-    return histogram_metrics(histogram, [*runs.keys, *ENDPOINT_MODEL], percentiles)
+        return histogram_metrics(histogram, [*runs.keys, *ENDPOINT_MODEL], percentiles)
+    histogram = runs.gathered(facts, "event_time", span, ENDPOINT_MODEL, MODEL_HISTOGRAM)
+    metrics = histogram_metrics(histogram, [*runs.gathered_keys, *ENDPOINT_MODEL], percentiles)
+    return metrics.select(*runs.keys, *metrics.drop(*runs.gathered_keys).columns)
 
 
 def hourly_latency(requests: DataFrame, as_of: datetime, *, span: timedelta = DAY) -> DataFrame:

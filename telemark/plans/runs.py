@@ -41,6 +41,12 @@ DENSE_OVERLAP = 16
 _SHUFFLE_STEP = 15 * MINUTE
 # Those rows are spread further, over this many tasks, in case the scope is a hot one.
 _SALTS = 16
+# A block of runs is so many ranges long. The rows of its last range go to the next block as well.
+_SPANS_PER_BLOCK = 8
+# So many copies of rows are made in one task, which can sort them without spilling.
+_COPIES_PER_TASK = 1_000_000
+# If more raw rows than this would meet in one task, all tasks reduce theirs first.
+MAX_GATHERED_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,7 @@ class SingleRun:
     as_of: datetime
     scope = ()
     keys = ()
+    gathered_keys = ()
 
     @property
     def first(self) -> datetime:
@@ -69,6 +76,12 @@ class SingleRun:
 
     trailing_parts = trailing
 
+    def gathered(
+        self, rows: DataFrame, time: str, span: timedelta, _by: Sequence[str], reduce: Reducer
+    ) -> DataFrame:
+        """A single range shares its rows with no other, so they are just reduced."""
+        return self.trailing(rows, time, span, reduce)
+
     def is_dense(self, _span: timedelta) -> bool:
         """A single range overlaps no other."""
         return False
@@ -131,6 +144,11 @@ class ManyRuns:
         """The columns that identify a run."""
         return (*self.scope, "run_timestamp")
 
+    @property
+    def gathered_keys(self) -> tuple[str, ...]:
+        """`keys` and the columns that `gathered` deals by. Led by the time, they sort fastest."""
+        return ("run_timestamp", *self.scope, "_block", "_salt")
+
     @property
     def time(self) -> Column:
         """The time of a row's run."""
@@ -164,6 +182,43 @@ class ManyRuns:
             parts = reduce(both, [*place, "_piece"])
         return _handed_out(parts, covered, place)
 
+    def gathered(
+        self, rows: DataFrame, time: str, span: timedelta, by: Sequence[str], reduce: Reducer
+    ) -> DataFrame:
+        """Every run's rows, raw or reduced, to group by `gathered_keys` and `by` without a shuffle.
+
+        This suits measures that `reduce` hardly shrinks, such as exact percentiles. A row travels
+        to its block of neighbouring runs, and is copied to the runs that see it only there.
+        """
+        width, place = _SPANS_PER_BLOCK * span, [*self.scope, "_block", "_salt"]
+
+        def placed(parts: DataFrame) -> DataFrame:
+            blocks = F.explode(F.sequence(slot(time, width), slot(shifted(time, span), width)))
+            salt = F.pmod(F.xxhash64(*by), F.lit(_SALTS))
+            return parts.withColumn("_block", blocks).withColumn("_salt", salt)
+
+        rows = self.visible(rows, time, span)
+        sizes = placed(rows).groupBy(*place).count().agg(F.sum("count"), F.max("count"))
+        total, largest = (size or 0 for size in sizes.first())
+        if largest > MAX_GATHERED_ROWS:
+            pieces = self._reduce_pieces(rows, time, span, self._covered(span, span), reduce)
+            rows = pieces.withColumn(time, F.timestamp_micros("_piece"))
+
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, total * self._overlap(span) // _COPIES_PER_TASK)
+        schedules = self.table.groupBy(*self.scope, slot(self.time, width).alias("_block")).agg(
+            F.collect_list(self.time).alias("_times")
+        )
+        dealt = placed(rows).repartition(tasks, *place)
+        if self.count <= MAX_BROADCAST_ROWS:
+            met = dealt.join(F.broadcast(schedules), [*self.scope, "_block"])
+        else:
+            salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1).cast("long")))
+            salted = schedules.withColumn("_salt", salts).repartition(tasks, *place)
+            met = dealt.join(salted.hint("shuffle_hash"), place)
+        copies = met.withColumn("run_timestamp", F.explode("_times")).drop("_times")
+        return copies.where(F.col(time).between(shifted(self.time, -span), self.time))
+
     def trailing_for(
         self, wanted: DataFrame, rows: DataFrame, time: str, span: timedelta, reduce: Reducer
     ) -> DataFrame:
@@ -196,6 +251,10 @@ class ManyRuns:
         runs = _Bounded(self.table.withColumn(column, of_run), self.count)
         return rows.join(runs.for_join, [*self.scope, column])
 
+    def with_details(self, rows: DataFrame, details: DataFrame) -> DataFrame:
+        """Join `rows` by their run to `details`, which has one short row per run."""
+        return rows.join(_Bounded(details, self.count).for_join, list(self.keys))
+
     def _overlap(self, span: timedelta) -> int:
         hours, days = math.ceil(span / HOUR), math.ceil(span / DAY)
         return min(self.hourly_peak * hours, self.daily_peak * days)

@@ -5,10 +5,11 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from telemark.functions.periods import DAY, HOUR, MINUTE
+from telemark.functions.periods import DAY, HOUR, MICROSECOND, MINUTE
 from telemark.operators import evaluations, quality, serving, sla
 from telemark.plans.runs import ManyRuns
 from tests.support import NOW, assert_same_rows, frame, request, values
@@ -38,6 +39,36 @@ def test_percentiles_are_exact(latencies):
     assert_same_rows(found.collect(), [measured(latencies)])
 
 
+@pytest.mark.parametrize("is_busy", [False, True])
+def test_scheduled_runs_are_exact_and_their_copies_of_requests_are_not_shuffled(
+    spark, monkeypatch, many_tasks, is_busy
+):
+    if is_busy:
+        monkeypatch.setattr("telemark.plans.runs.MAX_GATHERED_ROWS", 0)
+    lots = random.Random(2)
+    rows = [
+        request(
+            NOW - lots.randrange(90) * 15 * MINUTE + lots.choice((-1, 0, 1)) * MICROSECOND,
+            lots.choice(("busy", "busy", "other", None)),
+            lots.choice((None, *range(-1, 20))),
+        )
+        for _ in range(1500)
+    ]
+    times = [NOW - n * 15 * MINUTE for n in range(80) if n % 7 != 3]
+
+    seen = defaultdict(list)
+    for run, row in product(times, rows):
+        if run - HOUR <= row["event_time"] <= run:
+            seen[run, row["endpoint_name"]].append(row["latency_ms"])
+    found = serving.endpoint_metrics(frame("requests", rows), ManyRuns.at(spark, times))
+    assert_same_rows(
+        found.select("run_timestamp", "endpoint_name", *LATENCY_COLUMNS).collect(),
+        [(*group, *measured(latencies)) for group, latencies in seen.items()],
+    )
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [step for step in plan if "Exchange hash" in step and "run_timestamp" in step]
+
+
 def test_densely_overlapping_runs_get_exact_percentiles_too(spark):
     lots = random.Random(1)
     odd_latencies = (None, -1, 0, 1, 2, 10**12)
