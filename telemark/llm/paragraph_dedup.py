@@ -26,7 +26,7 @@ from telemark.llm.batches import Columns, laid_out, map_and_settle, map_batches,
 from telemark.llm.corpus import attach_texts, texts
 from telemark.llm.linking import Similarity, band_keys, similar_components
 from telemark.llm.removal import REMOVAL_COLUMNS, remove_marked
-from telemark.llm.scaling import broadcast_if_few, settle, with_group_values
+from telemark.llm.scaling import broadcast_if_few, settle, settle_step, with_group_values
 from telemark.llm.sliding import hash_pairs, minimisers, mix, slide
 from telemark.llm.words import Words, shingles
 from telemark.session import on_all_cores
@@ -59,13 +59,7 @@ def dedup_paragraphs(docs: DataFrame, passages: Passages = Passages()) -> DataFr
     `telemark.llm` describes.
     """
     corpus = texts(docs)
-    banded, stretches = sketch(corpus, passages)
-    repeats = (
-        pasted_passages(corpus, stretches, passages)
-        .unionByName(repeated_runs(corpus, banded, passages))
-        .unionByName(repeated_paragraphs(corpus, banded, passages))
-    )
-    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = settle_step(repeated_spans, corpus, passages)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         data, bounds = laid_out(batch["text"])
@@ -80,28 +74,33 @@ def dedup_paragraphs(docs: DataFrame, passages: Passages = Passages()) -> DataFr
     return removed.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
-def sketch(corpus: DataFrame, passages: Passages) -> list[DataFrame]:
-    """The banded paragraphs and runs, and the signed stretches, from one split of each text."""
-
-    def both(batch: pa.RecordBatch) -> list[Columns]:
-        words = Words.of(pc.ascii_lower(batch["text"]))
-        hashes = words.hashes()
-        return [
-            _banded(batch, words, hashes, passages),
-            _stretches(batch, words, hashes, passages.sure_words),
-        ]
-
-    return map_and_settle(
-        on_all_cores(corpus), both,
-        f"{_PLACE}, is_run boolean, digest binary, bands array<long>",
-        f"{_PLACE}, signature long, wording long",
+def repeated_spans(corpus: DataFrame, passages: Passages) -> DataFrame:
+    """The `spans` that each document repeats of earlier ones; they may overlap.
+
+    The sketches of the three searches are together twice as large as the corpus. Each search
+    therefore makes its own, and frees them before the next begins.
+    """
+    paragraphs, runs = sketch(corpus, passages)
+    repeats = (
+        settle_step(pasted_passages, corpus, passages)
+        .unionByName(settle_step(repeated_runs, corpus, runs, passages))
+        .unionByName(settle_step(repeated_paragraphs, corpus, paragraphs, passages))
     )
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def sketch(corpus: DataFrame, passages: Passages) -> list[DataFrame]:
+    """The banded paragraphs and the banded runs, neither of them computed or stored yet."""
+    schema = f"{_PLACE}, digest binary, bands array<long>"
+    return [
+        map_batches(on_all_cores(corpus), partial(_banded, passages, of_runs), schema)
+        for of_runs in (False, True)
+    ]
 
 
 def repeated_paragraphs(corpus: DataFrame, banded: DataFrame, passages: Passages) -> DataFrame:
     """The `banded` paragraphs whose cluster begins in an earlier document, which is `kept_in`."""
-    paragraphs = banded.where(~F.col("is_run")).drop("is_run")
-    nodes = settle(paragraphs.withColumn("node", F.monotonically_increasing_id()))
+    nodes = settle(banded.withColumn("node", F.monotonically_increasing_id()))
     components = similar_components(nodes, partial(_with_text, corpus), passages.similarity)
     clustered = nodes.join(components, "node").select("component", "doc_id", "start", "end")
     return _after_the_first(settle(clustered), "component")
@@ -115,8 +114,8 @@ def repeated_runs(corpus: DataFrame, banded: DataFrame, passages: Passages) -> D
     threshold's share of its shingles, and only from the first of those shingles to the last.
     """
     place, similarity = ["doc_id", "start", "end"], passages.similarity
-    runs = banded.where("is_run")
-    copies = _after_the_first(runs.select(*place, "digest"), "digest")
+    runs = settle(banded)
+    copies = settle(_after_the_first(runs.select(*place, "digest"), "digest"))
     entries = runs.join(broadcast_if_few(copies), place, "left_anti").select(
         *place, F.explode("bands").alias("bucket")
     )
@@ -139,16 +138,20 @@ def repeated_runs(corpus: DataFrame, banded: DataFrame, passages: Passages) -> D
         (F.size(old) / F.size(F.collect_set("wording"))).alias("share"),
     )
     edited = judged.where(F.col("share") >= similarity.threshold).select(copies.columns)
-    return copies.union(settle(edited))
+    return copies.union(edited)
 
 
-def pasted_passages(corpus: DataFrame, stretches: DataFrame, passages: Passages) -> DataFrame:
+def pasted_passages(corpus: DataFrame, passages: Passages) -> DataFrame:
     """Spans that cover just the windows of `sure_words` words that an earlier document has too.
 
     Neighbouring windows with one signature form a stretch. A stretch that an earlier document,
     `kept_in`, has word for word goes whole. Only where unequal stretches collide, as at the ends
     of a passage, is the first copy of each compared window by window.
     """
+    (stretches,) = map_and_settle(
+        on_all_cores(corpus), lambda batch: [_stretches(batch, passages.sure_words)],
+        f"{_PLACE}, signature long, wording long",
+    )
     traced = _traced(stretches)
     is_copy = F.col("doc_id") > F.col("kept_in")
     unequal = traced.where(F.col("varies") & ~is_copy).select("doc_id", "start", "end")
@@ -196,29 +199,28 @@ def _after_the_first(passages: DataFrame, key: str) -> DataFrame:
     first = F.min("doc_id").alias("kept_in")
     shared = with_group_values(passages, key, first, spread_by="doc_id", having="group_size > 1")
     later = shared.where(F.col("doc_id") > F.col("kept_in"))
-    return settle(later.select("doc_id", "start", "end", "kept_in"))
+    return later.select("doc_id", "start", "end", "kept_in")
 
 
-def _banded(
-    batch: pa.RecordBatch, words: Words, word_hashes: np.ndarray, passages: Passages
-) -> Columns:
-    """The paragraphs and runs, with a `digest` of their shingles and their MinHash `bands`."""
+def _banded(passages: Passages, of_runs: bool, batch: pa.RecordBatch) -> Columns:
+    """The paragraphs or the runs, with a `digest` of their shingles and their MinHash `bands`."""
+    words = Words.of(pc.ascii_lower(batch["text"]))
     data, _ = laid_out(batch["text"])
     line_starts = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
     lines = np.union1d(words.bounds, line_starts)
     width = passages.similarity.width
-    paragraphs = np.flatnonzero(np.diff(lines) >= passages.min_words)
-    runs = _runs(lines, words.bounds, passages.sure_words)
-    runs = runs[runs[:, 1] - runs[:, 0] >= max(passages.min_words, width)]
     # A paragraph's shingles stay within its line, and those of a run cross line breaks.
-    within, bounds = shingles(word_hashes, lines, width)
-    hashes = np.concatenate([within, slide(word_hashes, width, hash_pairs)])
-    edges = np.column_stack([paragraphs, paragraphs + 1])
-    ranges = np.concatenate([bounds[edges], len(within) + runs - [0, width - 1]])
+    if of_runs:
+        units = _runs(lines, words.bounds, passages.sure_words)
+        units = units[units[:, 1] - units[:, 0] >= max(passages.min_words, width)]
+        hashes, ranges = slide(words.hashes(), width, hash_pairs), units - [0, width - 1]
+    else:
+        edges = np.flatnonzero(np.diff(lines) >= passages.min_words)[:, None] + [0, 1]
+        hashes, bounds = shingles(words.hashes(), lines, width)
+        units, ranges = lines[edges], bounds[edges]
     bands, rows = passages.similarity.banding()
     return {
-        **_places(batch, words, *np.concatenate([lines[edges], runs]).T),
-        "is_run": np.arange(len(ranges)) >= len(paragraphs),
+        **_places(batch, words, *units.T),
         "digest": [xxh3_128_digest(hashes[first:end]) for first, end in ranges.tolist()],
         "bands": band_keys(_min_hash(hashes, ranges, bands * rows), bands),
     }
@@ -255,9 +257,10 @@ def _min_hash(hashes: np.ndarray, ranges: np.ndarray, size: int) -> np.ndarray:
     return least.T
 
 
-def _stretches(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, width: int) -> Columns:
+def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
     """The runs of windows that share their least shingle, with a hash of all their `wording`."""
-    firsts = _window_starts(words, width)
+    words = Words.of(pc.ascii_lower(batch["text"]))
+    hashes, firsts = words.hashes(), _window_starts(words, width)
     shingle = math.ceil(width * _SHINGLE_SHARE)
     signatures = slide(hashes, shingle, hash_pairs)
     least = minimisers(signatures, width - shingle + 1)[firsts]

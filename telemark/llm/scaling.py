@@ -1,11 +1,13 @@
 """Plan patterns that keep corpus jobs within bounded memory and disk, however skewed the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.session import materialize, setting
+from telemark.sources import folders
 
 SALTS = 1024
 
@@ -14,12 +16,35 @@ _MOST_HOT_KEYS = 1024
 _MOST_BROADCAST_ROWS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The checkpoints that the innermost `settle_step` of this thread has made so far.
+_interim: ContextVar[list[DataFrame]] = ContextVar("interim")
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files that led to them."""
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         # A plan reads the setting when it is made, hence the fresh projection.
-        return materialize(rows.select("*"))
+        stored = materialize(rows.select("*"))
+    _interim.get([]).append(stored)
+    return stored
+
+
+def settle_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """`settle` what `step` returns, and remove all that it settled on the way there.
+
+    Spark itself frees a checkpoint only once the JVM happens to collect its garbage.
+    """
+    made: list[DataFrame] = []
+    outer = _interim.set(made)
+    try:
+        rows = step(*arguments)
+    finally:
+        _interim.reset(outer)
+    result = settle(rows)
+    for stored in made:
+        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        folders.remove(stored.sparkSession, folder)
+    return result
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from telemark.llm import scaling
 from telemark.llm.corpus import texts as conformed
 from telemark.llm.paragraph_dedup import Passages, dedup_paragraphs, repeated_paragraphs, sketch
+from telemark.session import materialize
 from tests.llm.support import (
     brute_force_components,
     by_id,
@@ -59,6 +63,30 @@ def test_planted_passages_are_cut_and_clean_documents_are_left_alone():
     assert all(row.text == texts[doc_id] and not row.n_removed for doc_id, row in found.items())
 
 
+def test_each_search_frees_its_checkpoints_and_those_of_others_stay(spark, monkeypatch):
+    texts = [_wrapped(prose(300, seed % 150), 20) for seed in range(160)]
+    docs = materialize(documents(enumerate(texts)))
+    root = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    others, held, settled, on_disk = set(root.iterdir()), [], [], []
+
+    def watched(rows):
+        before = set(root.iterdir())
+        # Holding on to a checkpoint keeps Spark's own cleaner away from it.
+        held.append(materialize(rows))
+        settled.extend(set(root.iterdir()) - before)
+        files = (file for own in set(root.iterdir()) - others for file in own.glob("part-*"))
+        on_disk.append({file: file.stat().st_size for file in files})
+        return held[-1]
+
+    monkeypatch.setattr(scaling, "materialize", watched)
+    found = by_id(dedup_paragraphs(docs))
+    assert [found[doc_id].text for doc_id in range(160)] == texts[:150] + [""] * 10
+    written = {file: size for sizes in on_disk for file, size in sizes.items()}
+    assert max(sum(sizes.values()) for sizes in on_disk) < 0.6 * sum(written.values())
+    assert [folder for folder in settled if folder.exists()] == settled[-1:]
+    assert docs.count() == 160
+
+
 def _wrapped(text: str, width: int) -> str:
     words = text.split()
     return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
