@@ -124,18 +124,18 @@ def repeated_runs(corpus: DataFrame, banded: DataFrame, passages: Passages) -> D
     colliding = entries.join(broadcast_if_few(shared), "bucket", "left_semi").select(place)
     (windows,) = map_and_settle(
         _with_text(corpus, settle(colliding.distinct())),
-        lambda batch: [_windows(batch, similarity.width)], f"{_PLACE}, wording long, source long",
+        lambda batch: [_run_shingles(batch, similarity.width)],
+        f"{_PLACE}, wording long, source long, is_first boolean",
     )
     traced = with_group_values(
         windows, "wording", F.min("doc_id").alias("kept_in"), spread_by="doc_id"
     )
     is_old = F.col("doc_id") > F.col("kept_in")
-    old = F.collect_set(F.when(is_old, F.col("wording")))
     judged = traced.groupBy("doc_id", "source").agg(
         F.min(F.when(is_old, F.col("start"))).alias("start"),
         F.max(F.when(is_old, F.col("end"))).alias("end"),
         F.min("kept_in").alias("kept_in"),
-        (F.size(old) / F.size(F.collect_set("wording"))).alias("share"),
+        (F.count_if(is_old & F.col("is_first")) / F.count_if("is_first")).alias("share"),
     )
     edited = judged.where(F.col("share") >= similarity.threshold).select(copies.columns)
     return copies.union(edited)
@@ -292,6 +292,13 @@ def _windows(stretches: pa.RecordBatch, width: int) -> Columns:
     }
 
 
+def _run_shingles(runs: pa.RecordBatch, width: int) -> Columns:
+    """The `_windows` of some runs, in which `is_first` marks each wording of a run once."""
+    found = _windows(runs, width)
+    keys = pa.table(found).select(["doc_id", "source", "wording"]).to_pandas(use_threads=False)
+    return {**found, "is_first": ~keys.duplicated().to_numpy()}
+
+
 def _window_starts(words: Words, width: int) -> np.ndarray:
     """The words with which `width` words of one text begin."""
     rows = owners(words.bounds)

@@ -71,17 +71,26 @@ def join_groups(
 ) -> DataFrame:
     """Inner-join `groups`, which have one row per key and count its rows in `group_size`.
 
-    The rows of hot keys are salted by `spread_by`. `groups` is stored first, which lets adaptive
-    execution split whatever skew remains.
+    The largest groups reach their rows by broadcast. Those rows need no partner in the shuffle that
+    joins the rest, so they are salted by `spread_by` without a copy of their group for each salt.
+    Any other group holds under a thousandth of the rows. `groups` is stored first, which lets
+    adaptive execution split whatever skew remains.
     """
-    groups = settle(groups)
-    key = F.xxhash64(*keys)
-    hot = hottest(groups, key)
-    if not hot:
-        return rows.join(groups, list(keys))
-    salts = F.sequence(F.lit(0), F.when(key.isin(hot), SALTS - 1).otherwise(0))
-    salted = rows.withColumn("_salt", salt(key.isin(hot), spread_by))
-    return salted.join(groups.withColumn("_salt", F.explode(salts)), [*keys, "_salt"]).drop("_salt")
+    # The groups' salt is stored too, since Spark would drop a constant from the keys of the join.
+    stored = settle(groups.withColumn("_salt", F.lit(0)))
+    values = F.struct(*groups.drop(*keys).columns)
+    largest = stored.orderBy(F.desc("group_size"), *keys).limit(_MOST_HOT_KEYS)
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return (
+        rows.join(F.broadcast(largest.select(*keys, values.alias("_large"))), list(keys), "left")
+        .withColumn("_salt", salt(F.col("_large").isNotNull(), spread_by))
+        .join(stored.select(*keys, "_salt", values.alias("_small")), [*keys, "_salt"], "left")
+        .withColumn("_group", F.coalesce("_large", "_small"))
+        .where(F.col("_group").isNotNull())
+        .select("*", "_group.*")
+        .drop("_salt", "_large", "_small", "_group")
+    )
 
 
 def with_group_values(

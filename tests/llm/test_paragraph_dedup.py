@@ -9,6 +9,7 @@ import pytest
 
 from telemark.llm import scaling
 from telemark.llm.corpus import texts as conformed
+from telemark.llm.linking import Similarity
 from telemark.llm.paragraph_dedup import Passages, dedup_paragraphs, repeated_paragraphs, sketch
 from telemark.session import materialize
 from tests.llm.support import (
@@ -119,6 +120,15 @@ def test_short_paragraphs_and_documents_go_and_a_heading_over_new_text_stays():
     ]
 
 
+def test_a_shingle_that_a_run_repeats_counts_once():
+    verse = prose(40, 1)
+    texts = [_wrapped(f"{verse} {sound * 9}", 4) for sound in ("la ", "oh ")]
+    # Of the second text's 41 distinct shingles 36 are old, which is 0.88; of all its 45 it is 0.8.
+    passages = Passages(similarity=Similarity(threshold=0.85))
+    found = by_id(dedup_paragraphs(documents(enumerate(texts)), passages))
+    assert (found[0].text, found[1].text.split()) == (texts[0], ["oh"] * 9)
+
+
 def _assert_every_repeated_window_goes(plain: list[str], width: int) -> None:
     docs, texts = with_odd_rows(plain)
     without_paragraphs = Passages(min_words=10**9, sure_words=width)
